@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.operators.joins import skew_join
-from martflow.sources.scratch import materialize, materialize_and_measure
+from martflow.sources.scratch import materialize
 
 SWEEPS_PER_LEVEL = 2
 MAX_LEVELS = 10
@@ -25,17 +25,16 @@ def modularity_communities(links: DataFrame) -> DataFrame:
     ``links`` has three columns: two nodes and a whole weight, each link given once. Levels are
     added while merging communities could still raise the modularity by ``WORTHWHILE_GAIN``.
     """
-    graph, figures = materialize_and_measure(_with_degrees(links), total=F.sum("weight"))
-    total = float(figures["total"] or 1)
-    gains = F.when(F.col("node") != F.col("neighbour"), F.greatest(_link_gain(total), F.lit(0)))
+    graph = materialize(_with_degrees(links))
+    total = float(graph.agg(F.sum("weight")).first()[0] or 1)
     levels = []
     for level in range(MAX_LEVELS):
         nodes = _with_volumes(_pair_up(graph, total, level))
         for _ in range(SWEEPS_PER_LEVEL):
             nodes = _with_volumes(_sweep(graph, nodes, total))
         levels.append(nodes)
-        graph, figures = materialize_and_measure(_contract(graph, nodes), gains=F.sum(gains))
-        if (figures["gains"] or 0) / total < WORTHWHILE_GAIN:
+        graph = materialize(_contract(graph, nodes))
+        if _gain_left(graph, total) < WORTHWHILE_GAIN:
             break
     return _flatten(levels)
 
@@ -49,6 +48,12 @@ def _link_gain(total: float) -> Column:
     return F.col("weight") - F.col("degree") / total * F.col("neighbour_degree")
 
 
+def _gain_left(graph: DataFrame, total: float) -> float:
+    """The most that any merging of this graph's nodes could add to the modularity."""
+    gains = graph.where("node != neighbour").agg(F.sum(F.greatest(_link_gain(total), F.lit(0))))
+    return (gains.first()[0] or 0) / total
+
+
 def _with_degrees(links: DataFrame) -> DataFrame:
     """Both directions of every link, with the degrees of both ends."""
     forwards = materialize(links.toDF("node", "neighbour", "weight"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.operators.joins import skew_join
-from martflow.sources.scratch import materialize, materialize_and_count
+from martflow.sources.scratch import materialize
 
 ITERATIONS_PER_CUT = 5
 LEVELS_PER_MERGE = 32
@@ -34,14 +34,14 @@ def steps_from(memberships: DataFrame, starts: DataFrame) -> DataFrame:
     A breadth-first search. Links have no direction, so a level's neighbours lie in the level
     before, itself or the next, and nothing older has to be looked at.
     """
-    frontier, found = _stored_level(starts, 0)
+    frontier = _stored_level(starts, 0)
     levels, recent, steps = [frontier], frontier, 0
-    while found:
+    while not frontier.isEmpty():
         steps += 1
         entered = skew_join(memberships, frontier, ["member"], "left_semi", spread_by=["group"])
         reached = memberships.join(entered.select("group").distinct(), "group", "left_semi")
         unseen = reached.select("member").distinct().join(recent, "member", "left_anti")
-        previous, (frontier, found) = frontier, _stored_level(unseen, steps)
+        previous, frontier = frontier, _stored_level(unseen, steps)
         recent = previous.union(frontier)
         levels.append(frontier)
         if len(levels) == LEVELS_PER_MERGE:
@@ -57,9 +57,8 @@ def page_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFr
     iteration therefore costs one row per membership. Members without links are left out.
     """
     linked = memberships.where("size > 1")
-    weights = linked.groupBy("member").agg(F.sum(F.col("size") - 1).alias("weight"))
-    weights, members = materialize_and_count(weights)
-    even_share = 1 / max(members, 1)
+    weights = materialize(linked.groupBy("member").agg(F.sum(F.col("size") - 1).alias("weight")))
+    even_share = 1 / max(weights.count(), 1)
     passed_on = F.col("score") / F.col("weight")
     received = F.sum(passed_on).over(Window.partitionBy("group")) - passed_on
     new_score = (1 - damping) * even_share + damping * F.sum("received")
@@ -77,5 +76,5 @@ def page_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFr
     return scores.drop("weight")
 
 
-def _stored_level(members: DataFrame, steps: int) -> tuple[DataFrame, int]:
-    return materialize_and_count(members.select("member", F.lit(steps).alias("steps")))
+def _stored_level(members: DataFrame, steps: int) -> DataFrame:
+    return materialize(members.select("member", F.lit(steps).alias("steps")))

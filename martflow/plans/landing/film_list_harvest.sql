@@ -1 +1 @@
-SELECT id, nullif(title, '') AS title, nullif(streaming, '') AS streaming FROM harvested_list
+SELECT id, nullif(title, '') AS title, streaming FROM harvested_list

@@ -43,6 +43,11 @@ def harvested_list_table(lake: Lake) -> Table:
     return lake.table(HARVESTED_LIST, CSV)
 
 
+def read_harvested_list(lake: Lake) -> DataFrame:
+    """The list as read from its CSV files, in which an empty title is the same as none."""
+    return harvested_list_table(lake).read().fillna({"streaming": ""})
+
+
 def harvested_listings(page_rows: DataFrame) -> DataFrame:
     """The pages' results as ``id``, ``title`` and ``streaming``; repeats stay."""
     return listed_films(page_rows).select("id", "title", F.col("provider").alias("streaming"))
@@ -53,7 +58,8 @@ def land_film_list(lake: Lake, responses: DataFrame) -> DataFrame:
     landed = archive_by_provider(lake, HARVEST_ARCHIVE, newest_harvest(responses))
     with cached(triage(landed, "results.title")) as triaged:
         lake.table(HARVEST_QUARANTINE).overwrite(rejected(triaged))
-        return harvested_list_table(lake).overwrite(harvested_listings(latest_pages(triaged)))
+        harvested_list_table(lake).overwrite(harvested_listings(latest_pages(triaged)))
+    return read_harvested_list(lake)
 
 
 def film_list_harvest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

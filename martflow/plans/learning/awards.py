@@ -23,12 +23,13 @@ from martflow.plans.learning.features import (
 )
 from martflow.sources.inputs import read_input
 from martflow.sources.lake import open_lake
-from martflow.sources.scratch import materialize_and_measure
+from martflow.sources.scratch import materialize
 
 REPORT = "award_win_prediction"
 
 RIDGE_PENALTY = 0.02
 MAX_ITERATIONS = 15
+TOLERANCE = 1e-4
 
 
 def with_outcome(films: DataFrame, nominations: DataFrame) -> DataFrame:
@@ -52,22 +53,20 @@ def award_win_prediction(spark: SparkSession, source: str, target: str | None =
         genre_names().alias("tags"),
         *named(facts),
     )
-    stored, counts = materialize_and_measure(
-        with_outcome(described, read_input(spark, source, "award_nominations")),
-        training=F.count_if(in_split(TRAIN)),
-    )
-    films = with_features(stored, list(facts), "tags").withColumn("label", F.expr("double(won)"))
-    scored = _with_chance(films) if counts["training"] else films.withColumn("chance", F.lit(0.0))
-    area = BinaryClassificationEvaluator(rawPredictionCol="chance").evaluate(
-        scored.where(in_split(TEST))
-    )
+    labelled = materialize(with_outcome(described, read_input(spark, source, "award_nominations")))
+    films = with_features(labelled, list(facts), "tags").withColumn("label", F.expr("double(won)"))
+    scored = _with_chance(films)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="chance")
+    area = evaluator.evaluate(scored.where(in_split(TEST)))
     open_lake(spark, target).report(REPORT, {"area_under_roc": area})
     return in_model_names(scored.select("id", "split", "won", "chance"))
 
 
 def _with_chance(films: DataFrame) -> DataFrame:
-    regression = LogisticRegression(regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS, tol=1e-4)
-    scored = regression.fit(films.where(in_split(TRAIN))).transform(films)
-    # A model that has seen no winner has no second probability.
-    chance = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0))
-    return scored.withColumn("chance", chance)
+    training = films.where(in_split(TRAIN))
+    share_of_winners = training.agg(F.avg("label")).first()[0] or 0.0
+    if share_of_winners in (0.0, 1.0):
+        return films.withColumn("chance", F.lit(share_of_winners))
+    regression = LogisticRegression(regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    scored = regression.fit(training).transform(films)
+    return scored.withColumn("chance", vector_to_array("probability")[1])

@@ -14,7 +14,7 @@ from martflow.model.films import current_films, in_model_names
 from martflow.plans.learning.features import TEST, TRAIN, in_split, split
 from martflow.sources.inputs import read_input
 from martflow.sources.lake import open_lake
-from martflow.sources.scratch import materialize, materialize_and_measure
+from martflow.sources.scratch import materialize
 
 REPORT = "genre_prediction"
 
@@ -62,13 +62,13 @@ def genre_prediction(spark: SparkSession, source: str, target: str | None = None
     guess = F.lit(commonest).cast("string")
     model = None if commonest is None else fit_genre_model(training)
     predicted = model.transform(films) if model else films.withColumn("genre", guess)
-    stored, scores = materialize_and_measure(
-        predicted.select("id", "split", "genre", "genres"),
-        test_films=F.count_if(in_split(TEST)),
-        hit_rate=_hit_rate(F.col("genre")),
-        commonest_genre_hit_rate=_hit_rate(guess),
+    stored = materialize(predicted.select("id", "split", "genre", "genres"))
+    scores = stored.where(in_split(TEST)).agg(
+        F.count("*").alias("test_films"),
+        _hit_rate(F.col("genre")).alias("hit_rate"),
+        _hit_rate(guess).alias("commonest_genre_hit_rate"),
     )
-    open_lake(spark, target).report(REPORT, scores)
+    open_lake(spark, target).report(REPORT, scores.first().asDict())
     return in_model_names(stored.drop("genres"))
 
 
@@ -79,4 +79,4 @@ def _commonest_genre(training: DataFrame) -> str | None:
 
 
 def _hit_rate(genre: Column) -> Column:
-    return F.avg(F.when(in_split(TEST), F.array_contains("genres", genre).cast("double")))
+    return F.avg(F.array_contains("genres", genre).cast("double"))

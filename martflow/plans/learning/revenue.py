@@ -20,7 +20,7 @@ from martflow.plans.learning.features import (
 )
 from martflow.sources.inputs import read_input
 from martflow.sources.lake import open_lake
-from martflow.sources.scratch import materialize_and_measure
+from martflow.sources.scratch import materialize
 
 REPORT = "revenue_estimation"
 
@@ -40,24 +40,23 @@ def revenue_estimation(spark: SparkSession, source: str, target: str | None = No
         film_tags().alias("tags"),
         *named(facts),
     )
-    training_mean = F.avg(F.when(in_split(TRAIN), F.col("label")))
-    films, training = materialize_and_measure(described, mean=training_mean)
-    constant = F.lit(training["mean"]).cast("double")
-    if training["mean"] is None:
+    films = with_features(materialize(described), list(facts), "tags")
+    training = films.where(in_split(TRAIN))
+    mean = training.agg(F.avg("label")).first()[0]
+    constant = F.lit(mean).cast("double")
+    if mean is None:
         estimated = films.withColumn("log_revenue", constant)
     else:
-        films = with_features(films, list(facts), "tags")
         ridge = LinearRegression(predictionCol="log_revenue", regParam=RIDGE_PENALTY)
-        estimated = ridge.fit(films.where(in_split(TRAIN))).transform(films)
-    stored, scores = materialize_and_measure(
-        estimated.select("id", "split", "log_revenue", "label"),
-        test_films=F.count_if(in_split(TEST)),
-        rmse=_test_error(F.col("log_revenue")),
-        constant_rmse=_test_error(constant),
+        estimated = ridge.fit(training).transform(films)
+    scores = estimated.where(in_split(TEST)).agg(
+        F.count("*").alias("test_films"),
+        _error(F.col("log_revenue")).alias("rmse"),
+        _error(constant).alias("constant_rmse"),
     )
-    open_lake(spark, target).report(REPORT, scores)
-    return in_model_names(stored.drop("label"))
+    open_lake(spark, target).report(REPORT, scores.first().asDict())
+    return in_model_names(estimated.select("id", "split", "log_revenue"))
 
 
-def _test_error(estimate: Column) -> Column:
-    return F.sqrt(F.avg(F.when(in_split(TEST), (estimate - F.col("label")) ** 2)))
+def _error(estimate: Column) -> Column:
+    return F.sqrt(F.avg((estimate - F.col("label")) ** 2))

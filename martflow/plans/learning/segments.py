@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.films import known
 from martflow.model.films import current_films
 from martflow.plans.learning.features import SEED, named
 from martflow.sources.inputs import read_input
-from martflow.sources.scratch import materialize_and_measure
+from martflow.sources.scratch import materialize
 
 SEGMENTS = 8
 
@@ -29,7 +29,7 @@ def film_segments(spark: SparkSession, source: str, segments: int = SEGMENTS) ->
         "votes": F.log(known("vote_count")),
     }
     films = current_films(read_input(spark, source, "film_details"), *named(axes)).dropna()
-    points = _standardised(films, list(axes))
+    points = _standardised(materialize(films), list(axes))
     if points.isEmpty():
         assigned = points.withColumn("segment", F.lit(0))
     else:
@@ -46,12 +46,9 @@ def film_segments(spark: SparkSession, source: str, segments: int = SEGMENTS) ->
 
 def _standardised(films: DataFrame, axes: list[str]) -> DataFrame:
     """Scale each axis to mean 0 and population standard deviation 1; a constant one becomes 0."""
-    means = {f"mean_{axis}": F.avg(axis) for axis in axes}
-    deviations = {f"deviation_{axis}": F.stddev_pop(axis) for axis in axes}
-    stored, figures = materialize_and_measure(films, **means, **deviations)
-
-    def scaled(axis: str) -> Column:
-        mean, deviation = figures[f"mean_{axis}"], figures[f"deviation_{axis}"]
-        return (F.col(axis) - mean) / deviation if deviation else F.lit(0.0)
-
-    return stored.withColumns({axis: scaled(axis) for axis in axes})
+    moments = films.agg(*(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
+    scaled = {
+        axis: (F.col(axis) - mean) / deviation if deviation else F.lit(0.0)
+        for axis, (mean, deviation) in zip(axes, moments)
+    }
+    return films.withColumns(scaled)

@@ -12,7 +12,7 @@ from martflow.functions.text import words
 from martflow.model.films import current_films
 from martflow.plans.learning.features import SEED
 from martflow.sources.inputs import read_input
-from martflow.sources.scratch import materialize_and_count
+from martflow.sources.scratch import materialize
 
 THEMES = 16
 THEMES_PER_FILM = 3
@@ -37,9 +37,8 @@ def synopsis_themes(spark: SparkSession, source: str, themes: int = THEMES) -> D
     very rare or found in many synopses say nothing about themes; a film with no others gets no row.
     """
     films = current_films(read_input(spark, source, "film_details"), "overview")
-    texts, count = materialize_and_count(
-        films.where("overview != ''").select("id", _content_words().alias("words"))
-    )
+    texts = materialize(films.where("overview != ''").select("id", _content_words().alias("words")))
+    count = texts.count()
     if count * MAX_SHARE_PER_WORD < MIN_FILMS_PER_WORD:
         return spark.createDataFrame([], _RESULT)
     counter = CountVectorizer(

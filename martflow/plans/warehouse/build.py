@@ -18,7 +18,11 @@ from martflow.plans.landing.documents import (
     land_credits,
     land_details,
 )
-from martflow.plans.landing.list_pages import harvested_list_table, land_film_list
+from martflow.plans.landing.list_pages import (
+    harvested_list_table,
+    land_film_list,
+    read_harvested_list,
+)
 from martflow.plans.quality.listings import reconcile_counts
 from martflow.plans.warehouse.availability import FACT_TABLE, build_fact, provider_table
 from martflow.plans.warehouse.genres import GENRE_TABLE, build_genre_bridge
@@ -56,19 +60,22 @@ class Build:
 
         A finished stage is recorded with its row count as the report ``build/<table>``.
         """
-        report = f"build/{table.name}"
-        if not table.exists() or self.lake.last_report(report) != self._record(table):
+        if not self._finished(table):
             write()
-            self.lake.report(report, self._record(table))
+            record = {**self._stamp(table), "rows": table.read().count()}
+            self.lake.report(f"build/{table.name}", record)
         return table.read()
 
     def store(self, table: Table, rows: DataFrame, expect_rows: int | None = None) -> DataFrame:
         """A stage that overwrites ``table`` with ``rows``."""
         return self.stage(table, partial(table.overwrite, rows, expect_rows=expect_rows))
 
-    def _record(self, table: Table) -> dict[str, str | int]:
-        version = table.current()
-        return {"inputs": self.fingerprint, "version": version.number, "rows": version.stored_rows}
+    def _finished(self, table: Table) -> bool:
+        record = self.lake.last_report(f"build/{table.name}")
+        return bool(record) and table.exists() and self._stamp(table).items() <= record.items()
+
+    def _stamp(self, table: Table) -> dict[str, str | int]:
+        return {"inputs": self.fingerprint, "version": table.current().number}
 
 
 def lake_full_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -96,7 +103,8 @@ def _fingerprint(spark: SparkSession, source: str) -> str:
 
 def _listings(build: Build) -> DataFrame:
     land = partial(land_film_list, build.lake, build.inputs["list_responses"])
-    return build.stage(harvested_list_table(build.lake), land)
+    build.stage(harvested_list_table(build.lake), land)
+    return read_harvested_list(build.lake)
 
 
 def _reconciliation(build: Build) -> DataFrame:
@@ -132,7 +140,7 @@ def _publish_model(
 ) -> tuple[DataFrame, DataFrame]:
     lake, providers = build.lake, build.inputs["providers"]
     nominations = build.inputs["award_nominations"]
-    films = lake.table(SETTLED_DETAILS).current().stored_rows
+    films = details.count()
 
     def publish(table: Table, rows: DataFrame, expect_rows: int | None = None) -> DataFrame:
         published = build.store(table, rows, expect_rows)

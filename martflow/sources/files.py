@@ -26,6 +26,12 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of a file or folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def signature(spark: SparkSession, path: str) -> tuple[int, int, int]:
     """File count, total bytes and modification time: enough to notice that a dataset changed."""
     file_system, location = _resolve(spark, path)

@@ -15,7 +15,7 @@ from functools import reduce
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,18 +34,13 @@ class RowCountError(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. ``parts`` maps subfolders, oldest first, to row counts."""
+    """One published state of a table. ``parts`` are its subfolders, oldest first."""
 
     number: int
-    parts: dict[str, int]
+    parts: list[str]
     schema: dict[str, Any]
     notes: Notes
 
-    @property
-    def stored_rows(self) -> int:
-        """The number of rows in this version's files."""
-        return sum(self.parts.values())
-
 
 @dataclass(frozen=True)
 class Table:
@@ -105,30 +100,34 @@ class Table:
     ) -> DataFrame:
         """Replace the table's rows and schema, and return the rows as read back."""
         previous = self.current()
-        parts = self._write(rows, expect_rows)
-        return self.read(self._publish(previous, parts, rows.schema, notes))
+        part = self._write(rows, expect_rows)
+        return self.read(self._publish(previous, [part], rows.schema, notes))
 
     def append(
         self, rows: DataFrame, *, expect_rows: int | None = None, notes: Notes | None = None
     ) -> None:
         """Add rows without rewriting the table. Small parts are merged once they pile up."""
         previous = self.current()
-        parts = {**(previous.parts if previous else {}), **self._write(rows, expect_rows)}
+        parts = [*(previous.parts if previous else []), self._write(rows, expect_rows)]
         version = self._publish(previous, parts, rows.schema, notes)
         if len(parts) > MAX_PARTS:
-            sizes = list(parts.values())
-            outweighed = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
-            self._rewrite(version, first_part=next(outweighed, MAX_PARTS - 1))
+            self._rewrite(version, self._first_part_to_merge(parts))
 
     def compact(self) -> DataFrame:
         """Rewrite the same rows into one part of evenly sized files, and return them."""
         return self.read(self._rewrite(self._published(), first_part=0))
 
+    def _first_part_to_merge(self, parts: list[str]) -> int:
+        """A part is left alone while it outweighs all later ones, so rows are seldom rewritten."""
+        sizes = [files.size_in_bytes(self.spark, f"{self.path}/{part}") for part in parts]
+        outweighed = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
+        return min(next(outweighed, MAX_PARTS), MAX_PARTS - 1)
+
     def _rewrite(self, version: Version, first_part: int) -> Version:
         rows = self._combine(self._read_parts(version)[first_part:])
         merged = self._write(rows.hint("rebalance", *self.partition_by), rows.count())
-        kept = dict(list(version.parts.items())[:first_part])
-        return self._publish(version, {**kept, **merged}, rows.schema, version.notes)
+        parts = [*version.parts[:first_part], merged]
+        return self._publish(version, parts, rows.schema, version.notes)
 
     def _combine(self, parts: list[DataFrame]) -> DataFrame:
         return reduce(DataFrame.unionByName, parts)
@@ -152,10 +151,9 @@ class Table:
     def _read_part(self, part: str, schema: StructType) -> DataFrame:
         return self.file_format.read(self.spark, f"{self.path}/{part}", schema).select(schema.names)
 
-    def _write(self, rows: DataFrame, expect_rows: int | None) -> dict[str, int]:
+    def _write(self, rows: DataFrame, expect_rows: int | None) -> str:
         part = f"part-{uuid4().hex}"
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.save(
+        rows.write.save(
             f"{self.path}/{part}",
             self.file_format.name,
             partitionBy=list(self.partition_by),
@@ -166,10 +164,10 @@ class Table:
             found = self._read_part(part, rows.schema).count()
             if found != expect_rows:
                 raise RowCountError(f"{self.path}: expected {expect_rows} rows, found {found}")
-        return {part: written.get["rows"]}
+        return part
 
     def _publish(
-        self, after: Version | None, parts: dict[str, int], schema: StructType, notes: Notes | None
+        self, after: Version | None, parts: list[str], schema: StructType, notes: Notes | None
     ) -> Version:
         version = Version(after.number + 1 if after else 1, parts, schema.jsonValue(), notes or {})
         files.create_text(self.spark, self._marker(version.number), json.dumps(asdict(version)))
