@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from martflow.functions.lists import sorted_set, value_at_first
+from martflow.functions.lists import chained, sorted_set, value_at_first
 from martflow.functions.text import four_digit_year
 
 # How the catalogue service marks the lead actor and the director in a film's credits.
@@ -13,6 +13,8 @@ LEAD_ORDER = 0
 DIRECTING_DEPARTMENT = "Directing"
 DIRECTOR_JOB = "Director"
 
+ROLES = ("cast", "crew")
+
 
 def principal_studio() -> Column:
     """The name of the first production company, even if only a later one has a name."""
@@ -72,29 +74,9 @@ def director_ids() -> Column:
     return sorted_set(F.zip_with(_director_flags(), "crew.id", lambda flag, id_: F.when(flag, id_)))
 
 
-def credit_entries() -> Column:
-    """The non-null cast and crew entries as one array, each with its role and list position."""
-    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("int")
-
-    def entries(role: str) -> Column:
-        acts = role == "cast"
-
-        def entry(person: Column, index: Column) -> Column:
-            fields = F.struct(
-                F.lit(role).alias("role"),
-                (index + 1).alias("position"),
-                person["id"].alias("person_id"),
-                person["name"].alias("person_name"),
-                (person["character"] if acts else no_text).alias("character_name"),
-                (person["order"] if acts else no_number).alias("billing_order"),
-                (no_text if acts else person["department"]).alias("department"),
-                (no_text if acts else person["job"]).alias("job"),
-            )
-            return F.when(person.isNotNull(), fields)
-
-        return F.coalesce(F.transform(role, entry), F.array())
-
-    return F.array_compact(F.concat(entries("cast"), entries("crew")))
+def everyone(field: str) -> Column:
+    """A field of all cast entries and then of all crew entries, as one array."""
+    return chained(*(f"{role}.{field}" for role in ROLES))
 
 
 def _director_flags() -> Column:

@@ -15,6 +15,11 @@ def value_at_first(values: Column | str, markers: Column | str, wanted: object)
     return F.get(values, (F.array_position(markers, wanted) - 1).cast("int"))
 
 
+def chained(*arrays: Column | str) -> Column:
+    """The elements of all arrays in turn. Unlike in ``concat``, a null array counts as empty."""
+    return F.concat(*(F.coalesce(array, F.array()) for array in arrays))
+
+
 def sorted_set(values: Column | str) -> Column:
     """The distinct non-null elements in ascending order; empty for a null array."""
     return F.coalesce(F.sort_array(F.array_distinct(F.array_compact(values))), F.array())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import KeyCensus, skew_join
 
 # Texts of the awards file: the winner flag's header and values, and its mark for a missing title.
 FLAG_HEADER = "winner"
@@ -37,10 +37,12 @@ def wins_per_title(nominations: DataFrame, title: str = "original_title") -> Dat
     return by_title.agg(F.count("*").alias("qtd_oscar"))
 
 
-def with_award_counts(films: DataFrame, nominations: DataFrame) -> DataFrame:
+def with_award_counts(
+    films: DataFrame, nominations: DataFrame, census: KeyCensus | None = None
+) -> DataFrame:
     """Add ``qtd_oscar``: the wins under exactly the film's ``original_title``, null if none.
 
     Unreleased films share a placeholder title, which makes this the model's most skewed join.
     """
     counts = wins_per_title(nominations)
-    return skew_join(films, counts, ["original_title"], "left", spread_by=["id"])
+    return skew_join(films, counts, ["original_title"], "left", spread_by=["id"], census=census)

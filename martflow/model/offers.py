@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.text import cast_if_matches
+from martflow.operators.joins import skew_join
 
 # What a header row of the list's CSV files has in place of a film id.
 HEADER_ID = "id"
@@ -40,3 +41,8 @@ def providers_by_film(listings: DataFrame) -> DataFrame:
 def one_row_per_offer(films: DataFrame) -> DataFrame:
     """Replace the ``providers`` array by one row per ``id_streaming``."""
     return films.withColumn("id_streaming", F.explode("providers")).drop("providers")
+
+
+def with_prices(offers: DataFrame, providers: DataFrame) -> DataFrame:
+    """Add the name and price of each offer's provider, null if the price list lacks it."""
+    return skew_join(offers, providers, ["id_streaming"], "left", spread_by=["id"])

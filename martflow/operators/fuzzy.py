@@ -1,9 +1,14 @@
-"""An exact join on texts within two edits of each other, without comparing all pairs.
+"""The nearest known text within two edits, found exactly and without comparing all pairs.
 
 A text is cut into equal segments. Two edits touch at most two of them, so for some choice of two
 segments all the others reappear unchanged in the other text, shifted by the lengths that the
 edits added or removed. Joining on hashes of those remainders finds every match, and few texts
-share one by chance. See Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011, for the idea.
+share one by chance. See Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011.
+
+Numbered texts ("Part 1", "Part 2", ...) do share remainders in any quantity. They are joined on
+what is left after deleting up to two characters instead. That takes more rows per text, but all
+known texts that differ only in the deleted places can be reduced to the preferred one first. See
+Bocek, Hunt and Stiller, "Fast Similarity Search in Large Dictionaries", 2007.
 """
 
 from __future__ import annotations
@@ -14,57 +19,104 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martflow.operators.joins import KeyCensus, skew_join
+from martflow.sources.scratch import materialize
+
 MAX_EDITS = 2
 SEGMENTS = 5
+MAX_RIVALS = 32
 
 _LENGTH_CHANGES = [
     (first, second)
     for first, second in product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=2)
     if abs(first) + abs(second) <= MAX_EDITS
 ]
+_KEY = ["block", "signature"]
 
 
-def edit_distance_join(
-    probes: DataFrame, probe_text: Column, known: DataFrame, known_text: Column, block: str
-) -> DataFrame:
-    """The pairs of rows with equal ``block`` whose texts are at most two edits apart.
+def nearest_texts(probes: DataFrame, known: DataFrame, max_rivals: int = MAX_RIVALS) -> DataFrame:
+    """``block``, ``probe``, ``distance`` and ``match`` of the probes that have a text near them.
 
-    Returns the columns of both sides and ``distance``, in code points; equal pairs appear once.
-    A known row is hashed 10 times and a probe 130 times, so pass the smaller side as ``probes``.
+    ``probes`` has the columns ``block`` and ``probe``, and ``known`` has ``block``, ``text`` and
+    ``match``. Only texts in the same block are compared, by code point. Of equally near texts the
+    one with the smallest ``match`` is taken. ``max_rivals`` is the number of texts with one
+    remainder at which the second method takes over; the result doesn't depend on it.
     """
-    candidates = _signed(probes, probe_text, _LENGTH_CHANGES).join(
-        _signed(known, known_text, [(0, 0)]), [block, "_signature"]
-    )
+    sought = _signed(probes, "probe", _LENGTH_CHANGES)
+    filed = _signed(known, "text", [(0, 0)])
+    wanted = sought.select(_KEY).distinct()
+    hits = materialize(skew_join(filed, wanted, _KEY, "left_semi", spread_by=["match"]))
+    crowded = hits.groupBy(_KEY).count().where(F.col("count") > max_rivals)
+    if crowded.isEmpty():
+        pairs = sought.join(hits, _KEY)
+    else:
+        census = KeyCensus(hits, *_KEY)
+        sparse, dense = (
+            skew_join(hits, crowded, _KEY, how, spread_by=["match"], census=census)
+            for how in ("left_anti", "left_semi")
+        )
+        in_crowds = skew_join(sought, crowded, _KEY, "left_semi", spread_by=["probe"])
+        pairs = sought.join(sparse, _KEY).unionByName(
+            _pairs_by_deletion(in_crowds, dense), allowMissingColumns=True
+        )
     return (
-        candidates.drop("_signature")
-        .withColumn("distance", F.levenshtein(probe_text, known_text, MAX_EDITS))
+        pairs.withColumn("distance", F.levenshtein("probe", "text", MAX_EDITS))
         .where("distance >= 0")
-        .distinct()
+        .groupBy("block", "probe")
+        .agg(F.min(F.struct("distance", "match")).alias("nearest"))
+        .select("block", "probe", "nearest.*")
     )
 
 
-def _signed(rows: DataFrame, text: Column, length_changes: list[tuple[int, int]]) -> DataFrame:
+def _signed(rows: DataFrame, text: str, length_changes: list[tuple[int, int]]) -> DataFrame:
     """Repeat each row once per choice of two edited segments and of their change in length."""
-    first, second = F.col("_first"), F.col("_second")
-    first_change, both_changes = F.col("_grew_first"), F.col("_grew_first") + F.col("_grew_second")
-    known_length = F.col("_length") - both_changes
+    first, second = F.col("first"), F.col("second")
+    first_change, both_changes = F.col("grew_first"), F.col("grew_first") + F.col("grew_second")
+    known_length = F.col("length") - both_changes
 
     def start(segment: Column) -> Column:
         return F.floor(segment * known_length / SEGMENTS).cast("int")
 
-    before = F.substring("_text", 1, start(first))
+    before = F.substring(text, 1, start(first))
     between_length = start(second) - start(first + 1)
-    between = F.substring("_text", start(first + 1) + first_change + 1, between_length)
-    after = F.substring("_text", start(second + 1) + both_changes + 1, F.col("_length"))
+    between = F.substring(text, start(first + 1) + first_change + 1, between_length)
+    after = F.substring(text, start(second + 1) + both_changes + 1, F.col("length"))
     signature = F.xxhash64(known_length, first, second, before, between, after)
     return (
-        rows.withColumns({"_text": text, "_length": F.length(text)})
-        .select("*", _rows_of(combinations(range(SEGMENTS), 2)).alias("_first", "_second"))
-        .select("*", _rows_of(length_changes).alias("_grew_first", "_grew_second"))
+        rows.withColumn("length", F.length(text))
+        .select("*", _rows_of(combinations(range(SEGMENTS), 2)).alias("first", "second"))
+        .select("*", _rows_of(length_changes).alias("grew_first", "grew_second"))
         .where(known_length >= 0)
-        .select(*rows.columns, signature.alias("_signature"))
+        .select(*rows.columns, signature.alias("signature"))
     )
 
 
 def _rows_of(pairs: Iterable[tuple[int, int]]) -> Column:
     return F.expr(f"inline(array({', '.join(map(str, pairs))}))")
+
+
+def _pairs_by_deletion(probes: DataFrame, known: DataFrame) -> DataFrame:
+    """Each probe with, per choice of deleted places, only the preferred text that fits it."""
+    preferred = (
+        _shortened(known.drop("signature").distinct(), "text")
+        .groupBy("block", "rest", "first", "second")
+        .agg(F.min(F.struct("match", "text")).alias("preferred"))
+    )
+    sought = _shortened(probes.drop("signature").distinct(), "probe")
+    pairs = skew_join(sought, preferred, ["block", "rest"], "inner", spread_by=["probe"])
+    return pairs.select("block", "probe", "preferred.*")
+
+
+def _shortened(rows: DataFrame, text: str) -> DataFrame:
+    """The ``rest`` of the text without the characters at two places; outer places hold none."""
+    first, second, length = F.col("first"), F.col("second"), F.length(text)
+    rest = F.concat(
+        F.substring(text, 1, first - 1),
+        F.substring(text, first + 1, second - first - 1),
+        F.substring(text, second + 1, length),
+    )
+    return (
+        rows.withColumn("first", F.explode(F.sequence(F.lit(0), length)))
+        .withColumn("second", F.explode(F.sequence(first + 1, length + 1)))
+        .withColumn("rest", rest)
+    )

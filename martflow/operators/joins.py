@@ -7,68 +7,85 @@ Lookups into an aggregate, such as awards per title, don't, so they are salted h
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martflow.sources.scratch import materialize
+from martflow.sources.sizes import fits_broadcast, reads_little, shuffle_partitions
+
 BUCKETS_PER_PARTITION = 64
-SALTS_PER_PARTITION = 4
+SHARES_PER_PARTITION = 4
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
+class KeyCensus:
+    """How the rows of a frame are spread over some keys, counted once and only if needed.
+
+    Hash buckets are counted instead of keys, so the shuffle stays tiny. A bucket is crowded if it
+    holds over a quarter of an average shuffle partition. Fewer than four per partition can be,
+    which bounds what is collected whatever the size of the data.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str) -> None:
+        self._keys = rows.select(*keys)
+        self._partitions = shuffle_partitions(rows)
+
+    def is_even(self) -> bool:
+        """Whether no key needs splitting."""
+        return not self._crowded
+
+    def salts(self, keys: Sequence[str]) -> Column:
+        """The number of pieces into which to split the key found in the columns ``keys``."""
+        bucket = self._bucket(keys)
+        crowded = (F.when(bucket.isin(buckets), salts) for salts, buckets in self._crowded.items())
+        return F.coalesce(*crowded, F.lit(1))
+
+    @cached_property
+    def _crowded(self) -> dict[int, list[int]]:
+        """The crowded buckets by their number of salts, which is a power of two."""
+        counts = self._keys.groupBy(self._bucket(self._keys.columns).alias("bucket")).count()
+        share = counts.select(F.sum("count") / (self._partitions * SHARES_PER_PARTITION)).scalar()
+        salts = F.pow(2, F.ceil(F.log2(F.col("count") / share))).cast("int")
+        crowded = counts.withColumn("salts", salts).where("salts > 1")
+        return dict(crowded.groupBy("salts").agg(F.collect_list("bucket")).collect())
+
+    def _bucket(self, keys: Sequence[str]) -> Column:
+        typed = (F.col(key).try_cast(field.dataType) for key, field in zip(keys, self._keys.schema))
+        return F.pmod(F.xxhash64(*typed), F.lit(self._partitions * BUCKETS_PER_PARTITION))
+
+
 def skew_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, spread_by: Sequence[str]
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    spread_by: Sequence[str],
+    census: KeyCensus | None = None,
 ) -> DataFrame:
     """The rows of ``left.join(right, keys, how)``, without a hot left key filling one task.
 
     ``spread_by`` names left columns that differ among the rows of one key. The salt is their
-    hash, never a random number, so a retried task sends every row where it went before. Nothing
-    is salted if either side is within the session's broadcast threshold.
+    hash, never a random number, so a retried task sends every row where it went before.
+
+    Nothing is salted if either side is within the session's broadcast threshold. Otherwise the
+    left side is stored, so that counting its keys doesn't compute it twice. To avoid that, pass
+    the ``census`` of a frame that is cheap to read and has the same hot keys.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
-    if _reads_little(left) or _fits_broadcast(right):
+    if reads_little(left) or fits_broadcast(right):
+        return left.join(right, list(keys), how)
+    if census is None:
+        left = materialize(left)
+        census = KeyCensus(left, *keys)
+    if census.is_even():
         return left.join(right, list(keys), how)
 
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    typed_keys = [F.col(key).try_cast(left.schema[key].dataType) for key in keys]
-    bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(partitions * BUCKETS_PER_PARTITION))
-    left, right = left.withColumn("_bucket", bucket), right.withColumn("_bucket", bucket)
-    crowded = F.broadcast(_crowded_buckets(left, partitions * SALTS_PER_PARTITION))
-    salts = F.coalesce("_salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(*spread_by), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    left, right = (
-        side.join(crowded, "_bucket", "left").withColumn("_salt", salt).drop("_bucket", "_salts")
-        for side, salt in ((left, one_salt), (right, every_salt))
-    )
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
-
-
-def _crowded_buckets(rows: DataFrame, shares: int) -> DataFrame:
-    """The key buckets with more than one of ``shares`` equal shares of the rows.
-
-    Counting buckets instead of keys keeps the shuffle tiny, and fewer than ``shares`` buckets can
-    qualify, which bounds the broadcast whatever the size of the data.
-    """
-    counts = rows.groupBy("_bucket").count()
-    share = counts.select(F.sum("count") / shares).scalar()
-    salts = F.ceil(F.col("count") / share)
-    return counts.select("_bucket", salts.alias("_salts")).where("_salts > 1")
-
-
-def _broadcast_threshold(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= _broadcast_threshold(rows)
-
-
-def _reads_little(rows: DataFrame) -> bool:
-    """Judged by the scanned bytes, because Spark sizes a join as the product of its sides."""
-    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = (int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))
-    return max(sizes) <= _broadcast_threshold(rows)
+    salts = census.salts(keys)
+    spread = left.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -36,6 +36,13 @@ def latest(rows: DataFrame, *keys: str) -> DataFrame:
     return greatest_row(rows, keys, RECENCY)
 
 
+def commonest(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Each key with its most frequent non-null ``value``; ties go to the smallest."""
+    tallies = rows.dropna(subset=[key, value]).groupBy(key, value).count()
+    winner = F.min(F.struct(-F.col("count"), value))[value]
+    return tallies.groupBy(key).agg(winner.alias(value))
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int
 ) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.functions.lists import chained
 from martflow.model.documents import usable_documents
 from martflow.model.films import latest_copies
 from martflow.session import run_together
@@ -23,11 +24,22 @@ _ENTRY_FIELDS = narrowed(CREDITS_BODY, "id", "cast.id", "crew.id", "crew.job")
 def film_entries(credits: DataFrame) -> DataFrame:
     """The distinct person, role and job entries of each film's latest credits, with their time.
 
-    A film without entries keeps one row with a null person. It remembers the time, so that older
-    credits can't bring entries back.
+    A row with a null person is no entry. A film without entries keeps such a row to remember the
+    time, so that older credits can't bring entries back.
     """
-    latest_credits = latest_copies(credits, _distinct_entries().alias("entries"))
-    return latest_credits.selectExpr("id AS id_filme", "fetched_at", "inline_outer(entries)")
+    # Zipping pads the crew's fields with nulls where the cast begins.
+    entries = F.arrays_zip(
+        chained("crew.id", "cast.id").alias("person_id"),
+        F.col("crew.id").alias("crew_id"),
+        F.col("crew.job").alias("job"),
+    )
+    role = F.when(F.col("crew_id").isNull(), "cast").otherwise("crew")
+    return (
+        latest_copies(credits, entries.alias("entries"))
+        .select(F.col("id").alias("id_filme"), "fetched_at", F.inline_outer("entries"))
+        .select("id_filme", "fetched_at", "person_id", role.alias("role"), "job")
+        .distinct()
+    )
 
 
 def replace_entries(table: KeyedTable, incoming: DataFrame) -> DataFrame:
@@ -69,13 +81,3 @@ def credit_bridge_merge(spark: SparkSession, source: str, target: str | None = N
 
     incoming, _ = run_together(spark, lambda: materialize(film_entries(fetched)), fill_table)
     return replace_entries(table, incoming)
-
-
-def _distinct_entries() -> Column:
-    def entry(person_id: Column, role: str, job: Column) -> Column:
-        return F.struct(person_id.alias("person_id"), F.lit(role).alias("role"), job.alias("job"))
-
-    cast = F.transform("cast.id", lambda id_: entry(id_, "cast", F.lit(None).cast("string")))
-    crew = F.zip_with("crew.id", "crew.job", lambda id_, job: entry(id_, "crew", job))
-    both = F.flatten(F.array_compact(F.array(cast, crew)))
-    return F.array_distinct(F.filter(both, lambda listed: listed["person_id"].isNotNull()))

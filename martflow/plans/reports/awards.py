@@ -9,8 +9,9 @@ from martflow.functions.films import release_year, release_year_text
 from martflow.functions.text import four_digit_year, normalised_title
 from martflow.model.awards import wins, wins_per_title
 from martflow.model.films import current_films, identified, in_model_names
-from martflow.operators.fuzzy import edit_distance_join
+from martflow.operators.fuzzy import nearest_texts
 from martflow.sources.inputs import read_input
+from martflow.sources.scratch import materialize
 
 YEAR_TOLERANCE = 1
 
@@ -66,27 +67,22 @@ def award_match_by_year(spark: SparkSession, source: str) -> DataFrame:
 def award_title_near_match(spark: SparkSession, source: str) -> DataFrame:
     """For winning titles that match no film, suggest the closest of that year within two edits."""
     details = read_input(spark, source, "film_details")
-    films = (
-        current_films(details, "original_title", release_year_text().alias("award_year"))
+    films = materialize(
+        current_films(details, "original_title", release_year_text().alias("block"))
         .where("original_title IS NOT NULL")
-        .groupBy("original_title", "award_year")
+        .groupBy("original_title", "block")
         .agg(F.min("id").alias("id"))
     )
-    award_key = ["award_title", "award_year"]
-    titles = films.selectExpr("original_title AS award_title").distinct()
-    unmatched = (
+    unmatched = materialize(
         wins(read_input(spark, source, "award_nominations"))
-        .groupBy(award_key)
+        .groupBy("award_title", "award_year")
         .agg(F.count("*").alias("wins"))
-        .join(titles, "award_title", "left_anti")
+        .join(films.selectExpr("original_title AS award_title"), "award_title", "left_anti")
     )
-    near = edit_distance_join(
-        unmatched, F.lower("award_title"), films, F.lower("original_title"), block="award_year"
-    )
-    best = near.groupBy(award_key).agg(
-        F.min(F.struct("distance", "id", "original_title")).alias("best")
-    )
-    suggestions = unmatched.join(best, award_key, "left")
-    return in_model_names(
-        suggestions.select(*award_key, "wins", "best.id", "best.original_title", "best.distance")
+    probes = unmatched.withColumns({"block": F.col("award_year"), "probe": F.lower("award_title")})
+    known = films.selectExpr(
+        "block", "lower(original_title) AS text", "struct(id, original_title) AS match"
     )
+    nearest = nearest_texts(probes.select("block", "probe"), known)
+    suggestions = probes.join(nearest, ["block", "probe"], "left")
+    return in_model_names(suggestions.select(*unmatched.columns, "match.*", "distance"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martflow.model.awards import with_award_counts
 from martflow.model.films import current_films, in_model_names
-from martflow.model.offers import one_row_per_offer, providers_by_film, valid_listings
+from martflow.model.offers import one_row_per_offer, providers_by_film, valid_listings, with_prices
 from martflow.sources.formats import JSON
 from martflow.sources.inputs import read_input
 from martflow.sources.lake import Lake, open_lake
@@ -37,8 +37,7 @@ def build_fact(
     """One row per offer in ``listings``, kept even if its film or provider is unknown."""
     films = current_films(details, *_MEASURES).withColumn("has_film", F.lit(True))
     offered = providers_by_film(listings).join(films, "id", "left").fillna({"has_film": False})
-    offers = one_row_per_offer(with_award_counts(offered, nominations))
-    priced = offers.join(providers, "id_streaming", "left")
+    priced = with_prices(one_row_per_offer(with_award_counts(offered, nominations)), providers)
     fact = priced.select("id", *providers.columns, "has_film", *_MEASURES, "qtd_oscar")
     return in_model_names(fact)
 

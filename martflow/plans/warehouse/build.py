@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -10,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.model.films import billing
 from martflow.model.pages import newest_harvest
 from martflow.operators.ranking import RECENCY, greatest_row
 from martflow.plans.landing.documents import (
@@ -28,8 +28,8 @@ from martflow.plans.warehouse.availability import FACT_TABLE, build_fact, provid
 from martflow.plans.warehouse.genres import GENRE_TABLE, build_genre_bridge
 from martflow.plans.warehouse.mart import MART_TABLE, build_mart
 from martflow.session import run_together
-from martflow.sources import catalog, files
-from martflow.sources.inputs import locate_input, read_input
+from martflow.sources import catalog
+from martflow.sources.inputs import fingerprint, read_input
 from martflow.sources.lake import Lake, open_lake
 from martflow.sources.tables import Table
 
@@ -84,23 +84,16 @@ def lake_full_build(spark: SparkSession, source: str, target: str | None = None)
     Started again on unchanged inputs, it skips the stages that finished. Returns the offers of
     known films as a reader of the published tables finds them.
     """
-    fingerprint = _fingerprint(spark, source)
     inputs = {name: read_input(spark, source, name) for name in _BUILD_INPUTS}
-    build = Build(open_lake(spark, target), inputs, fingerprint)
-    listings, details, credits, _ = run_together(
-        spark, *(partial(step, build) for step in (_listings, _details, _credits, _reconciliation))
+    build = Build(open_lake(spark, target), inputs, fingerprint(spark, source, _BUILD_INPUTS))
+    listings, details, billings, _ = run_together(
+        spark, *(partial(step, build) for step in (_listings, _details, _billings, _reconciliation))
     )
-    fact, mart = _publish_model(build, listings, details, credits)
+    fact, mart = _publish_model(build, listings, details, billings)
     films = mart.select("id_filme", "nome_filme", "estudio", "protagonista", "diretor", "qtd_oscar")
     return fact.select("id_filme", "id_streaming", "valor_streaming").join(films, "id_filme")
 
 
-def _fingerprint(spark: SparkSession, source: str) -> str:
-    paths = [locate_input(spark, source, name)[0] for name in _BUILD_INPUTS]
-    described = repr([(path, files.signature(spark, path)) for path in paths])
-    return hashlib.sha256(described.encode()).hexdigest()
-
-
 def _listings(build: Build) -> DataFrame:
     land = partial(land_film_list, build.lake, build.inputs["list_responses"])
     build.stage(harvested_list_table(build.lake), land)
@@ -121,10 +114,11 @@ def _details(build: Build) -> DataFrame:
     return build.store(build.lake.table(SETTLED_DETAILS), renumbered)
 
 
-def _credits(build: Build) -> DataFrame:
+def _billings(build: Build) -> DataFrame:
     land = partial(land_credits, build.lake, build.inputs["credit_responses"])
-    landed = build.stage(credit_documents_table(build.lake), land)
-    return _prefer_landed(landed, build.inputs["film_credits"])
+    origins = build.stage(credit_documents_table(build.lake), land), build.inputs["film_credits"]
+    landed, stored = (credits.select("id", *RECENCY, *billing()) for credits in origins)
+    return _prefer_landed(landed, stored).drop(*RECENCY)
 
 
 def _prefer_landed(landed: DataFrame, stored: DataFrame) -> DataFrame:
@@ -136,11 +130,10 @@ def _prefer_landed(landed: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _publish_model(
-    build: Build, listings: DataFrame, details: DataFrame, credits: DataFrame
+    build: Build, listings: DataFrame, details: DataFrame, billings: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     lake, providers = build.lake, build.inputs["providers"]
     nominations = build.inputs["award_nominations"]
-    films = details.count()
 
     def publish(table: Table, rows: DataFrame, expect_rows: int | None = None) -> DataFrame:
         published = build.store(table, rows, expect_rows)
@@ -149,10 +142,11 @@ def _publish_model(
         return published
 
     offers = build_fact(listings, providers, details, nominations)
+    enriched = build_mart(details, details, billings, nominations)
     fact, mart, *_ = run_together(
         lake.spark,
         lambda: publish(lake.table(FACT_TABLE), offers),
-        lambda: publish(lake.table(MART_TABLE), build_mart(details, credits, nominations), films),
+        lambda: publish(lake.table(MART_TABLE), enriched, details.count()),
         lambda: publish(lake.table(GENRE_TABLE), build_genre_bridge(details)),
         lambda: publish(provider_table(lake), providers),
     )

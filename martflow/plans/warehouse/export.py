@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.films import genre_names
 from martflow.model.films import current_films, in_model_names
-from martflow.model.offers import one_row_per_offer, providers_by_film, valid_listings
+from martflow.model.offers import one_row_per_offer, providers_by_film, valid_listings, with_prices
 from martflow.sources.formats import TEXT
 from martflow.sources.inputs import read_input
 from martflow.sources.lake import open_lake
@@ -19,7 +19,7 @@ _OUTLINE = "id_filme bigint, generos array<string>, streamings array<struct<id_s
 
 def build_documents(details: DataFrame, listings: DataFrame, providers: DataFrame) -> DataFrame:
     """One line of JSON per film, in the column ``value``. Null fields are left out."""
-    offers = one_row_per_offer(providers_by_film(listings)).join(providers, "id_streaming", "left")
+    offers = with_prices(one_row_per_offer(providers_by_film(listings)), providers)
     offer = F.struct("id_streaming", "nome_streaming", "valor_streaming")
     streamings = offers.groupBy("id").agg(F.sort_array(F.collect_list(offer)).alias("streamings"))
     films = (

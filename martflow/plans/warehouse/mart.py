@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from martflow.functions.films import lead_names, principal_studio
 from martflow.model.awards import with_award_counts
 from martflow.model.films import billing, current_credits, identified, in_model_names, titled_films
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import KeyCensus, skew_join
 from martflow.sources.inputs import read_input
 from martflow.sources.lake import open_lake
+from martflow.sources.scratch import materialize
 
 MART_TABLE = "detalhe_filme"
 
@@ -30,20 +31,22 @@ _CARRIED_FIELDS = (
 )
 
 
-def with_billing(films: DataFrame, credits: DataFrame) -> DataFrame:
-    """Add ``protagonista`` and ``diretor`` from each id's latest credits."""
-    names = current_credits(credits, *billing())
-    return skew_join(films, names, ["id"], "left", spread_by=["original_title"])
+def with_billing(films: DataFrame, billings: DataFrame) -> DataFrame:
+    """Add ``protagonista`` and ``diretor`` to stored films, from one row of names per id."""
+    census = KeyCensus(films, "id")
+    return skew_join(films, billings, ["id"], "left", spread_by=["original_title"], census=census)
 
 
-def build_mart(details: DataFrame, credits: DataFrame, nominations: DataFrame) -> DataFrame:
-    """The mart's rows. ``landing_id`` must be unique in ``details``.
+def build_mart(
+    chosen: DataFrame, details: DataFrame, billings: DataFrame, nominations: DataFrame
+) -> DataFrame:
+    """The mart's rows for the ``chosen`` copies among ``details``, told by their ``landing_id``.
 
-    Deduplication and both lookups work on ids and titles alone. The wide columns, above all the
-    synopsis, join in last by ``landing_id``, so they are shuffled once and on an even key.
+    Both lookups work on ids and titles alone. The wide columns, above all the synopsis, join in
+    last, so they are shuffled once and on a key that is unique.
     """
-    chosen = titled_films(details).drop("fetched_at")
-    enriched = with_award_counts(with_billing(chosen, credits), nominations)
+    billed = with_billing(chosen.select("landing_id", "id", "original_title"), billings)
+    enriched = with_award_counts(billed, nominations, KeyCensus(chosen, "original_title"))
     wide = identified(details).select(
         "landing_id", *_CARRIED_FIELDS, principal_studio().alias("estudio")
     )
@@ -60,10 +63,10 @@ def film_mart(spark: SparkSession, source: str, target: str | None = None) -> Da
     deduplicated film. Until then, and after any failure, readers see the previous mart.
     """
     details = read_input(spark, source, "film_details")
-    credits = read_input(spark, source, "film_credits")
-    mart = build_mart(details, credits, read_input(spark, source, "award_nominations"))
-    films = titled_films(details).count()
-    return open_lake(spark, target).publish(MART_TABLE, mart, expect_rows=films)
+    billings = current_credits(read_input(spark, source, "film_credits"), *billing())
+    chosen = materialize(titled_films(details))
+    mart = build_mart(chosen, details, billings, read_input(spark, source, "award_nominations"))
+    return open_lake(spark, target).publish(MART_TABLE, mart, expect_rows=chosen.count())
 
 
 def mart_step_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -72,15 +75,18 @@ def mart_step_counts(spark: SparkSession, source: str) -> DataFrame:
     ``enriched`` is counted after the mart's own join, so it exposes any row that the join adds.
     """
     details = read_input(spark, source, "film_details")
-    copies = details.groupBy("id", "original_title").agg(
-        F.count("*").alias("copies"), F.count("imdb_id").alias("identified_copies")
+    billings = current_credits(read_input(spark, source, "film_credits"), *billing())
+    films = materialize(
+        details.groupBy("id", "original_title").agg(
+            F.count("*").alias("copies"), (F.count("imdb_id") > 0).alias("identified")
+        )
     )
-    cleaning = copies.agg(
+    cleaning = films.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).alias("read"),
         F.count("*").alias("deduplicated"),
-        F.count_if(F.col("identified_copies") > 0).alias("filtered"),
+        F.count_if("identified").alias("filtered"),
     )
-    enrichment = with_billing(titled_films(details), read_input(spark, source, "film_credits")).agg(
+    enrichment = with_billing(films.where("identified"), billings).agg(
         F.count("*").alias("enriched"),
         F.count("protagonista").alias("with_lead"),
         F.count("diretor").alias("with_director"),
@@ -95,13 +101,20 @@ def film_leads_all(spark: SparkSession, source: str) -> DataFrame:
     Where the mart picks one lead, this keeps co-leads and repeats; ``lead_rows`` says how many
     a film has. A film without any gives one row with a null name.
     """
-    films = titled_films(read_input(spark, source, "film_details")).select("id", "original_title")
+    details = read_input(spark, source, "film_details")
     credits = read_input(spark, source, "film_credits").where("id IS NOT NULL")
     leads = credits.select("id", "landing_id", F.explode(lead_names()).alias("protagonista"))
-    lead_counts = leads.groupBy("id").agg(F.count("*").alias("lead_rows"))
-    counted = skew_join(films, lead_counts, ["id"], "left", spread_by=["original_title"])
-    counted = counted.fillna({"lead_rows": 0})
+    counted = skew_join(
+        identified(details).select("id", "original_title").distinct(),
+        leads.groupBy("id").agg(F.count("*").alias("lead_rows")),
+        ["id"],
+        "left",
+        spread_by=["original_title"],
+        census=KeyCensus(details, "id"),
+    ).fillna({"lead_rows": 0})
     # The copies of a much-polled film are on the leads' side, so that is the side to spread.
-    led = skew_join(leads, counted, ["id"], "inner", spread_by=["landing_id"])
+    led = skew_join(
+        leads, counted, ["id"], "inner", spread_by=["landing_id"], census=KeyCensus(credits, "id")
+    )
     rows = led.unionByName(counted.where("lead_rows = 0"), allowMissingColumns=True)
     return in_model_names(rows.select("id", "original_title", "protagonista", "lead_rows"))

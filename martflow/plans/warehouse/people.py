@@ -5,32 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.functions.films import LEAD_ORDER, credit_entries, is_director, release_year
+from martflow.functions.films import LEAD_ORDER, ROLES, director_ids, everyone, release_year
 from martflow.model.films import current_credits, current_films
+from martflow.operators.ranking import commonest
 from martflow.sources.inputs import read_input
 from martflow.sources.lake import open_lake
 
 CREDIT_TABLE = "filme_pessoa"
 PERSON_TABLE = "d_pessoa"
 
+_ENTRY_NAMES = {
+    "id": "person_id",
+    "name": "person_name",
+    "character": "character_name",
+    "order": "billing_order",
+}
+
+
+def build_credit_bridge(credits: DataFrame) -> DataFrame:
+    """One row per non-null cast or crew entry of each film's latest credits, with its position."""
+
+    def entries(role: str) -> DataFrame:
+        return (
+            current_credits(credits, role)
+            .select(F.col("id").alias("id_filme"), F.posexplode(role).alias("index", "entry"))
+            .where("entry IS NOT NULL")
+            .withColumns({"role": F.lit(role), "position": F.col("index") + 1})
+            .select("id_filme", "role", "position", "entry.*")
+        )
+
+    cast, crew = map(entries, ROLES)
+    return cast.unionByName(crew, allowMissingColumns=True).withColumnsRenamed(_ENTRY_NAMES)
+
 
 def credit_bridge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish ``filme_pessoa``: one row per cast or crew entry of each film's latest credits."""
-    credits = current_credits(read_input(spark, source, "film_credits"), "cast", "crew")
-    bridge = credits.select(F.col("id").alias("id_filme"), F.inline(credit_entries()))
+    bridge = build_credit_bridge(read_input(spark, source, "film_credits"))
     return open_lake(spark, target).publish(CREDIT_TABLE, bridge)
 
 
 def build_people(credits: DataFrame, details: DataFrame) -> DataFrame:
     """One row per person id, with the commonest spelling of the name and career totals."""
-    entries = (
-        current_credits(credits, "cast", "crew")
-        .join(current_films(details, release_year().alias("year")), "id", "left")
-        .select("id", "year", F.inline(credit_entries()))
-        .where("person_id IS NOT NULL")
-    )
-    careers = _careers(entries)
-    named = careers.join(_commonest_names(entries), "person_id", "left")
+    mentions = F.arrays_zip(everyone("id").alias("person_id"), everyone("name").alias("person_name"))
+    spellings = current_credits(credits, mentions.alias("mentions")).select(F.inline("mentions"))
+    careers = _careers(credits, details)
+    named = careers.join(commonest(spellings, "person_id", "person_name"), "person_id", "left")
     return named.select("person_id", "person_name", *careers.columns[1:])
 
 
@@ -42,12 +61,24 @@ def person_dimension(spark: SparkSession, source: str, target: str | None = None
     return open_lake(spark, target).publish(PERSON_TABLE, people)
 
 
-def _careers(entries: DataFrame) -> DataFrame:
+def _careers(credits: DataFrame, details: DataFrame) -> DataFrame:
+    # Zipping pads the cast's fields with nulls where the crew begins.
+    people = F.arrays_zip(
+        everyone("id").alias("person_id"),
+        F.col("cast.id").alias("actor_id"),
+        F.col("cast.order").alias("order"),
+    )
+    entries = (
+        current_credits(credits, people.alias("people"), director_ids().alias("directors"))
+        .join(current_films(details, release_year().alias("year")), "id", "left")
+        .select("id", "year", "directors", F.inline("people"))
+        .where("person_id IS NOT NULL")
+    )
     # Entries are still partitioned by film, so merging a person's roles in it needs no shuffle.
     roles = entries.groupBy("id", "year", "person_id").agg(
-        F.bool_or(F.col("role") == "cast").alias("acted"),
-        F.bool_or(F.col("billing_order") == LEAD_ORDER).alias("led"),
-        F.bool_or(is_director(F.col("department"), F.col("job"))).alias("directed"),
+        F.bool_or(F.col("actor_id").isNotNull()).alias("acted"),
+        F.bool_or(F.col("order") == LEAD_ORDER).alias("led"),
+        F.bool_or(F.array_contains("directors", F.col("person_id"))).alias("directed"),
     )
     return roles.groupBy("person_id").agg(
         F.count("*").alias("credited"),
@@ -55,9 +86,3 @@ def _careers(entries: DataFrame) -> DataFrame:
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
     )
-
-
-def _commonest_names(entries: DataFrame) -> DataFrame:
-    spellings = entries.where("person_name IS NOT NULL").groupBy("person_id", "person_name").count()
-    commonest = F.min_by("person_name", F.struct(-F.col("count"), "person_name"))
-    return spellings.groupBy("person_id").agg(commonest.alias("person_name"))

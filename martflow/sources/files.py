@@ -32,14 +32,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def signature(spark: SparkSession, path: str) -> tuple[int, int, int]:
-    """File count, total bytes and modification time: enough to notice that a dataset changed."""
-    file_system, location = _resolve(spark, path)
-    content = file_system.getContentSummary(location)
-    modified = file_system.getFileStatus(location).getModificationTime()
-    return content.getFileCount(), content.getLength(), modified
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _resolve(spark, path)

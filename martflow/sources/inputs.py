@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martflow.sources import files
 from martflow.sources.formats import HEADERLESS_CSV, JSON, PARQUET, FileFormat
@@ -31,6 +34,13 @@ def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
     return file_format.read(spark, path, INPUTS[name])
 
 
+def fingerprint(spark: SparkSession, source: str, names: Iterable[str]) -> str:
+    """A hash of the paths, sizes and times of some inputs' files, whose content isn't read."""
+    paths = [locate_input(spark, source, name)[0] for name in names]
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
 def stream_input(spark: SparkSession, source: str, name: str, files_per_batch: int) -> DataFrame:
     """Read the present and future files of one input table as a stream."""
     _, file_format = locate_input(spark, source, name)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.functions.lists import value_at_first
 from martflow.model.pages import rejected, triage
 from martflow.operators.ranking import RECENCY
 from martflow.sources.lake import open_lake
@@ -18,15 +17,16 @@ LIVE_LIST_LEDGER = "live_list_ledger"
 
 def sightings(triaged: DataFrame) -> DataFrame:
     """One row per response and distinct film in it, titled as at the film's first position."""
-    ids = F.col("document.results.id")
-    title = value_at_first("document.results.title", ids, F.col("id"))
-    return triaged.withColumn("id", F.explode(F.array_distinct(F.array_compact(ids)))).select(
+    listed = triaged.withColumn("ids", F.col("document.results.id")).select(
+        "*", F.posexplode("document.results").alias("index", "result")
+    )
+    return listed.where("array_position(ids, result.id) = index + 1").select(
         "provider",
-        "id",
+        "result.id",
         F.col("harvest_date").alias("first_harvest"),
         F.col("harvest_date").alias("last_harvest"),
         F.lit(1).alias("sightings"),
-        F.struct(*RECENCY, title.alias("title")).alias("latest"),
+        F.struct(*RECENCY, "result.title").alias("latest"),
     )
 
 

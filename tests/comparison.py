@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from martflow.sources.schemas import INPUTS
 from martflow.statements import with_definitions
@@ -17,11 +18,13 @@ from martflow.statements import with_definitions
 def run_sql(source: str, statement: str) -> pa.Table:
     """Run a complete statement over the input tables in ``source``."""
     with duckdb.connect() as connection:
-        for name in INPUTS:
+        for name, schema in INPUTS.items():
             path = Path(source) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+            files = sorted(path.glob("*.parquet")) if path.is_dir() else [path]
+            if files:
+                connection.read_parquet([str(file) for file in files]).create_view(name)
+            else:
+                connection.register(name, to_arrow_schema(schema).empty_table())
         return connection.sql(statement).to_arrow_table()
 
 
