@@ -15,14 +15,27 @@ def value_at_first(values: Column | str, markers: Column | str, wanted: object)
     return F.get(values, (F.array_position(markers, wanted) - 1).cast("int"))
 
 
+def or_empty(array: Column | str) -> Column:
+    """The array, or an empty one in place of null."""
+    return F.coalesce(array, F.array())
+
+
 def chained(*arrays: Column | str) -> Column:
     """The elements of all arrays in turn. Unlike in ``concat``, a null array counts as empty."""
-    return F.concat(*(F.coalesce(array, F.array()) for array in arrays))
+    return F.concat(*map(or_empty, arrays))
+
+
+def zipped(**arrays: Column | str) -> Column:
+    """The arrays as fields of one array of structs, the shorter ones padded with nulls.
+
+    Unlike in ``arrays_zip``, a null array counts as empty instead of making the result null.
+    """
+    return F.arrays_zip(*(or_empty(array).alias(name) for name, array in arrays.items()))
 
 
 def sorted_set(values: Column | str) -> Column:
     """The distinct non-null elements in ascending order; empty for a null array."""
-    return F.coalesce(F.sort_array(F.array_distinct(F.array_compact(values))), F.array())
+    return or_empty(F.sort_array(F.array_distinct(F.array_compact(values))))
 
 
 def elements_after(values: Column | str, position: Column) -> Column:

@@ -15,6 +15,7 @@ from martflow.sources.bodies import with_document
 HTTP_OK = 200
 HTTP_NOT_FOUND = 404
 HTTP_THROTTLED = 429
+HTTP_SERVER_ERROR = 500
 
 RESPONSE_INPUTS = {
     "list": "list_responses",
@@ -39,6 +40,11 @@ def is_usable() -> Column:
     return succeeded & F.col("document.id").eqNullSafe(F.col("film_id"))
 
 
+def is_withdrawn() -> Column:
+    """Whether the service answered that it doesn't have the film, or no longer has it."""
+    return F.col("http_status") == HTTP_NOT_FOUND
+
+
 def usable_documents(responses: DataFrame, schema: StructType) -> DataFrame:
     """The usable responses in the shape of stored copies: arrival columns and body fields."""
     return with_document(responses, schema).where(is_usable()).select(*RECENCY, "document.*")

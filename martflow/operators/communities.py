@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import KeyCensus, skew_join, skew_join_stored
 from martflow.sources.scratch import materialize
 
 SWEEPS_PER_LEVEL = 2
@@ -29,19 +29,25 @@ def modularity_communities(links: DataFrame) -> DataFrame:
     total = float(graph.agg(F.sum("weight")).first()[0] or 1)
     levels = []
     for level in range(MAX_LEVELS):
+        hubs = KeyCensus(graph, "node")
         nodes = _with_volumes(_pair_up(graph, total, level))
         for _ in range(SWEEPS_PER_LEVEL):
-            nodes = _with_volumes(_sweep(graph, nodes, total))
+            nodes = _with_volumes(_sweep(graph, hubs, nodes, total))
         levels.append(nodes)
-        graph = materialize(_contract(graph, nodes))
+        graph = materialize(_contract(graph, hubs, nodes))
         if _gain_left(graph, total) < WORTHWHILE_GAIN:
             break
     return _flatten(levels)
 
 
-def _look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    spread_by = [end for end in ("node", "neighbour", "community") if end in rows.columns]
-    return skew_join(rows, table, [key], "inner", spread_by=spread_by)
+def _by_end(rows: DataFrame, nodes: DataFrame, end: str, hubs: KeyCensus) -> DataFrame:
+    """Look up one end of each row. Links run both ways, so both ends have the same hubs."""
+    spread_by = [name for name in ("node", "neighbour", "community") if name in rows.columns]
+    return skew_join(rows, nodes, [end], "inner", spread_by=spread_by, census=hubs)
+
+
+def _by_community(nodes: DataFrame, communities: DataFrame) -> DataFrame:
+    return skew_join_stored(nodes, communities, ["community"], "inner", spread_by=["node"])
 
 
 def _link_gain(total: float) -> Column:
@@ -58,15 +64,17 @@ def _with_degrees(links: DataFrame) -> DataFrame:
     """Both directions of every link, with the degrees of both ends."""
     forwards = materialize(links.toDF("node", "neighbour", "weight"))
     graph = forwards.union(forwards.select("neighbour", "node", "weight"))
+    hubs = KeyCensus(graph, "node")
     degrees = graph.groupBy("node").agg(F.sum("weight").alias("degree"))
-    graph = _look_up(graph, degrees, "node")
-    return _look_up(graph, degrees.toDF("neighbour", "neighbour_degree"), "neighbour")
+    graph = _by_end(graph, degrees, "node", hubs)
+    return _by_end(graph, degrees.toDF("neighbour", "neighbour_degree"), "neighbour", hubs)
 
 
-def _with_volumes(nodes: DataFrame) -> DataFrame:
+def _with_volumes(moved: DataFrame) -> DataFrame:
     """Store the nodes with the ``volume``, the total degree, of their community."""
+    nodes = materialize(moved)
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    return materialize(_look_up(nodes, volumes, "community"))
+    return materialize(_by_community(nodes, volumes))
 
 
 def _pair_up(graph: DataFrame, total: float, level: int) -> DataFrame:
@@ -78,11 +86,11 @@ def _pair_up(graph: DataFrame, total: float, level: int) -> DataFrame:
     return graph.groupBy("node").agg(F.max("degree").alias("degree"), community.alias("community"))
 
 
-def _sweep(graph: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
+def _sweep(graph: DataFrame, hubs: KeyCensus, nodes: DataFrame, total: float) -> DataFrame:
     """Move each node to the best of its own and its neighbours' larger communities."""
     homes = nodes.selectExpr("node AS neighbour", "community", "volume")
     pulls = (
-        _look_up(graph.where("node != neighbour"), homes, "neighbour")
+        _by_end(graph.where("node != neighbour"), homes, "neighbour", hubs)
         .select("node", "community", "volume", "weight")
         .union(nodes.select("node", "community", "volume", F.lit(0)))
         .groupBy("node", "community", "volume")
@@ -93,28 +101,28 @@ def _sweep(graph: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
     gain = F.col("pull") - F.col("degree") / total * others
     best = F.max_by("community", F.struct(gain, "community"))
     return (
-        _look_up(pulls, nodes.select("node", "degree", option.alias("home")), "node")
+        _by_end(pulls, nodes.select("node", "degree", option.alias("home")), "node", hubs)
         .where(option >= F.col("home"))
         .groupBy("node")
         .agg(F.max("degree").alias("degree"), best.alias("community"))
     )
 
 
-def _contract(graph: DataFrame, nodes: DataFrame) -> DataFrame:
+def _contract(graph: DataFrame, hubs: KeyCensus, nodes: DataFrame) -> DataFrame:
     """The graph whose nodes are the communities."""
     links = graph.select("node", "neighbour", "weight")
     for end in ("node", "neighbour"):
-        homes = nodes.selectExpr(f"node AS {end}", f"community AS {end}_c", f"volume AS {end}_v")
-        links = _look_up(links, homes, end)
-    merged = links.groupBy("node_c", "node_v", "neighbour_c", "neighbour_v").sum("weight")
-    return merged.toDF("node", "degree", "neighbour", "neighbour_degree", "weight")
+        homes = nodes.select("node", "community", "volume").toDF(end, f"{end}_home", f"{end}_size")
+        links = _by_end(links, homes, end, hubs)
+    merged = links.groupBy("node_home", "node_size", "neighbour_home", "neighbour_size")
+    return merged.sum("weight").toDF("node", "degree", "neighbour", "neighbour_degree", "weight")
 
 
 def _flatten(levels: list[DataFrame]) -> DataFrame:
     """Follow the first level's nodes up to their final communities and name those."""
     *lower, nodes = (level.select("node", "degree", "community") for level in levels)
     for level in reversed(lower):
-        tops = nodes.selectExpr("node AS community", "community AS top")
-        nodes = _look_up(level, tops, "community").selectExpr("node", "degree", "top AS community")
+        lifted = _by_community(level, nodes.selectExpr("node AS community", "community AS top"))
+        nodes = materialize(lifted.selectExpr("node", "degree", "top AS community"))
     names = nodes.groupBy("community").agg(F.min("node").alias("name"))
-    return _look_up(nodes, names, "community").selectExpr("node", "degree", "name AS community")
+    return _by_community(nodes, names).selectExpr("node", "degree", "name AS community")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import skew_join_stored
 from martflow.sources.scratch import materialize
 
 
@@ -23,13 +23,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     ordered = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     stars = materialize(ordered.where("high != low").distinct())
     while not _are_stars(stars):
-        stars = materialize(_small_star(_large_star(stars)))
+        stars = materialize(_small_star(materialize(_large_star(stars))))
     return stars.toDF("node", "component")
 
 
 def _with_smallest_neighbour(links: DataFrame, end: str) -> DataFrame:
     smallest = links.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("smallest"))
-    return skew_join(links, smallest, [end], "left", spread_by=["high", "low"])
+    return skew_join_stored(links, smallest, [end], "left", spread_by=["high", "low"])
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.operators.joins import KeyCensus, skew_join
+from martflow.operators.joins import KeyCensus, skew_join, skew_join_stored
 from martflow.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -40,12 +40,13 @@ def nearest_texts(probes: DataFrame, known: DataFrame, max_rivals: int = MAX_RIV
     ``probes`` has the columns ``block`` and ``probe``, and ``known`` has ``block``, ``text`` and
     ``match``. Only texts in the same block are compared, by code point. Of equally near texts the
     one with the smallest ``match`` is taken. ``max_rivals`` is the number of texts with one
-    remainder at which the second method takes over; the result doesn't depend on it.
+    remainder at which the second method takes over; the result doesn't depend on it. Both frames
+    are read several times, so pass stored rows.
     """
     sought = _signed(probes, "probe", _LENGTH_CHANGES)
     filed = _signed(known, "text", [(0, 0)])
     wanted = sought.select(_KEY).distinct()
-    hits = materialize(skew_join(filed, wanted, _KEY, "left_semi", spread_by=["match"]))
+    hits = materialize(skew_join_stored(filed, wanted, _KEY, "left_semi", spread_by=["match"]))
     crowded = hits.groupBy(_KEY).count().where(F.col("count") > max_rivals)
     if crowded.isEmpty():
         pairs = sought.join(hits, _KEY)
@@ -55,7 +56,7 @@ def nearest_texts(probes: DataFrame, known: DataFrame, max_rivals: int = MAX_RIV
             skew_join(hits, crowded, _KEY, how, spread_by=["match"], census=census)
             for how in ("left_anti", "left_semi")
         )
-        in_crowds = skew_join(sought, crowded, _KEY, "left_semi", spread_by=["probe"])
+        in_crowds = skew_join_stored(sought, crowded, _KEY, "left_semi", spread_by=["probe"])
         pairs = sought.join(sparse, _KEY).unionByName(
             _pairs_by_deletion(in_crowds, dense), allowMissingColumns=True
         )

@@ -6,6 +6,7 @@ Lookups into an aggregate, such as awards per title, don't, so they are salted h
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -22,11 +23,12 @@ _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
 class KeyCensus:
-    """How the rows of a frame are spread over some keys, counted once and only if needed.
+    """Which keys of a frame are hot, counted once and only if someone asks.
 
-    Hash buckets are counted instead of keys, so the shuffle stays tiny. A bucket is crowded if it
+    Hash buckets are counted instead of keys, so the shuffle stays tiny. A bucket is hot if it
     holds over a quarter of an average shuffle partition. Fewer than four per partition can be,
-    which bounds what is collected whatever the size of the data.
+    which bounds what is collected whatever the size of the data. A frame small enough to
+    broadcast isn't counted at all.
     """
 
     def __init__(self, rows: DataFrame, *keys: str) -> None:
@@ -35,22 +37,30 @@ class KeyCensus:
 
     def is_even(self) -> bool:
         """Whether no key needs splitting."""
-        return not self._crowded
+        return not self._hot_buckets
 
-    def salts(self, keys: Sequence[str]) -> Column:
+    def is_hot(self, *keys: str) -> Column:
+        """Whether the key found in the columns ``keys`` needs splitting."""
+        return self.salts(*keys) > 1
+
+    def salts(self, *keys: str) -> Column:
         """The number of pieces into which to split the key found in the columns ``keys``."""
         bucket = self._bucket(keys)
-        crowded = (F.when(bucket.isin(buckets), salts) for salts, buckets in self._crowded.items())
-        return F.coalesce(*crowded, F.lit(1))
+        hot = (F.when(bucket.isin(buckets), salts) for salts, buckets in self._hot_buckets.items())
+        return F.coalesce(*hot, F.lit(1))
 
     @cached_property
-    def _crowded(self) -> dict[int, list[int]]:
-        """The crowded buckets by their number of salts, which is a power of two."""
+    def _hot_buckets(self) -> dict[int, list[int]]:
+        """The hot buckets by their number of salts, which is a power of two."""
+        if reads_little(self._keys):
+            return {}
         counts = self._keys.groupBy(self._bucket(self._keys.columns).alias("bucket")).count()
         share = counts.select(F.sum("count") / (self._partitions * SHARES_PER_PARTITION)).scalar()
         salts = F.pow(2, F.ceil(F.log2(F.col("count") / share))).cast("int")
-        crowded = counts.withColumn("salts", salts).where("salts > 1")
-        return dict(crowded.groupBy("salts").agg(F.collect_list("bucket")).collect())
+        by_salts = defaultdict(list)
+        for row in counts.withColumn("salts", salts).where("salts > 1").collect():
+            by_salts[row.salts].append(row.bucket)
+        return by_salts
 
     def _bucket(self, keys: Sequence[str]) -> Column:
         typed = (F.col(key).try_cast(field.dataType) for key, field in zip(keys, self._keys.schema))
@@ -85,7 +95,14 @@ def skew_join(
     if census.is_even():
         return left.join(right, list(keys), how)
 
-    salts = census.salts(keys)
+    salts = census.salts(*keys)
     spread = left.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def skew_join_stored(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, spread_by: Sequence[str]
+) -> DataFrame:
+    """``skew_join`` for a left side that is already stored or cached, and so cheap to count."""
+    return skew_join(left, right, keys, how, spread_by=spread_by, census=KeyCensus(left, *keys))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import skew_join_stored
 
 SKETCH_ACCURACY = 10_000
 SAFETY_FACTOR = 5
@@ -19,7 +19,7 @@ def exact_median(
     Spark's ``median`` holds all distinct values of a group in one task's memory. Here a quantile
     sketch first brackets the middle of each large group, and values outside are moved onto the
     bracket's ends. That can't change the median, and leaves about ``10 / accuracy`` of the group
-    to be counted and sorted.
+    to be counted and sorted. The rows are read twice, so pass stored ones.
     """
     values = rows.select(F.struct(key).alias("group"), F.col(value).alias("value")).dropna()
     margin = SAFETY_FACTOR / accuracy
@@ -31,7 +31,7 @@ def exact_median(
     )
     clamped = F.least(F.greatest("value", F.get("bracket", 0)), F.get("bracket", 1))
     tallies = (
-        skew_join(values, large_groups, ["group"], "left", spread_by=["value"])
+        skew_join_stored(values, large_groups, ["group"], "left", spread_by=["value"])
         .groupBy("group", clamped.alias("value"))
         .count()
     )

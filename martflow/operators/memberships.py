@@ -1,53 +1,60 @@
 """Networks given as members of groups, in which sharing a group links two members.
 
-A group of n members stands for n(n-1)/2 links, so these operators work on the memberships and
-never build the network. Their input has one row per distinct ``group`` and ``member``, with the
-group's ``size``. A member may be in any share of all groups; a group comes from one row's array.
+A group of n members stands for n(n-1)/2 links, so these operators work on the groups and never
+build the network. *Groups* have one row per ``group`` with an array of its distinct ``members``.
+*Memberships* have one row per ``group`` and ``member``, with the group's ``size``. A member may be
+in any share of all groups. Both are read repeatedly, so pass stored rows.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import KeyCensus, skew_join
 from martflow.sources.scratch import materialize
 
 ITERATIONS_PER_CUT = 5
 LEVELS_PER_MERGE = 32
 
 
-def memberships_of(groups: DataFrame, group: str, members: str) -> DataFrame:
-    """Memberships from one row per group with an array of its distinct members."""
-    return groups.select(
-        F.col(group).alias("group"),
-        F.array_size(members).alias("size"),
-        F.explode(members).alias("member"),
-    )
+def memberships_of(groups: DataFrame) -> DataFrame:
+    """The memberships of groups."""
+    # Taking the size first keeps the whole array from being copied into each of its rows.
+    sized = groups.withColumn("size", F.array_size("members"))
+    return sized.select("group", "size", F.explode("members").alias("member"))
 
 
-def steps_from(memberships: DataFrame, starts: DataFrame) -> DataFrame:
+def steps_from(groups: DataFrame, starts: DataFrame) -> DataFrame:
     """``member`` and ``steps``: the fewest shared groups from any start, null if none leads there.
 
-    A breadth-first search. Links have no direction, so a level's neighbours lie in the level
-    before, itself or the next, and nothing older has to be looked at.
+    A breadth-first search that sets aside each group it enters. The first few levels take most of
+    a social network, so the long tail of levels after them has little left to read.
     """
-    frontier = _stored_level(starts, 0)
-    levels, recent, steps = [frontier], frontier, 0
-    while not frontier.isEmpty():
-        steps += 1
-        entered = skew_join(memberships, frontier, ["member"], "left_semi", spread_by=["group"])
-        reached = memberships.join(entered.select("group").distinct(), "group", "left_semi")
-        unseen = reached.select("member").distinct().join(recent, "member", "left_anti")
-        previous, frontier = frontier, _stored_level(unseen, steps)
-        recent = previous.union(frontier)
-        levels.append(frontier)
+    census = KeyCensus(memberships_of(groups), "member")
+    level = materialize(starts.selectExpr("array(member) AS members", "0 AS steps"))
+    levels, waiting = [], groups
+    for steps in count(1):
+        if level.isEmpty():
+            break
+        levels.append(level)
         if len(levels) == LEVELS_PER_MERGE:
             levels = [materialize(reduce(DataFrame.union, levels))]
-    members = memberships.select("member").distinct()
-    return members.join(reduce(DataFrame.union, levels), "member", "left")
+        frontier = level.select(F.explode("members").alias("member")).distinct()
+        reached = _by_member(memberships_of(waiting), frontier, "left_semi", census)
+        entered = reached.select("group", F.lit(steps).alias("steps")).distinct()
+        marked = materialize(waiting.join(entered, "group", "left"))
+        level = marked.where("steps IS NOT NULL").select("members", "steps")
+        waiting = marked.where("steps IS NULL").drop("steps")
+    return (
+        reduce(DataFrame.union, levels, waiting.selectExpr("members", "int(NULL) AS steps"))
+        .select(F.explode("members").alias("member"), "steps")
+        .groupBy("member")
+        .agg(F.min("steps").alias("steps"))
+    )
 
 
 def page_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -57,6 +64,7 @@ def page_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFr
     iteration therefore costs one row per membership. Members without links are left out.
     """
     linked = memberships.where("size > 1")
+    census = KeyCensus(linked, "member")
     weights = materialize(linked.groupBy("member").agg(F.sum(F.col("size") - 1).alias("weight")))
     even_share = 1 / max(weights.count(), 1)
     passed_on = F.col("score") / F.col("weight")
@@ -66,7 +74,7 @@ def page_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFr
     scores = weights.withColumn("score", F.lit(even_share))
     for iteration in range(1, iterations + 1):
         scores = (
-            skew_join(linked, scores, ["member"], "inner", spread_by=["group"])
+            _by_member(linked, scores, "inner", census)
             .withColumn("received", received)
             .groupBy("member")
             .agg(F.max("weight").alias("weight"), new_score.alias("score"))
@@ -76,5 +84,5 @@ def page_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFr
     return scores.drop("weight")
 
 
-def _stored_level(members: DataFrame, steps: int) -> DataFrame:
-    return materialize(members.select("member", F.lit(steps).alias("steps")))
+def _by_member(rows: DataFrame, members: DataFrame, how: str, census: KeyCensus) -> DataFrame:
+    return skew_join(rows, members, ["member"], how, spread_by=["group"], census=census)

@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import skew_join_stored
 from martflow.sources.scratch import materialize
 
 MEMBERS_PER_TILE = 256
 
 
 def repeated_partners(memberships: DataFrame) -> DataFrame:
-    """The pairs ``a`` < ``b`` that share two groups or more: ``shared``, ``groups_a``, ``groups_b``.
+    """Pairs ``a`` < ``b`` that share two groups or more: ``shared``, ``groups_a``, ``groups_b``.
 
     Such a pair shares at least one group within both prefixes. Outside them it can share only the
     smaller of its two largest groups.
@@ -71,7 +71,7 @@ def _profiled(memberships: DataFrame) -> DataFrame:
     profiles = memberships.groupBy("member").agg(
         F.count("*").alias("groups"), F.max(F.struct("size", "group")).alias("largest")
     )
-    return skew_join(memberships, profiles, ["member"], "inner", spread_by=["group"])
+    return skew_join_stored(memberships, profiles, ["member"], "inner", spread_by=["group"])
 
 
 def _meetings(seekers: DataFrame, others: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Runs of equal values over time, without sorting all rows of a key in one task."""
+"""Runs of equal values over time, without sorting all rows of a hot key in one task."""
 
 from __future__ import annotations
 
@@ -9,63 +9,72 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.functions.time import slot_start
+from martflow.operators.joins import KeyCensus
+from martflow.operators.ranking import RECENCY, latest
 
+SLOT = timedelta(minutes=5)
 
-def value_runs(
-    rows: DataFrame,
-    key: str,
-    time: str,
-    values: Sequence[str],
-    slot: timedelta = timedelta(hours=1),
-) -> DataFrame:
-    """One row per key and unbroken run of equal ``values``; nulls are equal.
+
+def value_runs(copies: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """One row per non-null key and unbroken run of copies with equal ``values``; nulls are equal.
 
     Returns the key, ``version`` (from 1), ``valid_from``, ``valid_to`` (the next run's start, null
-    for the last) and the values. A key must not have two rows with the same time.
+    for the last) and the values. Of copies fetched at one instant, the last to arrive counts.
 
-    Runs are found within each time slot of a key. Only one summary row per slot then passes
-    through the key's window, to join runs across slot borders and to number them.
+    An ordinary key takes one shuffle and one window. A hot key is cut into time slots, and only a
+    summary row per slot passes through its window, to join and number runs across slot borders.
     """
-    slotted = rows.select(
-        key,
-        slot_start(time, slot).alias("slot"),
-        F.col(time).alias("valid_from"),
-        F.struct(*values).alias("value"),
+    rows = copies.dropna(subset=key).select(key, *RECENCY, F.struct(*values).alias("value"))
+    census = KeyCensus(rows, key)
+    ordinary, hot = rows.where(~census.is_hot(key)), rows.where(census.is_hot(key))
+    runs = _runs_within(latest(ordinary.repartition(key), key, "fetched_at"), key)
+    if not census.is_even():
+        slotted = latest(hot, key, "fetched_at").withColumn("slot", slot_start("fetched_at", SLOT))
+        runs = runs.unionByName(_across_slots(_runs_within(slotted, key, "slot"), key))
+    return runs.select(key, "version", "valid_from", "valid_to", "value.*")
+
+
+def _runs_within(rows: DataFrame, *keys: str) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy("fetched_at")
+    changed = ~F.lag("value").over(in_order).eqNullSafe(F.col("value"))
+    starts = rows.withColumn("changed", changed).where("changed")
+    return starts.select(
+        *keys,
+        F.row_number().over(in_order).alias("version"),
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(in_order).alias("valid_to"),
+        "value",
     )
-    runs = _runs_within_slots(slotted, key)
+
+
+def _across_slots(runs: DataFrame, key: str) -> DataFrame:
     return (
         runs.join(_slot_borders(runs, key), [key, "slot"])
-        .where("run > 1 OR NOT continues")
+        .where("version > 1 OR NOT continues")
         .select(
             key,
-            (F.col("offset") + F.col("run")).cast("int").alias("version"),
+            (F.col("offset") + F.col("version")).cast("int").alias("version"),
             "valid_from",
             F.coalesce("valid_to", "next_start").alias("valid_to"),
-            "value.*",
+            "value",
         )
     )
 
 
-def _runs_within_slots(slotted: DataFrame, key: str) -> DataFrame:
-    in_slot = Window.partitionBy(key, "slot").orderBy("valid_from")
-    changed = ~F.lag("value").over(in_slot).eqNullSafe(F.col("value"))
-    starts = slotted.withColumn("changed", changed).where("changed").drop("changed")
-    return starts.withColumns(
-        {"run": F.row_number().over(in_slot), "valid_to": F.lead("valid_from").over(in_slot)}
-    )
-
-
 def _slot_borders(runs: DataFrame, key: str) -> DataFrame:
-    """Per slot: whether its first run only ``continues`` the previous slot's last, the ``offset``
-    of its run numbers, and the ``next_start`` of a run in a later slot."""
+    """How each slot's runs fit in with those of the other slots.
+
+    ``continues``: its first run only goes on with the previous slot's last. ``offset``: what to
+    add to its version numbers. ``next_start``: when the first run of a later slot begins.
+    """
     slots = runs.groupBy(key, "slot").agg(
         F.count("*").alias("runs"),
-        F.min_by(F.struct("value", "valid_from", "valid_to"), "run").alias("opening"),
-        F.max_by("value", "run").alias("closing"),
+        F.min_by(F.struct("value", "valid_from", "valid_to"), "version").alias("opening"),
+        F.max_by("value", "version").alias("closing"),
     )
     forwards = Window.partitionBy(key).orderBy("slot")
-    later = Window.partitionBy(key).orderBy(F.desc("slot"))
-    later = later.rowsBetween(Window.unboundedPreceding, -1)
+    backwards = Window.partitionBy(key).orderBy(F.desc("slot"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     continues = F.lag("closing").over(forwards).eqNullSafe(F.col("opening.value"))
     new_runs = F.col("runs") - F.col("continues").cast("int")
     first_start = F.expr("if(continues, opening.valid_to, opening.valid_from)")

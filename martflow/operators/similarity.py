@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import skew_join, skew_join_stored
 from martflow.operators.memberships import memberships_of
 from martflow.sources.scratch import materialize
 
@@ -31,8 +31,8 @@ def similar_sets(rows: DataFrame, key: str, members: str, threshold: Fraction) -
         "set AS set_a", "set AS set_b", "size(members) AS shared", "1.0D AS jaccard"
     )
     pairs = _verified(_candidates(sets, threshold), sets, threshold).union(equal)
-    owned = skew_join(owners, sets, ["members"], "inner", spread_by=["owner"])
-    return _between_owners(pairs, owned.select("set", "owner"))
+    owned = skew_join_stored(owners, sets, ["members"], "inner", spread_by=["owner"])
+    return _between_owners(pairs, materialize(owned.select("set", "owner")))
 
 
 def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
@@ -41,11 +41,11 @@ def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
 
 def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of different sets whose rarest common member leaves room for enough overlap."""
-    entries = memberships_of(sets, "set", "members")
-    frequencies = entries.groupBy("member").count()
+    entries = memberships_of(sets.withColumnRenamed("set", "group"))
+    repeated = entries.groupBy("member").count().where("count > 1")
     commonest_first = Window.partitionBy("group").orderBy(F.desc("count"), F.desc("member"))
     ranked = materialize(
-        skew_join(entries, frequencies.where("count > 1"), ["member"], "inner", spread_by=["group"])
+        skew_join_stored(entries, repeated, ["member"], "inner", spread_by=["group"])
         .withColumn("room", F.row_number().over(commonest_first))
         .where(_reaches(F.col("room"), F.col("size"), threshold))
         .select("member", "room", F.struct("size", "group").alias("set"))
@@ -79,7 +79,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
 
 def _between_owners(pairs: DataFrame, owned: DataFrame) -> DataFrame:
     first, second = owned.toDF("set_a", "first"), owned.toDF("set_b", "second")
-    halfway = skew_join(first, pairs, ["set_a"], "inner", spread_by=["first"])
+    halfway = skew_join_stored(first, pairs, ["set_a"], "inner", spread_by=["first"])
     return (
         skew_join(halfway, second, ["set_b"], "inner", spread_by=["first"])
         .where("set_a != set_b OR first < second")

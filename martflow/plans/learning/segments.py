@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.films import known
@@ -28,27 +28,32 @@ def film_segments(spark: SparkSession, source: str, segments: int = SEGMENTS) ->
         "fame": F.log(known("popularity")),
         "votes": F.log(known("vote_count")),
     }
-    films = current_films(read_input(spark, source, "film_details"), *named(axes)).dropna()
-    points = _standardised(materialize(films), list(axes))
-    if points.isEmpty():
-        assigned = points.withColumn("segment", F.lit(0))
-    else:
-        vectors = VectorAssembler(inputCols=list(axes), outputCol="features").transform(points)
-        model = KMeans(k=segments, seed=SEED, predictionCol="segment").fit(vectors)
-        assigned = model.transform(vectors)
-    # The model's own centres are one step behind its last assignment. One row per segment.
+    details = read_input(spark, source, "film_details")
+    films = materialize(current_films(details, *named(axes)).dropna())
+    varying = _standardised(films, list(axes))
+    if not varying:
+        return films.selectExpr("id AS id_filme", "0 AS segment", "0D AS distance")
+    assembler = VectorAssembler(inputCols=list(varying), outputCol="features")
+    points = assembler.transform(films.withColumns(varying))
+    assigned = KMeans(k=segments, seed=SEED, predictionCol="segment").fit(points).transform(points)
+    return _with_distances(assigned, list(varying))
+
+
+def _standardised(films: DataFrame, axes: list[str]) -> dict[str, Column]:
+    """The axes that aren't constant, each scaled to mean 0 and population standard deviation 1."""
+    moments = films.agg(*(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
+    return {
+        axis: (F.col(axis) - mean) / deviation
+        for axis, (mean, deviation) in zip(axes, moments)
+        if deviation
+    }
+
+
+def _with_distances(assigned: DataFrame, axes: list[str]) -> DataFrame:
+    # The model's own centres are one step behind its last assignment, so they are taken anew.
     centres = assigned.groupBy("segment").agg(*(F.avg(axis).alias(f"mid_{axis}") for axis in axes))
     squares = sum((F.col(axis) - F.col(f"mid_{axis}")) ** 2 for axis in axes)
+    # There is one centre per segment, whatever the number of films.
     return assigned.join(F.broadcast(centres), "segment").select(
         F.col("id").alias("id_filme"), "segment", F.sqrt(squares).alias("distance")
     )
-
-
-def _standardised(films: DataFrame, axes: list[str]) -> DataFrame:
-    """Scale each axis to mean 0 and population standard deviation 1; a constant one becomes 0."""
-    moments = films.agg(*(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
-    scaled = {
-        axis: (F.col(axis) - mean) / deviation if deviation else F.lit(0.0)
-        for axis, (mean, deviation) in zip(axes, moments)
-    }
-    return films.withColumns(scaled)

@@ -13,6 +13,7 @@ from martflow.model.films import current_films
 from martflow.plans.learning.features import SEED
 from martflow.sources.inputs import read_input
 from martflow.sources.scratch import materialize
+from martflow.sources.sizes import spread_over_cores
 
 THEMES = 16
 THEMES_PER_FILM = 3
@@ -21,10 +22,10 @@ WORDS_PER_THEME = 6
 
 VOCABULARY_SIZE = 20_000
 MIN_FILMS_PER_WORD = 3
-MAX_SHARE_PER_WORD = 0.15
+MAX_SHARE_PER_WORD = 0.1
 
 ITERATIONS = 20
-FILMS_PER_ITERATION = 4_000
+MIN_FILMS_PER_ITERATION = 1_000
 
 _RESULT = "id_filme bigint, place int, theme int, theme_words string, weight double"
 
@@ -52,13 +53,14 @@ def synopsis_themes(spark: SparkSession, source: str, themes: int = THEMES) -> D
     if not vocabulary:
         return spark.createDataFrame([], _RESULT)
 
-    counted = counter.transform(texts)
-    # Online variational Bayes learns from a fresh random batch of all films in every iteration.
+    counted = counter.transform(spread_over_cores(texts, from_bytes=0))
+    # Online variational Bayes learns in batches, which add up to at least one pass over all films.
+    batch_share = min(max(1 / ITERATIONS, MIN_FILMS_PER_ITERATION / count), 1.0)
     model = LDA(
         k=themes,
         seed=SEED,
         maxIter=ITERATIONS,
-        subsamplingRate=min(1.0, FILMS_PER_ITERATION / count),
+        subsamplingRate=batch_share,
         learningOffset=1.0,
         optimizeDocConcentration=False,
     ).fit(counted)

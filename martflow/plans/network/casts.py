@@ -30,9 +30,10 @@ def costar_pairs(spark: SparkSession, source: str) -> DataFrame:
 
 def actor_separation(spark: SparkSession, source: str) -> DataFrame:
     """Give every actor's degrees of separation from the busiest actor; null if there is no way."""
-    members = _cast_members(spark, source)
-    busiest = members.groupBy("member").count().orderBy(F.desc("count"), "member").limit(1)
-    return steps_from(members, busiest).toDF("person_id", "degrees")
+    casts = materialize(_casts(spark, source))
+    films_per_actor = memberships_of(casts).groupBy("member").count()
+    busiest = films_per_actor.orderBy(F.desc("count"), "member").limit(1)
+    return steps_from(casts, busiest).toDF("person_id", "degrees")
 
 
 def person_influence(spark: SparkSession, source: str) -> DataFrame:
@@ -56,11 +57,14 @@ def similar_films_by_cast(
     spark: SparkSession, source: str, threshold: Fraction = MIN_JACCARD
 ) -> DataFrame:
     """Find all pairs of films, with five actors or more each, that share half of their people."""
-    casts = current_casts(read_input(spark, source, "film_credits"))
-    pairs = similar_sets(casts.where(F.array_size("people") >= MIN_CAST), "id", "people", threshold)
+    casts = _casts(spark, source).where(F.array_size("members") >= MIN_CAST)
+    pairs = similar_sets(casts, "group", "members", threshold)
     return pairs.selectExpr("a AS film_a", "b AS film_b", "bigint(shared) AS shared", "jaccard")
 
 
+def _casts(spark: SparkSession, source: str) -> DataFrame:
+    return current_casts(read_input(spark, source, "film_credits")).toDF("group", "members")
+
+
 def _cast_members(spark: SparkSession, source: str) -> DataFrame:
-    casts = current_casts(read_input(spark, source, "film_credits"))
-    return materialize(memberships_of(casts, "id", "people"))
+    return materialize(memberships_of(_casts(spark, source)))

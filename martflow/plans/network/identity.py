@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.operators.components import connected_components
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import skew_join_stored
 from martflow.sources.inputs import read_input
 
 
@@ -26,7 +26,7 @@ def identity_links(details: DataFrame) -> DataFrame:
         .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
         .where("first_id < last_id")
     )
-    linked = skew_join(marked, shared, ["mark"], "inner", spread_by=["landing_id"])
+    linked = skew_join_stored(marked, shared, ["mark"], "inner", spread_by=["landing_id"])
     return linked.select("id", "first_id")
 
 
@@ -36,7 +36,7 @@ def film_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
     followers = connected_components(identity_links(details)).toDF("id", "cluster_id")
     sizes = followers.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
     leaders = sizes.withColumn("id", F.col("cluster_id"))
-    clustered = skew_join(followers, sizes, ["cluster_id"], "inner", spread_by=["id"])
+    clustered = skew_join_stored(followers, sizes, ["cluster_id"], "inner", spread_by=["id"])
     return (
         details.select("id")
         .distinct()

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martflow.functions.lists import chained
+from martflow.functions.lists import chained, zipped
 from martflow.model.documents import usable_documents
 from martflow.model.films import latest_copies
 from martflow.session import run_together
@@ -28,11 +28,7 @@ def film_entries(credits: DataFrame) -> DataFrame:
     time, so that older credits can't bring entries back.
     """
     # Zipping pads the crew's fields with nulls where the cast begins.
-    entries = F.arrays_zip(
-        chained("crew.id", "cast.id").alias("person_id"),
-        F.col("crew.id").alias("crew_id"),
-        F.col("crew.job").alias("job"),
-    )
+    entries = zipped(person_id=chained("crew.id", "cast.id"), crew_id="crew.id", job="crew.job")
     role = F.when(F.col("crew_id").isNull(), "cast").otherwise("crew")
     return (
         latest_copies(credits, entries.alias("entries"))
@@ -47,23 +43,20 @@ def replace_entries(table: KeyedTable, incoming: DataFrame) -> DataFrame:
 
     Returns the entries that this inserted or deleted, with that ``action``.
     """
-    stored = table.read_matching(incoming)
-    stored_at = stored.groupBy("id_filme").agg(F.max("fetched_at").alias("stored_at"))
-    accepted = (
-        incoming.join(stored_at, "id_filme", "left")
-        .where("stored_at IS NULL OR fetched_at > stored_at")
-        .drop("stored_at")
+    stored = table.read_matching(incoming).withColumn("incoming", F.lit(False))
+    both = stored.unionByName(incoming.withColumn("incoming", F.lit(True)))
+    # A film's window holds two documents at most. On equal times the stored one comes first.
+    newest_first = Window.partitionBy("id_filme").orderBy(F.desc("fetched_at"), "incoming")
+    refetched = materialize(
+        both.withColumn("accepted", F.first("incoming").over(newest_first)).where("accepted")
     )
-    table.upsert(accepted)
-    replaced = stored.join(accepted.select("id_filme"), "id_filme", "left_semi")
+    table.upsert(refetched.where("incoming").select(incoming.columns))
     return (
-        accepted.withColumn("change", F.lit(1))
-        .unionByName(replaced.withColumn("change", F.lit(-1)))
-        .where("person_id IS NOT NULL")
+        refetched.where("person_id IS NOT NULL")
         .groupBy(*_ENTRY_KEY)
-        .agg(F.sum("change").alias("change"))
-        .where("change != 0")
-        .selectExpr(*_ENTRY_KEY, "if(change > 0, 'insert', 'delete') AS action")
+        .agg(F.count("*").alias("sides"), F.bool_or("incoming").alias("incoming"))
+        .where("sides = 1")
+        .selectExpr(*_ENTRY_KEY, "if(incoming, 'insert', 'delete') AS action")
     )
 
 

@@ -15,8 +15,8 @@ pairs AS (
 ),
 near AS (
     SELECT *, levenshtein(
-        array_to_string(['>'] || [chr(CAST(list_position(letters, c) AS INTEGER)) FOR c IN wanted], ''),
-        array_to_string(['>'] || [chr(CAST(list_position(letters, c) AS INTEGER)) FOR c IN offered], '')
+        array_to_string(['>'] || [chr(list_position(letters, c)::INT) FOR c IN wanted], ''),
+        array_to_string(['>'] || [chr(list_position(letters, c)::INT) FOR c IN offered], '')
     ) AS distance
     FROM pairs
 )

@@ -15,7 +15,7 @@ from martflow.functions.films import (
 )
 from martflow.model.awards import with_award_counts
 from martflow.model.films import current_credits, current_films
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import skew_join_stored
 from martflow.operators.median import exact_median
 from martflow.sources.inputs import read_input
 from martflow.sources.scratch import materialize
@@ -95,7 +95,8 @@ def director_lead_partnerships(spark: SparkSession, source: str) -> DataFrame:
         F.sum("rated").alias("all_rated"), F.sum("points").alias("all_points")
     )
     repeated = pairs.where("lead_id IS NOT NULL AND films > 1")
-    return skew_join(repeated, careers, ["director_id"], "inner", spread_by=["lead_id"]).selectExpr(
+    compared = skew_join_stored(repeated, careers, ["director_id"], "inner", spread_by=["lead_id"])
+    return compared.selectExpr(
         "director_id",
         "lead_id",
         "films",

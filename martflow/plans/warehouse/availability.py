@@ -32,11 +32,14 @@ def provider_dimension(spark: SparkSession, source: str, target: str | None = No
 
 
 def build_fact(
-    listings: DataFrame, providers: DataFrame, details: DataFrame, nominations: DataFrame
+    listings: DataFrame, providers: DataFrame, films: DataFrame, nominations: DataFrame
 ) -> DataFrame:
-    """One row per offer in ``listings``, kept even if its film or provider is unknown."""
-    films = current_films(details, *_MEASURES).withColumn("has_film", F.lit(True))
-    offered = providers_by_film(listings).join(films, "id", "left").fillna({"has_film": False})
+    """One row per offer in ``listings``, kept even if its film or provider is unknown.
+
+    ``films`` has one details document per id.
+    """
+    measured = films.select("id", *_MEASURES, F.lit(True).alias("has_film"))
+    offered = providers_by_film(listings).join(measured, "id", "left").fillna({"has_film": False})
     priced = with_prices(one_row_per_offer(with_award_counts(offered, nominations)), providers)
     fact = priced.select("id", *providers.columns, "has_film", *_MEASURES, "qtd_oscar")
     return in_model_names(fact)
@@ -58,7 +61,7 @@ def availability_fact(spark: SparkSession, source: str, target: str | None = Non
     fact = build_fact(
         valid_listings(read_input(spark, source, "film_list")),
         read_input(spark, source, "providers"),
-        read_input(spark, source, "film_details"),
+        current_films(read_input(spark, source, "film_details"), *_MEASURES),
         read_input(spark, source, "award_nominations"),
     )
     published = lake.publish(FACT_TABLE, fact)

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.model.films import billing
+from martflow.model.films import billing, identified
 from martflow.model.pages import newest_harvest
 from martflow.operators.ranking import RECENCY, greatest_row
 from martflow.plans.landing.documents import (
@@ -26,7 +26,7 @@ from martflow.plans.landing.list_pages import (
 from martflow.plans.quality.listings import reconcile_counts
 from martflow.plans.warehouse.availability import FACT_TABLE, build_fact, provider_table
 from martflow.plans.warehouse.genres import GENRE_TABLE, build_genre_bridge
-from martflow.plans.warehouse.mart import MART_TABLE, build_mart
+from martflow.plans.warehouse.mart import MART_TABLE, build_mart, enrich
 from martflow.session import run_together
 from martflow.sources import catalog
 from martflow.sources.inputs import fingerprint, read_input
@@ -108,10 +108,8 @@ def _reconciliation(build: Build) -> DataFrame:
 def _details(build: Build) -> DataFrame:
     land = partial(land_details, build.lake, build.inputs["detail_responses"])
     landed = build.stage(detail_documents_table(build.lake), land)
-    settled = _prefer_landed(landed, build.inputs["film_details"]).where("imdb_id IS NOT NULL")
-    # The two origins number their rows separately. With one row per film, its id is unique.
-    renumbered = settled.withColumn("landing_id", F.col("id"))
-    return build.store(build.lake.table(SETTLED_DETAILS), renumbered)
+    settled = identified(_prefer_landed(landed, build.inputs["film_details"]))
+    return build.store(build.lake.table(SETTLED_DETAILS), settled)
 
 
 def _billings(build: Build) -> DataFrame:
@@ -142,11 +140,12 @@ def _publish_model(
         return published
 
     offers = build_fact(listings, providers, details, nominations)
-    enriched = build_mart(details, details, billings, nominations)
+    enriched = enrich(details.select("id", "original_title"), billings, nominations)
+    films = build_mart(enriched, details, key="id")
     fact, mart, *_ = run_together(
         lake.spark,
         lambda: publish(lake.table(FACT_TABLE), offers),
-        lambda: publish(lake.table(MART_TABLE), enriched, details.count()),
+        lambda: publish(lake.table(MART_TABLE), films, details.count()),
         lambda: publish(lake.table(GENRE_TABLE), build_genre_bridge(details)),
         lambda: publish(provider_table(lake), providers),
     )

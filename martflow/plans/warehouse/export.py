@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.films import genre_names
+from martflow.functions.lists import or_empty
 from martflow.model.films import current_films, in_model_names
 from martflow.model.offers import one_row_per_offer, providers_by_film, valid_listings, with_prices
 from martflow.sources.formats import TEXT
@@ -25,7 +26,7 @@ def build_documents(details: DataFrame, listings: DataFrame, providers: DataFram
     films = (
         current_films(details, "original_title", "vote_average", genre_names().alias("generos"))
         .join(streamings, "id", "left")
-        .withColumn("streamings", F.coalesce("streamings", F.array()))
+        .withColumn("streamings", or_empty("streamings"))
     )
     document = F.to_json(F.struct("*"), {"ignoreNullFields": "true"})
     return in_model_names(films).select(document.alias("value"))

@@ -2,7 +2,9 @@ WITH streamings AS (
     SELECT
         id,
         list(
-            json_merge_patch('{}', to_json(struct_pack(id_streaming, nome_streaming, valor_streaming)))
+            json_merge_patch(
+                '{}', to_json(struct_pack(id_streaming, nome_streaming, valor_streaming))
+            )
             ORDER BY id_streaming
         ) AS offered
     FROM offers LEFT JOIN providers USING (id_streaming)

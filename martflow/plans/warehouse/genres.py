@@ -12,16 +12,16 @@ from martflow.sources.lake import open_lake
 GENRE_TABLE = "d_genero"
 
 
-def build_genre_bridge(details: DataFrame) -> DataFrame:
-    """One row per genre entry of each of the mart's films, nameless and repeated ones included."""
-    films = titled_films(details, F.col("genres.name").alias("names"))
-    return films.select(F.col("id").alias("id_filme"), F.explode("names").alias("nome_do_genero"))
+def build_genre_bridge(films: DataFrame, names: str = "genres.name") -> DataFrame:
+    """One row per film and element of its array of genre ``names``; nulls and repeats stay."""
+    return films.select(F.col("id").alias("id_filme"), F.explode(names).alias("nome_do_genero"))
 
 
 def genre_bridge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish the film-to-genre bridge as ``d_genero``."""
-    bridge = build_genre_bridge(read_input(spark, source, "film_details"))
-    return open_lake(spark, target).publish(GENRE_TABLE, bridge)
+    """Publish ``d_genero``: one row per genre entry of each of the mart's films."""
+    details = read_input(spark, source, "film_details")
+    films = titled_films(details, F.col("genres.name").alias("names"))
+    return open_lake(spark, target).publish(GENRE_TABLE, build_genre_bridge(films, "names"))
 
 
 def genres_per_film(spark: SparkSession, source: str) -> DataFrame:

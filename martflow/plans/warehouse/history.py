@@ -1,29 +1,78 @@
-"""The versioned film dimension."""
+"""The model's memory: versions of the films, and the offers as each harvest found them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from martflow.operators.ranking import RECENCY, latest
+from martflow.model.documents import usable_documents
+from martflow.model.films import in_model_names
+from martflow.model.offers import one_row_per_offer
+from martflow.model.pages import harvest_calendar, listed_films, pages
 from martflow.operators.runs import value_runs
 from martflow.sources.inputs import read_input
 from martflow.sources.lake import open_lake
+from martflow.sources.schemas import DETAILS_BODY, narrowed
 
 HISTORY_TABLE = "d_filme_historico"
+SNAPSHOT_TABLE = "f_disponibilidade_historico"
 
 TRACKED_FIELDS = ("original_title", "imdb_id", "budget", "revenue", "runtime")
+SNAPSHOT_FIELDS = ("original_title", "vote_average", "vote_count")
 
 
-def build_history(details: DataFrame) -> DataFrame:
-    """One row per film and period in which its tracked fields didn't change.
+def film_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Publish ``d_filme_historico``: every version of each film and the period in which it held.
 
-    Of copies fetched at the same instant, the one that arrived last counts.
+    A new version starts whenever a tracked field changes, even back to an earlier value.
     """
-    copies = details.where("id IS NOT NULL").select("id", *RECENCY, *TRACKED_FIELDS)
-    return value_runs(latest(copies, "id", "fetched_at"), "id", "fetched_at", TRACKED_FIELDS)
+    history = value_runs(read_input(spark, source, "film_details"), "id", TRACKED_FIELDS)
+    return open_lake(spark, target).publish(HISTORY_TABLE, history)
 
 
-def film_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish ``d_filme_historico``: every version of each film and the period in which it held."""
-    history = build_history(read_input(spark, source, "film_details"))
-    return open_lake(spark, target).publish(HISTORY_TABLE, history)
+def build_snapshots(list_responses: DataFrame, copies: DataFrame) -> DataFrame:
+    """Every harvest's offers, each with the film's greatest ``details`` fetched by that day.
+
+    Copies are first reduced to one per film and following harvest. A film's window then holds two
+    rows per harvest at most, however often the film was fetched.
+    """
+    offers = (
+        listed_films(pages(list_responses))
+        .groupBy("id", "harvest_date")
+        .agg(F.collect_set("provider").alias("providers"))
+    )
+    fetch_date = F.col("details.fetched_at").cast("date")
+    next_harvest = F.get(F.filter("calendar", lambda day: day >= fetch_date), 0)
+    news = (
+        copies.withColumn("calendar", harvest_calendar(list_responses))
+        .groupBy("id", next_harvest.alias("harvest_date"))
+        .agg(F.max("details").alias("details"))
+        .dropna()
+    )
+    as_of = F.max("details").over(Window.partitionBy("id").orderBy("harvest_date"))
+    timeline = offers.unionByName(news, allowMissingColumns=True).withColumn("details", as_of)
+    shown = (f"details.{name}" for name in ("fetched_at", *SNAPSHOT_FIELDS))
+    snapshots = one_row_per_offer(timeline).select("harvest_date", "id_streaming", "id", *shown)
+    return in_model_names(snapshots)
+
+
+def availability_snapshots(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Publish ``f_disponibilidade_historico``: each harvest's offers, with films as known then.
+
+    A later title or rating never reaches an earlier harvest, so past reports can be reproduced.
+    Of a stored copy and a response fetched at the same instant, the response counts.
+    """
+    body = narrowed(DETAILS_BODY, "id", *SNAPSHOT_FIELDS)
+    origins = (
+        read_input(spark, source, "film_details"),
+        usable_documents(read_input(spark, source, "detail_responses"), body),
+    )
+    details = F.struct("fetched_at", "origin", "landing_id", *SNAPSHOT_FIELDS).alias("details")
+    stored, fetched = (
+        copies.withColumn("origin", F.lit(origin)).select("id", details)
+        for origin, copies in enumerate(origins)
+    )
+    snapshots = build_snapshots(read_input(spark, source, "list_responses"), stored.union(fetched))
+    return open_lake(spark, target).publish(SNAPSHOT_TABLE, snapshots)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martflow.functions.films import lead_names, principal_studio
 from martflow.model.awards import with_award_counts
 from martflow.model.films import billing, current_credits, identified, in_model_names, titled_films
-from martflow.operators.joins import KeyCensus, skew_join
+from martflow.operators.joins import KeyCensus, skew_join, skew_join_stored
 from martflow.sources.inputs import read_input
 from martflow.sources.lake import open_lake
 from martflow.sources.scratch import materialize
@@ -33,24 +33,23 @@ _CARRIED_FIELDS = (
 
 def with_billing(films: DataFrame, billings: DataFrame) -> DataFrame:
     """Add ``protagonista`` and ``diretor`` to stored films, from one row of names per id."""
-    census = KeyCensus(films, "id")
-    return skew_join(films, billings, ["id"], "left", spread_by=["original_title"], census=census)
+    return skew_join_stored(films, billings, ["id"], "left", spread_by=["original_title"])
 
 
-def build_mart(
-    chosen: DataFrame, details: DataFrame, billings: DataFrame, nominations: DataFrame
-) -> DataFrame:
-    """The mart's rows for the ``chosen`` copies among ``details``, told by their ``landing_id``.
+def enrich(films: DataFrame, billings: DataFrame, nominations: DataFrame) -> DataFrame:
+    """Add lead, director and awards to stored rows with an ``id`` and an ``original_title``."""
+    titles = KeyCensus(films, "original_title")
+    return with_award_counts(with_billing(films, billings), nominations, titles)
 
-    Both lookups work on ids and titles alone. The wide columns, above all the synopsis, join in
-    last, so they are shuffled once and on a key that is unique.
+
+def build_mart(enriched: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """The mart's rows: each enriched film with the fields of the one copy that has its ``key``.
+
+    The lookups work on ids and titles alone. The wide columns, above all the synopsis, join in
+    only here, so they are shuffled once and on a key that is unique.
     """
-    billed = with_billing(chosen.select("landing_id", "id", "original_title"), billings)
-    enriched = with_award_counts(billed, nominations, KeyCensus(chosen, "original_title"))
-    wide = identified(details).select(
-        "landing_id", *_CARRIED_FIELDS, principal_studio().alias("estudio")
-    )
-    mart = wide.join(enriched, "landing_id").select(
+    wide = identified(details).select(key, *_CARRIED_FIELDS, principal_studio().alias("estudio"))
+    mart = wide.join(enriched, key).select(
         "original_title", "id", *_CARRIED_FIELDS, "estudio", "protagonista", "diretor", "qtd_oscar"
     )
     return in_model_names(mart)
@@ -64,8 +63,9 @@ def film_mart(spark: SparkSession, source: str, target: str | None = None) -> Da
     """
     details = read_input(spark, source, "film_details")
     billings = current_credits(read_input(spark, source, "film_credits"), *billing())
-    chosen = materialize(titled_films(details))
-    mart = build_mart(chosen, details, billings, read_input(spark, source, "award_nominations"))
+    chosen = materialize(titled_films(details).drop("fetched_at"))
+    enriched = enrich(chosen, billings, read_input(spark, source, "award_nominations"))
+    mart = build_mart(enriched, details, key="landing_id")
     return open_lake(spark, target).publish(MART_TABLE, mart, expect_rows=chosen.count())
 
 

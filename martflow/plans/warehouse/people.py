@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.films import LEAD_ORDER, ROLES, director_ids, everyone, release_year
+from martflow.functions.lists import zipped
 from martflow.model.films import current_credits, current_films
 from martflow.operators.ranking import commonest
 from martflow.sources.inputs import read_input
@@ -46,7 +47,7 @@ def credit_bridge(spark: SparkSession, source: str, target: str | None = None) -
 
 def build_people(credits: DataFrame, details: DataFrame) -> DataFrame:
     """One row per person id, with the commonest spelling of the name and career totals."""
-    mentions = F.arrays_zip(everyone("id").alias("person_id"), everyone("name").alias("person_name"))
+    mentions = zipped(person_id=everyone("id"), person_name=everyone("name"))
     spellings = current_credits(credits, mentions.alias("mentions")).select(F.inline("mentions"))
     careers = _careers(credits, details)
     named = careers.join(commonest(spellings, "person_id", "person_name"), "person_id", "left")
@@ -63,11 +64,7 @@ def person_dimension(spark: SparkSession, source: str, target: str | None = None
 
 def _careers(credits: DataFrame, details: DataFrame) -> DataFrame:
     # Zipping pads the cast's fields with nulls where the crew begins.
-    people = F.arrays_zip(
-        everyone("id").alias("person_id"),
-        F.col("cast.id").alias("actor_id"),
-        F.col("cast.order").alias("order"),
-    )
+    people = zipped(person_id=everyone("id"), actor_id="cast.id", order="cast.order")
     entries = (
         current_credits(credits, people.alias("people"), director_ids().alias("directors"))
         .join(current_films(details, release_year().alias("year")), "id", "left")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType
+from pyspark.sql.types import ArrayType, DataType
 
-from martflow.sources.schemas import STRING, record
+from martflow.sources.schemas import BIGINT, STRING, record
+from martflow.sources.sizes import spread_over_cores
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -19,16 +20,19 @@ def with_document(responses: DataFrame, schema: DataType) -> DataFrame:
     """Add ``document``: the parsed ``body``, or null unless that is one complete JSON object.
 
     On its own, ``from_json`` stops at the first closing brace and salvages fields from broken
-    text. Parsing the body inside an envelope exposes both: the envelope's last field is reached
-    undamaged only if the body ends exactly where its object does.
+    text. Parsing the body inside an envelope exposes both: the null behind the body and the seal,
+    the body's hash, are reached undamaged only if the body ends exactly where its object does.
     """
-    envelope = record(values=ArrayType(schema), closed=BooleanType(), damage=STRING)
-    text = F.concat(F.lit('{"values":['), "body", F.lit('],"closed":true}'))
+    envelope = record(values=ArrayType(schema), seal=BIGINT, damage=STRING)
+    seal = F.xxhash64("body")
+    text = F.concat(F.lit('{"values":['), "body", F.lit(',null],"seal":'), seal, F.lit("}"))
     # Catalyst doesn't copy a generator into later filters, so each body is parsed once.
     parsed_once = F.explode_outer(F.array(F.from_json(text, envelope, _STRICT_JSON)))
-    whole = F.expr("envelope.closed AND envelope.damage IS NULL AND size(envelope.values) = 1")
+    undamaged = F.expr("envelope.damage IS NULL AND size(envelope.values) = 2")
+    whole = undamaged & (F.col("envelope.seal") == seal)
     return (
-        responses.withColumn("envelope", parsed_once)
+        spread_over_cores(responses)
+        .withColumn("envelope", parsed_once)
         .withColumn("document", F.when(whole, F.get("envelope.values", 0)))
         .drop("envelope")
     )

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+MEGABYTE = 1 << 20
+FULL_TASK_BYTES = 128 * MEGABYTE
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks among which a shuffle divides the rows."""
@@ -12,7 +15,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the rows is within the session's broadcast threshold."""
-    return _bytes(_plan(rows)) <= _broadcast_threshold(rows)
+    return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= _broadcast_threshold(rows)
 
 
 def reads_little(rows: DataFrame) -> bool:
@@ -20,12 +23,23 @@ def reads_little(rows: DataFrame) -> bool:
 
     This is the better guide after a join, which Spark sizes as the product of its sides.
     """
-    scans = _plan(rows).collectLeaves()
-    return max(_bytes(scans.apply(i)) for i in range(scans.size())) <= _broadcast_threshold(rows)
+    return _largest_scan(rows) <= _broadcast_threshold(rows)
+
+
+def spread_over_cores(rows: DataFrame, from_bytes: int = 2 * MEGABYTE) -> DataFrame:
+    """Deal out rows that come from fewer files than there are cores, ahead of costly row work.
+
+    A compressed file is often one row group, which only one task can read. Inputs that fill every
+    core anyway aren't shuffled, and neither are those below ``from_bytes``.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    middling = from_bytes <= _largest_scan(rows) < cores * FULL_TASK_BYTES
+    return rows.repartition(cores) if middling and 0 < len(rows.inputFiles()) < cores else rows
 
 
-def _plan(rows: DataFrame):
-    return rows._jdf.queryExecution().optimizedPlan()
+def _largest_scan(rows: DataFrame) -> int:
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(_bytes(scans.apply(index)) for index in range(scans.size()))
 
 
 def _bytes(plan) -> int:

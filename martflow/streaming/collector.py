@@ -53,8 +53,9 @@ def stream_retry_sessions(
     merge = partial(merge_sessions, key="film_id", gap=SESSION_GAP, totals=["attempts", "failures"])
 
     def apply(batch: Batch) -> None:
-        with batch.first_deliveries(lake.table(SESSION_LEDGER), batch.responses.drop("body")) as new:
-            batch.merge(table, _single_sessions(new), merge)
+        requests = batch.responses.drop("body")
+        with batch.first_deliveries(lake.table(SESSION_LEDGER), requests) as fresh:
+            batch.merge(table, _single_sessions(fresh), merge)
 
     follow_responses(lake, SESSION_TABLE, source, ["details"], apply, pace)
     return table.read()

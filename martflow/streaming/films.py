@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.model.awards import with_award_counts
-from martflow.model.documents import FILM_KINDS, HTTP_NOT_FOUND, is_usable, usable_documents
+from martflow.model.documents import FILM_KINDS, is_usable, is_withdrawn, usable_documents
 from martflow.model.film_state import (
     NEEDED_CREDITS,
     NEEDED_DETAILS,
@@ -30,9 +30,8 @@ _SHOWN_FIELDS = ("imdb_id", "original_title", "popularity", "vote_average", "vot
 
 def detail_changes(responses: DataFrame) -> DataFrame:
     """The responses that set a film's ``document``, or remove the film by setting it to null."""
-    withdrawn = F.col("http_status") == HTTP_NOT_FOUND
-    deciding = with_document(responses, DETAILS_BODY).where(is_usable() | withdrawn)
-    document = F.when(~withdrawn, F.col("document"))
+    deciding = with_document(responses, DETAILS_BODY).where(is_usable() | is_withdrawn())
+    document = F.when(~is_withdrawn(), F.col("document"))
     return deciding.select(F.col("film_id").alias("id"), *RECENCY, document.alias("document"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.model.documents import FILM_KINDS, is_usable
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import skew_join_stored
 from martflow.operators.ranking import RECENCY
 from martflow.sources.bodies import with_document
 from martflow.sources.lake import open_lake
@@ -46,7 +46,7 @@ def merge_coverage(coverage: DataFrame) -> DataFrame:
 def with_overdue(details: DataFrame, coverage: DataFrame) -> DataFrame:
     """Mark the detail responses that fall outside ``coverage`` as ``overdue``."""
     covered = "fetched_at >= covered_from OR fetched_at <= covered_until"
-    checked = skew_join(details, coverage, _DAY_KEY, "left", spread_by=["landing_id"])
+    checked = skew_join_stored(details, coverage, _DAY_KEY, "left", spread_by=["landing_id"])
     return checked.selectExpr(*RECENCY, *_DAY_KEY, f"({covered}) IS NOT TRUE AS overdue")
 
 
