@@ -1,11 +1,24 @@
 """Jobs that tell the collector what to fetch and account for what went wrong."""
 
-from martflow.plans.collection.film_requests import failed_request_log, pending_film_requests
-from martflow.plans.collection.page_requests import list_harvest_resume, page_request_plan
+from martflow.plans.collection.film_requests import (
+    detail_refresh_queue,
+    failed_request_log,
+    pending_film_requests,
+)
+from martflow.plans.collection.health import arrival_lateness, service_outages
+from martflow.plans.collection.page_requests import (
+    list_harvest_resume,
+    oversized_listings,
+    page_request_plan,
+)
 
 __all__ = [
+    "arrival_lateness",
+    "detail_refresh_queue",
     "failed_request_log",
     "list_harvest_resume",
+    "oversized_listings",
     "page_request_plan",
     "pending_film_requests",
+    "service_outages",
 ]

@@ -1,4 +1,4 @@
-"""Which films' documents are still owed, and which requests for them failed."""
+"""Which films' documents are still owed or out of date, and which requests for them failed."""
 
 from __future__ import annotations
 
@@ -11,10 +11,12 @@ from martflow.model.documents import (
     FILM_KINDS,
     RESPONSE_INPUTS,
     is_usable,
+    is_withdrawn,
     tagged_by_kind,
     usable_documents,
 )
 from martflow.model.offers import HEADER_ID
+from martflow.model.pages import listed_films, newest_harvest, pages
 from martflow.operators.ranking import RECENCY, latest_value_where
 from martflow.sources.bodies import with_document
 from martflow.sources.inputs import read_input
@@ -23,6 +25,8 @@ from martflow.sources.schemas import FILM_ID_BODY
 # The catalogue service's requests for one film.
 FILM_REQUESTS = {"details": "/movie/%s", "credits": "/movie/%s/credits?language=en-US"}
 
+MAX_AGE_DAYS = 30
+
 _STORED_INPUTS = {"details": "film_details", "credits": "film_credits"}
 
 
@@ -54,6 +58,38 @@ def pending_film_requests(spark: SparkSession, source: str) -> DataFrame:
     return details.unionByName(credits)
 
 
+def detail_refresh_queue(
+    spark: SparkSession, source: str, max_age_days: int = MAX_AGE_DAYS
+) -> DataFrame:
+    """List the requests for films on offer whose details are missing or over a month old.
+
+    Age is counted up to the newest harvest. A 404 counts as a check, so that withdrawn films aren't
+    asked for again and again. A collector with a quota takes the highest ``popularity`` first.
+    """
+    read = partial(read_input, spark, source)
+    offered = (
+        listed_films(pages(newest_harvest(read("list_responses")), "results.popularity"))
+        .groupBy("id")
+        .agg(*(F.max(name).alias(name) for name in ("harvest_date", "popularity")))
+    )
+    checks = (
+        with_document(read("detail_responses"), FILM_ID_BODY)
+        .where(is_usable() | is_withdrawn())
+        .select(F.col("film_id").alias("id"), "fetched_at")
+        .unionByName(read("film_details").select("id", "fetched_at"))
+        .groupBy("id")
+        .agg(F.max("fetched_at").alias("checked_at"))
+    )
+    queue = offered.join(checks, "id", "left").select(
+        "id",
+        "popularity",
+        "checked_at",
+        F.date_diff("harvest_date", F.col("checked_at").cast("date")).alias("age_days"),
+        F.format_string(FILM_REQUESTS["details"], "id").alias("request"),
+    )
+    return queue.where(F.col("age_days").isNull() | (F.col("age_days") > max_age_days))
+
+
 def failed_request_log(spark: SparkSession, source: str) -> DataFrame:
     """Report the films with failed requests, the last failure and whether a document arrived."""
     responses = tagged_by_kind(partial(read_input, spark, source), FILM_KINDS)

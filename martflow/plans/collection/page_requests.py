@@ -31,6 +31,18 @@ def page_request_plan(spark: SparkSession, source: str, region: str = REGION) ->
     )
 
 
+def oversized_listings(spark: SparkSession, source: str) -> DataFrame:
+    """Find the listings that run past the service's last page, and into how many to split them."""
+    page_rows = pages(read_input(spark, source, "list_responses"), "total_pages", "total_results")
+    return (
+        page_rows.groupBy(*LISTING_KEY)
+        .agg(*(F.max(total).alias(total) for total in ("total_pages", "total_results")))
+        .withColumn("pages_out_of_reach", F.try_subtract("total_pages", F.lit(PAGE_CEILING)))
+        .withColumn("segments_needed", F.ceil(F.col("total_pages") / PAGE_CEILING))
+        .where("pages_out_of_reach > 0")
+    )
+
+
 def list_harvest_resume(spark: SparkSession, source: str) -> DataFrame:
     """Find the pages that a stopped or failing harvest still has to fetch, with their past tries.
 

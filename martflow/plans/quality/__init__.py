@@ -1,6 +1,6 @@
 """Jobs that check the collected data before it is trusted."""
 
-from martflow.plans.quality.coverage import source_coverage
+from martflow.plans.quality.coverage import listed_title_mismatches, source_coverage
 from martflow.plans.quality.details import (
     detail_completeness_profile,
     detail_copy_conflicts,
@@ -19,6 +19,7 @@ __all__ = [
     "film_details_validation",
     "film_list_lookup",
     "list_count_reconciliation",
+    "listed_title_mismatches",
     "paging_repeats",
     "response_field_inventory",
     "source_coverage",

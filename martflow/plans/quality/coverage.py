@@ -2,25 +2,56 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.model.offers import providers_by_film, valid_listings
+from martflow.model.films import current_films
+from martflow.model.offers import valid_listings
+from martflow.operators.joins import KeyCensus, skew_join
 from martflow.sources.inputs import read_input
 
 
 def source_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Name every film that is missing from the list, the details or the credits."""
+    listings = valid_listings(read_input(spark, source, "film_list"))
+    counted = {
+        "n_providers": listings.select("id", "streaming").distinct(),
+        "detail_copies": read_input(spark, source, "film_details"),
+        "credit_copies": read_input(spark, source, "film_credits"),
+    }
+    mentions = (rows.select("id", F.lit(name).alias("origin")) for name, rows in counted.items())
+    return (
+        reduce(DataFrame.union, mentions)
+        .where("id IS NOT NULL")
+        .groupBy("id")
+        .agg(*(F.count_if(F.col("origin") == name).alias(name) for name in counted))
+        .where(F.least(*counted) == 0)
+    )
 
-    def copies(input_name: str, column: str) -> DataFrame:
-        documents = read_input(spark, source, input_name).where("id IS NOT NULL")
-        return documents.groupBy("id").agg(F.count("*").alias(column))
 
+def listed_title_mismatches(spark: SparkSession, source: str) -> DataFrame:
+    """Find listed titles that are neither the film's current English nor its original title.
+
+    If the title is ``in_other_copy`` of the film's details, the film was renamed. Otherwise the
+    list is garbled or holds the wrong id.
+    """
+    details = read_input(spark, source, "film_details")
+    listings = valid_listings(read_input(spark, source, "film_list")).dropna(subset="title")
+    by_title = listings.groupBy("id", F.col("title").alias("listed_title"))
+    compared = skew_join(
+        by_title.agg(F.count("*").alias("listings")),
+        current_films(details, "title", "original_title"),
+        ["id"],
+        "inner",
+        spread_by=["listed_title"],
+        census=KeyCensus(listings, "id"),
+    )
+    any_title = F.explode(F.array("title", "original_title")).alias("listed_title")
+    ever_used = details.select("id", any_title).distinct().withColumn("in_other_copy", F.lit(True))
     return (
-        providers_by_film(valid_listings(read_input(spark, source, "film_list")))
-        .select("id", F.array_size("providers").cast("bigint").alias("n_providers"))
-        .join(copies("film_details", "detail_copies"), "id", "full")
-        .join(copies("film_credits", "credit_copies"), "id", "full")
-        .fillna(0)
-        .where("least(n_providers, detail_copies, credit_copies) = 0")
+        compared.where("NOT (listed_title <=> title OR listed_title <=> original_title)")
+        .join(ever_used, ["id", "listed_title"], "left")
+        .fillna({"in_other_copy": False})
     )

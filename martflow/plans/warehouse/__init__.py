@@ -4,13 +4,14 @@ from martflow.plans.warehouse.availability import availability_fact, provider_di
 from martflow.plans.warehouse.build import lake_full_build
 from martflow.plans.warehouse.export import film_document_export
 from martflow.plans.warehouse.genres import genre_bridge, genres_per_film
-from martflow.plans.warehouse.history import film_history
+from martflow.plans.warehouse.history import availability_snapshots, film_history
 from martflow.plans.warehouse.mart import film_leads_all, film_mart, mart_step_counts
 from martflow.plans.warehouse.people import credit_bridge, person_dimension
-from martflow.plans.warehouse.studios import principal_studio_view
+from martflow.plans.warehouse.studios import principal_studio_view, studio_dimension
 
 __all__ = [
     "availability_fact",
+    "availability_snapshots",
     "credit_bridge",
     "film_document_export",
     "film_history",
@@ -23,4 +24,5 @@ __all__ = [
     "person_dimension",
     "principal_studio_view",
     "provider_dimension",
+    "studio_dimension",
 ]

@@ -1,14 +1,19 @@
-"""The films' studio lists, handed over to SQL users."""
+"""The films' studio lists, as a view for SQL users and as the studio dimension."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.functions.films import release_year
 from martflow.model.films import current_films
+from martflow.operators.ranking import commonest
 from martflow.sources.inputs import read_input
+from martflow.sources.lake import open_lake
+from martflow.sources.scratch import materialize
 
 STUDIO_VIEW = "film_studios"
+STUDIO_TABLE = "d_estudio"
 
 _PRINCIPAL_STUDIOS = f"""
     SELECT id_filme, min_by(estudio, position) AS estudio, count(*) AS n_studios
@@ -28,3 +33,37 @@ def principal_studio_view(spark: SparkSession, source: str) -> DataFrame:
     """Offer the session view ``film_studios`` and pick each film's first studio from it in SQL."""
     film_studios(read_input(spark, source, "film_details")).createOrReplaceTempView(STUDIO_VIEW)
     return spark.sql(_PRINCIPAL_STUDIOS)
+
+
+def build_studios(details: DataFrame) -> DataFrame:
+    """One row per company id, with its commonest name and country and the totals of its films."""
+    entries = materialize(
+        current_films(details, "production_companies", release_year().alias("year"))
+        .select("id", "year", F.posexplode("production_companies").alias("index", "company"))
+        .where("company.id IS NOT NULL")
+        .selectExpr(
+            "company.id AS studio_id",
+            "company.name AS estudio",
+            "company.origin_country",
+            "index = 0 AS principal",
+            "id",
+            "year",
+        )
+    )
+    totals = entries.groupBy("studio_id").agg(
+        F.count_distinct("id").alias("films"),
+        F.count_if("principal").alias("principal_films"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+    )
+    return (
+        totals.join(commonest(entries, "studio_id", "estudio"), "studio_id", "left")
+        .join(commonest(entries, "studio_id", "origin_country"), "studio_id", "left")
+        .select("studio_id", "estudio", "origin_country", *totals.columns[1:])
+    )
+
+
+def studio_dimension(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Publish ``d_estudio``: each production company's settled name, films and active years."""
+    studios = build_studios(read_input(spark, source, "film_details"))
+    return open_lake(spark, target).publish(STUDIO_TABLE, studios)
