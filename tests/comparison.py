@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from martflow.sources.schemas import INPUTS
-from martflow.statements import with_definitions
+from martflow.statements import equivalent_sql, with_definitions
 
 
 def run_sql(source: str, statement: str) -> pa.Table:
@@ -33,6 +34,18 @@ def ask(source: str, statement: str) -> list[dict]:
     return run_sql(source, with_definitions(statement)).to_pylist()
 
 
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """A result, or some of its columns, as sorted tuples. Nulls sort first."""
+    table = (result.select(*columns) if columns else result).toArrow()
+    rows = zip(*(column.to_pylist() for column in table.columns))
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def assert_matches_sql(result: DataFrame, job: Callable, source: str) -> None:
+    """``result`` is what the job's SQL statement gives on ``source``."""
+    assert_same_table(result, run_sql(source, equivalent_sql(job)))
+
+
 def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
     """Equal columns, types and rows in any order; doubles may differ in their last digits."""
     actual = result.toArrow()

@@ -117,10 +117,8 @@ def listing(film: object, provider: str | None = "14", title: str | None = "A ti
     return {"_c0": None if film is None else str(film), "_c1": title, "_c2": provider}
 
 
-def nomination(
-    title: str | None, flag: str | None = "True", year: str | None = "2001", nominee: str = "Someone"
-) -> dict:
-    return {"_c0": year, "_c1": "2002", "_c3": "PICTURE", "_c4": nominee, "_c5": title, "_c6": flag}
+def nomination(title: str | None, flag: str | None = "True", year: str | None = "2001") -> dict:
+    return {"_c0": year, "_c1": "2002", "_c3": "PICTURE", "_c4": "Ana", "_c5": title, "_c6": flag}
 
 
 def provider(number: str, price: float = 10.0) -> dict:

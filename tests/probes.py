@@ -1,13 +1,18 @@
-"""Looking at how Spark runs a job."""
+"""Looking at how Spark runs a job, and stopping one halfway."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
+from uuid import uuid4
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from martflow.sources import files
+
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -24,6 +29,32 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def isolated_session(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A session with its own settings and its own database for the tables that it registers."""
+    session, database = spark.newSession(), f"test_{uuid4().hex}"
+    for name, value in changes.items():
+        session.conf.set(name, value)
+    session.sql(f"CREATE DATABASE {database}")
+    session.catalog.setCurrentDatabase(database)
+    return session
+
+
+@contextmanager
+def stopped_before_publishing(table: str, version: int = 1) -> Iterator[None]:
+    """Expect the block's job to die with a table version's files written but not yet published."""
+    create_text = files.create_text
+
+    def create_or_die(spark: SparkSession, path: str, text: str) -> None:
+        if path.endswith(f"/{table}/_versions/{version:010d}.json"):
+            raise InterruptedError("stopped by the test")
+        create_text(spark, path, text)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "create_text", create_or_die)
+        with pytest.raises((InterruptedError, StreamingQueryException), match="stopped by"):
+            yield
+
+
 def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         rows.explain("formatted")

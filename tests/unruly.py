@@ -100,7 +100,8 @@ class _Draw:
         }
 
     def credits(self) -> dict:
-        departments, jobs = ["Directing", "Directing", "Sound"], ["Director", "Director", "director"]
+        departments = ["Directing", "Directing", "Sound"]
+        jobs = ["Director", "Director", "director"]
         return {
             "id": self.one(FILMS),
             "cast": self.records(14, id=PEOPLE, name=NAMES, character=TITLES, order=[0, 1, 2, 3]),
