@@ -1,10 +1,10 @@
 """Exact questions about who shares groups with whom, answered by prefix filtering.
 
 Order each member's groups by size. Its *prefix* is all but the last, largest one. Partners are
-looked up through prefixes only, and the largest group is settled by its size or by one membership
-test. So a crowd scene produces no pairs among those for whom it is the largest group, and a member
-of a single group starts no search at all. See Chaudhuri, Ganti and Kaushik, "A Primitive Operator
-for Similarity Joins in Data Cleaning", ICDE 2006.
+looked up through prefixes only, and the largest group is settled by one membership test. So a
+crowd scene produces no pairs among those for whom it is the largest group, and a member of a single
+group starts no search at all. See Chaudhuri, Ganti and Kaushik, "A Primitive Operator for
+Similarity Joins in Data Cleaning", ICDE 2006.
 """
 
 from __future__ import annotations
@@ -24,11 +24,9 @@ def repeated_partners(memberships: DataFrame) -> DataFrame:
     Such a pair shares at least one group within both prefixes. Outside them it can share only the
     smaller of its two largest groups.
     """
-    prefixes = materialize(_profiled(memberships).where("group != largest.group"))
     a_ends_first = F.col("a.largest") < F.col("b.largest")
     candidates = (
-        _meetings(prefixes, prefixes)
-        .where("a.member < b.member")
+        _meetings(materialize(_prefixes(memberships)))
         .groupBy(
             F.col("a.member").alias("a"),
             F.col("b.member").alias("b"),
@@ -50,36 +48,30 @@ def repeated_partners(memberships: DataFrame) -> DataFrame:
 def partner_counts(memberships: DataFrame) -> DataFrame:
     """``member`` and ``partners``, the number of others with whom it shares any group.
 
-    These are the rest of its largest group, plus those met in its prefix who aren't in that group.
+    That is the others in all of its groups, less the further meetings with repeated partners.
     """
-    profiled = materialize(_profiled(memberships))
-    in_largest = F.col("group") == F.col("largest.group")
-    outsiders = (
-        _meetings(profiled.where(~in_largest), profiled)
-        .where("a.largest.group != b.largest.group")
-        .selectExpr("a.member AS seeker", "a.largest.group AS group", "b.member AS member")
-        .distinct()
-        .join(memberships, ["group", "member"], "left_anti")
-        .selectExpr("seeker AS member", "1 AS partners")
-    )
-    insiders = profiled.where(in_largest).selectExpr("member", "size - 1 AS partners")
-    return insiders.union(outsiders).groupBy("member").agg(F.sum("partners").alias("partners"))
+    met = memberships.selectExpr("member", "size - 1 AS partners")
+    met_again = repeated_partners(memberships).selectExpr("explode(array(a, b))", "1 - shared")
+    return met.union(met_again).groupBy("member").agg(F.sum("partners").alias("partners"))
 
 
-def _profiled(memberships: DataFrame) -> DataFrame:
-    """Add each member's number of ``groups`` and its ``largest`` one."""
-    profiles = memberships.groupBy("member").agg(
-        F.count("*").alias("groups"), F.max(F.struct("size", "group")).alias("largest")
+def _prefixes(memberships: DataFrame) -> DataFrame:
+    """The memberships in prefixes, with each member's number of ``groups`` and ``largest`` one."""
+    profiles = (
+        memberships.groupBy("member")
+        .agg(F.count("*").alias("groups"), F.max(F.struct("size", "group")).alias("largest"))
+        .where("groups > 1")
     )
-    return skew_join_stored(memberships, profiles, ["member"], "inner", spread_by=["group"])
+    profiled = skew_join_stored(memberships, profiles, ["member"], "inner", spread_by=["group"])
+    return profiled.where("group != largest.group")
 
 
-def _meetings(seekers: DataFrame, others: DataFrame) -> DataFrame:
-    """Join seekers ``a`` to the others ``b`` in their group, a tile of seekers per task."""
+def _meetings(prefixes: DataFrame) -> DataFrame:
+    """The members ``a`` < ``b`` whose prefixes share a group. Large groups are cut into tiles."""
     profile = F.struct("member", "groups", "largest")
     tiles = F.ceil(F.col("size") / MEMBERS_PER_TILE)
     one_tile = F.pmod(F.xxhash64("member"), tiles)
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    return seekers.select("group", one_tile.alias("tile"), profile.alias("a")).join(
-        others.select("group", every_tile.alias("tile"), profile.alias("b")), ["group", "tile"]
-    )
+    lower = prefixes.select("group", one_tile.alias("tile"), profile.alias("a"))
+    higher = prefixes.select("group", every_tile.alias("tile"), profile.alias("b"))
+    return lower.join(higher, ["group", "tile"]).where("a.member < b.member")

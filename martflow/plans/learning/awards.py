@@ -19,6 +19,7 @@ from martflow.plans.learning.features import (
     in_split,
     named,
     split,
+    training_means,
     with_features,
 )
 from martflow.sources.inputs import read_input
@@ -54,19 +55,19 @@ def award_win_prediction(spark: SparkSession, source: str, target: str | None =
         *named(facts),
     )
     labelled = materialize(with_outcome(described, read_input(spark, source, "award_nominations")))
-    films = with_features(labelled, list(facts), "tags").withColumn("label", F.expr("double(won)"))
-    scored = _with_chance(films)
+    scored = _with_chance(labelled.withColumn("label", F.expr("double(won)")), list(facts))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="chance")
     area = evaluator.evaluate(scored.where(in_split(TEST)))
     open_lake(spark, target).report(REPORT, {"area_under_roc": area})
     return in_model_names(scored.select("id", "split", "won", "chance"))
 
 
-def _with_chance(films: DataFrame) -> DataFrame:
-    training = films.where(in_split(TRAIN))
-    share_of_winners = training.agg(F.avg("label")).first()[0] or 0.0
+def _with_chance(labelled: DataFrame, facts: list[str]) -> DataFrame:
+    means = training_means(labelled, [*facts, "label"])
+    share_of_winners = means.pop("label") or 0.0
     if share_of_winners in (0.0, 1.0):
-        return films.withColumn("chance", F.lit(share_of_winners))
+        return labelled.withColumn("chance", F.lit(share_of_winners))
+    films = with_features(labelled, means)
     regression = LogisticRegression(regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-    scored = regression.fit(training).transform(films)
+    scored = regression.fit(films.where(in_split(TRAIN))).transform(films)
     return scored.withColumn("chance", vector_to_array("probability")[1])

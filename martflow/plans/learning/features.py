@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -51,18 +51,23 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def with_features(films: DataFrame, facts: list[str], tags: str | None = None) -> DataFrame:
-    """Replace ``facts`` and ``tags`` by the vector ``features``.
+def training_means(films: DataFrame, columns: Iterable[str]) -> dict[str, float | None]:
+    """The mean of each column over the training films; None where none of them has a value."""
+    training = films.where(in_split(TRAIN))
+    return training.agg(*(F.avg(name).alias(name) for name in columns)).first().asDict()
 
-    A missing fact becomes 0 beside a flag of its own. A linear model thereby learns the best
-    stand-in itself, from its training films alone and without another pass.
+
+def with_features(films: DataFrame, fact_means: Mapping[str, float | None]) -> DataFrame:
+    """Replace the facts and the array ``tags`` by the vector ``features``.
+
+    A missing fact is replaced by its mean and gets a flag of its own. A stand-in far from the
+    real values, such as 0, would look like an outlier and mislead the penalty on large weights.
     """
     inputs = {}
-    for name in facts:
-        inputs[name] = F.coalesce(name, F.lit(0.0))
+    for name, mean in fact_means.items():
+        inputs[name] = F.coalesce(name, F.lit(mean or 0.0))
         inputs[f"{name}_missing"] = F.isnull(name)
-    filled, parts = films.withColumns(inputs), list(inputs)
-    if tags:
-        hashing = HashingTF(inputCol=tags, outputCol="tag_flags", numFeatures=TAG_SLOTS)
-        filled, parts = hashing.transform(filled).drop(tags), [*parts, "tag_flags"]
-    return VectorAssembler(inputCols=parts, outputCol="features").transform(filled).drop(*parts)
+    hashing = HashingTF(inputCol="tags", outputCol="tag_flags", numFeatures=TAG_SLOTS)
+    parts = [*inputs, "tag_flags"]
+    assembler = VectorAssembler(inputCols=parts, outputCol="features")
+    return assembler.transform(hashing.transform(films.withColumns(inputs))).drop("tags", *parts)

@@ -16,6 +16,7 @@ from martflow.plans.learning.features import (
     in_split,
     named,
     split,
+    training_means,
     with_features,
 )
 from martflow.sources.inputs import read_input
@@ -40,15 +41,16 @@ def revenue_estimation(spark: SparkSession, source: str, target: str | None = No
         film_tags().alias("tags"),
         *named(facts),
     )
-    films = with_features(materialize(described), list(facts), "tags")
-    training = films.where(in_split(TRAIN))
-    mean = training.agg(F.avg("label")).first()[0]
+    stored = materialize(described)
+    means = training_means(stored, [*facts, "label"])
+    mean = means.pop("label")
+    films = with_features(stored, means)
     constant = F.lit(mean).cast("double")
     if mean is None:
         estimated = films.withColumn("log_revenue", constant)
     else:
         ridge = LinearRegression(predictionCol="log_revenue", regParam=RIDGE_PENALTY)
-        estimated = ridge.fit(training).transform(films)
+        estimated = ridge.fit(films.where(in_split(TRAIN))).transform(films)
     scores = estimated.where(in_split(TEST)).agg(
         F.count("*").alias("test_films"),
         _error(F.col("log_revenue")).alias("rmse"),

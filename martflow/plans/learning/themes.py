@@ -69,7 +69,8 @@ def synopsis_themes(spark: SparkSession, source: str, themes: int = THEMES) -> D
 
 def _content_words() -> Column:
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    return F.array_except(words(F.col("overview")), stop_words)
+    without_numbers = F.regexp_replace("overview", r"\b\d+\b", "")
+    return F.array_except(words(without_numbers), stop_words)
 
 
 def _theme_labels(model: LDAModel, vocabulary: list[str]) -> list[str]:

@@ -122,7 +122,7 @@ def edit_distance(first: str, second: str) -> int:
 @pytest.mark.parametrize("max_rivals", [1, 10_000], ids=["crowded", "sparse"])
 def test_nearest_text_is_the_one_that_comparing_all_would_find(spark, max_rivals):
     random = Random(6)
-    texts = ["".join(random.choices("abé🎬 ", k=random.randrange(16))) for _ in range(120)]
+    texts = ["".join(random.choices("abéè🎬 ", k=random.randrange(16))) for _ in range(120)]
     known = [(number % 2, text, number) for number, text in enumerate(texts)]
 
     def misspelt(text: str) -> str:
