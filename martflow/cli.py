@@ -45,7 +45,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         default = parameter.default
         if name == "target":
-            command.add_argument("--target", help="the lake's folder; without it, a trial run")
+            command.add_argument("--target", required=True, help="the lake's folder")
         elif name == "pace":
             command.add_argument("--every", help="keep running at this interval, e.g. '5 minutes'")
             command.add_argument("--files-per-batch", type=int, default=default.files_per_batch)

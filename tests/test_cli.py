@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from pathlib import Path
 
 import pytest
 
@@ -17,9 +18,16 @@ def on_the_test_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
 
-def test_help_names_every_job():
-    text = cli.build_parser().format_help()
-    assert all(name in text for name in JOBS)
+def test_help_and_readme_name_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    for text in (cli.build_parser().format_help(), readme):
+        assert [name for name in JOBS if name not in text] == []
+
+
+def test_a_job_that_stores_tables_needs_a_target(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["film_mart", "in"])
+    assert "required: --target" in capsys.readouterr().err
 
 
 def test_options_take_the_type_of_their_default():
