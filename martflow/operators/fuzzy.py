@@ -2,10 +2,10 @@
 
 A text is cut into equal segments. Two edits touch at most two of them, so for some choice of two
 segments all the others reappear unchanged in the other text, shifted by the lengths that the
-edits added or removed. Joining on hashes of those remainders finds every match, and few texts
-share one by chance. See Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011.
+edits added or removed. Joining on hashes of those remainders, the *signatures*, finds every match,
+and few texts share one by chance. See Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011.
 
-Numbered texts ("Part 1", "Part 2", ...) do share remainders in any quantity. They are joined on
+Numbered texts ("Part 1", "Part 2", ...) do share signatures in any quantity. They are joined on
 what is left after deleting up to two characters instead. That takes more rows per text, but all
 known texts that differ only in the deleted places can be reduced to the preferred one first. See
 Bocek, Hunt and Stiller, "Fast Similarity Search in Large Dictionaries", 2007.
@@ -13,25 +13,30 @@ Bocek, Hunt and Stiller, "Fast Similarity Search in Large Dictionaries", 2007.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.operators.joins import KeyCensus, skew_join, skew_join_stored
+from martflow.operators.joins import skew_join, skew_join_stored
 from martflow.sources.scratch import materialize
+from martflow.sources.sizes import spread_over_cores
 
 MAX_EDITS = 2
 SEGMENTS = 5
 MAX_RIVALS = 32
-
-_LENGTH_CHANGES = [
-    (first, second)
-    for first, second in product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=2)
-    if abs(first) + abs(second) <= MAX_EDITS
+SPREAD_FROM_BYTES = 50_000
+
+# Two left-out segments and by how much each grew. For neighbouring ones only the sum matters, and
+# they also cover two edits within one segment.
+_UNEDITED = [(*segments, 0, 0) for segments in combinations(range(SEGMENTS), 2)]
+_EDITED = [
+    (first, second, *growth)
+    for first, second in combinations(range(SEGMENTS), 2)
+    for growth in (
+        product(range(-2, 3), [0]) if second == first + 1 else product(range(-1, 2), repeat=2)
+    )
 ]
-_KEY = ["block", "signature"]
 
 
 def nearest_texts(probes: DataFrame, known: DataFrame, max_rivals: int = MAX_RIVALS) -> DataFrame:
@@ -39,27 +44,19 @@ def nearest_texts(probes: DataFrame, known: DataFrame, max_rivals: int = MAX_RIV
 
     ``probes`` has the columns ``block`` and ``probe``, and ``known`` has ``block``, ``text`` and
     ``match``. Only texts in the same block are compared, by code point. Of equally near texts the
-    one with the smallest ``match`` is taken. ``max_rivals`` is the number of texts with one
-    remainder at which the second method takes over; the result doesn't depend on it. Both frames
-    are read several times, so pass stored rows.
+    one with the smallest ``match`` is taken. Beyond ``max_rivals`` texts with one signature the
+    second method takes over; the result doesn't depend on that number.
     """
-    sought = _signed(probes, "probe", _LENGTH_CHANGES)
-    filed = _signed(known, "text", [(0, 0)])
-    wanted = sought.select(_KEY).distinct()
-    hits = materialize(skew_join_stored(filed, wanted, _KEY, "left_semi", spread_by=["match"]))
-    crowded = hits.groupBy(_KEY).count().where(F.col("count") > max_rivals)
-    if crowded.isEmpty():
-        pairs = sought.join(hits, _KEY)
-    else:
-        census = KeyCensus(hits, *_KEY)
-        sparse, dense = (
-            skew_join(hits, crowded, _KEY, how, spread_by=["match"], census=census)
-            for how in ("left_anti", "left_semi")
-        )
-        in_crowds = skew_join_stored(sought, crowded, _KEY, "left_semi", spread_by=["probe"])
-        pairs = sought.join(sparse, _KEY).unionByName(
-            _pairs_by_deletion(in_crowds, dense), allowMissingColumns=True
-        )
+    sought = materialize(_signed(probes, "probe", _EDITED))
+    hits = materialize(_by_signature(_signed(known, "text", _UNEDITED), _signatures(sought)))
+    rivals = hits.groupBy("signature").agg(F.count("*").alias("rivals"))
+    hopeful = materialize(_by_signature(sought, rivals))
+    crowded = hopeful.where(F.col("rivals") > max_rivals)
+    sparse = hopeful.where(F.col("rivals") <= max_rivals).withColumnRenamed("block", "sought_in")
+    pairs = _by_signature(hits, sparse).where("block = sought_in")
+    if not crowded.isEmpty():
+        crowds = _by_signature(hits, _signatures(crowded))
+        pairs = pairs.unionByName(_pairs_by_deletion(crowded, crowds), allowMissingColumns=True)
     return (
         pairs.withColumn("distance", F.levenshtein("probe", "text", MAX_EDITS))
         .where("distance >= 0")
@@ -69,8 +66,9 @@ def nearest_texts(probes: DataFrame, known: DataFrame, max_rivals: int = MAX_RIV
     )
 
 
-def _signed(rows: DataFrame, text: str, length_changes: list[tuple[int, int]]) -> DataFrame:
-    """Repeat each row once per choice of two edited segments and of their change in length."""
+def _signed(rows: DataFrame, text: str, choices: list[tuple[int, int, int, int]]) -> DataFrame:
+    """Repeat each row once per choice of left-out segments, with that choice's ``signature``."""
+    choice = F.expr(f"inline(array({', '.join(map(str, choices))}))")
     first, second = F.col("first"), F.col("second")
     first_change, both_changes = F.col("grew_first"), F.col("grew_first") + F.col("grew_second")
     known_length = F.col("length") - both_changes
@@ -82,29 +80,35 @@ def _signed(rows: DataFrame, text: str, length_changes: list[tuple[int, int]]) -
     between_length = start(second) - start(first + 1)
     between = F.substring(text, start(first + 1) + first_change + 1, between_length)
     after = F.substring(text, start(second + 1) + both_changes + 1, F.col("length"))
-    signature = F.xxhash64(known_length, first, second, before, between, after)
+    signature = F.xxhash64("block", known_length, first, second, before, between, after)
     return (
-        rows.withColumn("length", F.length(text))
-        .select("*", _rows_of(combinations(range(SEGMENTS), 2)).alias("first", "second"))
-        .select("*", _rows_of(length_changes).alias("grew_first", "grew_second"))
+        spread_over_cores(rows, SPREAD_FROM_BYTES)
+        .withColumn("length", F.length(text))
+        .select("*", choice.alias("first", "second", "grew_first", "grew_second"))
         .where(known_length >= 0)
         .select(*rows.columns, signature.alias("signature"))
     )
 
 
-def _rows_of(pairs: Iterable[tuple[int, int]]) -> Column:
-    return F.expr(f"inline(array({', '.join(map(str, pairs))}))")
+def _signatures(signed: DataFrame) -> DataFrame:
+    return signed.select("signature").distinct()
+
+
+def _by_signature(signed: DataFrame, other: DataFrame) -> DataFrame:
+    return skew_join_stored(signed, other, ["signature"], "inner", spread_by=signed.columns)
 
 
 def _pairs_by_deletion(probes: DataFrame, known: DataFrame) -> DataFrame:
     """Each probe with, per choice of deleted places, only the preferred text that fits it."""
     preferred = (
-        _shortened(known.drop("signature").distinct(), "text")
-        .groupBy("block", "rest", "first", "second")
+        _shortened(known.select("block", "text", "match").distinct(), "text")
+        .groupBy("rest", "block", "first", "second")
         .agg(F.min(F.struct("match", "text")).alias("preferred"))
+        # Spark's size estimates ignore how often rows were repeated, so rule out a broadcast.
+        .hint("merge")
     )
-    sought = _shortened(probes.drop("signature").distinct(), "probe")
-    pairs = skew_join(sought, preferred, ["block", "rest"], "inner", spread_by=["probe"])
+    sought = _shortened(probes.select("block", "probe").distinct(), "probe")
+    pairs = skew_join(sought, preferred, ["rest", "block"], "inner", spread_by=["probe"])
     return pairs.select("block", "probe", "preferred.*")
 
 
@@ -117,7 +121,8 @@ def _shortened(rows: DataFrame, text: str) -> DataFrame:
         F.substring(text, second + 1, length),
     )
     return (
-        rows.withColumn("first", F.explode(F.sequence(F.lit(0), length)))
+        spread_over_cores(rows, SPREAD_FROM_BYTES)
+        .withColumn("first", F.explode(F.sequence(F.lit(0), length)))
         .withColumn("second", F.explode(F.sequence(first + 1, length + 1)))
         .withColumn("rest", rest)
     )

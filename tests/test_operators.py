@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import statistics
 from datetime import timedelta
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, product
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -142,3 +143,19 @@ def test_nearest_text_is_the_one_that_comparing_all_would_find(spark, max_rivals
         max_rivals,
     )
     assert rows_of(found) == [row for row in nearest if row[2] <= MAX_EDITS]
+
+
+def test_every_possible_two_edits_are_found_at_every_length(spark):
+    def edits(text: str) -> set[str]:
+        ways = product(range(len(text) + 1), ["", "#"], [0, 1])
+        return {text[:place] + new + text[place + removed :] for place, new, removed in ways}
+
+    known = [(length, ascii_lowercase[:length], 0) for length in range(18)]
+    probes = {
+        (block, twice) for block, text, _ in known for once in edits(text) for twice in edits(once)
+    }
+    found = nearest_texts(
+        frame(spark, "block int, probe string", probes),
+        frame(spark, "block int, text string, match int", known),
+    )
+    assert rows_of(found, "block", "probe") == sorted(probes)
