@@ -16,6 +16,9 @@ from martflow.sources.lake import Lake
 from martflow.sources.scratch import cached
 from martflow.sources.tables import KeyedTable, Table
 
+# Without this, a small cached batch keeps all shuffle partitions and writes a tiny file for each.
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -98,8 +101,14 @@ def follow_responses(
         lambda table: stream_input(spark, source, table, pace.files_per_batch), kinds
     )
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+
+    def run_batch(rows: DataFrame, number: int) -> None:
+        # This is the stream's own copy of the session, so the caller's isn't affected.
+        rows.sparkSession.conf.set(_MERGE_CACHED_PARTITIONS, "true")
+        apply(Batch(rows, number))
+
     query = (
-        stream.writeStream.foreachBatch(lambda rows, number: apply(Batch(rows, number)))
+        stream.writeStream.foreachBatch(run_batch)
         .option("checkpointLocation", position)
         .trigger(**trigger)
         .start()

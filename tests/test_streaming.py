@@ -12,7 +12,7 @@ from martflow.streaming import availability, collector, films, overdue
 from martflow.streaming.batches import Pace
 from tests.comparison import assert_matches_sql, rows_of
 from tests.inputs import at, failure, response
-from tests.probes import stopped_before_publishing
+from tests.probes import settings, stopped_before_publishing
 from tests.unruly import unruly_tables
 
 DAY = 24 * 60
@@ -62,6 +62,14 @@ def test_a_late_response_joins_two_sessions(spark, source, lake):
     assert sessions_after(first, failure(1, 10, 429)) == [(1, at(0), at(20), 3, 2)]
 
 
+def test_a_small_batch_writes_few_files_however_wide_shuffles_are(spark, source, lake):
+    path = source.add(detail_responses=[response(film) for film in range(300)])
+    with settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+        streaming.stream_retry_sessions(spark, path, lake.root)
+    for name in (collector.SESSION_TABLE, collector.SESSION_LEDGER):
+        assert len(lake.table(name).read().inputFiles()) == 1
+
+
 def test_late_credits_clear_the_alerts_within_exactly_a_day(spark, source, lake):
     def alerts_after(**responses: list[dict]) -> list[tuple]:
         alerts = streaming.stream_credits_overdue(spark, source.add(**responses), lake.root)
