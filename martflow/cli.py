@@ -1,4 +1,4 @@
-"""The command line: ``martflow JOB SOURCE`` runs one job and shows or stores its result."""
+"""The command line: run one job, or one SQL statement on a lake, and show or store the result."""
 
 from __future__ import annotations
 
@@ -7,41 +7,58 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from martflow.jobs import JOBS
 from martflow.session import build_session
+from martflow.sources.lake import Lake
 from martflow.streaming.batches import Pace
 
 
+def query_lake(spark: SparkSession, lake: str, statement: str) -> DataFrame:
+    """Run a SQL statement in which every table of a lake goes by its name."""
+    Lake(spark, lake).create_views()
+    return spark.sql(statement)
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, with an option for each of the job's own parameters."""
-    parser = argparse.ArgumentParser("martflow", description="Run one job of the film data lake.")
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
-        purpose = inspect.getdoc(job).replace("``", "")
+    """``sql`` and one subcommand per job, with an option for each of the job's own parameters."""
+    parser = argparse.ArgumentParser("martflow", description="Build and query a film data lake.")
+    commands = parser.add_subparsers(metavar="COMMAND", required=True)
+
+    def add_command(name: str, run: Callable) -> argparse.ArgumentParser:
+        purpose = inspect.getdoc(run).replace("``", "")
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("source", help="the folder of the input tables")
         command.add_argument("--output", help="a new folder for the result, instead of a preview")
-        _add_job_options(command, job)
+        command.set_defaults(run=run)
+        return command
+
+    sql = add_command("sql", query_lake)
+    sql.add_argument("lake", help="the lake's folder")
+    sql.add_argument("statement")
+    for name, job in JOBS.items():
+        _add_job_arguments(add_command(name, job), job)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job named in ``arguments``, by default those of the command line."""
+    """Run the command in ``arguments``, by default those of the command line."""
     options = vars(build_parser().parse_args(arguments))
-    job, source, output = JOBS[options.pop("job")], options.pop("source"), options.pop("output")
+    run, output = options.pop("run"), options.pop("output")
     if "every" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("martflow").setLevel(logging.INFO)
 
-    result = job(build_session(), source, **options)
+    result = run(build_session(), **options)
     if output:
         result.write.parquet(output)
     else:
         result.show()
 
 
-def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
+def _add_job_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
+    command.add_argument("source", help="the folder of the input tables")
     for name, parameter in inspect.signature(job).parameters.items():
         default = parameter.default
         if name == "target":

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martflow.sources import catalog, files
 from martflow.sources.formats import PARQUET, FileFormat
 from martflow.sources.scratch import shared_folder
-from martflow.sources.tables import KeyedTable, Table
+from martflow.sources.tables import KeyedTable, Table, open_table
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +37,16 @@ class Lake:
         """The columnar table of that name, for upserts by ``keys``."""
         return KeyedTable(self.spark, f"{self.root}/{name}", keys=keys)
 
+    def read(self, name: str) -> DataFrame:
+        """The current rows of any of the lake's tables."""
+        return open_table(self.spark, f"{self.root}/{name}").read()
+
+    def create_views(self) -> None:
+        """Offer every table's current rows as a session view, for SQL without a shared catalog."""
+        for versions in files.matches(self.spark, f"{self.root}/*/_versions"):
+            name = versions.split("/")[-2]
+            self.read(name).createOrReplaceTempView(name)
+
     def publish(self, name: str, rows: DataFrame, *, expect_rows: int | None = None) -> DataFrame:
         """Overwrite a columnar table, register it in the current database and read it back."""
         table = self.table(name)

@@ -34,11 +34,16 @@ class RowCountError(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. ``parts`` are its subfolders, oldest first."""
+    """One published state of a table.
+
+    ``parts`` are its subfolders, oldest first. ``layout`` holds its format, partitioning and keys,
+    so that a reader needs to know nothing but the table's path.
+    """
 
     number: int
     parts: list[str]
     schema: dict[str, Any]
+    layout: dict[str, Any]
     notes: Notes
 
 
@@ -65,6 +70,13 @@ class Table:
         newest = files.last_match(self.spark, f"{self.path}/_versions/*.json")
         return self._load(newest) if newest else None
 
+    def published(self) -> Version:
+        """The newest version of a table that has to exist."""
+        current = self.current()
+        if current is None:
+            raise FileNotFoundError(f"Nothing was published at {self.path}")
+        return current
+
     def version(self, number: int) -> Version:
         """An earlier version; they are numbered from 1."""
         return self._load(self._marker(number))
@@ -80,14 +92,14 @@ class Table:
 
     def location(self) -> str:
         """The one folder with the current files, for the catalog and for readers outside Spark."""
-        first, *others = self._published().parts
+        first, *others = self.published().parts
         if others:
             raise ValueError(f"{self.path} has several parts; compact it first")
         return f"{self.path}/{first}"
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of the given version, by default the newest."""
-        version = version or self._published()
+        version = version or self.published()
         return self._combine(self._read_parts(version))
 
     def refuse_if_published(self) -> None:
@@ -115,7 +127,7 @@ class Table:
 
     def compact(self) -> DataFrame:
         """Rewrite the same rows into one part of evenly sized files, and return them."""
-        return self.read(self._rewrite(self._published(), first_part=0))
+        return self.read(self._rewrite(self.published(), first_part=0))
 
     def _first_part_to_merge(self, parts: list[str]) -> int:
         """A part is left alone while it outweighs all later ones, so rows are seldom rewritten."""
@@ -132,18 +144,15 @@ class Table:
     def _combine(self, parts: list[DataFrame]) -> DataFrame:
         return reduce(DataFrame.unionByName, parts)
 
+    def _layout(self) -> dict[str, Any]:
+        return {"file_format": asdict(self.file_format), "partition_by": list(self.partition_by)}
+
     def _marker(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
 
     def _load(self, marker: str) -> Version:
         return Version(**json.loads(files.read_text(self.spark, marker)))
 
-    def _published(self) -> Version:
-        current = self.current()
-        if current is None:
-            raise FileNotFoundError(f"Nothing was published at {self.path}")
-        return current
-
     def _read_parts(self, version: Version) -> list[DataFrame]:
         schema = StructType.fromJson(version.schema)
         return [self._read_part(part, schema) for part in version.parts]
@@ -169,8 +178,9 @@ class Table:
     def _publish(
         self, after: Version | None, parts: list[str], schema: StructType, notes: Notes | None
     ) -> Version:
-        version = Version(after.number + 1 if after else 1, parts, schema.jsonValue(), notes or {})
-        files.create_text(self.spark, self._marker(version.number), json.dumps(asdict(version)))
+        number = after.number + 1 if after else 1
+        version = Version(number, parts, schema.jsonValue(), self._layout(), notes or {})
+        files.create_text(self.spark, self._marker(number), json.dumps(asdict(version)))
         return version
 
 
@@ -187,10 +197,14 @@ class KeyedTable(Table):
     def read_matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``rows``."""
         wanted = rows.select(*self.keys).distinct()
-        parts = self._read_parts(self._published())
+        parts = self._read_parts(self.published())
         return self._combine([part.join(wanted, list(self.keys), "left_semi") for part in parts])
 
+    def _layout(self) -> dict[str, Any]:
+        return super()._layout() | {"keys": list(self.keys)}
+
     def _combine(self, parts: list[DataFrame]) -> DataFrame:
+        """Each key's rows from the newest part that has any. Only later parts are searched."""
         if len(parts) == 1:
             return parts[0]
         oldest, *later = (part.withColumn("_part", F.lit(i)) for i, part in enumerate(parts))
@@ -202,3 +216,10 @@ class KeyedTable(Table):
             .where("_part = coalesce(_newest_part, 0)")
             .select(parts[0].columns)
         )
+
+
+def open_table(spark: SparkSession, path: str) -> Table:
+    """The table published at ``path``, with the layout in which it was written."""
+    layout = Table(spark, path).published().layout
+    kind = KeyedTable if "keys" in layout else Table
+    return kind(spark, path, FileFormat(**layout.pop("file_format")), **layout)

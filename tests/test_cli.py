@@ -9,8 +9,9 @@ import pytest
 
 from martflow import cli
 from martflow.jobs import JOBS
+from martflow.sources.formats import CSV, JSON
 from tests.comparison import rows_of
-from tests.inputs import listing, response
+from tests.inputs import frame, listing, response
 
 
 @pytest.fixture(autouse=True)
@@ -42,6 +43,17 @@ def test_a_result_is_shown_unless_an_output_is_named(source, capsys):
     assert "Wanted" in shown and "Other" not in shown
 
 
+def test_sql_finds_tables_of_every_layout_by_name(spark, lake, tmp_path):
+    old, new = (frame(spark, "id int, title string", [(1, title)]) for title in ("Old", "New"))
+    lake.table("as_csv", CSV).overwrite(old)
+    lake.table("in_folders", JSON, partition_by=["id"]).overwrite(old)
+    for rows in (old, new):
+        lake.keyed_table("upserted", "id").upsert(rows)
+    statement = "TABLE as_csv UNION ALL TABLE in_folders UNION ALL TABLE upserted"
+    cli.main(["sql", lake.root, statement, "--output", str(tmp_path / "result")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [(1, "New"), *[(1, "Old")] * 2]
+
+
 def test_a_stream_runs_into_the_named_lake(spark, source, lake, tmp_path):
     for film in (1, 2):
         source.add(detail_responses=[response(film)])
