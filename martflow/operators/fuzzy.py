@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from martflow.operators.joins import skew_join, skew_join_stored
 from martflow.sources.scratch import materialize
-from martflow.sources.sizes import spread_over_cores
+from martflow.sources.sizes import core_count, spread_over_cores
 
 MAX_EDITS = 2
 SEGMENTS = 5
@@ -101,19 +101,19 @@ def _by_signature(signed: DataFrame, other: DataFrame) -> DataFrame:
 def _pairs_by_deletion(probes: DataFrame, known: DataFrame) -> DataFrame:
     """Each probe with, per choice of deleted places, only the preferred text that fits it."""
     preferred = (
-        _shortened(known.select("block", "text", "match").distinct(), "text")
+        _shortened(known.select("block", "text", "match"), "text")
         .groupBy("rest", "block", "first", "second")
         .agg(F.min(F.struct("match", "text")).alias("preferred"))
         # Spark's size estimates ignore how often rows were repeated, so rule out a broadcast.
         .hint("merge")
     )
-    sought = _shortened(probes.select("block", "probe").distinct(), "probe")
+    sought = _shortened(probes.select("block", "probe"), "probe")
     pairs = skew_join(sought, preferred, ["rest", "block"], "inner", spread_by=["probe"])
     return pairs.select("block", "probe", "preferred.*")
 
 
 def _shortened(rows: DataFrame, text: str) -> DataFrame:
-    """The ``rest`` of the text without the characters at two places; outer places hold none."""
+    """Each distinct row's ``rest`` without the characters at two places; outer places hold none."""
     first, second, length = F.col("first"), F.col("second"), F.length(text)
     rest = F.concat(
         F.substring(text, 1, first - 1),
@@ -121,7 +121,9 @@ def _shortened(rows: DataFrame, text: str) -> DataFrame:
         F.substring(text, second + 1, length),
     )
     return (
-        spread_over_cores(rows, SPREAD_FROM_BYTES)
+        # A fixed number of partitions keeps the few rows apart until they have multiplied.
+        rows.repartition(core_count(rows), text)
+        .distinct()
         .withColumn("first", F.explode(F.sequence(F.lit(0), length)))
         .withColumn("second", F.explode(F.sequence(first + 1, length + 1)))
         .withColumn("rest", rest)

@@ -13,6 +13,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def core_count(rows: DataFrame) -> int:
+    """The number of tasks that the cluster runs at once."""
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the rows is within the session's broadcast threshold."""
     return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= _broadcast_threshold(rows)
@@ -32,7 +37,7 @@ def spread_over_cores(rows: DataFrame, from_bytes: int = 2 * MEGABYTE) -> DataFr
     A compressed file is often one row group, which only one task can read. Inputs that fill every
     core anyway aren't shuffled, and neither are those below ``from_bytes``.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(rows)
     middling = from_bytes <= _largest_scan(rows) < cores * FULL_TASK_BYTES
     return rows.repartition(cores) if middling and 0 < len(rows.inputFiles()) < cores else rows
 

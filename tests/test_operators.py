@@ -1,4 +1,4 @@
-"""The skew-safe operators against brute force, on random rows with a hot key."""
+"""The skew-safe operators against brute force, on made-up rows with hot keys and misspellings."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The published model, on films small enough to check by hand."""
+"""The published model, on made-up films few enough to check by hand."""
 
 from __future__ import annotations
 
