@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from martflow.functions.lists import chained, sorted_set, value_at_first
+from martflow.functions.lists import all_where, chained, first_where, sorted_set
 from martflow.functions.text import four_digit_year
 
 # How the catalogue service marks the lead actor and the director in a film's credits.
-LEAD_ORDER = 0
-DIRECTING_DEPARTMENT = "Directing"
-DIRECTOR_JOB = "Director"
+LEAD = {"order": 0}
+DIRECTOR = {"department": "Directing", "job": "Director"}
 
 ROLES = ("cast", "crew")
 
@@ -46,38 +45,26 @@ def known(figure: str) -> Column:
     return F.when(F.col(figure) > 0, F.col(figure))
 
 
-def is_director(department: Column, job: Column) -> Column:
-    """Whether a crew entry is a director's. Both texts must match exactly."""
-    return (department == DIRECTING_DEPARTMENT) & (job == DIRECTOR_JOB)
-
-
 def first_lead(field: str = "name") -> Column:
     """A field of the first top-billed cast entry."""
-    return value_at_first(f"cast.{field}", "cast.order", LEAD_ORDER)
+    return first_where("cast", field, LEAD)
 
 
 def first_director(field: str = "name") -> Column:
     """A field of the first director's crew entry."""
-    return value_at_first(f"crew.{field}", _director_flags(), True)
+    return first_where("crew", field, DIRECTOR)
 
 
 def lead_names() -> Column:
     """The names of all top-billed cast entries in list order, null names included."""
-    billed = F.zip_with(
-        "cast.name", "cast.order", lambda name, order: F.when(order == LEAD_ORDER, F.array(name))
-    )
-    return F.flatten(F.array_compact(billed))
+    return all_where("cast", "name", LEAD)
 
 
 def director_ids() -> Column:
     """The distinct ids of all directors."""
-    return sorted_set(F.zip_with(_director_flags(), "crew.id", lambda flag, id_: F.when(flag, id_)))
+    return sorted_set(all_where("crew", "id", DIRECTOR))
 
 
 def everyone(field: str) -> Column:
     """A field of all cast entries and then of all crew entries, as one array."""
     return chained(*(f"{role}.{field}" for role in ROLES))
-
-
-def _director_flags() -> Column:
-    return F.zip_with("crew.department", "crew.job", is_director)

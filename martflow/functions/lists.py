@@ -1,18 +1,32 @@
-"""Picking from arrays in place, with no explode, window or join."""
+"""Picking from arrays in place, with no explode, window or join.
+
+Lambda functions are avoided where possible, because Spark interprets them instead of compiling.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def value_at_first(values: Column | str, markers: Column | str, wanted: object) -> Column:
-    """The element of ``values`` at the first position where ``markers`` holds ``wanted``.
+def first_where(entries: str, field: str, wanted: Mapping[str, object]) -> Column:
+    """``field`` of the first struct in the array ``entries`` that has the ``wanted`` values."""
+    marker = F.struct(*(F.lit(value).alias(name) for name, value in wanted.items()))
+    position = F.array_position(_only_fields(entries, *wanted), marker)
+    return F.get(f"{entries}.{field}", (position - 1).cast("int"))
 
-    Passing fields of a struct array (``"cast.name"``, ``"cast.order"``) rather than filtering the
-    array itself lets the Parquet reader skip the other fields.
-    """
-    return F.get(values, (F.array_position(markers, wanted) - 1).cast("int"))
+
+def all_where(entries: str, field: str, wanted: Mapping[str, object]) -> Column:
+    """``field`` of every struct in the array ``entries`` that has the ``wanted`` values."""
+
+    def fits(entry: Column) -> Column:
+        return reduce(and_, (entry[name] == value for name, value in wanted.items()))
+
+    return F.filter(_only_fields(entries, field, *wanted), fits)[field]
 
 
 def or_empty(array: Column | str) -> Column:
@@ -35,9 +49,14 @@ def zipped(**arrays: Column | str) -> Column:
 
 def sorted_set(values: Column | str) -> Column:
     """The distinct non-null elements in ascending order; empty for a null array."""
-    return or_empty(F.sort_array(F.array_distinct(F.array_compact(values))))
+    return or_empty(F.sort_array(F.array_except(values, F.array(F.lit(None)))))
 
 
 def elements_after(values: Column | str, position: Column) -> Column:
     """The elements behind a zero-based position, as ``posexplode`` numbers them."""
     return F.slice(values, position + 2, F.array_size(values))
+
+
+def _only_fields(entries: str, *fields: str) -> Column:
+    """Naming the needed fields of a struct array lets the Parquet reader skip the others."""
+    return F.arrays_zip(*(F.col(f"{entries}.{field}").alias(field) for field in fields))

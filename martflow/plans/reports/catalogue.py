@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.functions.films import genre_names, rating, release_year
+from martflow.functions.films import ROLES, genre_names, rating, release_year
 from martflow.model.films import current_credits, current_films, in_model_names
 from martflow.model.offers import one_row_per_offer, providers_by_film, valid_listings
 from martflow.operators.ranking import top_per_group
@@ -62,12 +62,13 @@ def approx_provider_people(spark: SparkSession, source: str) -> DataFrame:
 
     The entries are sketched once per provider and role, and the totals merge those sketches.
     """
-    roles = (F.array_compact(f"{role}.id").alias(role) for role in ("cast", "crew"))
+    roles = (F.col(f"{role}.id").alias(role) for role in ROLES)
     credits = current_credits(read_input(spark, source, "film_credits"), *roles)
     return (
         one_row_per_offer(_offered(spark, source, credits))
-        .unpivot("id_streaming", ["cast", "crew"], "role", "people")
+        .unpivot("id_streaming", list(ROLES), "role", "people")
         .withColumn("person", F.explode("people"))
+        .where("person IS NOT NULL")
         .groupBy("id_streaming", "role")
         .agg(F.count("*").alias("entries"), F.hll_sketch_agg("person", SKETCH_BITS).alias("sketch"))
         .cube("id_streaming", "role")

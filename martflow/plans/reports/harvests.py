@@ -83,7 +83,7 @@ def popularity_movers(spark: SparkSession, source: str, limit: int = TOP_MOVERS)
     """Find each provider's twenty films whose popularity grew most since the previous harvest."""
     responses = read_input(spark, source, "list_responses")
     harvest = F.array_position(harvest_calendar(responses), F.col("harvest_date"))
-    history = Window.partitionBy("provider", "id").orderBy("harvest")
+    history = Window.partitionBy("id", "provider").orderBy("harvest")
     consecutive = F.lag("harvest").over(history) == F.col("harvest") - 1
     rising = (
         listed_films(pages(responses, "results.popularity"))

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martflow.functions.films import LEAD_ORDER, ROLES, director_ids, everyone, release_year
+from martflow.functions.films import LEAD, ROLES, director_ids, everyone, release_year
 from martflow.functions.lists import zipped
 from martflow.model.films import current_credits, current_films
-from martflow.operators.ranking import commonest
 from martflow.sources.inputs import read_input
 from martflow.sources.lake import open_lake
 
 CREDIT_TABLE = "filme_pessoa"
 PERSON_TABLE = "d_pessoa"
 
+_FILM_COUNTS = ("credited", "acted", "led", "directed")
 _ENTRY_NAMES = {
     "id": "person_id",
     "name": "person_name",
@@ -46,12 +46,27 @@ def credit_bridge(spark: SparkSession, source: str, target: str | None = None) -
 
 
 def build_people(credits: DataFrame, details: DataFrame) -> DataFrame:
-    """One row per person id, with the commonest spelling of the name and career totals."""
-    mentions = zipped(person_id=everyone("id"), person_name=everyone("name"))
-    spellings = current_credits(credits, mentions.alias("mentions")).select(F.inline("mentions"))
-    careers = _careers(credits, details)
-    named = careers.join(commonest(spellings, "person_id", "person_name"), "person_id", "left")
-    return named.select("person_id", "person_name", *careers.columns[1:])
+    """One row per person id, with the commonest spelling of the name and career totals.
+
+    Totals are taken per spelling first, so one pass over the credits settles both.
+    """
+    spellings = (
+        _mentions(credits, details)
+        .groupBy("person_id", "person_name")
+        .agg(
+            F.count("person_name").alias("uses"),
+            *(F.count_if(F.col("credited") & F.col(name)).alias(name) for name in _FILM_COUNTS),
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+        )
+    )
+    commonest = F.min(F.struct(-F.col("uses"), "person_name"))["person_name"]
+    return spellings.groupBy("person_id").agg(
+        commonest.alias("person_name"),
+        *(F.sum(name).alias(name) for name in _FILM_COUNTS),
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
+    )
 
 
 def person_dimension(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -62,24 +77,24 @@ def person_dimension(spark: SparkSession, source: str, target: str | None = None
     return open_lake(spark, target).publish(PERSON_TABLE, people)
 
 
-def _careers(credits: DataFrame, details: DataFrame) -> DataFrame:
+def _mentions(credits: DataFrame, details: DataFrame) -> DataFrame:
+    """One row per entry with an id. A person's top entry in each film is marked ``credited``."""
     # Zipping pads the cast's fields with nulls where the crew begins.
-    people = zipped(person_id=everyone("id"), actor_id="cast.id", order="cast.order")
-    entries = (
-        current_credits(credits, people.alias("people"), director_ids().alias("directors"))
+    entries = zipped(
+        person_id=everyone("id"), person_name=everyone("name"), actor="cast.id", order="cast.order"
+    )
+    roles = {
+        "acted": F.col("actor").isNotNull(),
+        "led": F.col("order").eqNullSafe(LEAD["order"]),
+        "directed": F.array_contains("directors", F.col("person_id")),
+    }
+    # The entries are still partitioned by film, so this window needs no shuffle.
+    in_film = Window.partitionBy("id", "person_id").orderBy(F.desc("led"), F.desc("acted"))
+    return (
+        current_credits(credits, entries.alias("entries"), director_ids().alias("directors"))
         .join(current_films(details, release_year().alias("year")), "id", "left")
-        .select("id", "year", "directors", F.inline("people"))
+        .select("id", "year", "directors", F.inline("entries"))
         .where("person_id IS NOT NULL")
-    )
-    # Entries are still partitioned by film, so merging a person's roles in it needs no shuffle.
-    roles = entries.groupBy("id", "year", "person_id").agg(
-        F.bool_or(F.col("actor_id").isNotNull()).alias("acted"),
-        F.bool_or(F.col("order") == LEAD_ORDER).alias("led"),
-        F.bool_or(F.array_contains("directors", F.col("person_id"))).alias("directed"),
-    )
-    return roles.groupBy("person_id").agg(
-        F.count("*").alias("credited"),
-        *(F.count_if(role).alias(role) for role in ("acted", "led", "directed")),
-        F.min("year").alias("first_year"),
-        F.max("year").alias("last_year"),
+        .withColumns(roles)
+        .withColumn("credited", F.row_number().over(in_film) == 1)
     )

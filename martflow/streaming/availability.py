@@ -32,7 +32,7 @@ def sightings(triaged: DataFrame) -> DataFrame:
 
 def merge_sightings(rows: DataFrame) -> DataFrame:
     """Add up the sightings of each provider and film, whether single or already added up."""
-    return rows.groupBy("provider", "id").agg(
+    return rows.groupBy("id", "provider").agg(
         F.min("first_harvest").alias("first_harvest"),
         F.max("last_harvest").alias("last_harvest"),
         F.sum("sightings").alias("sightings"),
@@ -45,7 +45,7 @@ def stream_availability(
 ) -> DataFrame:
     """Keep when, how often and under which title each provider was seen to list each film."""
     lake = open_lake(spark, target)
-    table = lake.keyed_table(LIVE_LIST, "provider", "id")
+    table = lake.keyed_table(LIVE_LIST, "id", "provider")
     quarantine = lake.keyed_table(LIVE_LIST_QUARANTINE, "landing_id")
 
     def apply(batch: Batch) -> None:
@@ -55,4 +55,5 @@ def stream_availability(
             batch.upsert(quarantine, rejected(fresh))
 
     follow_responses(lake, LIVE_LIST, source, ["list"], apply, pace)
-    return table.read().withColumn("title", F.col("latest.title")).drop("latest")
+    seen = ("first_harvest", "last_harvest", "sightings")
+    return table.read().select("provider", "id", *seen, "latest.title")
