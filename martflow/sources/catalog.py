@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martflow.sources import files
 from martflow.sources.tables import Table
 
 PREVIEW_ROWS = 10
@@ -16,7 +17,7 @@ def register(name: str, table: Table) -> None:
     catalog, file_format = table.spark.catalog, table.file_format
     if not catalog.tableExists(name):
         schema = table.read().schema
-        catalog.createTable(name, table.location(), file_format.name, schema, **file_format.options)
+        catalog.createTable(name, _location(table), file_format.name, schema, **file_format.options)
 
 
 def repoint(name: str, table: Table) -> None:
@@ -32,7 +33,7 @@ def repoint(name: str, table: Table) -> None:
         and spark.table(name).schema == table.read().schema
     )
     if same_layout:
-        arguments = {"name": name, "location": table.location()}
+        arguments = {"name": name, "location": _location(table)}
         spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", arguments)
     else:
         drop(spark, name)
@@ -54,6 +55,11 @@ def preview(spark: SparkSession, name: str, rows: int = PREVIEW_ROWS) -> DataFra
     return spark.sql("SELECT * FROM IDENTIFIER(:name) LIMIT :rows", {"name": name, "rows": rows})
 
 
+def _location(table: Table) -> str:
+    """The catalog would look for a relative path in its warehouse, so give it the full one."""
+    return files.absolute(table.spark, table.location())
+
+
 def _describe(spark: SparkSession, name: str) -> dict[str, str]:
     if not spark.catalog.tableExists(name):
         return {}

@@ -16,9 +16,11 @@ class FileFormat:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-        """Read a file or folder of this format with a declared schema."""
-        return spark.read.load(path, self.name, schema, **self.options)
+    def read(
+        self, spark: SparkSession, paths: str | list[str], schema: StructType, **options: str
+    ) -> DataFrame:
+        """Read files or folders of this format with a declared schema."""
+        return spark.read.load(paths, self.name, schema, **self.options, **options)
 
 
 PARQUET = FileFormat("parquet")

@@ -11,16 +11,16 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martflow.sources import files
 from martflow.sources.formats import PARQUET, FileFormat
+from martflow.sources.schemas import STRING, record
 
 MAX_ROWS_PER_FILE = 2_000_000
 MAX_PARTS = 8
@@ -42,10 +42,15 @@ class Version:
 
     number: int
     parts: list[str]
-    schema: dict[str, Any]
+    columns: dict[str, Any]
     layout: dict[str, Any]
     notes: Notes
 
+    @property
+    def schema(self) -> StructType:
+        """The columns as a Spark schema."""
+        return StructType.fromJson(self.columns)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -100,7 +105,7 @@ class Table:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of the given version, by default the newest."""
         version = version or self.published()
-        return self._combine(self._read_parts(version))
+        return self._rows(version.parts, version.schema)
 
     def refuse_if_published(self) -> None:
         """Raise ``FileExistsError`` if the table exists, for jobs that must not replace it."""
@@ -111,19 +116,17 @@ class Table:
         self, rows: DataFrame, *, expect_rows: int | None = None, notes: Notes | None = None
     ) -> DataFrame:
         """Replace the table's rows and schema, and return the rows as read back."""
-        previous = self.current()
-        part = self._write(rows, expect_rows)
-        return self.read(self._publish(previous, [part], rows.schema, notes))
+        return self.read(self._write(self.current(), [], rows, expect_rows, notes))
 
     def append(
         self, rows: DataFrame, *, expect_rows: int | None = None, notes: Notes | None = None
     ) -> None:
         """Add rows without rewriting the table. Small parts are merged once they pile up."""
         previous = self.current()
-        parts = [*(previous.parts if previous else []), self._write(rows, expect_rows)]
-        version = self._publish(previous, parts, rows.schema, notes)
-        if len(parts) > MAX_PARTS:
-            self._rewrite(version, self._first_part_to_merge(parts))
+        kept_parts = previous.parts if previous else []
+        version = self._write(previous, kept_parts, rows, expect_rows, notes)
+        if len(version.parts) > MAX_PARTS:
+            self._rewrite(version, self._first_part_to_merge(version.parts))
 
     def compact(self) -> DataFrame:
         """Rewrite the same rows into one part of evenly sized files, and return them."""
@@ -136,32 +139,21 @@ class Table:
         return min(next(outweighed, MAX_PARTS), MAX_PARTS - 1)
 
     def _rewrite(self, version: Version, first_part: int) -> Version:
-        rows = self._combine(self._read_parts(version)[first_part:])
-        merged = self._write(rows.hint("rebalance", *self.partition_by), rows.count())
-        parts = [*version.parts[:first_part], merged]
-        return self._publish(version, parts, rows.schema, version.notes)
-
-    def _combine(self, parts: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.unionByName, parts)
-
-    def _layout(self) -> dict[str, Any]:
-        return {"file_format": asdict(self.file_format), "partition_by": list(self.partition_by)}
-
-    def _marker(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:010d}.json"
-
-    def _load(self, marker: str) -> Version:
-        return Version(**json.loads(files.read_text(self.spark, marker)))
-
-    def _read_parts(self, version: Version) -> list[DataFrame]:
-        schema = StructType.fromJson(version.schema)
-        return [self._read_part(part, schema) for part in version.parts]
-
-    def _read_part(self, part: str, schema: StructType) -> DataFrame:
-        return self.file_format.read(self.spark, f"{self.path}/{part}", schema).select(schema.names)
-
-    def _write(self, rows: DataFrame, expect_rows: int | None) -> str:
-        part = f"part-{uuid4().hex}"
+        rows = self._rows(version.parts[first_part:], version.schema)
+        even = rows.hint("rebalance", *self.partition_by)
+        return self._write(version, version.parts[:first_part], even, rows.count(), version.notes)
+
+    def _write(
+        self,
+        previous: Version | None,
+        kept_parts: list[str],
+        rows: DataFrame,
+        expect_rows: int | None,
+        notes: Notes | None,
+    ) -> Version:
+        """Write a new part, check it, and publish it behind the kept ones as the next version."""
+        number = previous.number + 1 if previous else 1
+        part = f"part={number:010d}-{uuid4().hex}"
         rows.write.save(
             f"{self.path}/{part}",
             self.file_format.name,
@@ -170,19 +162,31 @@ class Table:
             **self.file_format.options,
         )
         if expect_rows is not None:
-            found = self._read_part(part, rows.schema).count()
+            found = self._scan([part], rows.schema).count()
             if found != expect_rows:
                 raise RowCountError(f"{self.path}: expected {expect_rows} rows, found {found}")
-        return part
-
-    def _publish(
-        self, after: Version | None, parts: list[str], schema: StructType, notes: Notes | None
-    ) -> Version:
-        number = after.number + 1 if after else 1
-        version = Version(number, parts, schema.jsonValue(), self._layout(), notes or {})
+        columns = rows.schema.jsonValue()
+        version = Version(number, [*kept_parts, part], columns, self._layout(), notes or {})
         files.create_text(self.spark, self._marker(number), json.dumps(asdict(version)))
         return version
 
+    def _scan(self, parts: list[str], schema: StructType) -> DataFrame:
+        """All rows of some parts, with their folder's name as ``part``; later ones sort last."""
+        folders, columns = [f"{self.path}/{part}" for part in parts], record(schema, part=STRING)
+        return self.file_format.read(self.spark, folders, columns, basePath=self.path)
+
+    def _rows(self, parts: list[str], schema: StructType) -> DataFrame:
+        return self._scan(parts, schema).select(schema.names)
+
+    def _layout(self) -> dict[str, Any]:
+        return {"file_format": asdict(self.file_format), "partition_by": list(self.partition_by)}
+
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
+
+    def _load(self, marker: str) -> Version:
+        return Version(**json.loads(files.read_text(self.spark, marker)))
+
 
 @dataclass(frozen=True, kw_only=True)
 class KeyedTable(Table):
@@ -196,27 +200,28 @@ class KeyedTable(Table):
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``rows``."""
-        wanted = rows.select(*self.keys).distinct()
-        parts = self._read_parts(self.published())
-        return self._combine([part.join(wanted, list(self.keys), "left_semi") for part in parts])
+        version, wanted = self.published(), rows.select(*self.keys).distinct()
+        found = self._scan(version.parts, version.schema).join(wanted, list(self.keys), "left_semi")
+        current = self._newest(found) if len(version.parts) > 1 else found
+        return current.select(version.schema.names)
+
+    def _rows(self, parts: list[str], schema: StructType) -> DataFrame:
+        """The oldest and largest part is only filtered, so small changes don't shuffle it."""
+        oldest = super()._rows(parts[:1], schema)
+        if len(parts) == 1:
+            return oldest
+        changes = self._scan(parts[1:], schema)
+        untouched = oldest.join(changes, list(self.keys), "left_anti").select(schema.names)
+        current = self._newest(changes) if len(parts) > 2 else changes
+        return untouched.union(current.select(schema.names))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = F.max("part").over(Window.partitionBy(*self.keys))
+        return rows.withColumn("newest_part", newest).where("part = newest_part")
 
     def _layout(self) -> dict[str, Any]:
         return super()._layout() | {"keys": list(self.keys)}
 
-    def _combine(self, parts: list[DataFrame]) -> DataFrame:
-        """Each key's rows from the newest part that has any. Only later parts are searched."""
-        if len(parts) == 1:
-            return parts[0]
-        oldest, *later = (part.withColumn("_part", F.lit(i)) for i, part in enumerate(parts))
-        changes = reduce(DataFrame.unionByName, later)
-        newest = changes.groupBy(*self.keys).agg(F.max("_part").alias("_newest_part"))
-        return (
-            oldest.unionByName(changes)
-            .join(newest, list(self.keys), "left")
-            .where("_part = coalesce(_newest_part, 0)")
-            .select(parts[0].columns)
-        )
-
 
 def open_table(spark: SparkSession, path: str) -> Table:
     """The table published at ``path``, with the layout in which it was written."""

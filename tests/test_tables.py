@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 from pathlib import Path
 from random import Random
@@ -10,6 +11,7 @@ import pytest
 
 from martflow.sources import catalog, files
 from martflow.sources.formats import CSV, JSON, PARQUET
+from martflow.sources.lake import open_lake
 from martflow.sources.scratch import materialize, shared_folder
 from martflow.sources.tables import MAX_PARTS, RowCountError
 from tests.comparison import rows_of
@@ -94,6 +96,13 @@ def test_publishing_again_moves_the_catalog_name(spark, lake):
         assert spark.table("moving").count() == count
 
 
+def test_a_relative_target_is_registered_where_it_was_written(spark, tmp_path):
+    lake = open_lake(spark, os.path.relpath(tmp_path / "a lake") + "/")
+    for count in (2, 3):
+        lake.publish("nearby", spark.range(count))
+        assert spark.table("nearby").count() == count
+
+
 def test_a_managed_table_is_never_dropped(spark, lake):
     spark.range(4).write.saveAsTable("someone_elses")
     with pytest.raises(ValueError, match="not an external table"):
