@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martflow.sources import files
 from martflow.sources.formats import HEADERLESS_CSV, JSON, PARQUET, FileFormat
 from martflow.sources.schemas import INPUTS
+from martflow.sources.sizes import core_count, leaves_cores_idle
 
 _POSITIONAL_INPUTS = ("film_list", "award_nominations")
 
@@ -49,4 +50,6 @@ def stream_input(spark: SparkSession, source: str, name: str, files_per_batch: i
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # By default a file is ignored if it is dated a week before the newest one.
     reader = reader.option("maxFileAge", "36500d")
-    return reader.load(pattern, file_format.name, INPUTS[name], **file_format.options)
+    stream = reader.load(pattern, file_format.name, INPUTS[name], **file_format.options)
+    few_large_files = leaves_cores_idle(read_input(spark, source, name))
+    return stream.repartition(core_count(stream)) if few_large_files else stream

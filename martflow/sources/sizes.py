@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 MEGABYTE = 1 << 20
+WORTH_SPREADING = 2 * MEGABYTE
 FULL_TASK_BYTES = 128 * MEGABYTE
 
 
@@ -31,15 +32,20 @@ def reads_little(rows: DataFrame) -> bool:
     return _largest_scan(rows) <= _broadcast_threshold(rows)
 
 
-def spread_over_cores(rows: DataFrame, from_bytes: int = 2 * MEGABYTE) -> DataFrame:
-    """Deal out rows that come from fewer files than there are cores, ahead of costly row work.
+def leaves_cores_idle(rows: DataFrame, from_bytes: int = WORTH_SPREADING) -> bool:
+    """Whether at least ``from_bytes`` come from fewer files than there are cores.
 
-    A compressed file is often one row group, which only one task can read. Inputs that fill every
-    core anyway aren't shuffled, and neither are those below ``from_bytes``.
+    A compressed file is often one row group, which only one task can read. This is false for
+    inputs so large that they fill every core anyway.
     """
     cores = core_count(rows)
     middling = from_bytes <= _largest_scan(rows) < cores * FULL_TASK_BYTES
-    return rows.repartition(cores) if middling and 0 < len(rows.inputFiles()) < cores else rows
+    return middling and 0 < len(rows.inputFiles()) < cores
+
+
+def spread_over_cores(rows: DataFrame, from_bytes: int = WORTH_SPREADING) -> DataFrame:
+    """Deal the rows out ahead of costly work on each, if they would leave cores idle otherwise."""
+    return rows.repartition(core_count(rows)) if leaves_cores_idle(rows, from_bytes) else rows
 
 
 def _largest_scan(rows: DataFrame) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martflow.model.pages import rejected, triage
 from martflow.operators.ranking import RECENCY
 from martflow.sources.lake import open_lake
-from martflow.streaming.batches import Batch, Pace, follow_responses
+from martflow.streaming.batches import Batch, Pace, arriving, follow
 
 LIVE_LIST = "live_list"
 LIVE_LIST_QUARANTINE = "live_list_quarantine"
@@ -47,13 +47,13 @@ def stream_availability(
     lake = open_lake(spark, target)
     table = lake.keyed_table(LIVE_LIST, "id", "provider")
     quarantine = lake.keyed_table(LIVE_LIST_QUARANTINE, "landing_id")
+    triaged = triage(arriving(spark, source, pace, "list"), "results.title")
 
     def apply(batch: Batch) -> None:
-        triaged = triage(batch.responses, "results.title")
-        with batch.first_deliveries(lake.table(LIVE_LIST_LEDGER), triaged) as fresh:
+        with batch.first_deliveries(lake.table(LIVE_LIST_LEDGER)) as fresh:
             batch.merge(table, sightings(fresh), merge_sightings)
             batch.upsert(quarantine, rejected(fresh))
 
-    follow_responses(lake, LIVE_LIST, source, ["list"], apply, pace)
+    follow(triaged, apply, lake, LIVE_LIST, pace)
     seen = ("first_harvest", "last_harvest", "sightings")
     return table.read().select("provider", "id", *seen, "latest.title")

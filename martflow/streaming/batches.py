@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.model.documents import tagged_by_kind
@@ -33,19 +34,15 @@ class Pace:
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch of responses, each with its ``kind``.
+    """The rows of one micro-batch.
 
     After a stop Spark repeats the unfinished batch. Every table write carries the batch's number
     in its notes, so a table that already has it is passed over.
     """
 
-    responses: DataFrame
+    rows: DataFrame
     number: int
 
-    def of_kind(self, kind: str) -> DataFrame:
-        """The batch's list, details or credits responses."""
-        return self.responses.where(F.col("kind") == kind)
-
     def upsert(self, table: KeyedTable, rows: DataFrame) -> None:
         """Replace the stored rows of the keys in ``rows``."""
         if not self._reached(table):
@@ -64,14 +61,14 @@ class Batch:
                 self.upsert(table, combine(changes.unionByName(table.read_matching(changes))))
 
     @contextmanager
-    def first_deliveries(self, ledger: Table, parsed: DataFrame) -> Iterator[DataFrame]:
-        """Yield the rows of ``parsed`` whose response no earlier batch had, each once.
+    def first_deliveries(self, ledger: Table) -> Iterator[DataFrame]:
+        """Yield the rows whose response, told by kind and landing number, is new; each once.
 
         ``ledger`` keeps the landing numbers seen so far. They rise with arrival, so its files
         below the batch's smallest number are skipped by their statistics.
         """
-        key = ["kind", "landing_id"]
-        with cached(parsed.distinct()) as delivered:
+        key = ["landing_id", "kind"]
+        with cached(self.rows.distinct()) as delivered:
             fresh = delivered
             if ledger.exists():
                 smallest = F.lit(delivered.agg(F.min("landing_id")).first()[0])
@@ -87,19 +84,20 @@ class Batch:
         return "batch" in notes and notes["batch"] >= self.number
 
 
-def follow_responses(
-    lake: Lake,
-    name: str,
-    source: str,
-    kinds: Sequence[str],
-    apply: Callable[[Batch], None],
-    pace: Pace,
+def arriving(spark: SparkSession, source: str, pace: Pace, *kinds: str) -> DataFrame:
+    """The stream of the responses of some kinds, each with its ``kind``."""
+    stream = partial(stream_input, spark, source, files_per_batch=pace.files_per_batch)
+    return tagged_by_kind(stream, kinds)
+
+
+def follow(
+    stream: DataFrame, apply: Callable[[Batch], None], lake: Lake, name: str, pace: Pace
 ) -> None:
-    """Stream the responses of some kinds through ``apply``, keeping the position in the lake."""
-    spark, position = lake.spark, f"{lake.root}/_streams/{name}"
-    stream = tagged_by_kind(
-        lambda table: stream_input(spark, source, table, pace.files_per_batch), kinds
-    )
+    """Pass a stream's micro-batches to ``apply``, keeping its position in the lake under ``name``.
+
+    Select and parse in ``stream`` itself: Spark can't push the steps of ``apply`` into the scan.
+    """
+    position = f"{lake.root}/_streams/{name}"
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
 
     def run_batch(rows: DataFrame, number: int) -> None:
@@ -117,6 +115,6 @@ def follow_responses(
         query.awaitTermination()
     finally:
         query.stop()
-    if files.last_match(spark, f"{position}/commits/[0-9]*") is None:
+    if files.last_match(lake.spark, f"{position}/commits/[0-9]*") is None:
         # No file has arrived yet. An empty batch creates the tables, so that they can be read.
-        apply(Batch(spark.createDataFrame([], stream.schema), number=-1))
+        apply(Batch(lake.spark.createDataFrame([], stream.schema), number=-1))

@@ -13,7 +13,7 @@ from martflow.model.documents import HTTP_NOT_FOUND, HTTP_OK, HTTP_THROTTLED, RE
 from martflow.operators.ranking import RECENCY
 from martflow.operators.sessions import merge_sessions
 from martflow.sources.lake import open_lake
-from martflow.streaming.batches import Batch, Pace, follow_responses
+from martflow.streaming.batches import Batch, Pace, arriving, follow
 
 HEALTH_TABLE = "request_health"
 HEALTH_LEDGER = "request_health_ledger"
@@ -22,6 +22,7 @@ SESSION_LEDGER = "retry_sessions_ledger"
 
 SESSION_GAP = timedelta(minutes=10)
 
+_STATUS_COLUMNS = ("kind", *RECENCY, "http_status")
 _HOUR_KEY = ("kind", "hour_start")
 
 
@@ -31,13 +32,13 @@ def stream_request_health(
     """Count each kind's responses per clock hour by status, to show throttling and outages."""
     lake = open_lake(spark, target)
     table = lake.keyed_table(HEALTH_TABLE, *_HOUR_KEY)
+    statuses = arriving(spark, source, pace, *RESPONSE_INPUTS).select(*_STATUS_COLUMNS)
 
     def apply(batch: Batch) -> None:
-        statuses = batch.responses.select("kind", *RECENCY, "http_status")
-        with batch.first_deliveries(lake.table(HEALTH_LEDGER), statuses) as fresh:
+        with batch.first_deliveries(lake.table(HEALTH_LEDGER)) as fresh:
             batch.merge(table, _status_tallies(fresh), _add_up_hours)
 
-    follow_responses(lake, HEALTH_TABLE, source, list(RESPONSE_INPUTS), apply, pace)
+    follow(statuses, apply, lake, HEALTH_TABLE, pace)
     return table.read().withColumn("failure_rate", F.expr("(responses - ok) / responses"))
 
 
@@ -51,13 +52,13 @@ def stream_retry_sessions(
     lake = open_lake(spark, target)
     table = lake.keyed_table(SESSION_TABLE, "film_id")
     merge = partial(merge_sessions, key="film_id", gap=SESSION_GAP, totals=["attempts", "failures"])
+    requests = arriving(spark, source, pace, "details").select("film_id", *_STATUS_COLUMNS)
 
     def apply(batch: Batch) -> None:
-        requests = batch.responses.drop("body")
-        with batch.first_deliveries(lake.table(SESSION_LEDGER), requests) as fresh:
+        with batch.first_deliveries(lake.table(SESSION_LEDGER)) as fresh:
             batch.merge(table, _single_sessions(fresh), merge)
 
-    follow_responses(lake, SESSION_TABLE, source, ["details"], apply, pace)
+    follow(requests, apply, lake, SESSION_TABLE, pace)
     return table.read()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.model.awards import with_award_counts
-from martflow.model.documents import FILM_KINDS, is_usable, is_withdrawn, usable_documents
+from martflow.model.documents import is_usable, is_withdrawn, usable_documents
 from martflow.model.film_state import (
     NEEDED_CREDITS,
     NEEDED_DETAILS,
@@ -20,7 +20,7 @@ from martflow.sources.bodies import with_document
 from martflow.sources.inputs import read_input
 from martflow.sources.lake import open_lake
 from martflow.sources.schemas import DETAILS_BODY
-from martflow.streaming.batches import Batch, Pace, follow_responses
+from martflow.streaming.batches import Batch, Pace, arriving, follow
 
 LIVE_DETAILS = "live_details"
 LIVE_MART = "live_mart"
@@ -44,11 +44,12 @@ def stream_current_details(
     """
     lake = open_lake(spark, target)
     table = lake.keyed_table(LIVE_DETAILS, "id")
+    changes = detail_changes(arriving(spark, source, pace, "details"))
 
     def apply(batch: Batch) -> None:
-        batch.merge(table, detail_changes(batch.responses), lambda rows: latest(rows, "id"))
+        batch.merge(table, batch.rows, lambda rows: latest(rows, "id"))
 
-    follow_responses(lake, LIVE_DETAILS, source, ["details"], apply, pace)
+    follow(changes, apply, lake, LIVE_DETAILS, pace)
     present = table.read().where("document.id IS NOT NULL")
     return present.select("id", "fetched_at", *(f"document.{name}" for name in _SHOWN_FIELDS))
 
@@ -62,13 +63,13 @@ def stream_film_mart(
     """
     lake = open_lake(spark, target)
     table = lake.keyed_table(LIVE_MART, "id")
+    details = usable_documents(arriving(spark, source, pace, "details"), NEEDED_DETAILS)
+    credits = usable_documents(arriving(spark, source, pace, "credits"), NEEDED_CREDITS)
 
     def apply(batch: Batch) -> None:
-        details = usable_documents(batch.of_kind("details"), NEEDED_DETAILS)
-        credits = usable_documents(batch.of_kind("credits"), NEEDED_CREDITS)
-        batch.merge(table, film_halves(details, credits), merge_halves)
+        batch.merge(table, batch.rows, merge_halves)
 
-    follow_responses(lake, LIVE_MART, source, FILM_KINDS, apply, pace)
+    follow(film_halves(details, credits), apply, lake, LIVE_MART, pace)
     films = state_rows(table.read()).drop("revenue")
     mart = with_award_counts(films, read_input(spark, source, "award_nominations"))
     return in_model_names(mart.select(*films.columns, "qtd_oscar"))

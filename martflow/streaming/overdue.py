@@ -12,7 +12,7 @@ from martflow.sources.bodies import with_document
 from martflow.sources.lake import open_lake
 from martflow.sources.schemas import FILM_ID_BODY
 from martflow.sources.scratch import cached
-from martflow.streaming.batches import Batch, Pace, follow_responses
+from martflow.streaming.batches import Batch, Pace, arriving, follow
 
 ALERT_TABLE = "overdue_alerts"
 COVERAGE_TABLE = "credit_coverage"
@@ -60,11 +60,14 @@ def stream_credits_overdue(
     lake = open_lake(spark, target)
     alerts = lake.keyed_table(ALERT_TABLE, "landing_id")
     coverage = lake.keyed_table(COVERAGE_TABLE, *_DAY_KEY)
+    usable = (
+        with_document(arriving(spark, source, pace, *FILM_KINDS), FILM_ID_BODY)
+        .where(is_usable())
+        .selectExpr("kind", *RECENCY, "film_id", "date(fetched_at) AS day")
+    )
 
     def apply(batch: Batch) -> None:
-        usable = with_document(batch.responses, FILM_ID_BODY).where(is_usable())
-        dated = usable.selectExpr("kind", *RECENCY, "film_id", "date(fetched_at) AS day")
-        with cached(dated.distinct()) as arrivals:
+        with cached(batch.rows.distinct()) as arrivals:
             added = credit_coverage(arrivals.where("kind = 'credits'"))
             batch.merge(coverage, added, merge_coverage)
             details = arrivals.where("kind = 'details'")
@@ -74,5 +77,5 @@ def stream_credits_overdue(
                 changes = changes.unionByName(rechecked.where("NOT overdue"))
             batch.upsert(alerts, changes)
 
-    follow_responses(lake, ALERT_TABLE, source, FILM_KINDS, apply, pace)
+    follow(usable, apply, lake, ALERT_TABLE, pace)
     return alerts.read().where("overdue").select("landing_id", "film_id", "fetched_at")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from martflow import streaming
@@ -70,6 +72,15 @@ def test_a_small_batch_writes_few_files_however_wide_shuffles_are(spark, source,
         assert len(lake.table(name).read().inputFiles()) == 1
 
 
+@pytest.mark.parametrize("job", [streaming.stream_request_health, streaming.stream_retry_sessions])
+def test_streams_about_statuses_do_not_read_the_bodies(spark, source, job):
+    path = source.add(detail_responses=[response(1)])
+    # With a number in place of the body, any scan that reads that column fails.
+    (file,) = Path(path).glob("detail_responses.parquet/*.parquet")
+    pq.write_table(pq.read_table(file).drop_columns("body").append_column("body", [[1]]), file)
+    assert job(spark, path).count() == 1
+
+
 def test_late_credits_clear_the_alerts_within_exactly_a_day(spark, source, lake):
     def alerts_after(**responses: list[dict]) -> list[tuple]:
         alerts = streaming.stream_credits_overdue(spark, source.add(**responses), lake.root)
