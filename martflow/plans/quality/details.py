@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.films import known
 from martflow.functions.text import empty_as_null, iso_date
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import skew_join_stored
 from martflow.session import run_together
 from martflow.sources.inputs import read_input
 from martflow.sources.lake import open_lake
@@ -84,16 +84,18 @@ def film_details_validation(
 def detail_copy_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Show in which fields a film's copies disagree, and so where the choice of copy matters."""
     copies = read_input(spark, source, "film_details").where("id IS NOT NULL")
-    variants = copies.groupBy("id", *COMPARED_FIELDS).count()
-    # Most films have one variant. Only the others are worth a row per field.
-    disputed_ids = variants.groupBy("id").agg(F.count("count").alias("n")).where("n > 1")
-    disputed = skew_join(variants, disputed_ids, ["id"], "left_semi", spread_by=COMPARED_FIELDS)
+    # Most films' copies all agree. Only the other films are worth a row per field.
+    variants = copies.select("id", *COMPARED_FIELDS).distinct()
+    disputed_ids = variants.groupBy("id").count().where("count > 1")
+    disputed = skew_join_stored(copies, disputed_ids, ["id"], "left_semi", spread_by=["landing_id"])
     as_text = (F.col(name).cast("string") for name in COMPARED_FIELDS)
     return (
-        disputed.select("id", "count", *as_text)
-        .unpivot(["id", "count"], list(COMPARED_FIELDS), "field", "value")
+        # Adding 0 turns -0.0 into 0.0, which would otherwise differ as text.
+        disputed.withColumn("vote_average", F.col("vote_average") + 0)
+        .select("id", *as_text)
+        .unpivot("id", list(COMPARED_FIELDS), "field", "value")
         .groupBy("id", "field", "value")
-        .agg(F.sum("count").alias("count"))
+        .count()
         .groupBy("id", "field")
         .agg(
             F.sum("count").alias("copies"),
