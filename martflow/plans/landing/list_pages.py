@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.functions.text import cast_if_matches
 from martflow.model.pages import (
     PAGE_KEY,
     latest_pages,
@@ -31,11 +32,12 @@ def archive_by_provider(lake: Lake, name: str, responses: DataFrame) -> DataFram
     """Store responses with their raw bodies in one folder per provider, and read them back.
 
     Every task writes its own files. Gathering a provider's rows first would put the largest
-    catalogue into one task.
+    catalogue into one task. Providers that aren't numbers, and might make no valid folder name,
+    share the folder ``other``.
     """
-    stored = lake.table(name, partition_by=["provider"]).overwrite(responses)
-    # A folder name can't tell empty text from null, and a provider is never null.
-    return stored.fillna({"provider": ""})
+    folder = F.coalesce(cast_if_matches(F.col("provider"), "[0-9]{1,18}", "string"), F.lit("other"))
+    table = lake.table(name, partition_by=["catalogue"])
+    return table.overwrite(responses.withColumn("catalogue", folder)).drop("catalogue")
 
 
 def harvested_list_table(lake: Lake) -> Table:
@@ -45,6 +47,7 @@ def harvested_list_table(lake: Lake) -> Table:
 
 def read_harvested_list(lake: Lake) -> DataFrame:
     """The list as read from its CSV files, in which an empty title is the same as none."""
+    # A provider is never null, so a null one was empty text.
     return harvested_list_table(lake).read().fillna({"streaming": ""})
 
 

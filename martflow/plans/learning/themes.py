@@ -54,7 +54,7 @@ def synopsis_themes(spark: SparkSession, source: str, themes: int = THEMES) -> D
         return spark.createDataFrame([], _RESULT)
 
     counted = counter.transform(spread_over_cores(texts, from_bytes=0))
-    # Online variational Bayes learns in batches, which add up to at least one pass over all films.
+    # Online variational Bayes learns from random batches that together are at least one pass.
     batch_share = min(max(1 / ITERATIONS, MIN_FILMS_PER_ITERATION / count), 1.0)
     model = LDA(
         k=themes,

@@ -34,7 +34,7 @@ def test_harvest_writes_the_newest_list_as_csv_and_sets_failures_aside(spark, so
     set_aside = rows_of(lake.table(list_pages.HARVEST_QUARANTINE).read(), "verdict", "body")
     assert set_aside == [("corrupt", CUT_OFF), ("error", SERVICE_ERROR)]
     archive = Path(lake.table(list_pages.HARVEST_ARCHIVE).location())
-    assert {folder.name for folder in archive.glob("provider=*")} == {"provider=14", "provider=007"}
+    assert {folder.name for folder in archive.glob("*=*")} == {"catalogue=14", "catalogue=007"}
     (file,) = Path(list_pages.harvested_list_table(lake).location()).glob("*.csv")
     assert file.read_text().startswith("id,title,streaming\n")
 
@@ -53,6 +53,15 @@ def test_archived_bodies_are_recovered_unchanged_and_bad_ones_quarantined(spark,
     assert [v for _, v in verdicts] == ["no_answer", "corrupt", "corrupt", "error", "empty", "good"]
 
 
+def test_odd_providers_share_a_folder_and_keep_their_names(spark, source, lake):
+    names = ["", "../up", "__HIVE_DEFAULT_PARTITION__", "x" * 300, "夜"]
+    path = source.add(list_responses=[list_response(page_body(1), name) for name in names])
+    listed = landing.film_list_harvest(spark, path, lake.root)
+    assert rows_of(listed, "streaming") == list(zip(names))
+    archive = Path(lake.table(list_pages.HARVEST_ARCHIVE).location())
+    assert [folder.name for folder in archive.glob("*=*")] == ["catalogue=other"]
+
+
 def test_list_and_awards_are_accepted_as_headerless_csv(spark, tmp_path, lake):
     (tmp_path / "film_list.csv").write_text(
         'id,original_title,streaming\n0,,\n5," Up, ""Away"" ",14\n5,Again,14\n6,Split\nrow,14\n'

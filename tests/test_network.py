@@ -7,8 +7,6 @@ from fractions import Fraction
 from itertools import combinations, pairwise
 from random import Random
 
-import pytest
-
 from martflow.operators import memberships
 from martflow.operators.components import connected_components
 from martflow.operators.partners import MEMBERS_PER_TILE
@@ -74,11 +72,15 @@ def test_communities_reach_a_modularity_of_one_half(spark, medium_source):
     assert inside / total - sum((volume / total) ** 2 for volume in volumes.values()) >= 0.5
 
 
-@pytest.mark.parametrize("changes", [{}, NO_BROADCASTS], ids=["broadcast", "salted"])
-def test_troupes_that_never_meet_are_kept_apart(spark, source, changes):
+def test_communities_do_not_depend_on_partitioning_or_join_method(spark, small_source):
+    usual = rows_of(network.collaboration_communities(spark, small_source))
+    with settings(spark, {**NO_BROADCASTS, "spark.sql.shuffle.partitions": "7"}):
+        assert rows_of(network.collaboration_communities(spark, small_source)) == usual
+
+
+def test_troupes_that_never_meet_are_kept_apart(spark, source, as_if_large):
     troupes = [range(0, 8), range(10, 18), range(20, 28)]
     casts = [*troupes, *troupes, [0, 10, 20]]
     path = source.add(film_credits=[cast_of(*film) for film in enumerate(casts)])
-    with settings(spark, changes):
-        found = rows_of(network.collaboration_communities(spark, path))
+    found = rows_of(network.collaboration_communities(spark, path))
     assert found == [(person, 14, troupe[0]) for troupe in troupes for person in troupe]

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 
@@ -28,6 +30,13 @@ def test_values_come_back_as_written(spark, lake, file_format):
     assert rows_of(lake.table("titles", file_format).overwrite(written)) == rows
 
 
+def test_csv_keeps_every_short_mix_of_awkward_characters(spark, lake):
+    mixes = (product('"\\,\r\n \x00é', repeat=length) for length in range(1, 6))
+    rows = [(n, "".join(title), "14") for n, title in enumerate(t for mix in mixes for t in mix)]
+    written = frame(spark, "id bigint, title string, streaming string", rows)
+    assert set(rows_of(lake.table("titles", CSV).overwrite(written))) == set(rows)
+
+
 def test_overwriting_replaces_the_schema_and_keeps_earlier_versions(spark, lake):
     table = lake.table("films")
     table.overwrite(spark.range(2))
@@ -114,3 +123,9 @@ def test_intermediate_results_lie_in_the_sessions_shared_folder(spark):
     (file,) = materialize(spark.range(0, 3, 1, 1)).inputFiles()
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     assert file.startswith(Path(shared_folder(spark)).as_uri())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -30,7 +30,7 @@ DATES = [
 ]
 YEARS = [*["1999", "2000", "2001", "2002"] * 2, "1999/00", "", "200", "0000", "2001\n", "20011"]
 GENRES = ["Drama", "drama", "Comedy", "Ação", "", "unknown"]
-PROVIDERS = ["14", "207", "9", "007", "55", "", "a/b=c", " 14"]
+PROVIDERS = ["14", "207", "9", "007", "55", "", "a/b=c", " 14", "São+1", "夜"]
 FIGURES = [0, 0, -1, 1, 90, 90, 120, 5_000, 3_000_000_000, 10**15]
 SCORES = [0.0, -0.0, -1.0, 0.1, 5.5, 7.25, 7.25, 10.0, 11.0, 1e-7, 123456789.125]
 STATUSES = [*[200] * 8, 404, 429, 500]
