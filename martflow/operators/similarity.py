@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martflow.operators.joins import skew_join, skew_join_stored
+from martflow.operators.joins import KeyCensus, skew_join, skew_join_stored
 from martflow.operators.memberships import memberships_of
 from martflow.sources.scratch import materialize
 
@@ -39,35 +39,45 @@ def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
     return part.cast("bigint") * share.denominator >= whole.cast("bigint") * share.numerator
 
 
-def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of different sets whose rarest common member leaves room for enough overlap."""
+def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's rarest members, with their ``room``: the members from there to the set's end.
+
+    Two sets whose rarest common member this is can't share more than that.
+    """
     entries = memberships_of(sets.withColumnRenamed("set", "group"))
     repeated = entries.groupBy("member").count().where("count > 1")
     commonest_first = Window.partitionBy("group").orderBy(F.desc("count"), F.desc("member"))
-    ranked = materialize(
+    return (
         skew_join_stored(entries, repeated, ["member"], "inner", spread_by=["group"])
-        .withColumn("room", F.row_number().over(commonest_first))
+        .select("member", "size", "group", F.row_number().over(commonest_first).alias("room"))
         .where(_reaches(F.col("room"), F.col("size"), threshold))
-        .select("member", "room", F.struct("size", "group").alias("set"))
     )
+
+
+def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of different sets whose rarest common member leaves room for enough overlap."""
+    prefixes = materialize(_prefixes(sets, threshold))
     overlap_share = threshold / (1 + threshold)
     # The smaller set of a pair has to overlap by more of its length, so its prefix is shorter.
-    smaller = ranked.where(_reaches(F.col("room"), 2 * F.col("set.size"), overlap_share))
-    both_sizes = F.col("a.set.size") + F.col("b.set.size")
+    shorter = prefixes.where(_reaches(F.col("room"), 2 * F.col("size"), overlap_share))
+    smaller = shorter.toDF("member", "size_a", "set_a", "room_a")
+    larger = prefixes.toDF("member", "size_b", "set_b", "room_b")
     return (
-        smaller.alias("a")
-        .join(ranked.alias("b"), "member")
-        .where("a.set < b.set")
-        .where(_reaches(F.least("a.room", "b.room"), both_sizes, overlap_share))
-        .selectExpr("a.set.group AS set_a", "b.set.group AS set_b")
+        skew_join_stored(smaller, larger, ["member"], "inner", spread_by=["set_a"])
+        .where("(size_a, set_a) < (size_b, set_b)")
+        .where(_reaches(F.least("room_a", "room_b"), F.expr("size_a + size_b"), overlap_share))
+        .select("set_a", "set_b")
         .distinct()
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    pairs = stored = materialize(candidates)
     for side in "ab":
-        members = sets.selectExpr(f"set AS set_{side}", f"members AS members_{side}")
-        pairs = skew_join(pairs, members, [f"set_{side}"], "inner", spread_by=["set_a", "set_b"])
+        key = f"set_{side}"
+        members = sets.select("set", "members").toDF(key, f"members_{side}")
+        census = KeyCensus(stored, key)
+        pairs = skew_join(pairs, members, [key], "inner", spread_by=stored.columns, census=census)
     shared = F.array_size(F.array_intersect("members_a", "members_b"))
     either = F.array_size("members_a") + F.array_size("members_b") - F.col("shared")
     return (

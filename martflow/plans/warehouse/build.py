@@ -66,9 +66,19 @@ class Build:
             self.lake.report(f"build/{table.name}", record)
         return table.read()
 
-    def store(self, table: Table, rows: DataFrame, expect_rows: int | None = None) -> DataFrame:
-        """A stage that overwrites ``table`` with ``rows``."""
-        return self.stage(table, partial(table.overwrite, rows, expect_rows=expect_rows))
+    def store(
+        self, table: Table, rows: Callable[[], DataFrame], expect_rows: int | None = None
+    ) -> DataFrame:
+        """A stage that overwrites ``table`` with ``rows``, which are built only if it runs."""
+        return self.stage(table, lambda: table.overwrite(rows(), expect_rows=expect_rows))
+
+    def publish(
+        self, table: Table, rows: Callable[[], DataFrame], expect_rows: int | None = None
+    ) -> DataFrame:
+        """Store a table and register it, even after a skip: a stop may have come in between."""
+        published = self.store(table, rows, expect_rows)
+        catalog.repoint(table.name, table)
+        return published
 
     def _finished(self, table: Table) -> bool:
         record = self.lake.last_report(f"build/{table.name}")
@@ -84,8 +94,10 @@ def lake_full_build(spark: SparkSession, source: str, target: str | None = None)
     Started again on unchanged inputs, it skips the stages that finished. Returns the offers of
     known films as a reader of the published tables finds them.
     """
+    # Taken before the inputs are listed, so that a file arriving in between causes a new build.
+    seen = fingerprint(spark, source, _BUILD_INPUTS)
     inputs = {name: read_input(spark, source, name) for name in _BUILD_INPUTS}
-    build = Build(open_lake(spark, target), inputs, fingerprint(spark, source, _BUILD_INPUTS))
+    build = Build(open_lake(spark, target), inputs, seen)
     listings, details, billings, _ = run_together(
         spark, *(partial(step, build) for step in (_listings, _details, _billings, _reconciliation))
     )
@@ -101,15 +113,15 @@ def _listings(build: Build) -> DataFrame:
 
 
 def _reconciliation(build: Build) -> DataFrame:
-    counts = reconcile_counts(newest_harvest(build.inputs["list_responses"]))
+    counts = partial(reconcile_counts, newest_harvest(build.inputs["list_responses"]))
     return build.store(build.lake.table(RECONCILIATION_TABLE), counts)
 
 
 def _details(build: Build) -> DataFrame:
     land = partial(land_details, build.lake, build.inputs["detail_responses"])
     landed = build.stage(detail_documents_table(build.lake), land)
-    settled = identified(_prefer_landed(landed, build.inputs["film_details"]))
-    return build.store(build.lake.table(SETTLED_DETAILS), settled)
+    settled = _prefer_landed(landed, build.inputs["film_details"])
+    return build.store(build.lake.table(SETTLED_DETAILS), partial(identified, settled))
 
 
 def _billings(build: Build) -> DataFrame:
@@ -133,20 +145,16 @@ def _publish_model(
     lake, providers = build.lake, build.inputs["providers"]
     nominations = build.inputs["award_nominations"]
 
-    def publish(table: Table, rows: DataFrame, expect_rows: int | None = None) -> DataFrame:
-        published = build.store(table, rows, expect_rows)
-        # Also after a skipped stage: the stop may have come just before the registration.
-        catalog.repoint(table.name, table)
-        return published
+    def films() -> DataFrame:
+        enriched = enrich(details.select("id", "original_title"), billings, nominations)
+        return build_mart(enriched, details, key="id")
 
-    offers = build_fact(listings, providers, details, nominations)
-    enriched = enrich(details.select("id", "original_title"), billings, nominations)
-    films = build_mart(enriched, details, key="id")
+    offers = partial(build_fact, listings, providers, details, nominations)
     fact, mart, *_ = run_together(
         lake.spark,
-        lambda: publish(lake.table(FACT_TABLE), offers),
-        lambda: publish(lake.table(MART_TABLE), films, details.count()),
-        lambda: publish(lake.table(GENRE_TABLE), build_genre_bridge(details)),
-        lambda: publish(provider_table(lake), providers),
+        lambda: build.publish(lake.table(FACT_TABLE), offers),
+        lambda: build.publish(lake.table(MART_TABLE), films, expect_rows=details.count()),
+        lambda: build.publish(lake.table(GENRE_TABLE), partial(build_genre_bridge, details)),
+        lambda: build.publish(provider_table(lake), lambda: providers),
     )
     return fact, mart
