@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from martflow.model.documents import is_usable
 from martflow.operators.ranking import RECENCY, latest
@@ -101,17 +101,19 @@ def film_credits_landing(spark: SparkSession, source: str, target: str | None =
     return stored.select("id", "fetched_at", *_credits_outline(), first_crew_name)
 
 
-def read_credit_dumps(spark: SparkSession, path: str) -> DataFrame:
-    """One row per document in dump files that each hold one JSON array of credits documents.
+def split_credit_dumps(dumps: DataFrame) -> DataFrame:
+    """One row per document, from rows whose ``value`` is a JSON array of credits documents.
 
-    A damaged dump fails the read, because skipping it would silently lose all of its films.
+    Dump files give such rows with ``spark.read.text(path, wholetext=True)``. A damaged dump fails
+    the job, because skipping it would silently lose all of its films.
     """
-    return spark.read.json(path, CREDITS_BODY, multiLine=True, mode="FAILFAST")
+    documents = F.from_json("value", ArrayType(CREDITS_BODY), {"mode": "FAILFAST"})
+    return dumps.select(F.inline(documents))
 
 
-def outline_credit_dumps(spark: SparkSession, path: str) -> DataFrame:
-    """The film, list lengths and first cast name of every document in the dumps at ``path``."""
-    return read_credit_dumps(spark, path).select("id", *_credits_outline())
+def outline_credit_dumps(dumps: DataFrame) -> DataFrame:
+    """The film, list lengths and first cast name of every document in the dumps."""
+    return split_credit_dumps(dumps).select("id", *_credits_outline())
 
 
 @contextmanager

@@ -38,12 +38,10 @@ def archive_responses(archive: Table, responses: DataFrame) -> None:
     archive.append(missing.hint("rebalance", *_DAY_KEY), expect_rows=missing.count())
 
 
-def response_log_compaction(
-    spark: SparkSession, source: str, target: str | None = None
-) -> DataFrame:
-    """Compact the collector's many small files into the daily archive, and measure each day."""
-    archive = response_archive_table(open_lake(spark, target))
-    archive_responses(archive, tagged_by_kind(partial(read_input, spark, source), FILM_KINDS))
+def compact_responses(lake: Lake, responses: DataFrame) -> DataFrame:
+    """Archive responses, which carry their ``kind``, and measure every day of the archive."""
+    archive = response_archive_table(lake)
+    archive_responses(archive, responses)
     by_day = archive.read().groupBy(*_DAY_KEY)
     return by_day.agg(
         F.count("*").alias("responses"),
@@ -51,3 +49,11 @@ def response_log_compaction(
         F.count_if(F.col("body").isNull()).alias("null_bodies"),
         F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).alias("body_bytes"),
     )
+
+
+def response_log_compaction(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Compact the collector's many small files into the daily archive, and measure each day."""
+    responses = tagged_by_kind(partial(read_input, spark, source), FILM_KINDS)
+    return compact_responses(open_lake(spark, target), responses)

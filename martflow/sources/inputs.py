@@ -51,5 +51,6 @@ def stream_input(spark: SparkSession, source: str, name: str, files_per_batch: i
     # By default a file is ignored if it is dated a week before the newest one.
     reader = reader.option("maxFileAge", "36500d")
     stream = reader.load(pattern, file_format.name, INPUTS[name], **file_format.options)
+    # A stream has no size of its own, so the files that are already there decide.
     few_large_files = leaves_cores_idle(read_input(spark, source, name))
     return stream.repartition(core_count(stream)) if few_large_files else stream

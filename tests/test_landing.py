@@ -6,11 +6,12 @@ import json
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from martflow.plans import landing
 from martflow.plans.landing import csv_tables, documents, list_pages, response_log
 from tests.comparison import rows_of
-from tests.inputs import actor, at, failure, list_response, named, page_body, response
+from tests.inputs import actor, at, failure, frame, list_response, named, page_body, response
 from tests.probes import physical_plan, stopped_before_publishing
 
 CUT_OFF = '{"results": [{"id": 9}, {"i'
@@ -116,10 +117,16 @@ def test_a_dump_gives_a_row_for_each_document(spark, tmp_path):
     film = {"id": 1, "cast": [actor(1, "Ann")], "crew": []}
     (tmp_path / "first.json").write_text(json.dumps([film, film, {}], indent=2))
     (tmp_path / "second.json").write_text("[]")
-    outline = documents.outline_credit_dumps(spark, str(tmp_path))
+    outline = documents.outline_credit_dumps(spark.read.text(str(tmp_path), wholetext=True))
     assert rows_of(outline) == [(None, None, None, None), (1, 1, 0, "Ann"), (1, 1, 0, "Ann")]
 
 
+def test_a_damaged_dump_is_not_skipped(spark):
+    dumps = frame(spark, "value string", [('[{"id": 1}, {"i',)])
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        documents.split_credit_dumps(dumps).collect()
+
+
 def test_compaction_archives_each_response_once_in_one_file_per_day(spark, source, lake):
     bodies = ["é", "", None] * 2
     responses = [failure(film, film * 600, 500, body) for film, body in enumerate(bodies)]
