@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 
@@ -24,12 +25,14 @@ from martflow.llm.texts import map_texts
 BLOCK_BYTES = 1024
 LEVEL = 3
 FOLDS = 5
+PRIOR_BYTES = 128
 
 
 class QualityModel(NamedTuple):
     """The dictionaries of bad and of good texts, and the curve from their contrast to a score."""
 
     dictionaries: tuple[bytes, bytes]
+    usual_saving: float
     calibration: Calibration
 
 
@@ -50,7 +53,7 @@ def fit_quality(
     drawn = labelled_examples(documents, binary_labels(labels), max_examples, max_bytes)
     examples = drawn.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
     if not len(examples):
-        return QualityModel((b"", b""), Calibration(0, 0))
+        return QualityModel((b"", b""), 0, Calibration(0, 0))
     marks, texts = examples["label"].to_numpy(), examples["text"].to_pylist()
     lessons = [text.encode() for text in without_shared_lines(texts, marks)]
 
@@ -61,23 +64,26 @@ def fit_quality(
         return tuple(_train([lessons[row] for row in rows], dictionary_bytes) for rows in chosen)
 
     folds = np.argsort(np.argsort(marks, kind="stable")) % FOLDS
-    savings = np.zeros(len(texts))
+    saved, sizes = np.zeros(len(texts)), pc.binary_length(examples["text"]).to_numpy()
     for fold in range(FOLDS):
         unseen = [texts[row].encode() for row in np.flatnonzero(folds == fold)]
-        savings[folds == fold] = _savings(dictionaries(folds != fold), unseen)
-    calibration = calibrate(savings, marks, examples["weight"].to_numpy())
-    return QualityModel(dictionaries(np.full(len(texts), True)), calibration)
+        saved[folds == fold] = _bytes_saved(dictionaries(folds != fold), unseen)
+    weights = examples["weight"].to_numpy()
+    usual = np.average(saved / sizes, weights=weights)
+    calibration = calibrate(_per_byte(saved, sizes, usual), marks, weights)
+    return QualityModel(dictionaries(np.full(len(texts), True)), usual, calibration)
 
 
 def quality_of(model: QualityModel, text: Column | str) -> Column:
     """A struct of ``score``, the probability that the whole text is good, and the raw ``saving``.
 
-    The result depends on the text alone, so equal texts score alike. Null and empty texts save
-    nothing, and get the score of a text that both dictionaries serve equally well.
+    The result depends on the text alone, so equal texts score alike. Null and empty texts show
+    nothing either way, and get the score of a text with the usual saving.
     """
 
     def score(texts: pa.Array) -> pa.StructArray:
-        savings = _savings(model.dictionaries, texts.cast(pa.binary()).to_pylist())
+        saved = _bytes_saved(model.dictionaries, texts.cast(pa.binary()).to_pylist())
+        savings = _per_byte(saved, pc.binary_length(texts).to_numpy(), model.usual_saving)
         return structs(score=model.calibration.probability(savings), saving=savings)
 
     return map_texts(score, text, "score double, saving double")
@@ -92,8 +98,8 @@ def _train(texts: Sequence[bytes], size: int) -> bytes:
         return b"".join(samples)[:size]
 
 
-def _savings(dictionaries: Sequence[bytes], texts: Sequence[bytes]) -> np.ndarray:
-    """How much smaller each text gets with the good dictionary than with the bad, per byte."""
+def _bytes_saved(dictionaries: Sequence[bytes], texts: Sequence[bytes]) -> np.ndarray:
+    """How much smaller each text gets with the good dictionary than with the bad."""
     bad, good = (
         zstandard.ZstdCompressor(
             LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False
@@ -101,7 +107,12 @@ def _savings(dictionaries: Sequence[bytes], texts: Sequence[bytes]) -> np.ndarra
         for content in dictionaries
     )
     saved = [sum(len(bad(block)) - len(good(block)) for block in _blocks(text)) for text in texts]
-    return np.array(saved) / np.array([max(len(text), 1) for text in texts])
+    return np.array(saved)
+
+
+def _per_byte(saved: np.ndarray, sizes: np.ndarray, usual: float) -> np.ndarray:
+    """The saving per byte, drawn towards the usual one for texts that are too short to compress."""
+    return (saved + usual * PRIOR_BYTES) / (sizes + PRIOR_BYTES)
 
 
 def _blocks(text: bytes) -> list[bytes]:
