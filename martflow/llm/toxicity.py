@@ -25,7 +25,7 @@ from martflow.llm.optimize import Calibration, calibrate
 from martflow.llm.texts import letter_words, map_texts
 from martflow.sources.scratch import materialize
 
-STEM_LETTERS = 5
+STEM_LENGTHS = (4, 5, 6, 7)
 BLOCK_EXAMPLES = 64
 CALIBRATION_EXAMPLES = 4_000
 
@@ -86,7 +86,7 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     neighbours: int = 10,
-    min_evidence: float = 15.0,
+    min_evidence: float = 10.83,
     max_examples: int = 20_000,
     max_bytes: int = 64 << 20,
 ) -> ToxicityModel:
@@ -95,7 +95,8 @@ def fit_toxicity(
     ``documents`` has ``doc_id`` and ``text``. ``labels`` has ``doc_id`` and ``label``, which is 1
     for toxic and 0 for harmless; other labels are ignored. Terms are words and their stems. Every
     term counts that leans to toxic examples with a G statistic of ``min_evidence`` or more, and its
-    IDF is taken over all ``documents``. Without toxic examples, every text scores below 0.5.
+    IDF is taken over all ``documents``. The default is the test's 0.1% level. Without toxic
+    examples, every text scores below 0.5.
     """
     labels = binary_labels(labels)
     drawn = materialize(labelled_examples(documents, labels, max_examples, max_bytes))
@@ -140,10 +141,11 @@ def _judge(model: ToxicityModel, texts: pa.Array) -> pa.StructArray:
 def _vote(
     model: ToxicityModel, bags: pa.StructArray, own_rows: np.ndarray | None = None
 ) -> tuple[np.ndarray, pa.ListArray]:
-    """Each text's net vote for toxicity and its neighbours, leaving out an example's own row.
+    """Each text's vote for toxicity and its neighbours, leaving out an example's own row.
 
-    A neighbour votes for its label with its cosine. The sum is scaled by the share of the text
-    that telling terms make up, so that one stray word doesn't condemn a book.
+    A neighbour votes for its label with its cosine, and one more full vote is for harmless, so
+    that a few distant neighbours decide nothing. The toxic share of the votes is scaled by how
+    much of the text the telling terms make up, so that one stray word doesn't condemn a book.
     """
     owners, terms, weights = _unit_vectors(bags, model.idf)
     ends = owners.searchsorted(np.arange(len(bags) + 1))
@@ -154,27 +156,32 @@ def _vote(
         others = np.flatnonzero(rows != own_row)[: model.neighbours]
         found.append((np.full(len(others), text), rows[others], cosines[others]))
     texts, rows, cosines = map(np.concatenate, zip(*found))
-    net = np.bincount(texts, cosines * (2 * model.labels[rows] - 1), len(bags)) / model.neighbours
+    toxic, cast = (np.bincount(texts, cosines * who, len(bags)) for who in (model.labels[rows], 1))
     uses = np.bincount(owners, bags.field("terms").flatten().field("count"), len(bags))
     density = uses / np.maximum(bags.field("n_words"), 1)
     evidence = structs(doc_id=model.ids[rows], label=model.labels[rows], cosine=cosines)
-    return net * np.sqrt(density), lists_by(texts, evidence, len(bags))
+    return np.sqrt(toxic / (cast + 1) * density), lists_by(texts, evidence, len(bags))
 
 
 def _bags(texts: pa.Array, terms: pa.Array | None = None) -> tuple[pa.StructArray, pa.Array]:
     """Count the given terms in each text, or else all terms. Also gives the terms by number."""
     words = letter_words(texts)
-    stems = pc.utf8_replace_slice(words.vocabulary, STEM_LETTERS, 1 << 31, "*")
-    stems = pc.if_else(pc.greater(pc.utf8_length(words.vocabulary), STEM_LETTERS), stems, None)
-    spellings = pa.concat_arrays([words.vocabulary, stems])
+    forms = [words.vocabulary, *(_stems(words.vocabulary, length) for length in STEM_LENGTHS)]
+    spellings = pa.concat_arrays(forms)
     terms = spellings.drop_null().unique() if terms is None else terms
-    numbers = positions(spellings, terms).reshape(2, -1).take(words.codes, axis=1)
+    numbers = positions(spellings, terms).reshape(len(forms), -1).take(words.codes, axis=1)
     kinds, places = np.nonzero(numbers >= 0)
     owners, found, counts = pair_counts(words.owners()[places], numbers[kinds, places])
     counted = lists_by(owners, structs(term=found, count=counts), len(texts))
     return structs(n_words=np.diff(words.offsets), terms=counted), terms
 
 
+def _stems(words: pa.Array, length: int) -> pa.Array:
+    """So many first letters and a star, or null for a word that has no more than these."""
+    cut = pc.utf8_replace_slice(words, length, 1 << 31, "*")
+    return pc.if_else(pc.greater(pc.utf8_length(words), length), cut, None)
+
+
 def _spelt(bags: pa.StructArray, terms: pa.Array) -> pa.ListArray:
     lists = bags.field("terms")
     return pa.ListArray.from_arrays(lists.offsets, terms.take(lists.flatten().field("term")))
