@@ -97,14 +97,12 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
-    """Measure how much of every document repeats benchmark items, and say which and where."""
+    """Measure how much of every document repeats benchmark items, with a digest of their ids."""
     documents = spread_over_cores(read_table(spark, source, "documents"))
     found = find_contamination(documents, read_table(spark, source, "benchmark"))
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     items = {"n_items": F.size("item_ids").cast("long"), "items_sha256": F.sha2(listed, 256)}
-    return found.withColumns(items).select(
-        "doc_id", "n_words", "n_hit", *items, "contaminated", "matches"
-    )
+    return found.withColumns(items).select("doc_id", "n_words", "n_hit", *items, "contaminated")
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
