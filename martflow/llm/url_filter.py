@@ -120,12 +120,14 @@ def filter_urls(
 def _features(buckets: int) -> Column:
     """The buckets of all n-grams of ``^host$`` and ``^path$``, hashed apart."""
 
-    def hashed_grams(part: str) -> Column:
-        marked = F.concat(F.lit("^"), part, F.lit("$"))
-        grams = (F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{n}}}))")) for n in GRAM_LENGTHS)
-        return F.transform(F.concat(*grams), lambda one: F.pmod(F.hash(F.lit(part), one), buckets))
+    def hashed_grams(part: str, length: int) -> Column:
+        # Shifted arrays of characters take linear time, whereas each substring starts a new scan.
+        letters = F.split(F.concat(F.lit("^"), part, F.lit("$")), "")
+        count = F.greatest(F.length(part) + 3 - length, F.lit(0))
+        grams = F.arrays_zip(*(F.slice(letters, 1 + shift, count) for shift in range(length)))
+        return F.transform(grams, lambda gram: F.pmod(F.hash(F.lit(part), gram), buckets))
 
-    return F.concat(hashed_grams("host"), hashed_grams("path"))
+    return F.concat(*(hashed_grams(part, n) for part in ("host", "path") for n in GRAM_LENGTHS))
 
 
 def _feature_value() -> Column:
@@ -134,10 +136,13 @@ def _feature_value() -> Column:
 
 
 def _margin(model: UrlModel) -> Column:
-    # As one string, the weights reach the plan in a single call and are folded to a constant.
-    weights = F.split(F.lit(",".join(map(str, model.weights))), ",").cast("array<double>")
-    total = F.aggregate("features", F.lit(0.0), lambda so_far, bucket: so_far + weights[bucket])
-    return total * _feature_value() + float(model.intercept)
+    def total(weights: Column) -> Column:
+        return F.aggregate("features", F.lit(0.0), lambda so_far, bucket: so_far + weights[bucket])
+
+    # As one string, the weights reach the plan in a single call. Spark folds them to a constant,
+    # but not over local rows; binding them outside the sum keeps even those from reparsing them.
+    parsed = F.split(F.lit(",".join(map(str, model.weights))), ",").cast("array<double>")
+    return F.transform(F.array(parsed), total)[0] * _feature_value() + float(model.intercept)
 
 
 def _logistic(margin: Column) -> Column:
