@@ -24,7 +24,7 @@ def one_row_per_id(rows: DataFrame, id_column: str, *content: str) -> DataFrame:
 
 
 def key_set(keys: DataFrame) -> DataFrame:
-    """Store the distinct rows of a few numeric columns, as the right side of a semi or anti join.
+    """Store the distinct rows of a few numeric columns, as the right side of a join with texts.
 
     They are counted, and broadcast if there are at most ``BROADCAST_KEYS``. More are shuffled.
     """

@@ -190,7 +190,8 @@ def _link_cells(
     plausible = np.array([_fewest_successes(n, float(threshold), MISS_CHANCE) for n in unions])
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        by_tile = tiles.join(candidates, "id").groupBy("cell", "tile")
+        seats = key_set(tiles.select("id", "component", "cell", "tile"))
+        by_tile = candidates.join(seats, "id").groupBy("cell", "tile")
         return materialize(
             by_tile.applyInArrow(
                 lambda tile: _link_tile(tile, shingle_words, threshold, plausible),
