@@ -8,6 +8,8 @@ Weights are whole numbers and ties go by id, so the result doesn't depend on par
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,6 @@ from martflow.operators.joins import KeyCensus, skew_join, skew_join_stored
 from martflow.sources.scratch import materialize
 
 SWEEPS_PER_LEVEL = 2
-MAX_LEVELS = 10
 WORTHWHILE_GAIN = 0.03
 
 
@@ -23,17 +24,20 @@ def modularity_communities(links: DataFrame) -> DataFrame:
     """``node``, its weighted ``degree`` and its ``community``, named after its smallest node.
 
     ``links`` has three columns: two nodes and a whole weight, each link given once. Levels are
-    added while merging communities could still raise the modularity by ``WORTHWHILE_GAIN``.
+    added while merging communities could still raise the modularity by ``WORTHWHILE_GAIN``, unless
+    the last one merged nothing.
     """
     graph = materialize(_with_degrees(links))
     total = float(graph.agg(F.sum("weight")).first()[0] or 1)
     levels = []
-    for level in range(MAX_LEVELS):
+    for level in count():
         hubs = KeyCensus(graph, "node")
         nodes = _with_volumes(_pair_up(graph, total, level))
         for _ in range(SWEEPS_PER_LEVEL):
             nodes = _with_volumes(_sweep(graph, hubs, nodes, total))
         levels.append(nodes)
+        if nodes.where("volume > degree").isEmpty():
+            break
         graph = materialize(_contract(graph, hubs, nodes))
         if _gain_left(graph, total) < WORTHWHILE_GAIN:
             break

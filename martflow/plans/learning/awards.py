@@ -29,7 +29,7 @@ from martflow.sources.scratch import materialize
 REPORT = "award_win_prediction"
 
 RIDGE_PENALTY = 0.02
-MAX_ITERATIONS = 15
+MAX_ITERATIONS = 1_000
 TOLERANCE = 1e-4
 
 
@@ -69,5 +69,7 @@ def _with_chance(labelled: DataFrame, facts: list[str]) -> DataFrame:
         return labelled.withColumn("chance", F.lit(share_of_winners))
     films = with_features(labelled, means)
     regression = LogisticRegression(regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-    scored = regression.fit(films.where(in_split(TRAIN))).transform(films)
-    return scored.withColumn("chance", vector_to_array("probability")[1])
+    model = regression.fit(films.where(in_split(TRAIN)))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"The regression hasn't converged after {MAX_ITERATIONS} iterations")
+    return model.transform(films).withColumn("chance", vector_to_array("probability")[1])

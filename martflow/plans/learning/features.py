@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +13,6 @@ from martflow.functions.films import genre_names, known, rating, release_year
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 TEST_EVERY = 5
 SEED = 7
-TAG_SLOTS = 128
 
 
 def split(labelled: Column) -> Column:
@@ -67,7 +66,9 @@ def with_features(films: DataFrame, fact_means: Mapping[str, float | None]) -> D
     for name, mean in fact_means.items():
         inputs[name] = F.coalesce(name, F.lit(mean or 0.0))
         inputs[f"{name}_missing"] = F.isnull(name)
-    hashing = HashingTF(inputCol="tags", outputCol="tag_flags", numFeatures=TAG_SLOTS)
+    # Each tag gets a flag of its own. The empty one ensures that there is at least one.
+    tagged = films.withColumns({**inputs, "tags": F.array_union("tags", F.lit([""]))})
+    flags = CountVectorizer(inputCol="tags", outputCol="tag_flags").fit(tagged)
     parts = [*inputs, "tag_flags"]
     assembler = VectorAssembler(inputCols=parts, outputCol="features")
-    return assembler.transform(hashing.transform(films.withColumns(inputs))).drop("tags", *parts)
+    return assembler.transform(flags.transform(tagged)).drop("tags", *parts)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,27 +18,29 @@ from martflow.sources.scratch import materialize
 
 REPORT = "genre_prediction"
 
-VOCABULARY_SIZE = 50_000
-MIN_FILMS_PER_WORD = 5
+WORD_SLOTS = 1 << 18
+SMOOTHING = 20.0
 
 
-def fit_genre_model(training: DataFrame) -> PipelineModel | None:
-    """Naive Bayes from ``words`` to ``genre``, or None if no word is common enough to learn from.
+def fit_genre_model(training: DataFrame) -> PipelineModel:
+    """Naive Bayes from ``words`` to ``genre``. Words are hashed, so that every one counts.
 
-    A film with several genres counts towards each of them with an equal share.
+    A film with several genres counts towards each of them with an equal share. Genres are scaled
+    to equally many words, or else the smoothing of all the empty slots would swamp the small ones.
+    The thresholds undo that scaling for the genres' prior chances.
     """
-    vocabulary = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=MIN_FILMS_PER_WORD
-    ).fit(training)
-    if not vocabulary.vocabulary:
-        return None
-    examples = vocabulary.transform(training).select(
-        "features", F.explode("genres").alias("example"), (1 / F.size("genres")).alias("share")
+    examples = training.select(
+        "words", F.explode("genres").alias("example"), (1 / F.size("genres")).alias("share")
     )
-    indexer = StringIndexer(inputCol="example", outputCol="label")
-    labels, bayes = Pipeline(stages=[indexer, NaiveBayes(weightCol="share")]).fit(examples).stages
-    namer = IndexToString(inputCol="prediction", outputCol="genre", labels=labels.labels)
-    return PipelineModel([vocabulary, bayes, namer])
+    by_genre = examples.groupBy("example").agg(F.sum(F.col("share") * (F.size("words") + 1)))
+    names, sizes = map(list, zip(*sorted(by_genre.collect())))
+    scales = [sum(sizes) / size for size in sizes]
+    label = (F.array_position(F.lit(names), F.col("example")) - 1).cast("int")
+    scaled = examples.withColumns({"label": label, "share": F.col("share") * F.lit(scales)[label]})
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS)
+    bayes = NaiveBayes(weightCol="share", smoothing=SMOOTHING, thresholds=scales)
+    namer = IndexToString(inputCol="prediction", outputCol="genre", labels=names)
+    return PipelineModel([hashing, bayes.fit(hashing.transform(scaled)), namer])
 
 
 def genre_prediction(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

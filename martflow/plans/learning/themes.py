@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martflow.functions.text import words
 from martflow.model.films import current_films
+from martflow.operators.ranking import top_per_group
 from martflow.plans.learning.features import SEED
 from martflow.sources.inputs import read_input
 from martflow.sources.scratch import materialize
@@ -20,78 +24,90 @@ THEMES_PER_FILM = 3
 MIN_WEIGHT = 0.15
 WORDS_PER_THEME = 6
 
-VOCABULARY_SIZE = 20_000
-MIN_FILMS_PER_WORD = 3
-MAX_SHARE_PER_WORD = 0.1
-
-ITERATIONS = 20
-MIN_FILMS_PER_ITERATION = 1_000
-
-_RESULT = "id_filme bigint, place int, theme int, theme_words string, weight double"
+WORD_SLOTS = 1 << 15
+LEAST_WORD_WEIGHT = 0.001
+FEW_FILMS = 3
+WORDS_PER_FILM = 200
+PASSES = 10
 
 
 def synopsis_themes(spark: SparkSession, source: str, themes: int = THEMES) -> DataFrame:
     """Discover themes with a topic model and tag each film with up to three.
 
     Returns a film's themes by ``place``, with their ``weight`` in its synopsis and their most
-    telling words. The first is always given, further ones from a weight of 0.15. Words that are
-    very rare or found in many synopses say nothing about themes; a film with no others gets no row.
+    telling words. The first is always given, further ones from a weight of 0.15. Every word of
+    every synopsis counts. A synopsis without any word gets one row with a null theme.
     """
     films = current_films(read_input(spark, source, "film_details"), "overview")
-    texts = materialize(films.where("overview != ''").select("id", _content_words().alias("words")))
-    count = texts.count()
-    if count * MAX_SHARE_PER_WORD < MIN_FILMS_PER_WORD:
-        return spark.createDataFrame([], _RESULT)
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=MIN_FILMS_PER_WORD,
-        maxDF=MAX_SHARE_PER_WORD,
-    ).fit(texts)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return spark.createDataFrame([], _RESULT)
+    texts = films.where("overview != ''").select("id", words(F.col("overview")).alias("words"))
+    texts = materialize(texts)
+    worded = spread_over_cores(texts, from_bytes=0).where("size(words) > 0")
+    wordless = texts.where("size(words) = 0").selectExpr(
+        "id AS id_filme",
+        "1 AS place",
+        "int(NULL) AS theme",
+        "string(NULL) AS theme_words",
+        "double(NULL) AS weight",
+    )
+    if worded.isEmpty():
+        return wordless
+    tags = materialize(_main_themes(_mixtures(worded, themes)))
+    label = F.get(F.lit(_theme_labels(tags, themes)), F.col("theme"))
+    return wordless.union(tags.select("id", "place", "theme", label, "weight"))
 
-    counted = counter.transform(spread_over_cores(texts, from_bytes=0))
-    # Online variational Bayes learns from random batches that together are at least one pass.
-    batch_share = min(max(1 / ITERATIONS, MIN_FILMS_PER_ITERATION / count), 1.0)
+
+def _mixtures(texts: DataFrame, themes: int) -> DataFrame:
+    """Fit the model on hashed word counts, and add each text's ``topicDistribution``.
+
+    A word counts fully if it is in no more films than an average theme, and less the commoner it
+    is beyond that, so no list of stop words is needed for any language. A word of very few films
+    says little about what films have in common, and also counts less. Every film is then scaled to
+    the same length, so that a few very long synopses don't each take a theme for themselves.
+    """
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_SLOTS)
+    counted = hashing.transform(texts)
+    frequencies = IDF(inputCol="counts", outputCol="features").fit(counted)
+    rarity = frequencies.idf.toArray()
+    films = (frequencies.numDocs + 1) / np.exp(rarity) - 1
+    telling = np.clip(rarity / np.log(themes), 0, 1) * films / (films + FEW_FILMS)
+    scale = Vectors.dense(telling**2 + LEAST_WORD_WEIGHT)
+    length = Vectors.dense(np.full(WORD_SLOTS, WORDS_PER_FILM))
+    steps = [
+        ElementwiseProduct(scalingVec=scale, inputCol="counts", outputCol="weights"),
+        Normalizer(p=1.0, inputCol="weights", outputCol="shares"),
+        ElementwiseProduct(scalingVec=length, inputCol="shares", outputCol="features"),
+    ]
+    weighted = PipelineModel(steps).transform(counted)
     model = LDA(
         k=themes,
         seed=SEED,
-        maxIter=ITERATIONS,
-        subsamplingRate=batch_share,
+        maxIter=PASSES,
+        subsamplingRate=1.0,
         learningOffset=1.0,
         optimizeDocConcentration=False,
-    ).fit(counted)
-    return _main_themes(model.transform(counted), _theme_labels(model, vocabulary))
+    ).fit(weighted)
+    return model.transform(weighted)
 
 
-def _content_words() -> Column:
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    without_numbers = F.regexp_replace("overview", r"\b\d+\b", "")
-    return F.array_except(words(without_numbers), stop_words)
-
-
-def _theme_labels(model: LDAModel, vocabulary: list[str]) -> list[str]:
-    strongest = (-model.topicsMatrix().toArray()).argsort(axis=0, kind="stable")[:WORDS_PER_THEME]
-    return [", ".join(vocabulary[index] for index in theme) for theme in strongest.T]
-
-
-def _main_themes(mixtures: DataFrame, labels: list[str]) -> DataFrame:
+def _main_themes(mixtures: DataFrame) -> DataFrame:
     weighted = F.transform(
         vector_to_array("topicDistribution"),
         lambda weight, theme: F.struct(weight.alias("weight"), theme.alias("theme")),
     )
     heaviest = F.slice(F.sort_array(weighted, asc=False), 1, THEMES_PER_FILM)
     return (
-        mixtures.select("id", F.posexplode(heaviest).alias("index", "tag"))
-        .where(F.col("tag.weight") > F.when(F.col("index") == 0, 0).otherwise(MIN_WEIGHT))
-        .select(
-            F.col("id").alias("id_filme"),
-            (F.col("index") + 1).alias("place"),
-            "tag.theme",
-            F.get(F.lit(labels), F.col("tag.theme")).alias("theme_words"),
-            "tag.weight",
-        )
+        mixtures.select("id", "words", F.posexplode(heaviest).alias("index", "tag"))
+        .where((F.col("index") == 0) | (F.col("tag.weight") >= MIN_WEIGHT))
+        .selectExpr("id", "words", "index + 1 AS place", "tag.*")
     )
+
+
+def _theme_labels(tags: DataFrame, themes: int) -> list[str]:
+    """For each theme, the words that its films use most and the films of other themes least."""
+    mentions = tags.select("theme", "weight", F.explode(F.array_distinct("words")).alias("word"))
+    uses = mentions.groupBy("theme", "word").agg(F.sum("weight").alias("uses"))
+    own_share = F.col("uses") / F.sum("uses").over(Window.partitionBy("word"))
+    scored = uses.withColumn("telling", F.col("uses") * own_share**2)
+    best = top_per_group(scored, ["theme"], [F.desc("telling"), F.asc("word")], WORDS_PER_THEME)
+    rows = sorted(best.select("place", "theme", "word").collect())
+    return [", ".join(row.word for row in rows if row.theme == theme) for theme in range(themes)]

@@ -18,6 +18,7 @@ WINNERS = """
     SELECT id FROM films
     JOIN wins ON award_title = original_title AND award_year = release_date[1:4]
 """
+WORDLESS = r"SELECT id FROM films WHERE regexp_full_match(overview, '[^\pL\pM\pN]+')"
 
 
 def with_truth(result, source: str) -> pd.DataFrame:
@@ -94,6 +95,41 @@ def test_themes_find_planted_subjects_at_the_end_of_long_synopses(spark, source)
     assert np.mean([f"subject{film % subjects}word" in words for film, words in main]) >= 0.75
 
 
+@pytest.mark.parametrize(("count", "rare_words"), [(1, 0), (29, 0), (900, 30)])
+def test_every_film_gets_the_theme_of_its_subject(spark, source, count, rare_words):
+    random, subjects = Random(1), ["ghost", "heist", "wedding"]
+
+    def synopsis(film: int) -> str:
+        telling = (f"{subjects[film % 3]}{word}" for word in random.choices(range(8), k=12))
+        return " ".join(["the", *telling, *(f"rare{film}x{word}" for word in range(rare_words))])
+
+    films = [details(film, overview=synopsis(film)) for film in range(count)]
+    path = source.add(film_details=[*films, details(count, overview="...")])
+    tags = learning.synopsis_themes(spark, path, themes=3).where("place = 1")
+    *worded, wordless = rows_of(tags, "id_filme", "theme_words")
+    assert [film for film, _ in worded] == list(range(count)) and wordless == (count, None)
+    assert np.mean([subjects[film % 3] in words for film, words in worded]) >= 0.9
+
+
+def test_every_sample_film_with_a_synopsis_has_a_theme(spark, medium_source):
+    tagged = learning.synopsis_themes(spark, medium_source).where("place = 1")
+    expected = ask(medium_source, "SELECT id FROM films WHERE overview <> '' ORDER BY id")
+    assert rows_of(tagged, "id_filme") == [(film["id"],) for film in expected]
+
+
+def test_genres_are_learnt_from_words_rarer_than_sixty_thousand_others(spark, source, lake):
+    def film(number: int) -> dict:
+        # Each filler word is in ten films of all genres, and each telling word in five of one.
+        filler = (f"filler{number // 10}x{word}" for word in range(90))
+        telling = (f"telling{number % 1399}x{word}" for word in range(12))
+        genres = named(f"Genre {number % 1399 % 2}")
+        return details(number, overview=" ".join([*filler, *telling]), genres=genres)
+
+    path = source.add(film_details=[film(number) for number in range(7_000)])
+    learning.genre_prediction(spark, path, lake.root)
+    assert lake.last_report("genre_prediction")["hit_rate"] >= 0.9
+
+
 def labelled_films(folder, redrawn: str | None) -> str:
     """Always the same films, except for one label of the held-out ones, which is drawn anew."""
     films, wins = [], []
@@ -135,7 +171,9 @@ def test_no_films_give_no_rows(spark, empty_source, job):
 
 @pytest.mark.parametrize("job", MODELS)
 def test_missing_and_impossible_facts_leave_no_gaps(spark, unruly_source, job):
-    assert job(spark, unruly_source).toArrow().to_pandas().notna().all(axis=None)
+    films = job(spark, unruly_source).toArrow().to_pandas()
+    themeless = ask(unruly_source, WORDLESS) if job is learning.synopsis_themes else []
+    assert set(films.id_filme[films.isna().any(axis=1)]) == {film["id"] for film in themeless}
 
 
 @pytest.mark.parametrize("film", [1, 5], ids=["training", "held_out"])
