@@ -31,30 +31,26 @@ def memberships_of(groups: DataFrame) -> DataFrame:
 def steps_from(groups: DataFrame, starts: DataFrame) -> DataFrame:
     """``member`` and ``steps``: the fewest shared groups from any start, null if none leads there.
 
-    A breadth-first search that sets aside each group it enters. The first few levels take most of
-    a social network, so the long tail of levels after them has little left to read.
+    A breadth-first search that stores only each level's new groups and members. What a level meets
+    is either new or from the level before it, so no record of everything visited is needed.
     """
-    census = KeyCensus(memberships_of(groups), "member")
-    level = materialize(starts.selectExpr("array(member) AS members", "0 AS steps"))
-    levels, waiting = [], groups
-    for steps in count(1):
-        if level.isEmpty():
+    memberships = memberships_of(groups)
+    census = KeyCensus(memberships, "member")
+    frontier, entered = materialize(starts.select("member")), groups.select("group").limit(0)
+    settled, levels = [memberships.selectExpr("member", "int(NULL) AS steps")], []
+    for steps in count():
+        if frontier.isEmpty():
             break
-        levels.append(level)
+        levels.append(frontier.withColumn("steps", F.lit(steps)))
         if len(levels) == LEVELS_PER_MERGE:
-            levels = [materialize(reduce(DataFrame.union, levels))]
-        frontier = level.select(F.explode("members").alias("member")).distinct()
-        reached = _by_member(memberships_of(waiting), frontier, "left_semi", census)
-        entered = reached.select("group", F.lit(steps).alias("steps")).distinct()
-        marked = materialize(waiting.join(entered, "group", "left"))
-        level = marked.where("steps IS NOT NULL").select("members", "steps")
-        waiting = marked.where("steps IS NULL").drop("steps")
-    return (
-        reduce(DataFrame.union, levels, waiting.selectExpr("members", "int(NULL) AS steps"))
-        .select(F.explode("members").alias("member"), "steps")
-        .groupBy("member")
-        .agg(F.min("steps").alias("steps"))
-    )
+            settled.append(materialize(reduce(DataFrame.union, levels)))
+            levels = []
+        met = _by_member(memberships, frontier, "left_semi", census)
+        entered = materialize(met.select("group").subtract(entered))
+        inside = memberships_of(groups.join(entered, "group", "left_semi"))
+        frontier = materialize(inside.select("member").distinct().join(frontier, "member", "anti"))
+    by_member = reduce(DataFrame.union, settled + levels).groupBy("member")
+    return by_member.agg(F.min("steps").alias("steps"))
 
 
 def page_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -49,10 +49,27 @@ def partner_counts(memberships: DataFrame) -> DataFrame:
     """``member`` and ``partners``, the number of others with whom it shares any group.
 
     That is the others in all of its groups, less the further meetings with repeated partners.
+    Members of exactly the same groups are *twins*, and are paired as one. So a crowd that appears
+    twice produces no pairs.
     """
-    met = memberships.selectExpr("member", "size - 1 AS partners")
-    met_again = repeated_partners(memberships).selectExpr("explode(array(a, b))", "1 - shared")
-    return met.union(met_again).groupBy("member").agg(F.sum("partners").alias("partners"))
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "group")).alias(f"hash{seed}") for seed in (1, 2))
+    profiles = materialize(
+        memberships.groupBy("member").agg(
+            F.struct(F.count("*").alias("groups"), *hashes).alias("profile"),
+            F.sum(F.col("size") - 1).alias("meetings"),
+        )
+    )
+    twins = F.struct(F.min("member").alias("first"), F.count("*").alias("twins"))
+    kinds = materialize(profiles.groupBy("profile", "meetings").agg(twins.alias("kind")))
+    firsts = kinds.selectExpr("kind.first AS member", "kind")
+    of_kinds = skew_join_stored(memberships, firsts, ["member"], "inner", spread_by=["group"])
+    pairs = repeated_partners(materialize(of_kinds.selectExpr("group", "size", "kind AS member")))
+    met = kinds.selectExpr("kind", "meetings - (kind.twins - 1) * (profile.groups - 1) AS partners")
+    met_again = pairs.selectExpr("stack(2, a, (1 - shared) * b.twins, b, (1 - shared) * a.twins)")
+    counts = met.union(met_again).groupBy("kind").agg(F.sum("partners").alias("partners"))
+    by_profile = kinds.join(counts, "kind").select("profile", "partners")
+    counted = skew_join_stored(profiles, by_profile, ["profile"], "inner", spread_by=["member"])
+    return counted.select("member", "partners")
 
 
 def _prefixes(memberships: DataFrame) -> DataFrame:

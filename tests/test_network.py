@@ -7,10 +7,14 @@ from fractions import Fraction
 from itertools import combinations, pairwise
 from random import Random
 
-from martflow.operators import memberships
+import numpy as np
+import pytest
+
+from martflow.operators import memberships, partners
 from martflow.operators.components import connected_components
 from martflow.operators.partners import MEMBERS_PER_TILE
 from martflow.plans import network
+from martflow.sources.scratch import materialize
 from martflow.statements import equivalent_sql
 from tests.comparison import assert_matches_sql, rows_of, run_sql
 from tests.inputs import cast_of, frame
@@ -32,6 +36,48 @@ def test_separation_follows_a_chain_to_its_end(spark, source, monkeypatch):
     assert rows_of(network.actor_separation(spark, path)) == expected
 
 
+def test_separation_writes_only_what_it_reaches(spark, source, monkeypatch):
+    written = []
+
+    def counting(rows):
+        written.append((stored := materialize(rows)).count())
+        return stored
+
+    monkeypatch.setattr(memberships, "materialize", counting)
+    casts = [[0], [0], *pairwise(range(4)), *([person] for person in range(100, 600))]
+    network.actor_separation(spark, source.add(film_credits=[*map(cast_of, range(600), casts)]))
+    assert sum(written) == 5 + 4
+
+
+def test_influence_matches_a_dense_calculation(spark, source, as_if_large):
+    random = Random(3)
+    casts = [{0, *random.sample(range(1, 20), random.randint(1, 5))} for _ in range(25)]
+    casts += [{1, 20, 21, 22}, {1, 2, 20, 21, 22, 23, 24}, {1, 2, 23, 24}, {99}]
+    people = sorted(set().union(*casts) - {99})
+    plays = np.array([[person in cast for cast in casts] for person in people], float)
+    links = plays @ plays.T * (1 - np.eye(len(people)))
+    scores = np.full(len(people), 1 / len(people))
+    for _ in range(20):
+        scores = 0.15 / len(people) + 0.85 * links @ (scores / links.sum(axis=0))
+    path = source.add(film_credits=[cast_of(*film) for film in enumerate(casts)])
+    ids, costars, found = zip(*rows_of(network.person_influence(spark, path)))
+    assert (list(ids), list(costars)) == (people, np.count_nonzero(links, axis=0).tolist())
+    assert found == pytest.approx(scores, rel=1e-12)
+
+
+def test_two_equal_crowds_are_counted_without_a_pair(spark, monkeypatch):
+    pair_up, meetings = partners._meetings, []
+
+    def recording(prefixes):
+        meetings.append(pair_up(prefixes))
+        return meetings[-1]
+
+    monkeypatch.setattr(partners, "_meetings", recording)
+    crowds = spark.range(40_000).selectExpr("id % 2 `group`", "20000 size", "id div 2 member")
+    assert rows_of(partners.partner_counts(crowds), "partners") == [(19_999,)] * 20_000
+    assert meetings[0].isEmpty()
+
+
 def test_similar_films_miss_no_pair_at_another_threshold(spark, source):
     random, threshold = Random(7), Fraction(2, 5)
     casts = [{0, *random.sample(range(1, 22), random.randint(3, 12))} for _ in range(70)]
