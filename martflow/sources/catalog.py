@@ -1,53 +1,55 @@
-"""External catalog tables over stored folders, so that SQL users can query them by name."""
+"""Catalog names for stored tables, so that SQL users and other jobs can query them."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.sources import files
-from martflow.sources.tables import Table
+from martflow.sources.tables import KeyedTable, Table
 
 PREVIEW_ROWS = 10
 
+_PART_TABLE = re.compile(r"[\w.]+__[0-9a-f]{12}\b")
+
 
 def register(name: str, table: Table) -> None:
-    """Register the table's current files under ``name``. An existing name is left as it is."""
-    if table.partition_by:
-        raise ValueError(f"{table.path} is partitioned; read it by its path")
-    catalog, file_format = table.spark.catalog, table.file_format
-    if not catalog.tableExists(name):
-        schema = table.read().schema
-        catalog.createTable(name, _location(table), file_format.name, schema, **file_format.options)
+    """Register the table's current folder as an external table. An existing name is left alone."""
+    if not table.spark.catalog.tableExists(name):
+        _create_external(name, table, table.location())
 
 
 def repoint(name: str, table: Table) -> None:
-    """Make ``name`` show the table's current files, whatever it showed before.
+    """Make ``name`` show the table's current rows, whatever it showed before.
 
-    With an unchanged layout this is one catalog update and the name stays readable throughout.
+    The name is a view over one external table per part. A single catalog update switches it, so it
+    stays readable throughout, even if the schema changes.
     """
-    spark = table.spark
-    details = _describe(spark, name)
-    same_layout = (
-        details.get("Type") == "EXTERNAL"
-        and details.get("Provider", "").lower() == table.file_format.name
-        and spark.table(name).schema == table.read().schema
-    )
-    if same_layout:
-        arguments = {"name": name, "location": _location(table)}
-        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", arguments)
-    else:
+    if not re.fullmatch(r"[\w.]+", name):
+        raise ValueError(f"{name!r} is not a plain table name")
+    spark, details = table.spark, _describe(table.spark, name)
+    earlier = _part_tables(details)
+    parts = {f"{name}__{part[-12:]}": part for part in table.published().parts}
+    for part_table, part in parts.items():
+        if not spark.catalog.tableExists(part_table):
+            _create_external(part_table, table, f"{table.path}/{part}")
+    if details and not earlier:
         drop(spark, name)
-        register(name, table)
+    spark.sql(f"{'ALTER' if earlier else 'CREATE'} VIEW {name} AS {_current_rows(table, *parts)}")
+    _drop_tables(spark, *earlier - parts.keys())
 
 
 def drop(spark: SparkSession, name: str) -> None:
-    """Forget an external table and keep its files. An absent name is no error."""
+    """Forget a registered table and keep its files. An absent name is no error."""
     details = _describe(spark, name)
-    if not details:
-        return
-    if details.get("Type") != "EXTERNAL":
+    if part_tables := _part_tables(details):
+        spark.sql("DROP VIEW IDENTIFIER(:name)", {"name": name})
+        _drop_tables(spark, *part_tables)
+    elif details.get("Type") == "EXTERNAL":
+        _drop_tables(spark, name)
+    elif details:
         raise ValueError(f"{name} is not an external table; dropping it would lose its content")
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
 
 
 def preview(spark: SparkSession, name: str, rows: int = PREVIEW_ROWS) -> DataFrame:
@@ -55,9 +57,35 @@ def preview(spark: SparkSession, name: str, rows: int = PREVIEW_ROWS) -> DataFra
     return spark.sql("SELECT * FROM IDENTIFIER(:name) LIMIT :rows", {"name": name, "rows": rows})
 
 
-def _location(table: Table) -> str:
-    """The catalog would look for a relative path in its warehouse, so give it the full one."""
-    return files.absolute(table.spark, table.location())
+def _create_external(name: str, table: Table, folder: str) -> None:
+    if table.partition_by:
+        raise ValueError(f"{table.path} is partitioned; read it by its path")
+    # The catalog would look for a relative path in its warehouse, so give it the full one.
+    location, schema = files.absolute(table.spark, folder), table.published().schema
+    options = {**table.file_format.options, "recursiveFileLookup": "true"}
+    table.spark.catalog.createTable(name, location, table.file_format.name, schema, **options)
+
+
+def _current_rows(table: Table, oldest: str, *later: str) -> str:
+    """A query for what ``table.read()`` gives, from the tables of its parts."""
+    columns = ", ".join(f"`{name}`" for name in table.published().schema.names)
+    if not isinstance(table, KeyedTable):
+        return " UNION ALL ".join(f"SELECT {columns} FROM {part}" for part in (oldest, *later))
+    rows = f"SELECT {columns} FROM {oldest}"
+    for part in later:
+        untouched = f"({rows}) LEFT ANTI JOIN {part} USING ({', '.join(table.keys)})"
+        rows = f"SELECT {columns} FROM {untouched} UNION ALL SELECT {columns} FROM {part}"
+    return f"SELECT {', '.join(table.shown)} FROM ({rows}) WHERE {table.shown_if}"
+
+
+def _part_tables(details: dict[str, str]) -> set[str]:
+    """The tables behind a view that ``repoint`` made; none for anything else."""
+    return set(_PART_TABLE.findall(details.get("View Text", "")))
+
+
+def _drop_tables(spark: SparkSession, *names: str) -> None:
+    for name in names:
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
 
 
 def _describe(spark: SparkSession, name: str) -> dict[str, str]:

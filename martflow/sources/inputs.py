@@ -1,8 +1,16 @@
-"""The input tables of a source folder, as batches or as streams."""
+"""The input tables of a source, as batches or as streams.
+
+A source is a folder. It may also say that some inputs come from elsewhere, by their catalog name or
+by the path of a lake table: ``/data/raw?film_details=d_filmes&film_list=/data/lake/curated_list``.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from functools import reduce
+from urllib.parse import parse_qsl, unquote, urlencode
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,43 +18,89 @@ from pyspark.sql import functions as F
 from martflow.sources import files
 from martflow.sources.formats import HEADERLESS_CSV, JSON, PARQUET, FileFormat
 from martflow.sources.schemas import INPUTS
+from martflow.sources.scratch import materialize
 from martflow.sources.sizes import core_count, leaves_cores_idle
+from martflow.sources.tables import Table, open_table
+
+MAX_LISTED_FILES = 10_000
 
 _POSITIONAL_INPUTS = ("film_list", "award_nominations")
 
 
+def with_tables(source: str, **tables: str) -> str:
+    """The source with some inputs taken from catalog tables, or from the paths of lake tables."""
+    return f"{source_folder(source)}?{urlencode(_named_tables(source) | tables, safe='/:')}"
+
+
+def source_folder(source: str) -> str:
+    """The folder with the inputs that the source doesn't take from elsewhere."""
+    return source.partition("?")[0]
+
+
 def locate_input(spark: SparkSession, source: str, name: str) -> tuple[str, FileFormat]:
     """Find ``<name>.parquet``, or else the input's text form. Either may be a file or a folder.
 
     The text form is ``<name>.csv``, without a header, for the film list and the awards, and
     ``<name>.json`` for the others.
     """
+    if name in _named_tables(source):
+        raise ValueError(f"{name} has to be files in the source's folder here, not a table")
     text_form = HEADERLESS_CSV if name in _POSITIONAL_INPUTS else JSON
     for file_format in (PARQUET, text_form):
-        path = f"{source}/{name}.{file_format.name}"
+        path = f"{source_folder(source)}/{name}.{file_format.name}"
         if files.exists(spark, path):
             return path, file_format
     raise FileNotFoundError(f"{source} holds neither {name}.parquet nor {name}.{text_form.name}")
 
 
 def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
-    path, file_format = locate_input(spark, source, name)
-    return file_format.read(spark, path, INPUTS[name])
+    """Read one input table with its declared schema.
 
+    A table that stands for the film list or the awards is taken by position, any other by name.
+    """
+    schema, table = INPUTS[name], _named_tables(source).get(name)
+    if table is None:
+        path, file_format = locate_input(spark, source, name)
+        return file_format.read(spark, path, schema)
+    rows = open_table(spark, table).read() if "/" in table else spark.table(table)
+    rows = rows.toDF(*schema.names) if name in _POSITIONAL_INPUTS else rows.select(schema.names)
+    return rows if rows.schema == schema else rows.to(schema)
+
+
+def fingerprints(spark: SparkSession, source: str, names: Iterable[str]) -> dict[str, int]:
+    """For each input, a hash of the paths, sizes and times of its files, which aren't read."""
+    listings = {name: _input_files(spark, source, name) for name in names}
+    every_file = reduce(DataFrame.union, listings.values())
+    hashes = every_file.groupBy("input").agg(F.bit_xor(F.xxhash64("path", "length", "modified")))
+    return dict.fromkeys(listings, 0) | dict(hashes.collect())
 
-def fingerprint(spark: SparkSession, source: str, names: Iterable[str]) -> str:
-    """A hash of the paths, sizes and times of some inputs' files, whose content isn't read."""
-    paths = [locate_input(spark, source, name)[0] for name in names]
-    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-    return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+@contextmanager
+def unapplied_rows(ledger: Table, source: str, name: str) -> Iterator[DataFrame]:
+    """Yield the rows of the input's files that ``ledger`` lacks, and enter those files afterwards.
+
+    Files count whatever their names and dates. If there are over ``MAX_LISTED_FILES``, or the input
+    is a named table, all its rows are yielded. So applying a row twice must do no harm.
+    """
+    spark = ledger.spark
+    listing = _input_files(spark, source, name)
+    new = materialize(listing.subtract(ledger.read()) if ledger.exists() else listing)
+    paths = [_literally(file.path) for file in new.take(MAX_LISTED_FILES + 1)]
+    if not paths:
+        yield read_input(spark, source, name).limit(0)
+        return
+    if len(paths) > MAX_LISTED_FILES or name in _named_tables(source):
+        yield read_input(spark, source, name)
+    else:
+        yield locate_input(spark, source, name)[1].read(spark, paths, INPUTS[name])
+    ledger.append(new)
 
 
 def stream_input(spark: SparkSession, source: str, name: str, files_per_batch: int) -> DataFrame:
     """Read the present and future files of one input table as a stream."""
     _, file_format = locate_input(spark, source, name)
     # A stream accepts a single file only through a glob; this one matches a folder as well.
-    pattern = f"{source}/{{{name}.{file_format.name}}}"
+    pattern = f"{source_folder(source)}/{{{name}.{file_format.name}}}"
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # By default a file is ignored if it is dated a week before the newest one.
     reader = reader.option("maxFileAge", "36500d")
@@ -54,3 +108,25 @@ def stream_input(spark: SparkSession, source: str, name: str, files_per_batch: i
     # A stream has no size of its own, so the files that are already there decide.
     few_large_files = leaves_cores_idle(read_input(spark, source, name))
     return stream.repartition(core_count(stream)) if few_large_files else stream
+
+
+def _named_tables(source: str) -> dict[str, str]:
+    tables = dict(parse_qsl(source.partition("?")[2], strict_parsing=True))
+    if unknown := tables.keys() - INPUTS.keys():
+        raise ValueError(f"Not inputs: {sorted(unknown)}")
+    return tables
+
+
+def _input_files(spark: SparkSession, source: str, name: str) -> DataFrame:
+    if name in _named_tables(source):
+        paths = [_literally(unquote(uri)) for uri in read_input(spark, source, name).inputFiles()]
+    else:
+        paths = [locate_input(spark, source, name)[0]]
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    modified = F.unix_millis("modificationTime").alias("modified")
+    return listing.select(F.lit(name).alias("input"), "path", "length", modified)
+
+
+def _literally(path: str) -> str:
+    """Escape what Spark would take for a glob pattern."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)

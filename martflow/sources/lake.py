@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martflow.sources import catalog, files
 from martflow.sources.formats import PARQUET, FileFormat
 from martflow.sources.scratch import shared_folder
-from martflow.sources.tables import KeyedTable, Table, open_table
+from martflow.sources.tables import KeyedTable, Notes, Table, open_table
 
 log = logging.getLogger(__name__)
 
@@ -33,9 +33,9 @@ class Lake:
         """The table of that name, whether or not it exists yet."""
         return Table(self.spark, f"{self.root}/{name}", file_format, partition_by)
 
-    def keyed_table(self, name: str, *keys: str) -> KeyedTable:
-        """The columnar table of that name, for upserts by ``keys``."""
-        return KeyedTable(self.spark, f"{self.root}/{name}", keys=keys)
+    def keyed_table(self, name: str, *keys: str, **layout: Sequence[str]) -> KeyedTable:
+        """The columnar table of that name, for upserts by ``keys``; see ``KeyedTable``."""
+        return KeyedTable(self.spark, f"{self.root}/{name}", keys=keys, **layout)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of any of the lake's tables."""
@@ -47,10 +47,12 @@ class Lake:
             name = versions.split("/")[-2]
             self.read(name).createOrReplaceTempView(name)
 
-    def publish(self, name: str, rows: DataFrame, *, expect_rows: int | None = None) -> DataFrame:
+    def publish(
+        self, name: str, rows: DataFrame, expect_rows: int | None = None, notes: Notes | None = None
+    ) -> DataFrame:
         """Overwrite a columnar table, register it in the current database and read it back."""
         table = self.table(name)
-        published = table.overwrite(rows, expect_rows=expect_rows)
+        published = table.overwrite(rows, expect_rows=expect_rows, notes=notes)
         catalog.repoint(name, table)
         return published
 

@@ -92,6 +92,13 @@ FILM_RESPONSE = record(ARRIVAL, film_id=BIGINT, http_status=INT, body=STRING)
 
 INPUTS = {
     "providers": record(id_streaming=STRING, nome_streaming=STRING, valor_streaming=DOUBLE),
+    "provider_prices": record(
+        entry_id=BIGINT,
+        id_streaming=STRING,
+        valid_from=T.DateType(),
+        nome_streaming=STRING,
+        valor_streaming=DOUBLE,
+    ),
     "list_responses": record(
         ARRIVAL,
         harvest_date=T.DateType(),

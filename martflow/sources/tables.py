@@ -10,20 +10,22 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martflow.sources import files
 from martflow.sources.formats import PARQUET, FileFormat
-from martflow.sources.schemas import STRING, record
+from martflow.sources.schemas import BIGINT, STRING, record
 
 MAX_ROWS_PER_FILE = 2_000_000
 MAX_PARTS = 8
+MAX_ZONES = 1024
+IDS_PER_ZONE = 1 << 18
 
 Notes = dict[str, Any]
 
@@ -64,6 +66,7 @@ class Table:
     path: str
     file_format: FileFormat = PARQUET
     partition_by: Sequence[str] = ()
+    _last_seen: list[Version] = field(default_factory=list, init=False, repr=False, compare=False)
 
     @property
     def name(self) -> str:
@@ -71,9 +74,19 @@ class Table:
         return self.path.rpartition("/")[2]
 
     def current(self) -> Version | None:
-        """The newest published version, or None if there is none yet."""
-        newest = files.last_match(self.spark, f"{self.path}/_versions/*.json")
-        return self._load(newest) if newest else None
+        """The newest published version, or None if there is none yet.
+
+        The versions are listed once. After that, only the next number has to be looked for.
+        """
+        seen = self._last_seen
+        if not seen:
+            newest = files.last_match(self.spark, f"{self.path}/_versions/*.json")
+            if newest is None:
+                return None
+            seen[:] = [self._load(newest)]
+        while files.exists(self.spark, following := self._marker(seen[0].number + 1)):
+            seen[0] = self._load(following)
+        return seen[0]
 
     def published(self) -> Version:
         """The newest version of a table that has to exist."""
@@ -154,10 +167,9 @@ class Table:
         """Write a new part, check it, and publish it behind the kept ones as the next version."""
         number = previous.number + 1 if previous else 1
         part = f"part={number:010d}-{uuid4().hex}"
-        rows.write.save(
+        self._writer(rows).save(
             f"{self.path}/{part}",
             self.file_format.name,
-            partitionBy=list(self.partition_by),
             maxRecordsPerFile=MAX_ROWS_PER_FILE,
             **self.file_format.options,
         )
@@ -170,6 +182,9 @@ class Table:
         files.create_text(self.spark, self._marker(number), json.dumps(asdict(version)))
         return version
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.partitionBy(*self.partition_by)
+
     def _scan(self, parts: list[str], schema: StructType) -> DataFrame:
         """All rows of some parts, with their folder's name as ``part``; later ones sort last."""
         folders, columns = [f"{self.path}/{part}" for part in parts], record(schema, part=STRING)
@@ -190,21 +205,59 @@ class Table:
 
 @dataclass(frozen=True, kw_only=True)
 class KeyedTable(Table):
-    """A table in which newly written rows replace all earlier rows with the same non-null key."""
+    """A table in which newly written rows replace all earlier rows with the same non-null key.
+
+    ``zone`` is a number that SQL computes from the keys. Each zone has its own folder in a part,
+    and a lookup reads only the zones of its keys. Readers see the SQL expressions in ``shown``, of
+    the rows that meet ``shown_if``, so a job can keep deletion markers and other state beside them.
+    """
 
     keys: Sequence[str]
+    zone: str = "0"
+    shown: Sequence[str] = ("*",)
+    shown_if: str = "true"
+
+    def read(self, version: Version | None = None) -> DataFrame:
+        """What readers see of the given version, by default the newest."""
+        return self.read_stored(version).where(self.shown_if).selectExpr(*self.shown)
+
+    def read_stored(self, version: Version | None = None) -> DataFrame:
+        """The rows as they were written, including those that readers don't see."""
+        return super().read(version)
 
     def upsert(self, rows: DataFrame, *, notes: Notes | None = None) -> None:
         """Store the new rows of some keys. Only these rows are written."""
+        self._adopt_zones()
         self.append(rows, notes=notes)
 
-    def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``rows``."""
-        version, wanted = self.published(), rows.select(*self.keys).distinct()
-        found = self._scan(version.parts, version.schema).join(wanted, list(self.keys), "left_semi")
+    def read_matching(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """The stored rows whose key, or just whose ``keys``, occur in stored or cached ``rows``."""
+        self._adopt_zones()
+        version, wanted = self.published(), rows.select(*keys or self.keys)
+        zones = [zone for (zone,) in wanted.select(self._zone()).distinct().collect()]
+        pattern = f"{self.path}/{_any_of(version.parts)}/zone={_any_of(zones)}"
+        folders = ["/".join(path.split("/")[-2:]) for path in files.matches(self.spark, pattern)]
+        found = (
+            self._scan(folders or version.parts[-1:], record(version.schema, zone=BIGINT))
+            .where(F.col("zone").isin(zones))
+            .join(wanted.distinct(), wanted.columns, "left_semi")
+        )
         current = self._newest(found) if len(version.parts) > 1 else found
         return current.select(version.schema.names)
 
+    def _adopt_zones(self) -> None:
+        """Rewrite a table that was stored in other zones, where lookups would miss its rows."""
+        current = self.current()
+        if current and current.layout.get("zone") != self.zone:
+            self.compact()
+
+    def _zone(self) -> Column:
+        return F.pmod(F.expr(self.zone), MAX_ZONES)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        zoned = rows.withColumn("zone", self._zone()).hint("rebalance", "zone")
+        return zoned.write.partitionBy("zone")
+
     def _rows(self, parts: list[str], schema: StructType) -> DataFrame:
         """The oldest and largest part is only filtered, so small changes don't shuffle it."""
         oldest = super()._rows(parts[:1], schema)
@@ -220,7 +273,18 @@ class KeyedTable(Table):
         return rows.withColumn("newest_part", newest).where("part = newest_part")
 
     def _layout(self) -> dict[str, Any]:
-        return super()._layout() | {"keys": list(self.keys)}
+        own = {name: getattr(self, name) for name in ("keys", "zone", "shown", "shown_if")}
+        return super()._layout() | own
+
+
+def id_ranges(column: str) -> str:
+    """Zones for a numeric key, of which new ones lie close together."""
+    return f"{column} div {IDS_PER_ZONE}"
+
+
+def days_of(column: str) -> str:
+    """Zones for a key that is a date or a time."""
+    return f"unix_date(date({column}))"
 
 
 def open_table(spark: SparkSession, path: str) -> Table:
@@ -228,3 +292,8 @@ def open_table(spark: SparkSession, path: str) -> Table:
     layout = Table(spark, path).published().layout
     kind = KeyedTable if "keys" in layout else Table
     return kind(spark, path, FileFormat(**layout.pop("file_format")), **layout)
+
+
+def _any_of(values: Sequence[object]) -> str:
+    """A glob pattern that matches each of the values."""
+    return "{" + ",".join(map(str, values)) + "}"

@@ -13,8 +13,8 @@ from importlib import resources
 def equivalent_sql(job: Callable) -> str | None:
     """The complete statement for a job, or None if SQL can't state its result."""
     package = job.__module__.rpartition(".")[0]
-    statement = resources.files(package) / f"{job.__name__}.sql"
-    if not statement.is_file():
+    statement = resources.files(package) / f"{job.__name__}.sql" if package else None
+    if statement is None or not statement.is_file():
         return None
     return with_definitions(statement.read_text(encoding="utf-8"))
 

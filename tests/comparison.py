@@ -15,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from martflow.sources.schemas import INPUTS
 from martflow.statements import equivalent_sql, with_definitions
 
+JSON_COLUMNS = ("document", "value_json")
+
 
 def run_sql(source: str, statement: str) -> pa.Table:
     """Run a complete statement over the input tables in ``source``."""
@@ -64,7 +66,7 @@ def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
 
 def _sorted_rows(table: pa.Table) -> list[list]:
     rows = [
-        [json.loads(value) if name == "document" else value for name, value in row.items()]
+        [json.loads(value) if name in JSON_COLUMNS else value for name, value in row.items()]
         for row in table.to_pylist()
     ]
     return sorted(rows, key=lambda row: repr([v for v in row if not isinstance(v, (float, dict))]))

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.sources import files
+from martflow.sources.tables import Table
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -55,6 +56,12 @@ def stopped_before_publishing(table: str, version: int = 1) -> Iterator[None]:
             yield
 
 
+def last_written(table: Table) -> DataFrame:
+    """The rows of the table's newest part, including those that readers don't see."""
+    version = table.published()
+    return table.spark.read.schema(version.schema).parquet(f"{table.path}/{version.parts[-1]}")
+
+
 def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         rows.explain("formatted")

@@ -18,7 +18,7 @@ from martflow.sources.scratch import materialize, shared_folder
 from martflow.sources.tables import MAX_PARTS, RowCountError
 from tests.comparison import rows_of
 from tests.inputs import frame
-from tests.probes import stopped_before_publishing
+from tests.probes import physical_plan, stopped_before_publishing
 from tests.unruly import TITLES
 
 
@@ -78,6 +78,27 @@ def test_upserts_replace_all_rows_of_a_key_also_after_parts_were_merged(spark, l
     assert table.current().parts[0] == large_part
 
 
+def test_a_lookup_reads_only_the_zones_of_its_keys(spark, lake):
+    lake.keyed_table("entries", "id").upsert(spark.range(1_000).selectExpr("id", "0 AS step"))
+    table = lake.keyed_table("entries", "id", zone="id div 100")
+    table.upsert(spark.range(250, 900).selectExpr("id", "1 AS step"))
+    found = table.read_matching(spark.range(249, 251))
+    assert rows_of(found) == [(249, 0), (250, 1)]
+    assert [Path(file).parent.name for file in found.inputFiles()] == ["zone=2"] * 2
+    assert "PartitionFilters: [isnotnull(zone" in physical_plan(found)
+    assert table.read_matching(spark.range(5_000, 5_001)).isEmpty()
+
+
+def test_versions_are_listed_once(spark, lake, monkeypatch):
+    table = lake.table("films")
+    table.overwrite(spark.range(1))
+    assert table.exists()
+    lake.table("films").append(spark.range(1))
+    monkeypatch.delattr(files, "last_match")
+    table.append(spark.range(1))
+    assert table.current().number == table.read().count() == 3
+
+
 def test_a_version_is_never_written_twice(spark, tmp_path):
     path = str(tmp_path / "marker.json")
     files.create_text(spark, path, "é")
@@ -105,6 +126,20 @@ def test_publishing_again_moves_the_catalog_name(spark, lake):
         assert spark.table("moving").count() == count
 
 
+def test_a_name_is_readable_at_every_step_of_a_schema_change(spark, lake, monkeypatch):
+    lake.publish("changing", spark.range(2))
+    run, seen = spark.sql, set()
+
+    def look_and_run(*arguments):
+        seen.add(tuple(rows_of(spark.table("changing"))))
+        return run(*arguments)
+
+    monkeypatch.setattr(spark, "sql", look_and_run)
+    lake.publish("changing", spark.range(1).selectExpr("'a' AS name", "id"))
+    assert seen == {((0,), (1,)), (("a", 0),)}
+    assert len(spark.catalog.listTables(pattern="changing*")) == 2
+
+
 def test_a_relative_target_is_registered_where_it_was_written(spark, tmp_path):
     lake = open_lake(spark, os.path.relpath(tmp_path / "a lake") + "/")
     for count in (2, 3):

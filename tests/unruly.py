@@ -64,6 +64,7 @@ def unruly_tables(seed: int) -> dict[str, list[dict]]:
         "film_details": draw.landed(130, draw.details) + [{"landing_id": 0, "fetched_at": DAYS[0]}],
         "film_credits": draw.landed(80, draw.credits) + [{"landing_id": 0, "fetched_at": DAYS[0]}],
         "award_nominations": draw.redelivered([draw.nomination() for _ in range(250)]),
+        "provider_prices": [{"entry_id": entry, **draw.price()} for entry in range(120)],
     }
 
 
@@ -111,6 +112,14 @@ class _Draw:
     def listing(self) -> dict:
         return self.record(_c0=[*map(str, FILMS), "77", *LISTED_IDS], _c1=TITLES, _c2=PROVIDERS)
 
+    def price(self) -> dict:
+        return self.record(
+            id_streaming=PROVIDERS[1:],
+            valid_from=[*HARVESTS[1:], date(2023, 1, 1), date(2024, 3, 11), date(2030, 1, 1)],
+            nome_streaming=NAMES[:2],
+            valor_streaming=[9.9, 9.9, 18.4, 0.0, -1.0],
+        )
+
     def nomination(self) -> dict:
         flags = ["True", "True", "False", "true", "false", "winner", "", "Night Train"]
         return self.record(
