@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     run, output = options.pop("run"), options.pop("output")
     if "every" in options:
-        options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
+        options["pace"] = Pace(*(options.pop(setting.name) for setting in fields(Pace)))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("martflow").setLevel(logging.INFO)
 
@@ -58,14 +59,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _add_job_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
-    command.add_argument("source", help="the folder of the input tables")
+    command.add_argument("source", help="the input folder, as FOLDER[?INPUT=TABLE&...]")
     for name, parameter in inspect.signature(job).parameters.items():
-        default = parameter.default
+        flag, default = f"--{name.replace('_', '-')}", parameter.default
         if name == "target":
             command.add_argument("--target", required=True, help="the lake's folder")
         elif name == "pace":
             command.add_argument("--every", help="keep running at this interval, e.g. '5 minutes'")
             command.add_argument("--files-per-batch", type=int, default=default.files_per_batch)
+            command.add_argument("--position", help="a new name makes the stream forget old files")
+        elif default is False:
+            command.add_argument(flag, action="store_true")
         elif default is not parameter.empty:
-            flag, hint = f"--{name.replace('_', '-')}", f"default: {default}"
+            hint = f"default: {default}"
             command.add_argument(flag, type=type(default), default=default, help=hint)

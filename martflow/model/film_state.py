@@ -21,6 +21,18 @@ NEEDED_CREDITS = narrowed(
     CREDITS_BODY, "id", "cast.name", "cast.order", "crew.name", "crew.department", "crew.job"
 )
 
+# What readers see of a state. Credits alone make no row.
+IS_FILM = "details.imdb_id IS NOT NULL"
+FILM_COLUMNS = (
+    "id AS id_filme",
+    "details.original_title AS nome_filme",
+    "details.vote_average AS nota",
+    "details.revenue AS receita",
+    "details.estudio",
+    "credits.protagonista",
+    "credits.diretor",
+)
+
 
 def film_halves(details: DataFrame, credits: DataFrame) -> DataFrame:
     """One row per document with an id: a ``details`` or a ``credits`` half, and null beside it."""
@@ -35,16 +47,3 @@ def film_halves(details: DataFrame, credits: DataFrame) -> DataFrame:
 def merge_halves(halves: DataFrame) -> DataFrame:
     """A film's state: one row with the latest of either half."""
     return halves.groupBy("id").agg(*(F.max(half).alias(half) for half in ("details", "credits")))
-
-
-def state_rows(states: DataFrame) -> DataFrame:
-    """Flat rows of the films that have identified details. Credits alone make no row."""
-    return states.where("details.imdb_id IS NOT NULL").select(
-        "id",
-        "details.original_title",
-        "details.vote_average",
-        "details.revenue",
-        "details.estudio",
-        "credits.protagonista",
-        "credits.diretor",
-    )

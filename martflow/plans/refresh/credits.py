@@ -13,7 +13,7 @@ from martflow.sources.inputs import read_input
 from martflow.sources.lake import open_lake
 from martflow.sources.schemas import CREDITS_BODY, narrowed
 from martflow.sources.scratch import materialize
-from martflow.sources.tables import KeyedTable
+from martflow.sources.tables import KeyedTable, id_ranges
 
 ENTRY_TABLE = "stored_credits"
 
@@ -65,7 +65,8 @@ def credit_bridge_merge(spark: SparkSession, source: str, target: str | None = N
 
     The first run fills the table from the stored credits.
     """
-    table = open_lake(spark, target).keyed_table(ENTRY_TABLE, "id_filme")
+    lake = open_lake(spark, target)
+    table = lake.keyed_table(ENTRY_TABLE, "id_filme", zone=id_ranges("id_filme"))
     fetched = usable_documents(read_input(spark, source, "credit_responses"), _ENTRY_FIELDS)
 
     def fill_table() -> None:

@@ -11,7 +11,7 @@ from martflow.sources.inputs import read_input
 from martflow.sources.lake import open_lake
 from martflow.sources.schemas import DETAILS_BODY
 from martflow.sources.scratch import materialize
-from martflow.sources.tables import KeyedTable
+from martflow.sources.tables import KeyedTable, id_ranges
 
 FILM_TABLE = "stored_films"
 
@@ -32,13 +32,14 @@ def upsert_documents(table: KeyedTable, documents: DataFrame) -> DataFrame:
 
     Returns every document's ``id`` and ``action``: insert, update or stale.
     """
-    stored = table.read().select("id", F.col("fetched_at").alias("stored_at"))
+    documents = materialize(documents)
+    stored = table.read_matching(documents).select("id", F.col("fetched_at").alias("stored_at"))
     action = (
         F.when(F.col("stored_at").isNull(), "insert")
         .when(F.col("fetched_at") > F.col("stored_at"), "update")
         .otherwise("stale")
     )
-    decided = materialize(documents.join(stored, "id", "left").withColumn("action", action))
+    decided = documents.join(stored, "id", "left").withColumn("action", action)
     table.upsert(decided.where("action != 'stale'").select(documents.columns))
     return decided.select("id", "action")
 
@@ -48,7 +49,7 @@ def film_details_upsert(spark: SparkSession, source: str, target: str | None = N
 
     The first run fills the table with the latest stored copy of every film.
     """
-    table = open_lake(spark, target).keyed_table(FILM_TABLE, "id")
+    table = open_lake(spark, target).keyed_table(FILM_TABLE, "id", zone=id_ranges("id"))
     if not table.exists():
         copies = read_input(spark, source, "film_details").where("id IS NOT NULL")
         table.overwrite(latest(copies, "id"))

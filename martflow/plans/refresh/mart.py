@@ -2,52 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.model.film_state import film_halves, merge_halves, state_rows
-from martflow.model.films import identified, in_model_names
-from martflow.session import run_together
-from martflow.sources.inputs import read_input
+from martflow.model.film_state import FILM_COLUMNS, IS_FILM, film_halves, merge_halves
+from martflow.model.films import identified
+from martflow.sources import catalog
+from martflow.sources.inputs import read_input, unapplied_rows
 from martflow.sources.lake import open_lake
-from martflow.sources.tables import KeyedTable, Notes, Version
+from martflow.sources.scratch import materialize
+from martflow.sources.tables import KeyedTable, Version, id_ranges
 
 STATE_TABLE = "refreshed_films"
+FILE_LEDGER = "refreshed_films_ledger"
 
 FIRST_BUILD_BEFORE = "2024-03-01 00:00:00"
 
 
 def refresh_films(table: KeyedTable, details: DataFrame, credits: DataFrame) -> None:
-    """Apply the input rows that ``table`` hasn't seen, rewriting only the films that they touch.
-
-    The greatest landing number and fetch time of each input are published with the rows. A row
-    is new if it exceeds either, so late arrivals with an old fetch time aren't missed.
-    """
-    applied = table.notes()
-    marks = run_together(table.spark, lambda: _progress(details), lambda: _progress(credits))
-    reached = dict(zip(("details", "credits"), marks))
-    if reached == applied:
-        return
-    halves = film_halves(
-        identified(details).where(_beyond(applied.get("details"))),
-        credits.where(_beyond(applied.get("credits"))),
-    )
-    if table.exists():
-        halves = halves.unionByName(table.read_matching(halves))
-    table.upsert(merge_halves(halves), notes=reached)
+    """Apply documents in any order and however often, writing only the films that they change."""
+    incoming = materialize(_states(details, credits))
+    stored = table.read_matching(incoming)
+    changed = materialize(merge_halves(incoming.union(stored)).subtract(stored))
+    if not changed.isEmpty():
+        table.upsert(changed)
 
 
 def outcomes_since(table: KeyedTable, version: Version) -> DataFrame:
     """The current films, each with its ``outcome`` against a version: new, changed or same."""
-    now = state_rows(table.read())
+    now = table.read()
     whole_row = F.struct(*now.columns)
-    before = state_rows(table.read(version)).select("id", whole_row.alias("before"))
+    before = table.read(version).select("id_filme", whole_row.alias("before"))
     outcome = (
         F.when(F.col("before").isNull(), "new")
         .when(F.col("before") == whole_row, "same")
         .otherwise("changed")
     )
-    return now.join(before, "id", "left").select(*now.columns, outcome.alias("outcome"))
+    return now.join(before, "id_filme", "left").select(*now.columns, outcome.alias("outcome"))
 
 
 def film_mart_incremental(
@@ -56,34 +47,29 @@ def film_mart_incremental(
     target: str | None = None,
     first_build_before: str = FIRST_BUILD_BEFORE,
 ) -> DataFrame:
-    """Refresh the film table with new documents and say how each film differs from the first build.
+    """Refresh ``refreshed_films`` and say how each film differs from the first build.
 
-    Where there is no table yet, it is first built from what was fetched before the given time.
+    Where there is no table yet, it is first built from what was fetched before the given time. A
+    ledger records the input files that were applied, so a file counts however late it appears.
     """
-    table = open_lake(spark, target).keyed_table(STATE_TABLE, "id")
-    details = read_input(spark, source, "film_details")
-    credits = read_input(spark, source, "film_credits")
+    lake = open_lake(spark, target)
+    table = lake.keyed_table(
+        STATE_TABLE, "id", zone=id_ranges("id"), shown=FILM_COLUMNS, shown_if=IS_FILM
+    )
     if not table.exists():
-        early = F.col("fetched_at") < _time(first_build_before)
-        refresh_films(table, details.where(early), credits.where(early))
-    refresh_films(table, details, credits)
-    return in_model_names(outcomes_since(table, table.version(1)))
-
-
-def _progress(rows: DataFrame) -> Notes | None:
-    marks = rows.agg(
-        F.max("landing_id").alias("landing_id"),
-        F.max("fetched_at").cast("string").alias("fetched_at"),
-    ).first()
-    return None if marks.landing_id is None else marks.asDict()
-
-
-def _beyond(progress: Notes | None) -> Column:
-    if progress is None:
-        return F.lit(True)
-    arrived_later = F.col("landing_id") > progress["landing_id"]
-    return arrived_later | (F.col("fetched_at") > _time(progress["fetched_at"]))
-
-
-def _time(text: str) -> Column:
-    return F.lit(text).cast("timestamp_ntz")
+        early = F.col("fetched_at") < F.lit(first_build_before).cast("timestamp_ntz")
+        inputs = (read_input(spark, source, name) for name in ("film_details", "film_credits"))
+        table.overwrite(_states(*(documents.where(early) for documents in inputs)))
+        catalog.repoint(STATE_TABLE, table)
+    ledger = lake.table(FILE_LEDGER)
+    with (
+        unapplied_rows(ledger, source, "film_details") as details,
+        unapplied_rows(ledger, source, "film_credits") as credits,
+    ):
+        refresh_films(table, details, credits)
+    catalog.repoint(STATE_TABLE, table)
+    return outcomes_since(table, table.version(1))
+
+
+def _states(details: DataFrame, credits: DataFrame) -> DataFrame:
+    return merge_halves(film_halves(identified(details), credits))

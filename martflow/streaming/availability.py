@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from martflow.model.pages import rejected, triage
 from martflow.operators.ranking import RECENCY
 from martflow.sources.lake import open_lake
+from martflow.sources.tables import id_ranges
 from martflow.streaming.batches import Batch, Pace, arriving, follow
 
 LIVE_LIST = "live_list"
 LIVE_LIST_QUARANTINE = "live_list_quarantine"
 LIVE_LIST_LEDGER = "live_list_ledger"
 
+_SHOWN = ("provider", "id", "first_harvest", "last_harvest", "sightings", "latest.title")
+
 
 def sightings(triaged: DataFrame) -> DataFrame:
     """One row per response and distinct film in it, titled as at the film's first position."""
@@ -45,15 +48,15 @@ def stream_availability(
 ) -> DataFrame:
     """Keep when, how often and under which title each provider was seen to list each film."""
     lake = open_lake(spark, target)
-    table = lake.keyed_table(LIVE_LIST, "id", "provider")
+    table = lake.keyed_table(LIVE_LIST, "id", "provider", zone=id_ranges("id"), shown=_SHOWN)
+    ledger = lake.table(LIVE_LIST_LEDGER)
     quarantine = lake.keyed_table(LIVE_LIST_QUARANTINE, "landing_id")
     triaged = triage(arriving(spark, source, pace, "list"), "results.title")
 
     def apply(batch: Batch) -> None:
-        with batch.first_deliveries(lake.table(LIVE_LIST_LEDGER)) as fresh:
+        with batch.first_deliveries(ledger, table) as fresh:
             batch.merge(table, sightings(fresh), merge_sightings)
             batch.upsert(quarantine, rejected(fresh))
 
     follow(triaged, apply, lake, LIVE_LIST, pace)
-    seen = ("first_harvest", "last_harvest", "sightings")
-    return table.read().select("provider", "id", *seen, "latest.title")
+    return table.read()

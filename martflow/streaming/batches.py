@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,73 +16,90 @@ from martflow.sources import files
 from martflow.sources.inputs import stream_input
 from martflow.sources.lake import Lake
 from martflow.sources.scratch import cached
-from martflow.sources.tables import KeyedTable, Table
+from martflow.sources.tables import KeyedTable, Notes, Table
 
 # Without this, a small cached batch keeps all shuffle partitions and writes a tiny file for each.
 _MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Pace:
     """How many files a micro-batch takes, and how often to look for more.
 
     Without ``every`` (such as ``"5 minutes"``) a stream ends when it has caught up.
+
+    A stream's position holds the name of every file that it has read. Once old files have left the
+    source, name a new ``position``: the stream forgets them, reads the remaining files again and
+    counts no response twice.
     """
 
     files_per_batch: int = 10_000
     every: str | None = None
+    position: str | None = None
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The rows of one micro-batch.
+    """The rows of one micro-batch, with its number and the id of its stream.
 
-    After a stop Spark repeats the unfinished batch. Every table write carries the batch's number
-    in its notes, so a table that already has it is passed over.
+    After a stop Spark repeats the unfinished batch. Every table write carries id and number in its
+    notes, so a table that already has the batch is passed over. A stream whose position was lost
+    gets a new id and reads all files again, which to the jobs is just a redelivery.
     """
 
     rows: DataFrame
+    stream: str
     number: int
 
     def upsert(self, table: KeyedTable, rows: DataFrame) -> None:
         """Replace the stored rows of the keys in ``rows``."""
         if not self._reached(table):
-            table.upsert(rows, notes={"batch": self.number})
+            table.upsert(rows, notes=self._stamp())
 
     def merge(
-        self, table: KeyedTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+        self, table: KeyedTable, rows: DataFrame, combine: Step, finish: Step = lambda rows: rows
     ) -> None:
-        """Upsert ``combine`` of ``rows`` and the stored rows with their keys."""
+        """Upsert ``combine`` of ``rows`` and the stored rows with their keys, after ``finish``."""
         if not table.exists():
-            self.upsert(table, combine(rows))
+            self.upsert(table, finish(combine(rows)))
         elif not self._reached(table):
             with cached(combine(rows)) as changes:
-                # With the batch's true size known, Spark can probe the table without shuffling it.
-                changes.count()
-                self.upsert(table, combine(changes.unionByName(table.read_matching(changes))))
+                stored = table.read_matching(changes).select(changes.columns)
+                self.upsert(table, finish(combine(changes.union(stored))))
 
     @contextmanager
-    def first_deliveries(self, ledger: Table) -> Iterator[DataFrame]:
+    def first_deliveries(self, ledger: Table, totals: Table) -> Iterator[DataFrame]:
         """Yield the rows whose response, told by kind and landing number, is new; each once.
 
-        ``ledger`` keeps the landing numbers seen so far. They rise with arrival, so its files
-        below the batch's smallest number are skipped by their statistics.
+        ``ledger`` keeps the landing numbers that are counted in ``totals``. They rise with arrival,
+        so its files below the batch's smallest number are skipped by their statistics.
         """
+        if totals.notes().get("stream") != self.stream and totals.notes() != ledger.notes():
+            raise RuntimeError(
+                f"{totals.path} holds an unfinished batch of a stream whose position is lost. "
+                "Restore the position, or build the table anew in another lake."
+            )
         key = ["landing_id", "kind"]
         with cached(self.rows.distinct()) as delivered:
             fresh = delivered
             if ledger.exists():
                 smallest = F.lit(delivered.agg(F.min("landing_id")).first()[0])
-                earlier = (F.col("batch") < self.number) & (F.col("landing_id") >= smallest)
-                fresh = delivered.join(ledger.read().where(earlier), key, "left_anti")
+                counted = ledger.read().where(F.col("landing_id") >= smallest)
+                fresh = delivered.join(counted, key, "left_anti")
             yield fresh
             if not self._reached(ledger):
-                entries = fresh.select(*key, F.lit(self.number).cast("bigint").alias("batch"))
-                ledger.append(entries, notes={"batch": self.number})
+                ledger.append(fresh.select(key), notes=self._stamp())
+
+    def _stamp(self) -> Notes:
+        return {"stream": self.stream, "batch": self.number}
 
     def _reached(self, table: Table) -> bool:
         notes = table.notes()
-        return "batch" in notes and notes["batch"] >= self.number
+        if notes.get("stream") == self.stream and notes["batch"] > self.number:
+            raise RuntimeError(f"{table.path} is ahead of its stream, whose position was set back")
+        return notes == self._stamp()
 
 
 def arriving(spark: SparkSession, source: str, pace: Pace, *kinds: str) -> DataFrame:
@@ -97,13 +115,16 @@ def follow(
 
     Select and parse in ``stream`` itself: Spark can't push the steps of ``apply`` into the scan.
     """
-    position = f"{lake.root}/_streams/{name}"
+    position = f"{lake.root}/_streams/{name}" + (f"-{pace.position}" if pace.position else "")
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
 
+    def stream_id() -> str:
+        return json.loads(files.read_text(lake.spark, f"{position}/metadata"))["id"]
+
     def run_batch(rows: DataFrame, number: int) -> None:
         # This is the stream's own copy of the session, so the caller's isn't affected.
         rows.sparkSession.conf.set(_MERGE_CACHED_PARTITIONS, "true")
-        apply(Batch(rows, number))
+        apply(Batch(rows, stream_id(), number))
 
     query = (
         stream.writeStream.foreachBatch(run_batch)
@@ -117,4 +138,4 @@ def follow(
         query.stop()
     if files.last_match(lake.spark, f"{position}/commits/[0-9]*") is None:
         # No file has arrived yet. An empty batch creates the tables, so that they can be read.
-        apply(Batch(lake.spark.createDataFrame([], stream.schema), number=-1))
+        apply(Batch(lake.spark.createDataFrame([], stream.schema), stream_id(), number=-1))

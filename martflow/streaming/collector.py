@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,8 @@ from martflow.model.documents import HTTP_NOT_FOUND, HTTP_OK, HTTP_THROTTLED, RE
 from martflow.operators.ranking import RECENCY
 from martflow.operators.sessions import merge_sessions
 from martflow.sources.lake import open_lake
+from martflow.sources.scratch import cached
+from martflow.sources.tables import KeyedTable, days_of
 from martflow.streaming.batches import Batch, Pace, arriving, follow
 
 HEALTH_TABLE = "request_health"
@@ -24,6 +25,7 @@ SESSION_GAP = timedelta(minutes=10)
 
 _STATUS_COLUMNS = ("kind", *RECENCY, "http_status")
 _HOUR_KEY = ("kind", "hour_start")
+_SESSION = ("film_id", "first_at", "last_at", "attempts", "failures")
 
 
 def stream_request_health(
@@ -31,15 +33,17 @@ def stream_request_health(
 ) -> DataFrame:
     """Count each kind's responses per clock hour by status, to show throttling and outages."""
     lake = open_lake(spark, target)
-    table = lake.keyed_table(HEALTH_TABLE, *_HOUR_KEY)
+    shown = ("*", "(responses - ok) / responses AS failure_rate")
+    table = lake.keyed_table(HEALTH_TABLE, *_HOUR_KEY, zone="year(hour_start)", shown=shown)
+    ledger = lake.table(HEALTH_LEDGER)
     statuses = arriving(spark, source, pace, *RESPONSE_INPUTS).select(*_STATUS_COLUMNS)
 
     def apply(batch: Batch) -> None:
-        with batch.first_deliveries(lake.table(HEALTH_LEDGER)) as fresh:
+        with batch.first_deliveries(ledger, table) as fresh:
             batch.merge(table, _status_tallies(fresh), _add_up_hours)
 
     follow(statuses, apply, lake, HEALTH_TABLE, pace)
-    return table.read().withColumn("failure_rate", F.expr("(responses - ok) / responses"))
+    return table.read()
 
 
 def stream_retry_sessions(
@@ -47,16 +51,27 @@ def stream_retry_sessions(
 ) -> DataFrame:
     """Group each film's detail requests into bursts with pauses of ten minutes at most.
 
-    A batch's requests are merged with their films' stored sessions, so a late one can join two.
+    A session is stored under each day that it touches, and shown under the first. A batch looks up
+    only the days around its requests, and rewrites only the sessions that they extend or join.
     """
     lake = open_lake(spark, target)
-    table = lake.keyed_table(SESSION_TABLE, "film_id")
-    merge = partial(merge_sessions, key="film_id", gap=SESSION_GAP, totals=["attempts", "failures"])
+    table = lake.keyed_table(
+        SESSION_TABLE,
+        *("film_id", "day", "first_at"),
+        zone=days_of("day"),
+        shown=_SESSION,
+        shown_if="attempts > 0 AND day = date(first_at)",
+    )
+    ledger = lake.table(SESSION_LEDGER)
     requests = arriving(spark, source, pace, "details").select("film_id", *_STATUS_COLUMNS)
 
     def apply(batch: Batch) -> None:
-        with batch.first_deliveries(lake.table(SESSION_LEDGER)) as fresh:
-            batch.merge(table, _single_sessions(fresh), merge)
+        with (
+            batch.first_deliveries(ledger, table) as fresh,
+            cached(_merged(_single_sessions(fresh))) as added,
+        ):
+            changes = _changed_sessions(table, added) if table.exists() else added
+            batch.upsert(table, _by_day(changes))
 
     follow(requests, apply, lake, SESSION_TABLE, pace)
     return table.read()
@@ -90,3 +105,22 @@ def _single_sessions(responses: DataFrame) -> DataFrame:
         F.lit(1).alias("attempts"),
         F.when(F.col("http_status") == HTTP_OK, 0).otherwise(1).alias("failures"),
     )
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    return merge_sessions(spans, "film_id", SESSION_GAP, totals=["attempts", "failures"])
+
+
+def _by_day(sessions: DataFrame, reach: timedelta = timedelta(0)) -> DataFrame:
+    """A row for each ``day`` that a session touches, when it is widened by ``reach``."""
+    ends = F.col("first_at") - F.lit(reach), F.col("last_at") + F.lit(reach)
+    return sessions.withColumn("day", F.explode(F.sequence(*(end.cast("date") for end in ends))))
+
+
+def _changed_sessions(table: KeyedTable, added: DataFrame) -> DataFrame:
+    """The sessions that are new or have grown, and with no attempts those that another took in."""
+    nearby = table.read_matching(_by_day(added, SESSION_GAP), "film_id", "day")
+    stored = nearby.where("attempts > 0").select(*_SESSION).distinct()
+    merged = _merged(added.union(stored))
+    absorbed = stored.join(merged, ["film_id", "first_at"], "left_anti")
+    return merged.subtract(stored).unionByName(absorbed.withColumn("attempts", F.lit(0)))

@@ -5,21 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.model.awards import with_award_counts
+from martflow.model.awards import wins_per_title
 from martflow.model.documents import is_usable, is_withdrawn, usable_documents
 from martflow.model.film_state import (
+    FILM_COLUMNS,
+    IS_FILM,
     NEEDED_CREDITS,
     NEEDED_DETAILS,
     film_halves,
     merge_halves,
-    state_rows,
 )
-from martflow.model.films import in_model_names
+from martflow.operators.joins import skew_join
 from martflow.operators.ranking import RECENCY, latest
 from martflow.sources.bodies import with_document
-from martflow.sources.inputs import read_input
+from martflow.sources.inputs import fingerprints, read_input
 from martflow.sources.lake import open_lake
 from martflow.sources.schemas import DETAILS_BODY
+from martflow.sources.scratch import materialize
+from martflow.sources.tables import id_ranges
 from martflow.streaming.batches import Batch, Pace, arriving, follow
 
 LIVE_DETAILS = "live_details"
@@ -40,18 +43,20 @@ def stream_current_details(
 ) -> DataFrame:
     """Keep every film's current details, and remove the films that the service has withdrawn.
 
-    A removed film leaves its id and time behind, so that an older response can't revive it.
+    A removed film leaves a marker that readers don't see, so an older response can't revive it.
     """
     lake = open_lake(spark, target)
-    table = lake.keyed_table(LIVE_DETAILS, "id")
+    shown = ("id", "fetched_at", *(f"document.{name}" for name in _SHOWN_FIELDS))
+    table = lake.keyed_table(
+        LIVE_DETAILS, "id", zone=id_ranges("id"), shown=shown, shown_if="document.id IS NOT NULL"
+    )
     changes = detail_changes(arriving(spark, source, pace, "details"))
 
     def apply(batch: Batch) -> None:
         batch.merge(table, batch.rows, lambda rows: latest(rows, "id"))
 
     follow(changes, apply, lake, LIVE_DETAILS, pace)
-    present = table.read().where("document.id IS NOT NULL")
-    return present.select("id", "fetched_at", *(f"document.{name}" for name in _SHOWN_FIELDS))
+    return table.read()
 
 
 def stream_film_mart(
@@ -59,17 +64,29 @@ def stream_film_mart(
 ) -> DataFrame:
     """Assemble mart rows from details and credits, whichever arrives first and however far apart.
 
-    Awards are looked up on reading, so a new awards file reaches films that no response touches.
+    Every stored row has its awards. If the awards file has changed when the job starts, they are
+    counted anew for all films.
     """
     lake = open_lake(spark, target)
-    table = lake.keyed_table(LIVE_MART, "id")
+    shown = [*(column for column in FILM_COLUMNS if not column.endswith("receita")), "qtd_oscar"]
+    table = lake.keyed_table(LIVE_MART, "id", zone=id_ranges("id"), shown=shown, shown_if=IS_FILM)
+    awards = fingerprints(spark, source, ["award_nominations"])
+    wins = materialize(wins_per_title(read_input(spark, source, "award_nominations")))
+    if awards != lake.last_report(LIVE_MART):
+        if table.exists():
+            table.overwrite(_with_wins(table.read_stored(), wins), notes=table.notes())
+        lake.report(LIVE_MART, awards)
     details = usable_documents(arriving(spark, source, pace, "details"), NEEDED_DETAILS)
     credits = usable_documents(arriving(spark, source, pace, "credits"), NEEDED_CREDITS)
 
     def apply(batch: Batch) -> None:
-        batch.merge(table, batch.rows, merge_halves)
+        batch.merge(table, batch.rows, merge_halves, lambda films: _with_wins(films, wins))
 
     follow(film_halves(details, credits), apply, lake, LIVE_MART, pace)
-    films = state_rows(table.read()).drop("revenue")
-    mart = with_award_counts(films, read_input(spark, source, "award_nominations"))
-    return in_model_names(mart.select(*films.columns, "qtd_oscar"))
+    return table.read()
+
+
+def _with_wins(states: DataFrame, wins: DataFrame) -> DataFrame:
+    titled = states.select("id", "details", "credits", "details.original_title")
+    counted = skew_join(titled, wins, ["original_title"], "left", spread_by=["id"])
+    return counted.drop("original_title")

@@ -12,12 +12,14 @@ from martflow.sources.bodies import with_document
 from martflow.sources.lake import open_lake
 from martflow.sources.schemas import FILM_ID_BODY
 from martflow.sources.scratch import cached
+from martflow.sources.tables import days_of
 from martflow.streaming.batches import Batch, Pace, arriving, follow
 
 ALERT_TABLE = "overdue_alerts"
 COVERAGE_TABLE = "credit_coverage"
 
 _DAY_KEY = ["film_id", "day"]
+_ALERT = ("landing_id", "film_id", "fetched_at")
 
 
 def credit_coverage(credits: DataFrame) -> DataFrame:
@@ -58,8 +60,10 @@ def stream_credits_overdue(
     An alert is raised at once and cleared when matching credits arrive, however late.
     """
     lake = open_lake(spark, target)
-    alerts = lake.keyed_table(ALERT_TABLE, "landing_id")
-    coverage = lake.keyed_table(COVERAGE_TABLE, *_DAY_KEY)
+    alerts = lake.keyed_table(
+        ALERT_TABLE, *_DAY_KEY, "landing_id", zone=days_of("day"), shown=_ALERT, shown_if="overdue"
+    )
+    coverage = lake.keyed_table(COVERAGE_TABLE, *_DAY_KEY, zone=days_of("day"))
     usable = (
         with_document(arriving(spark, source, pace, *FILM_KINDS), FILM_ID_BODY)
         .where(is_usable())
@@ -73,9 +77,10 @@ def stream_credits_overdue(
             details = arrivals.where("kind = 'details'")
             changes = with_overdue(details, coverage.read_matching(details)).where("overdue")
             if alerts.exists():
-                rechecked = with_overdue(alerts.read().where("overdue"), merge_coverage(added))
+                raised = alerts.read_matching(added, *_DAY_KEY).where("overdue")
+                rechecked = with_overdue(raised, merge_coverage(added))
                 changes = changes.unionByName(rechecked.where("NOT overdue"))
             batch.upsert(alerts, changes)
 
     follow(usable, apply, lake, ALERT_TABLE, pace)
-    return alerts.read().where("overdue").select("landing_id", "film_id", "fetched_at")
+    return alerts.read()

@@ -61,4 +61,4 @@ def test_a_stream_runs_into_the_named_lake(spark, source, lake, tmp_path):
     options = ["--target", lake.root, "--output", output, "--files-per-batch", "1"]
     cli.main(["stream_current_details", source.path, *options])
     assert rows_of(spark.read.parquet(output), "id") == [(1,), (2,)]
-    assert lake.table("live_details").notes() == {"batch": 1}
+    assert lake.table("live_details").notes()["batch"] == 1

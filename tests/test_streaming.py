@@ -7,14 +7,15 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from martflow import streaming
 from martflow.model.documents import RESPONSE_INPUTS
 from martflow.streaming import availability, collector, films, overdue
 from martflow.streaming.batches import Pace
 from tests.comparison import assert_matches_sql, rows_of
-from tests.inputs import at, failure, response
-from tests.probes import settings, stopped_before_publishing
+from tests.inputs import at, director, failure, nomination, response
+from tests.probes import last_written, settings, stopped_before_publishing
 from tests.unruly import unruly_tables
 
 DAY = 24 * 60
@@ -28,6 +29,11 @@ LAST_TABLES = {
     streaming.stream_retry_sessions: collector.SESSION_LEDGER,
     streaming.stream_credits_overdue: overdue.ALERT_TABLE,
 }
+RESULT_TABLES = LAST_TABLES | {
+    streaming.stream_availability: availability.LIVE_LIST,
+    streaming.stream_request_health: collector.HEALTH_TABLE,
+    streaming.stream_retry_sessions: collector.SESSION_TABLE,
+}
 
 
 @pytest.mark.parametrize("job", LAST_TABLES)
@@ -42,6 +48,38 @@ def test_shuffled_batches_and_a_stop_inside_one_change_nothing(spark, source, la
     with stopped_before_publishing(LAST_TABLES[job], version=2):
         job(spark, source.path, lake.root, pace)
     assert_matches_sql(job(spark, source.path, lake.root, pace), job, source.path)
+    assert_matches_sql(lake.read(RESULT_TABLES[job]), job, source.path)
+
+
+@pytest.mark.parametrize("job", [streaming.stream_current_details, streaming.stream_request_health])
+def test_a_stream_under_a_new_position_misses_and_repeats_nothing(spark, source, lake, job):
+    job(spark, source.add(detail_responses=[response(1)]), lake.root)
+    path = source.add(detail_responses=[response(2)])
+    assert_matches_sql(job(spark, path, lake.root, Pace(position="new")), job, path)
+
+
+def test_a_position_lost_inside_a_batch_is_refused(spark, source, lake):
+    path = source.add(detail_responses=[response(1)])
+    with stopped_before_publishing(collector.HEALTH_LEDGER):
+        streaming.stream_request_health(spark, path, lake.root)
+    with pytest.raises(StreamingQueryException, match="unfinished batch"):
+        streaming.stream_request_health(spark, path, lake.root, Pace(position="new"))
+
+
+def test_readers_find_mart_rows_between_batches_and_after_new_awards(spark, source, lake):
+    source.add(
+        detail_responses=[response(1, imdb_id="tt1", original_title="Won")],
+        credit_responses=[response(2, crew=[director(9, "Di")])],
+        award_nominations=[nomination("Won")],
+    )
+    path = source.add(detail_responses=[response(2, imdb_id="tt2", original_title="Lost")])
+    pace = Pace(files_per_batch=1)
+    with stopped_before_publishing(films.LIVE_MART, version=2):
+        streaming.stream_film_mart(spark, path, lake.root, pace)
+    assert rows_of(lake.read(films.LIVE_MART)) == [(1, "Won", None, None, None, None, 1)]
+    source.add(award_nominations=[nomination("Won")])
+    mart = streaming.stream_film_mart(spark, path, lake.root, pace)
+    assert rows_of(mart, "id_filme", "diretor", "qtd_oscar") == [(1, None, 2), (2, "Di", None)]
 
 
 def test_a_late_response_does_not_revive_a_withdrawn_film(spark, source, lake):
@@ -64,6 +102,16 @@ def test_a_late_response_joins_two_sessions(spark, source, lake):
     assert sessions_after(first, failure(1, 10, 429)) == [(1, at(0), at(20), 3, 2)]
 
 
+def test_a_response_rewrites_only_its_neighbouring_sessions_across_midnight(spark, source, lake):
+    polls = [response(1, minute) for minute in range(-10, 5 * DAY, 20)]
+    streaming.stream_retry_sessions(spark, source.add(detail_responses=polls), lake.root)
+    path = source.add(detail_responses=[response(1, 2 * DAY)])
+    sessions = streaming.stream_retry_sessions(spark, path, lake.root)
+    assert_matches_sql(sessions, streaming.stream_retry_sessions, path)
+    written = rows_of(last_written(lake.table(collector.SESSION_TABLE)), "first_at", "attempts")
+    assert written == [*[(at(2 * DAY - 10), 3)] * 2, (at(2 * DAY + 10), 0)]
+
+
 def test_a_small_batch_writes_few_files_however_wide_shuffles_are(spark, source, lake):
     path = source.add(detail_responses=[response(film) for film in range(300)])
     with settings(spark, {"spark.sql.shuffle.partitions": "100"}):
