@@ -3,6 +3,7 @@
 from martflow.plans.collection.film_requests import (
     detail_refresh_queue,
     failed_request_log,
+    harvest_to_requests,
     pending_film_requests,
 )
 from martflow.plans.collection.health import arrival_lateness, service_outages
@@ -16,6 +17,7 @@ __all__ = [
     "arrival_lateness",
     "detail_refresh_queue",
     "failed_request_log",
+    "harvest_to_requests",
     "list_harvest_resume",
     "oversized_listings",
     "page_request_plan",

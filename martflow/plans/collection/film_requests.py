@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,10 @@ from martflow.model.documents import (
 from martflow.model.offers import HEADER_ID
 from martflow.model.pages import listed_films, newest_harvest, pages
 from martflow.operators.ranking import RECENCY, latest_value_where
+from martflow.plans.landing.list_pages import land_film_list
 from martflow.sources.bodies import with_document
 from martflow.sources.inputs import read_input
+from martflow.sources.lake import open_lake
 from martflow.sources.schemas import FILM_ID_BODY
 
 # The catalogue service's requests for one film.
@@ -27,20 +29,31 @@ FILM_REQUESTS = {"details": "/movie/%s", "credits": "/movie/%s/credits?language=
 
 MAX_AGE_DAYS = 30
 
+CURRENT_LIST = "current_list"
+REQUEST_TABLE = "film_requests"
+
 _STORED_INPUTS = {"details": "film_details", "credits": "film_credits"}
 
 
-def owed_requests(
-    kind: str, wanted: DataFrame, stored: DataFrame, responses: DataFrame
-) -> DataFrame:
-    """The requests for the ``wanted`` id texts that have no stored or fetched document."""
-    done = stored.select("id").unionByName(usable_documents(responses, FILM_ID_BODY).select("id"))
-    done = done.select(F.col("id").cast("string").alias("id_filme")).distinct()
-    return wanted.join(done, "id_filme", "left_anti").select(
-        F.lit(kind).alias("kind"),
-        "id_filme",
-        F.format_string(FILM_REQUESTS[kind], "id_filme").alias("request"),
-    )
+def owed_requests(source: str, wanted: DataFrame) -> DataFrame:
+    """Each ``kind`` of ``request`` for which a wanted film has no stored or fetched document.
+
+    ``wanted`` has one row per ``id_filme``, as number or text. Its other columns are carried along.
+    """
+    read = partial(read_input, wanted.sparkSession, source)
+    film = F.col("id").cast(wanted.schema["id_filme"].dataType).alias("id_filme")
+
+    def owed(kind: str) -> DataFrame:
+        fetched = usable_documents(read(RESPONSE_INPUTS[kind]), FILM_ID_BODY)
+        done = read(_STORED_INPUTS[kind]).select(film).union(fetched.select(film)).distinct()
+        return wanted.join(done, "id_filme", "left_anti").select(
+            F.lit(kind).alias("kind"),
+            "id_filme",
+            F.format_string(FILM_REQUESTS[kind], "id_filme").alias("request"),
+            *wanted.drop("id_filme").columns,
+        )
+
+    return reduce(DataFrame.union, map(owed, FILM_KINDS))
 
 
 def pending_film_requests(spark: SparkSession, source: str) -> DataFrame:
@@ -48,14 +61,22 @@ def pending_film_requests(spark: SparkSession, source: str) -> DataFrame:
 
     Ids are compared as the list spells them, so stray text shows up here instead of vanishing.
     """
-    read = partial(read_input, spark, source)
-    listed = read("film_list").select(F.col("_c0").alias("id_filme"))
-    wanted = listed.where(F.col("id_filme") != HEADER_ID).distinct()
-    details, credits = (
-        owed_requests(kind, wanted, read(_STORED_INPUTS[kind]), read(RESPONSE_INPUTS[kind]))
-        for kind in FILM_KINDS
-    )
-    return details.unionByName(credits)
+    listed = read_input(spark, source, "film_list").select(F.col("_c0").alias("id_filme"))
+    return owed_requests(source, listed.where(F.col("id_filme") != HEADER_ID).distinct())
+
+
+def harvest_to_requests(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Carry the newest harvest through its list to the requests that its films still need.
+
+    The list is written as CSV and curated into the registered table ``current_list``. The requests
+    are stored for the collector as ``film_requests``, with how many providers offer each film.
+    """
+    lake = open_lake(spark, target)
+    harvested = land_film_list(lake, read_input(spark, source, "list_responses"))
+    lake.publish(CURRENT_LIST, harvested.hint("rebalance"))
+    by_film = spark.table(CURRENT_LIST).groupBy(F.col("id").alias("id_filme"))
+    wanted = by_film.agg(F.size(F.collect_set("streaming")).cast("bigint").alias("n_providers"))
+    return lake.table(REQUEST_TABLE).overwrite(owed_requests(source, wanted))
 
 
 def detail_refresh_queue(

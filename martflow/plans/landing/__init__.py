@@ -1,7 +1,12 @@
 """Jobs that turn raw responses and outside files into stored datasets."""
 
 from martflow.plans.landing.csv_tables import award_table_load, film_list_curation
-from martflow.plans.landing.documents import film_credits_landing, film_details_landing
+from martflow.plans.landing.documents import (
+    credits_dump_split,
+    film_credits_landing,
+    film_details_landing,
+    undeclared_detail_fields,
+)
 from martflow.plans.landing.list_pages import (
     film_list_harvest,
     page_response_triage,
@@ -13,6 +18,7 @@ from martflow.plans.landing.response_log import response_log_compaction
 __all__ = [
     "award_table_load",
     "catalog_registration",
+    "credits_dump_split",
     "film_credits_landing",
     "film_details_landing",
     "film_list_curation",
@@ -20,4 +26,5 @@ __all__ = [
     "page_response_triage",
     "page_results_expand",
     "response_log_compaction",
+    "undeclared_detail_fields",
 ]

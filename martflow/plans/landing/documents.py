@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from martflow.functions.variants import json_type
 from martflow.model.documents import is_usable
 from martflow.operators.ranking import RECENCY, latest
 from martflow.sources.bodies import with_document
 from martflow.sources.formats import JSON
-from martflow.sources.inputs import read_input
+from martflow.sources.inputs import read_input, source_folder
 from martflow.sources.lake import Lake, open_lake
-from martflow.sources.schemas import CREDITS_BODY, DETAILS_BODY
+from martflow.sources.schemas import CREDITS_BODY, DETAILS_BODY, FILM_ID_BODY
 from martflow.sources.scratch import cached
 from martflow.sources.tables import Table
 
@@ -24,6 +25,9 @@ DETAIL_DOCUMENTS = "detail_documents"
 DETAIL_FAILURES = "detail_failures"
 CREDIT_DOCUMENTS = "credit_documents"
 CREDIT_FAILURES = "credit_failures"
+WHOLE_DETAILS = "whole_details"
+DUMP_FOLDER = "credit_dumps"
+DUMPED_CREDITS = "dumped_credits"
 
 RESPONSES_PER_BUCKET = 250_000
 MIN_BUCKETS, MAX_BUCKETS = 8, 20_000
@@ -47,8 +51,8 @@ def land_details(lake: Lake, responses: DataFrame) -> DataFrame:
     """
     needed = math.ceil(responses.count() / RESPONSES_PER_BUCKET)
     buckets = min(max(needed, MIN_BUCKETS), MAX_BUCKETS)
-    with _logging_failures(responses, DETAILS_BODY, lake.table(DETAIL_FAILURES)) as documents:
-        filed = documents.withColumn("id_bucket", _bucket(F.col("id"), buckets))
+    with logging_failures(responses, DETAILS_BODY, lake.table(DETAIL_FAILURES)) as documents:
+        filed = latest(documents, "id").withColumn("id_bucket", _bucket(F.col("id"), buckets))
         return detail_documents_table(lake).overwrite(
             filed.hint("rebalance", "id_bucket"), notes={"buckets": buckets}
         )
@@ -65,8 +69,8 @@ def find_details(lake: Lake, film_id: int) -> DataFrame:
 
 def land_credits(lake: Lake, responses: DataFrame) -> DataFrame:
     """Store the latest usable credits of each film and log all unusable responses."""
-    with _logging_failures(responses, CREDITS_BODY, lake.table(CREDIT_FAILURES)) as documents:
-        return credit_documents_table(lake).overwrite(documents)
+    with logging_failures(responses, CREDITS_BODY, lake.table(CREDIT_FAILURES)) as documents:
+        return credit_documents_table(lake).overwrite(latest(documents, "id"))
 
 
 def film_details_landing(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -101,30 +105,60 @@ def film_credits_landing(spark: SparkSession, source: str, target: str | None =
     return stored.select("id", "fetched_at", *_credits_outline(), first_crew_name)
 
 
-def split_credit_dumps(dumps: DataFrame) -> DataFrame:
-    """One row per document, from rows whose ``value`` is a JSON array of credits documents.
+def undeclared_detail_fields(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Store each film's latest details whole, and list the fields that no schema declares.
 
-    Dump files give such rows with ``spark.read.text(path, wholetext=True)``. A damaged dump fails
-    the job, because skipping it would silently lose all of its films.
+    ``whole_details`` keeps the body as it was sent, so a field that the service adds is there
+    without any change here. Each value is returned as JSON text, beside its JSON type.
     """
-    documents = F.from_json("value", ArrayType(CREDITS_BODY), {"mode": "FAILFAST"})
-    return dumps.select(F.inline(documents))
+    lake, responses = open_lake(spark, target), read_input(spark, source, "detail_responses")
+    with logging_failures(responses, FILM_ID_BODY, lake.table(DETAIL_FAILURES), "body") as bodies:
+        stored = lake.table(WHOLE_DETAILS).overwrite(latest(bodies, "id"))
+    fields = F.explode_outer(F.from_json("body", "map<string, variant>")).alias("field", "value")
+    return (
+        stored.select("id", "fetched_at", fields)
+        .where(~F.col("field").isin(DETAILS_BODY.names))
+        .select(
+            "id",
+            "field",
+            "fetched_at",
+            json_type(F.col("value")).alias("json_type"),
+            F.coalesce(F.to_json("value"), F.lit("null")).alias("value_json"),
+        )
+    )
 
 
-def outline_credit_dumps(dumps: DataFrame) -> DataFrame:
-    """The film, list lengths and first cast name of every document in the dumps."""
-    return split_credit_dumps(dumps).select("id", *_credits_outline())
+def credits_dump_split(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store the files in ``credit_dumps``, each a JSON array of credits, as a row per document."""
+    dumps = spark.read.text(f"{source_folder(source)}/{DUMP_FOLDER}", wholetext=True)
+    return land_credit_dumps(open_lake(spark, target), dumps)
+
+
+def land_credit_dumps(lake: Lake, dumps: DataFrame) -> DataFrame:
+    """Store the documents of rows whose ``value`` is a JSON array of credits, and outline them.
+
+    A damaged dump fails the job, because skipping it would silently lose all of its films.
+    """
+    documents = F.from_json("value", ArrayType(CREDITS_BODY), {"mode": "FAILFAST"})
+    stored = lake.table(DUMPED_CREDITS).overwrite(dumps.select(F.inline(documents)))
+    return stored.select("id", *_credits_outline())
 
 
 @contextmanager
-def _logging_failures(responses: DataFrame, schema: StructType, log: Table) -> Iterator[DataFrame]:
-    """Log the unusable responses and yield each film's latest document, parsing bodies once."""
-    outcomes = with_document(responses, schema).select(
-        *RECENCY, "film_id", "http_status", F.when(is_usable(), F.col("document")).alias("document")
-    )
+def logging_failures(
+    responses: DataFrame, schema: StructType, log: Table, *carried: str
+) -> Iterator[DataFrame]:
+    """Log the unusable responses and yield the others' documents, parsing bodies once.
+
+    The documents have the arrival columns, the ``carried`` ones and the fields of ``schema``.
+    """
+    document = F.when(is_usable(), F.struct(*carried, "document.*")).alias("document")
+    outcomes = with_document(responses, schema).select(*RECENCY, "film_id", "http_status", document)
     with cached(outcomes):
         log.overwrite(outcomes.where("document IS NULL").drop("document").distinct())
-        yield latest(outcomes.where("document IS NOT NULL").select(*RECENCY, "document.*"), "id")
+        yield outcomes.where("document IS NOT NULL").select(*RECENCY, "document.*")
 
 
 def _bucket(film_id: Column, buckets: int) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,12 +58,23 @@ def harvested_listings(page_rows: DataFrame) -> DataFrame:
     return listed_films(page_rows).select("id", "title", F.col("provider").alias("streaming"))
 
 
-def land_film_list(lake: Lake, responses: DataFrame) -> DataFrame:
-    """Archive the newest harvest, set its failed responses aside and write its list as CSV."""
+def land_pages(
+    lake: Lake, responses: DataFrame, store: Callable[[DataFrame], object], *fields: str
+) -> None:
+    """Archive the newest harvest, set its failed responses aside and ``store`` its pages.
+
+    The pages have the results' ids and titles and the body's ``fields``. Bodies are parsed once.
+    """
     landed = archive_by_provider(lake, HARVEST_ARCHIVE, newest_harvest(responses))
-    with cached(triage(landed, "results.title")) as triaged:
+    with cached(triage(landed, "results.title", *fields)) as triaged:
         lake.table(HARVEST_QUARANTINE).overwrite(rejected(triaged))
-        harvested_list_table(lake).overwrite(harvested_listings(latest_pages(triaged)))
+        store(latest_pages(triaged))
+
+
+def land_film_list(lake: Lake, responses: DataFrame) -> DataFrame:
+    """Land the newest harvest, write its list as CSV and read that back."""
+    table = harvested_list_table(lake)
+    land_pages(lake, responses, lambda page_rows: table.overwrite(harvested_listings(page_rows)))
     return read_harvested_list(lake)
 
 

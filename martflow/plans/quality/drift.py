@@ -4,30 +4,17 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, VariantType
 
+from martflow.functions.variants import json_type
 from martflow.model.documents import RESPONSE_INPUTS, tagged_by_kind
 from martflow.operators.ranking import RECENCY
 from martflow.sources.bodies import with_document
 from martflow.sources.inputs import read_input
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: null, boolean, number, string, array or object."""
-    # Containers are recognised by a cast, since deriving their schema walks all of their content.
-    scalar_type = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull() | F.is_variant_null(value), "null")
-        .when(value.try_cast("array<variant>").isNotNull(), "array")
-        .when(value.try_cast("map<string,variant>").isNotNull(), "object")
-        .when(scalar_type == "STRING", "string")
-        .when(scalar_type == "BOOLEAN", "boolean")
-        .otherwise("number")
-    )
-
-
 def response_field_inventory(spark: SparkSession, source: str) -> DataFrame:
     """List each top-level field and JSON type in the responses, how often and when it was seen."""
     responses = tagged_by_kind(partial(read_input, spark, source), RESPONSE_INPUTS)

@@ -15,9 +15,8 @@ SPOT_CHECK_ID = "406563"
 _CATALOGUE_KEY = ["harvest_date", "provider"]
 
 
-def reconcile_counts(responses: DataFrame) -> DataFrame:
-    """Per harvest and provider, the films announced beside the results that landed."""
-    page_rows = pages(responses, "total_results")
+def reconcile_counts(responses: DataFrame, page_rows: DataFrame) -> DataFrame:
+    """Per harvest and provider asked for, the films that its pages announce and that they hold."""
     announced = (
         page_rows.groupBy(*LISTING_KEY)
         .agg(latest_value("total_results").alias("announced"))
@@ -44,7 +43,8 @@ def reconcile_counts(responses: DataFrame) -> DataFrame:
 
 def list_count_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Compare, for every harvest and provider, the films announced with the rows that landed."""
-    return reconcile_counts(read_input(spark, source, "list_responses"))
+    responses = read_input(spark, source, "list_responses")
+    return reconcile_counts(responses, pages(responses, "total_results"))
 
 
 def paging_repeats(spark: SparkSession, source: str) -> DataFrame:

@@ -4,6 +4,7 @@ from martflow.plans.reports.awards import (
     ambiguous_award_titles,
     award_match_by_year,
     award_title_near_match,
+    person_awards,
 )
 from martflow.plans.reports.catalogue import (
     approx_provider_people,
@@ -11,7 +12,12 @@ from martflow.plans.reports.catalogue import (
     provider_top_films,
 )
 from martflow.plans.reports.genres import approx_genre_quantiles, genre_affinity, genre_year_trends
-from martflow.plans.reports.harvests import availability_spells, catalogue_churn, popularity_movers
+from martflow.plans.reports.harvests import (
+    availability_spells,
+    catalogue_churn,
+    popularity_movers,
+    provider_moves,
+)
 from martflow.plans.reports.makers import (
     director_lead_partnerships,
     director_records,
@@ -36,7 +42,9 @@ __all__ = [
     "director_records",
     "genre_affinity",
     "genre_year_trends",
+    "person_awards",
     "popularity_movers",
+    "provider_moves",
     "provider_overlap",
     "provider_scorecard",
     "provider_top_films",

@@ -1,4 +1,4 @@
-"""Where matching awards to films by exact title goes wrong, and better matches."""
+"""Where matching awards to films by exact title goes wrong, better matches, and the nominees."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.films import release_year, release_year_text
+from martflow.functions.lists import chained, zipped
 from martflow.functions.text import four_digit_year, normalised_title
-from martflow.model.awards import wins, wins_per_title
-from martflow.model.films import current_films, identified, in_model_names
+from martflow.model.awards import MISSING_TITLE, is_win, wins, wins_per_title, without_headers
+from martflow.model.films import current_credits, current_films, identified, in_model_names
 from martflow.operators.fuzzy import nearest_texts
 from martflow.sources.inputs import read_input
 from martflow.sources.scratch import materialize
@@ -86,3 +87,31 @@ def award_title_near_match(spark: SparkSession, source: str) -> DataFrame:
     nearest = nearest_texts(probes.select("block", "probe"), known)
     suggestions = probes.join(nearest, ["block", "probe"], "left")
     return in_model_names(suggestions.select(*unmatched.columns, "match.*", "distance"))
+
+
+def person_awards(spark: SparkSession, source: str) -> DataFrame:
+    """Link nominees to the people credited on the nominated film, and count their nominations.
+
+    A nomination goes to a person only if nobody else has that name in the cast or crew of any film
+    of that title. Both sides are first reduced to one row per title and name.
+    """
+    key = ["original_title", "name"]
+    people = zipped(person_id=chained("cast.id", "crew.id"), name=chained("cast.name", "crew.name"))
+    credits = current_credits(read_input(spark, source, "film_credits"), people.alias("people"))
+    unambiguous = (
+        current_films(read_input(spark, source, "film_details"), "original_title")
+        .join(credits, "id")
+        .select("original_title", F.inline("people"))
+        .groupBy(key)
+        .agg(F.min("person_id").alias("person_id"), F.max("person_id").alias("last_id"))
+        .where("person_id = last_id")
+    )
+    nominated = (
+        without_headers(read_input(spark, source, "award_nominations"))
+        .where(F.col("_c5") != MISSING_TITLE)
+        .groupBy(F.col("_c5").alias("original_title"), F.col("_c4").alias("name"))
+        .agg(F.count("*").alias("nominations"), F.count_if(is_win()).alias("wins"))
+    )
+    totals = (F.sum(name).alias(name) for name in ("nominations", "wins"))
+    by_person = nominated.join(unambiguous, key).groupBy("person_id")
+    return by_person.agg(F.min("name").alias("person_name"), *totals)

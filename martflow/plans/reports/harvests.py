@@ -52,10 +52,8 @@ def availability_spells(spark: SparkSession, source: str) -> DataFrame:
 def catalogue_churn(spark: SparkSession, source: str) -> DataFrame:
     """Count the films that each provider gained, lost and brought back in every harvest."""
     responses = read_input(spark, source, "list_responses")
-    moves = F.expr("stack(2, first, true, last + 1, false) AS (harvest, arrives)")
     changes = (
-        numbered_spells(responses)
-        .select("provider", "spell", moves)
+        _arrivals_and_departures(responses)
         .groupBy("provider", "harvest")
         .agg(
             F.count_if("arrives").alias("added"),
@@ -79,6 +77,35 @@ def catalogue_churn(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def provider_moves(spark: SparkSession, source: str) -> DataFrame:
+    """Count the films that left one provider and appeared at another between two harvests.
+
+    A film that leaves or joins several providers at once counts for each pair of them.
+    """
+    responses = read_input(spark, source, "list_responses")
+    provider, arrives, harvest = F.col("provider"), F.col("arrives"), F.col("harvest")
+    return (
+        _arrivals_and_departures(responses)
+        .groupBy("id", "harvest")
+        .agg(
+            F.collect_list(F.when(~arrives, provider)).alias("left"),
+            F.collect_list(F.when(arrives, provider)).alias("joined"),
+        )
+        .withColumn("from_provider", F.explode("left"))
+        .withColumn("to_provider", F.explode("joined"))
+        .groupBy("harvest", "from_provider", "to_provider")
+        .agg(F.count("*").alias("films"))
+        .withColumn("calendar", harvest_calendar(responses))
+        .select(
+            F.element_at("calendar", harvest).alias("harvest_date"),
+            F.element_at("calendar", harvest - 1).alias("previous_harvest"),
+            "from_provider",
+            "to_provider",
+            "films",
+        )
+    )
+
+
 def popularity_movers(spark: SparkSession, source: str, limit: int = TOP_MOVERS) -> DataFrame:
     """Find each provider's twenty films whose popularity grew most since the previous harvest."""
     responses = read_input(spark, source, "list_responses")
@@ -97,3 +124,9 @@ def popularity_movers(spark: SparkSession, source: str, limit: int = TOP_MOVERS)
     chart = ["provider", "harvest_date"]
     top = top_per_group(rising, chart, [F.desc("growth"), F.asc("id")], limit)
     return top.select(*chart, "place", "id", "popularity", "previous_popularity", "growth")
+
+
+def _arrivals_and_departures(responses: DataFrame) -> DataFrame:
+    """For each spell, the ``harvest`` in which the film ``arrives`` and the first without it."""
+    ends = "stack(2, first, true, last + 1, false) AS (harvest, arrives)"
+    return numbered_spells(responses).selectExpr("id", "provider", "spell", ends)

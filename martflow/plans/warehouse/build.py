@@ -13,50 +13,64 @@ from martflow.model.films import billing, identified
 from martflow.model.pages import newest_harvest
 from martflow.operators.ranking import RECENCY, greatest_row
 from martflow.plans.landing.documents import (
+    CREDIT_DOCUMENTS,
+    DETAIL_DOCUMENTS,
     credit_documents_table,
     detail_documents_table,
     land_credits,
     land_details,
 )
 from martflow.plans.landing.list_pages import (
+    HARVESTED_LIST,
     harvested_list_table,
-    land_film_list,
-    read_harvested_list,
+    harvested_listings,
+    land_pages,
 )
 from martflow.plans.quality.listings import reconcile_counts
-from martflow.plans.warehouse.availability import FACT_TABLE, build_fact, provider_table
+from martflow.plans.warehouse.availability import (
+    FACT_TABLE,
+    PROVIDER_TABLE,
+    build_fact,
+    provider_table,
+)
 from martflow.plans.warehouse.genres import GENRE_TABLE, build_genre_bridge
-from martflow.plans.warehouse.mart import MART_TABLE, build_mart, enrich
+from martflow.plans.warehouse.mart import MART_TABLE, build_mart, enrich, grain_notes
 from martflow.session import run_together
 from martflow.sources import catalog
-from martflow.sources.inputs import fingerprint, read_input
+from martflow.sources.inputs import fingerprints, read_input
 from martflow.sources.lake import Lake, open_lake
-from martflow.sources.tables import Table
+from martflow.sources.tables import Notes, Table
 
+LANDED_PAGES = "landed_pages"
 RECONCILIATION_TABLE = "list_reconciliation"
 SETTLED_DETAILS = "settled_details"
 
-_BUILD_INPUTS = (
-    "list_responses",
-    "detail_responses",
-    "credit_responses",
-    "film_details",
-    "film_credits",
-    "award_nominations",
-    "providers",
-)
+# What each stage's table is made from: inputs, and the tables of earlier stages.
+_NEEDS = {
+    LANDED_PAGES: ["list_responses"],
+    HARVESTED_LIST: [LANDED_PAGES],
+    RECONCILIATION_TABLE: [LANDED_PAGES],
+    DETAIL_DOCUMENTS: ["detail_responses"],
+    SETTLED_DETAILS: [DETAIL_DOCUMENTS, "film_details"],
+    CREDIT_DOCUMENTS: ["credit_responses"],
+    FACT_TABLE: [LANDED_PAGES, SETTLED_DETAILS, "providers", "award_nominations"],
+    MART_TABLE: [SETTLED_DETAILS, CREDIT_DOCUMENTS, "film_credits", "award_nominations"],
+    GENRE_TABLE: [SETTLED_DETAILS],
+    PROVIDER_TABLE: ["providers"],
+}
+_BUILD_INPUTS = sorted({name for needs in _NEEDS.values() for name in needs} - _NEEDS.keys())
 
 
 @dataclass(frozen=True)
 class Build:
-    """One build of a lake from inputs with a given fingerprint."""
+    """One build of a lake from inputs with given fingerprints."""
 
     lake: Lake
     inputs: dict[str, DataFrame]
-    fingerprint: str
+    fingerprints: dict[str, int]
 
     def stage(self, table: Table, write: Callable[[], object]) -> DataFrame:
-        """Fill ``table`` by calling ``write``, unless it already holds this build's result.
+        """Fill ``table`` by calling ``write``, unless nothing that it is made from has changed.
 
         A finished stage is recorded with its row count as the report ``build/<table>``.
         """
@@ -66,17 +80,13 @@ class Build:
             self.lake.report(f"build/{table.name}", record)
         return table.read()
 
-    def store(
-        self, table: Table, rows: Callable[[], DataFrame], expect_rows: int | None = None
-    ) -> DataFrame:
+    def store(self, table: Table, rows: Callable[[], DataFrame], **options: object) -> DataFrame:
         """A stage that overwrites ``table`` with ``rows``, which are built only if it runs."""
-        return self.stage(table, lambda: table.overwrite(rows(), expect_rows=expect_rows))
+        return self.stage(table, lambda: table.overwrite(rows(), **options))
 
-    def publish(
-        self, table: Table, rows: Callable[[], DataFrame], expect_rows: int | None = None
-    ) -> DataFrame:
+    def publish(self, table: Table, rows: Callable[[], DataFrame], **options: object) -> DataFrame:
         """Store a table and register it, even after a skip: a stop may have come in between."""
-        published = self.store(table, rows, expect_rows)
+        published = self.store(table, rows, **options)
         catalog.repoint(table.name, table)
         return published
 
@@ -84,37 +94,40 @@ class Build:
         record = self.lake.last_report(f"build/{table.name}")
         return bool(record) and table.exists() and self._stamp(table).items() <= record.items()
 
-    def _stamp(self, table: Table) -> dict[str, str | int]:
-        return {"inputs": self.fingerprint, "version": table.current().number}
+    def _stamp(self, table: Table) -> Notes:
+        made_from = {name: self._state(name) for name in _NEEDS[table.name]}
+        return {"made_from": made_from, "version": table.published().number}
+
+    def _state(self, name: str) -> int:
+        """An earlier stage's version, or an input's fingerprint."""
+        if name in _NEEDS:
+            return self.lake.table(name).published().number
+        return self.fingerprints[name]
 
 
-def lake_full_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def lake_full_build(
+    spark: SparkSession, source: str, target: str | None = None, change_grain: bool = False
+) -> DataFrame:
     """Land the list and the documents, then publish the provider, genre, film and fact tables.
 
-    Started again on unchanged inputs, it skips the stages that finished. Returns the offers of
-    known films as a reader of the published tables finds them.
+    Started again, it runs only the stages that didn't finish or whose own inputs have changed.
+    Returns the offers of known films as a reader of the published tables finds them.
     """
+    lake = open_lake(spark, target)
+    mart_notes = grain_notes(lake, ["id_filme"], change_grain)
     # Taken before the inputs are listed, so that a file arriving in between causes a new build.
-    seen = fingerprint(spark, source, _BUILD_INPUTS)
-    inputs = {name: read_input(spark, source, name) for name in _BUILD_INPUTS}
-    build = Build(open_lake(spark, target), inputs, seen)
-    listings, details, billings, _ = run_together(
-        spark, *(partial(step, build) for step in (_listings, _details, _billings, _reconciliation))
-    )
-    fact, mart = _publish_model(build, listings, details, billings)
+    seen = fingerprints(spark, source, _BUILD_INPUTS)
+    build = Build(lake, {name: read_input(spark, source, name) for name in _BUILD_INPUTS}, seen)
+    landed = run_together(spark, *(partial(step, build) for step in (_pages, _details, _billings)))
+    fact, mart = _publish_model(build, *landed, mart_notes)
     films = mart.select("id_filme", "nome_filme", "estudio", "protagonista", "diretor", "qtd_oscar")
     return fact.select("id_filme", "id_streaming", "valor_streaming").join(films, "id_filme")
 
 
-def _listings(build: Build) -> DataFrame:
-    land = partial(land_film_list, build.lake, build.inputs["list_responses"])
-    build.stage(harvested_list_table(build.lake), land)
-    return read_harvested_list(build.lake)
-
-
-def _reconciliation(build: Build) -> DataFrame:
-    counts = partial(reconcile_counts, newest_harvest(build.inputs["list_responses"]))
-    return build.store(build.lake.table(RECONCILIATION_TABLE), counts)
+def _pages(build: Build) -> DataFrame:
+    table, responses = build.lake.table(LANDED_PAGES), build.inputs["list_responses"]
+    land = partial(land_pages, build.lake, responses, table.overwrite, "total_results")
+    return build.stage(table, land)
 
 
 def _details(build: Build) -> DataFrame:
@@ -140,21 +153,25 @@ def _prefer_landed(landed: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _publish_model(
-    build: Build, listings: DataFrame, details: DataFrame, billings: DataFrame
+    build: Build, page_rows: DataFrame, details: DataFrame, billings: DataFrame, mart_notes: Notes
 ) -> tuple[DataFrame, DataFrame]:
     lake, providers = build.lake, build.inputs["providers"]
-    nominations = build.inputs["award_nominations"]
+    nominations, listings = build.inputs["award_nominations"], harvested_listings(page_rows)
 
     def films() -> DataFrame:
         enriched = enrich(details.select("id", "original_title"), billings, nominations)
         return build_mart(enriched, details, key="id")
 
     offers = partial(build_fact, listings, providers, details, nominations)
+    counts = partial(reconcile_counts, newest_harvest(build.inputs["list_responses"]), page_rows)
+    mart_options = {"expect_rows": details.count(), "notes": mart_notes}
     fact, mart, *_ = run_together(
         lake.spark,
         lambda: build.publish(lake.table(FACT_TABLE), offers),
-        lambda: build.publish(lake.table(MART_TABLE), films, expect_rows=details.count()),
+        lambda: build.publish(lake.table(MART_TABLE), films, **mart_options),
         lambda: build.publish(lake.table(GENRE_TABLE), partial(build_genre_bridge, details)),
         lambda: build.publish(provider_table(lake), lambda: providers),
+        lambda: build.store(harvested_list_table(lake), lambda: listings),
+        lambda: build.store(lake.table(RECONCILIATION_TABLE), counts),
     )
     return fact, mart

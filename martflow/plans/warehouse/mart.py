@@ -10,8 +10,9 @@ from martflow.model.awards import with_award_counts
 from martflow.model.films import billing, current_credits, identified, in_model_names, titled_films
 from martflow.operators.joins import KeyCensus, skew_join, skew_join_stored
 from martflow.sources.inputs import read_input
-from martflow.sources.lake import open_lake
+from martflow.sources.lake import Lake, open_lake
 from martflow.sources.scratch import materialize
+from martflow.sources.tables import Notes
 
 MART_TABLE = "detalhe_filme"
 
@@ -55,18 +56,39 @@ def build_mart(enriched: DataFrame, details: DataFrame, key: str) -> DataFrame:
     return in_model_names(mart)
 
 
-def film_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def grain_notes(lake: Lake, grain: list[str], change_grain: bool) -> Notes:
+    """Notes that say what a row of the mart stands for. Changing that has to be asked for."""
+    published = lake.table(MART_TABLE).notes().get("grain", grain)
+    if published != grain and not change_grain:
+        raise ValueError(
+            f"{MART_TABLE} has one row per {published}, and would get one per {grain}. "
+            "Pass change_grain if that is intended."
+        )
+    return {"grain": grain}
+
+
+def publish_mart(
+    lake: Lake, details: DataFrame, credits: DataFrame, nominations: DataFrame, change_grain: bool
+) -> DataFrame:
+    """Publish the mart of stored copies, with one row per film id and title."""
+    notes = grain_notes(lake, ["id_filme", "nome_filme"], change_grain)
+    chosen = materialize(titled_films(details).drop("fetched_at"))
+    enriched = enrich(chosen, current_credits(credits, *billing()), nominations)
+    mart = build_mart(enriched, details, key="landing_id")
+    return lake.publish(MART_TABLE, mart, expect_rows=chosen.count(), notes=notes)
+
+
+def film_mart(
+    spark: SparkSession, source: str, target: str | None = None, change_grain: bool = False
+) -> DataFrame:
     """Build the film mart and publish it as ``detalhe_filme``.
 
     The new mart replaces the old one, schema included, only if it has exactly one row for each
     deduplicated film. Until then, and after any failure, readers see the previous mart.
     """
-    details = read_input(spark, source, "film_details")
-    billings = current_credits(read_input(spark, source, "film_credits"), *billing())
-    chosen = materialize(titled_films(details).drop("fetched_at"))
-    enriched = enrich(chosen, billings, read_input(spark, source, "award_nominations"))
-    mart = build_mart(enriched, details, key="landing_id")
-    return open_lake(spark, target).publish(MART_TABLE, mart, expect_rows=chosen.count())
+    names = ("film_details", "film_credits", "award_nominations")
+    inputs = (read_input(spark, source, name) for name in names)
+    return publish_mart(open_lake(spark, target), *inputs, change_grain)
 
 
 def mart_step_counts(spark: SparkSession, source: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from martflow.plans import collection, quality
+from martflow.plans import collection, landing, quality
+from martflow.sources.inputs import with_tables
 from tests.comparison import assert_matches_sql, rows_of
 from tests.inputs import (
     at,
@@ -116,3 +117,25 @@ def test_null_conflicts_with_zero_but_zero_not_with_negative_zero(spark, source)
     copies = [details(1, budget=0, vote_average=0.0), details(1, vote_average=-0.0)]
     path = source.add(film_details=[*copies, details(2), details(2)])
     assert rows_of(quality.detail_copy_conflicts(spark, path)) == [(1, "budget", 2, 2, 1)]
+
+
+def test_a_harvested_film_reaches_the_pending_requests_through_the_lake(spark, source, lake):
+    path = source.add(list_responses=[list_response(page_body(7))], film_details=[details(7)])
+    landing.film_list_harvest(spark, path, lake.root)
+    harvested = with_tables(path, film_list=f"{lake.root}/harvested_list")
+    landing.film_list_curation(spark, harvested, lake.root)
+    curated = with_tables(path, film_list=f"{lake.root}/curated_list")
+    owed = rows_of(collection.pending_film_requests(spark, curated))
+    assert owed == [("credits", "7", "/movie/7/credits?language=en-US")]
+
+
+def test_a_newer_harvest_replaces_the_stored_requests(spark, source, lake):
+    def requests_after(**tables: list[dict]) -> list[tuple]:
+        collection.harvest_to_requests(spark, source.add(**tables), lake.root)
+        return rows_of(lake.read("film_requests"), "kind", "id_filme", "n_providers")
+
+    first = [list_response(page_body(1, 1)), list_response(page_body(1), provider="9")]
+    assert requests_after(list_responses=first, film_details=[details(1)]) == [("credits", 1, 2)]
+    second = [list_response(page_body(2), harvest=1)]
+    owed = requests_after(list_responses=second, credit_responses=[response(2)])
+    assert owed == [("details", 2, 1)]

@@ -113,18 +113,32 @@ def test_credits_can_be_restarted_but_not_overwritten(spark, source, lake):
     assert rows_of(lake.table(documents.CREDIT_FAILURES).read(), "http_status") == [(429,)]
 
 
-def test_a_dump_gives_a_row_for_each_document(spark, tmp_path):
-    film = {"id": 1, "cast": [actor(1, "Ann")], "crew": []}
-    (tmp_path / "first.json").write_text(json.dumps([film, film, {}], indent=2))
-    (tmp_path / "second.json").write_text("[]")
-    outline = documents.outline_credit_dumps(spark.read.text(str(tmp_path), wholetext=True))
+def test_a_dump_gives_a_row_for_each_document(spark, tmp_path, lake):
+    film, folder = {"id": 1, "cast": [actor(1, "Ann")], "crew": []}, tmp_path / "credit_dumps"
+    folder.mkdir()
+    (folder / "first.json").write_text(json.dumps([film, film, {}], indent=2))
+    (folder / "second.json").write_text("[]")
+    outline = landing.credits_dump_split(spark, str(tmp_path), lake.root)
     assert rows_of(outline) == [(None, None, None, None), (1, 1, 0, "Ann"), (1, 1, 0, "Ann")]
+    assert lake.read(documents.DUMPED_CREDITS).columns == ["id", "cast", "crew"]
 
 
-def test_a_damaged_dump_is_not_skipped(spark):
+def test_a_damaged_dump_is_not_skipped(spark, lake):
     dumps = frame(spark, "value string", [('[{"id": 1}, {"i',)])
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
-        documents.split_credit_dumps(dumps).collect()
+        documents.land_credit_dumps(lake, dumps)
+
+
+def test_undeclared_fields_of_the_latest_document_keep_their_whole_values(spark, source, lake):
+    further = {"ID": "7", "é": None, "nested": {"a": [None, {"b": None}], "c": 1.5}}
+    newest = response(1, 5, runtime=90, **further)
+    responses = [response(1, 0, dropped=True), newest, newest, failure(1, 9, 500), response(2)]
+    path = source.add(detail_responses=responses)
+    fields = rows_of(landing.undeclared_detail_fields(spark, path, lake.root))
+    assert {field: json.loads(value) for _, field, _, _, value in fields} == further
+    assert [kind for *_, kind, _ in fields] == ["string", "object", "null"]
+    assert rows_of(lake.read(documents.WHOLE_DETAILS), "id", "body")[0] == (1, newest["body"])
+    assert rows_of(lake.read(documents.DETAIL_FAILURES), "film_id", "http_status") == [(1, 500)]
 
 
 def test_compaction_archives_each_response_once_in_one_file_per_day(spark, source, lake):

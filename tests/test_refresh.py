@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from martflow.plans import refresh
+import pytest
+
+from martflow.plans import landing, refresh
 from martflow.plans.refresh.credits import ENTRY_TABLE
 from martflow.plans.refresh.details import FILM_TABLE
 from martflow.plans.refresh.film_list import OFFER_TABLE
-from martflow.plans.refresh.mart import STATE_TABLE
+from martflow.plans.refresh.mart import FILE_LEDGER, STATE_TABLE
+from martflow.plans.refresh.registered import mart_from_catalog
 from martflow.sources.tables import Table
 from tests.comparison import rows_of
 from tests.inputs import (
     actor,
+    at,
     cast_of,
     credits,
     details,
@@ -19,17 +23,17 @@ from tests.inputs import (
     list_response,
     listing,
     named,
+    nomination,
     page_body,
     response,
 )
-from tests.probes import stopped_before_publishing
+from tests.probes import last_written, stopped_before_publishing
 
 MARCH = 29 * 24 * 60
 
 
 def last_written_ids(table: Table) -> list[int]:
-    newest_part = table.spark.read.parquet(f"{table.path}/{table.current().parts[-1]}")
-    return [film for (film,) in rows_of(newest_part, "id")]
+    return [film for (film,) in rows_of(last_written(table), "id")]
 
 
 def test_list_merge_flags_missing_offers_and_deletes_none(spark, source, lake):
@@ -91,6 +95,7 @@ def test_credit_merge_can_empty_a_film_and_is_not_undone_by_older_credits(spark,
 
 
 def test_incremental_mart_takes_up_late_arrivals_and_rewrites_only_their_films(spark, source, lake):
+    late = details(1, 1, vote_average=7.0)
     early = [details(film, vote_average=5.0) for film in (1, 2, 3)]
     path = source.add(film_details=[*early, details(2, MARCH, vote_average=6.0), details(4, MARCH)])
     table = lake.keyed_table(STATE_TABLE, "id")
@@ -102,14 +107,61 @@ def test_incremental_mart_takes_up_late_arrivals_and_rewrites_only_their_films(s
         assert outcomes == [(1, "same"), (2, "changed"), (3, "same"), (4, "new")]
         assert (table.current().number, last_written_ids(table)) == (2, [2, 4])
 
-    late = details(1, 1, vote_average=7.0)
+    # This file appears last, though it has the lowest landing number and an old time.
     source.add(film_details=[late], film_credits=[credits(3, crew=[director(9, "Di")])])
     films = refresh.film_mart_incremental(spark, path, lake.root)
     assert last_written_ids(table) == [1, 3]
-    assert table.notes()["details"]["landing_id"] == late["landing_id"]
+    assert lake.read(FILE_LEDGER).count() == 3
+    for published in (lake.read(STATE_TABLE), spark.table(STATE_TABLE)):
+        assert rows_of(published) == rows_of(films.drop("outcome"))
     assert rows_of(films, "id_filme", "nota", "diretor") == [
         (1, 7.0, None),
         (2, 6.0, None),
         (3, 5.0, "Di"),
         (4, None, None),
     ]
+
+
+@pytest.mark.parametrize("registered_as_json", [False, True])
+def test_registered_tables_get_each_response_once(spark, source, lake, registered_as_json):
+    fetched = response(1, 5, imdb_id="tt1", original_title="Film 1", revenue=2)
+    # The stored copy has the same time and the same landing number, in a sequence of its own.
+    stored = details(1, 5, revenue=1) | {"landing_id": fetched["landing_id"]}
+    path = source.add(
+        film_details=[stored, details(2)],
+        detail_responses=[fetched, fetched, failure(2, 9, 404)],
+        credit_responses=[response(2, crew=[director(9, "Di")])],
+        award_nominations=[nomination("Film 1")],
+    )
+    if registered_as_json:
+        landing.catalog_registration(spark, path, lake.root)
+    with stopped_before_publishing("d_creditos", version=2):
+        refresh.registered_lake_refresh(spark, path, lake.root)
+    for _ in range(2):
+        films = refresh.registered_lake_refresh(spark, path, lake.root)
+        found = rows_of(films, "id_filme", "receita", "diretor", "qtd_oscar")
+        assert found == [(1, 2, None, 1), (2, None, "Di", None)]
+        assert (spark.table("d_filmes").count(), spark.table("d_creditos").count()) == (3, 1)
+    assert rows_of(lake.read("detail_failures"), "film_id", "http_status") == [(2, 404)]
+
+    spark.table("d_filmes").where("id = 2").createOrReplaceTempView("other_films")
+    mart_from_catalog(lake, "other_films", "d_creditos", "oscar")
+    assert rows_of(spark.table("detalhe_filme"), "id_filme") == [(2,)]
+
+
+def test_a_purge_archives_whole_rows_once_and_keeps_all_others(spark, source, lake):
+    gone = [failure(film, 5, 404) for film in (1, 2, 3, 4)]
+    path = source.add(
+        detail_responses=[*gone, failure(1, 6, 500), response(2, 6), failure(5, 5, 500)],
+        film_details=[details(1, 5), details(2), details(3, 6), details(None)],
+        film_credits=[credits(1), credits(5)],
+        film_list=[listing(1), listing(1), listing("01"), listing(None), listing(2)],
+    )
+    with stopped_before_publishing("kept_film_list", version=2):
+        refresh.withdrawn_film_purge(spark, path, lake.root)
+    for _ in range(2):
+        purged = refresh.withdrawn_film_purge(spark, path, lake.root)
+        assert rows_of(purged) == [(1, at(5), 2, 1, 1), (4, at(5), 0, 0, 0)]
+        for name in ("film_list", "film_details", "film_credits"):
+            both = lake.read(f"kept_{name}").union(lake.read(f"withdrawn_{name}"))
+            assert rows_of(both) == rows_of(spark.read.parquet(f"{path}/{name}.parquet"))

@@ -7,10 +7,11 @@ from pathlib import Path
 
 import pytest
 
-from martflow.plans import quality, warehouse
+from martflow.plans import landing, quality, warehouse
 from martflow.plans.quality.details import DETAILS_QUARANTINE, VALID_DETAILS
 from martflow.plans.warehouse import mart
 from martflow.plans.warehouse.export import EXPORT_TABLE
+from martflow.sources.inputs import with_tables
 from martflow.sources.tables import RowCountError
 from tests.comparison import assert_matches_sql, rows_of
 from tests.inputs import (
@@ -171,7 +172,45 @@ def test_full_build_resumes_after_a_stop_and_notices_new_input(spark, source, ca
     for name in ("d_streaming", "d_genero", "detalhe_filme", "f_disponibilidade"):
         assert lake.last_report(f"build/{name}")["rows"] == spark.table(name).count()
 
+    finished = versions()
+    warehouse.lake_full_build(spark, source.add(providers=[provider("15")]), lake.root)
+    assert versions() == finished | {"d_streaming": 2, "f_disponibilidade": 2}
+
     source.add(detail_responses=[response(1, imdb_id="tt1", original_title="Twin")])
     offers = warehouse.lake_full_build(spark, catalogue, lake.root)
     assert_matches_sql(offers, warehouse.lake_full_build, catalogue)
     assert rows_of(offers, *ENRICHMENT)[0] == (1, "Twin", None, "Ann", "Di", 2)
+
+
+def test_the_marts_grain_changes_only_on_request(spark, catalogue, lake):
+    warehouse.lake_full_build(spark, catalogue, lake.root)
+    with pytest.raises(ValueError, match="change_grain"):
+        warehouse.film_mart(spark, catalogue, lake.root)
+    assert warehouse.film_mart(spark, catalogue, lake.root, change_grain=True).count() == 5
+
+
+def test_jobs_read_registered_tables_by_name(spark, catalogue, lake):
+    landing.catalog_registration(spark, catalogue, lake.root)
+    names = {"film_details": "d_filmes", "film_credits": "d_creditos", "award_nominations": "oscar"}
+    from_names = warehouse.film_mart(spark, with_tables("/nowhere", **names))
+    assert_matches_sql(from_names, warehouse.film_mart, catalogue)
+    built = warehouse.lake_full_build(spark, with_tables(catalogue, **names))
+    assert_matches_sql(built, warehouse.lake_full_build, catalogue)
+
+
+def test_offers_carry_the_corrected_price_of_their_day(spark, source, lake):
+    log = [(1, 99.0), (1, 10.0), (2, 10.0), (3, 12.0), (3, 0.0), (9, 10.0)]
+    path = source.add(
+        provider_prices=[
+            {"entry_id": entry, "valid_from": week(number), **provider("14", price)}
+            for entry, (number, price) in enumerate(log)
+        ],
+        list_responses=[list_response(page_body(1, 1), harvest=number) for number in range(4)],
+    )
+    assert [row[1:] for row in rows_of(warehouse.price_history(spark, path, lake.root))] == [
+        (1, week(1), week(3), "Canal 14", 10.0, 2),
+        (2, week(3), week(9), "Canal 14", 12.0, 1),
+        (3, week(9), None, "Canal 14", 10.0, 0),
+    ]
+    offers = rows_of(spark.table("f_oferta_preco"), "harvest_date", "valor_streaming")
+    assert offers == [(week(0), None), (week(1), 10.0), (week(2), 10.0), (week(3), 12.0)]
