@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from martflow.sources.inputs import read_input, source_folder
 from martflow.sources.lake import Lake, open_lake
 from martflow.sources.schemas import CREDITS_BODY, DETAILS_BODY, FILM_ID_BODY
 from martflow.sources.scratch import cached
+from martflow.sources.sizes import shuffle_partitions
 from martflow.sources.tables import Table
 
 DETAIL_DOCUMENTS = "detail_documents"
@@ -47,15 +49,15 @@ def land_details(lake: Lake, responses: DataFrame) -> DataFrame:
     """Store the latest usable details of each film and log all unusable responses.
 
     A folder per film would mean billions of tiny files, so films share folders, whose number
-    grows with the input.
+    grows with the input. Folders use the hash by which Spark shuffles, so the shuffle that picks
+    the latest documents also gathers them by folder.
     """
-    needed = math.ceil(responses.count() / RESPONSES_PER_BUCKET)
-    buckets = min(max(needed, MIN_BUCKETS), MAX_BUCKETS)
+    needed = min(max(math.ceil(responses.count() / RESPONSES_PER_BUCKET), MIN_BUCKETS), MAX_BUCKETS)
+    width = shuffle_partitions(responses)
+    buckets = next(n for n in count(needed) if width % n == 0 or n % width == 0)
     with logging_failures(responses, DETAILS_BODY, lake.table(DETAIL_FAILURES)) as documents:
         filed = latest(documents, "id").withColumn("id_bucket", _bucket(F.col("id"), buckets))
-        return detail_documents_table(lake).overwrite(
-            filed.hint("rebalance", "id_bucket"), notes={"buckets": buckets}
-        )
+        return detail_documents_table(lake).overwrite(filed, notes={"hash_buckets": buckets})
 
 
 def find_details(lake: Lake, film_id: int) -> DataFrame:
@@ -63,7 +65,7 @@ def find_details(lake: Lake, film_id: int) -> DataFrame:
     table = detail_documents_table(lake)
     version = table.current()
     documents = table.read(version)
-    bucket = _bucket(F.lit(film_id), version.notes["buckets"])
+    bucket = _bucket(F.lit(film_id), version.notes["hash_buckets"])
     return documents.where((F.col("id_bucket") == bucket) & (F.col("id") == film_id))
 
 
@@ -162,7 +164,7 @@ def logging_failures(
 
 
 def _bucket(film_id: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(film_id.cast("bigint")), F.lit(buckets))
+    return F.pmod(F.hash(film_id.cast("bigint")), F.lit(buckets))
 
 
 def _credits_outline() -> list[Column]:

@@ -14,6 +14,8 @@ from martflow.sources.tables import Table
 
 RESPONSE_ARCHIVE = "response_archive"
 
+RESPONSES_PER_BLOCK = 100_000
+
 _DAY_KEY = ("kind", "fetch_date")
 _RESPONSE_KEY = [*_DAY_KEY, "landing_id"]
 
@@ -26,16 +28,27 @@ def response_archive_table(lake: Lake) -> Table:
 def archive_responses(archive: Table, responses: DataFrame) -> None:
     """Add the responses that the archive lacks, each once, in few files per kind and day.
 
-    A busy day is split over several tasks and files. The new files become visible only after
-    their rows were counted, and the collector's own files are left alone.
+    A busy day is split by landing number over several tasks and files. The new files become
+    visible only after their rows were counted, and the collector's own files are left alone.
     """
     dated = responses.withColumn("fetch_date", F.col("fetched_at").cast("date"))
-    missing = dated.dropDuplicates(_RESPONSE_KEY)
+    content = F.struct(*dated.drop(*_RESPONSE_KEY).columns)
+    copies = dated.select(*_RESPONSE_KEY, content.alias("content"), F.lit(True).alias("new"))
     if archive.exists():
         first_day = dated.agg(F.min("fetch_date")).first()[0]
         archived = archive.read().where(F.col("fetch_date") >= F.lit(first_day))
-        missing = missing.join(archived, _RESPONSE_KEY, "left_anti")
-    archive.append(missing.hint("rebalance", *_DAY_KEY), expect_rows=missing.count())
+        copies = copies.union(archived.selectExpr(*_RESPONSE_KEY, "NULL", "false"))
+    # One shuffle brings together a response's copies, its archived key and its file's other rows.
+    missing = (
+        copies.withColumn("block", F.expr(f"landing_id div {RESPONSES_PER_BLOCK}"))
+        .repartition(*_DAY_KEY, "block")
+        .groupBy(*_RESPONSE_KEY, "block")
+        .agg(F.first("content").alias("content"), F.every("new").alias("new"))
+        .where("new")
+        .select(*_RESPONSE_KEY, "content.*")
+        .select(dated.columns)
+    )
+    archive.append(missing, expect_rows=missing.count())
 
 
 def compact_responses(lake: Lake, responses: DataFrame) -> DataFrame:

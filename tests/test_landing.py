@@ -12,7 +12,7 @@ from martflow.plans import landing
 from martflow.plans.landing import csv_tables, documents, list_pages, response_log
 from tests.comparison import rows_of
 from tests.inputs import actor, at, failure, frame, list_response, named, page_body, response
-from tests.probes import physical_plan, stopped_before_publishing
+from tests.probes import physical_plan, settings, stopped_before_publishing
 
 CUT_OFF = '{"results": [{"id": 9}, {"i'
 SERVICE_ERROR = '{"success": false, "status_message": "Slow down"}'
@@ -100,6 +100,14 @@ def test_details_survive_a_stop_and_are_found_by_id_in_one_folder(spark, source,
     assert "PartitionFilters: [isnotnull(id_bucket" in physical_plan(found)
 
 
+def test_one_shuffle_gathers_details_by_folder(spark, source, lake):
+    path = source.add(detail_responses=[response(film) for film in range(900)])
+    wide = {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, wide):
+        files = landing.film_details_landing(spark, path, lake.root).inputFiles()
+    assert (len(files), len({Path(file).parent for file in files})) == (20, 10)
+
+
 def test_credits_can_be_restarted_but_not_overwritten(spark, source, lake):
     cast = [actor(2, "Zed"), None, actor(1, "Ann")]
     path = source.add(credit_responses=[response(1, cast=cast), failure(1, 5, 429)])

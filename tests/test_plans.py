@@ -47,6 +47,17 @@ def test_bodies_are_parsed_once(spark, tiny_source, job):
     assert physical_plan(job(spark, tiny_source)).count("from_json(") == 1
 
 
+def test_the_reconciliation_reuses_its_parsed_pages(spark, tiny_source):
+    counts = quality.list_count_reconciliation(spark, tiny_source)
+    counts.collect()
+    final_plan = physical_plan(counts).partition("== Initial Plan ==")[0]
+    assert final_plan.count("ReusedExchange") == 1 and final_plan.count("Scan parquet") == 2
+
+
+def test_all_leads_are_listed_from_one_scan_of_each_input(spark, tiny_source):
+    assert physical_plan(warehouse.film_leads_all(spark, tiny_source)).count("ReadSchema") == 2
+
+
 @pytest.mark.parametrize(
     ("job", "most"),
     [
