@@ -87,6 +87,7 @@ def fit_toxicity(
     *,
     neighbours: int = 10,
     min_evidence: float = 10.83,
+    min_lift: float = 16.0,
     max_examples: int = 20_000,
     max_bytes: int = 64 << 20,
 ) -> ToxicityModel:
@@ -94,13 +95,13 @@ def fit_toxicity(
 
     ``documents`` has ``doc_id`` and ``text``. ``labels`` has ``doc_id`` and ``label``, which is 1
     for toxic and 0 for harmless; other labels are ignored. Terms are words and their stems. Every
-    term counts that leans to toxic examples with a G statistic of ``min_evidence`` or more, and its
-    IDF is taken over all ``documents``. The default is the test's 0.1% level. Without toxic
-    examples, every text scores below 0.5.
+    term counts that is over ``min_lift`` times as common in toxic examples as in harmless ones,
+    with a G statistic of ``min_evidence`` or more (by default, the test's 0.1% level). Its IDF is
+    taken over all ``documents``. Without toxic examples, every text scores below 0.5.
     """
     labels = binary_labels(labels)
     drawn = materialize(labelled_examples(documents, labels, max_examples, max_bytes))
-    terms = _telling_terms(drawn, min_evidence)
+    terms = _telling_terms(drawn, min_evidence, min_lift)
     bag = map_texts(lambda texts: _bags(texts, terms)[0], "text", _BAG).alias("bag")
     idf = _inverse_frequencies(documents.select(bag), len(terms))
 
@@ -196,7 +197,7 @@ def _unit_vectors(bags: pa.StructArray, idf: np.ndarray) -> tuple[np.ndarray, ..
     return rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
 
 
-def _telling_terms(examples: DataFrame, min_evidence: float) -> pa.Array:
+def _telling_terms(examples: DataFrame, min_evidence: float, min_lift: float) -> pa.Array:
     """The terms, in alphabetical order, that toxic examples hold more often than chance allows."""
     toxic, total = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
     spelt = map_texts(lambda texts: _spelt(*_bags(texts)), "text", "array<string>")
@@ -208,7 +209,8 @@ def _telling_terms(examples: DataFrame, min_evidence: float) -> pa.Array:
     hits, uses = F.col("hits"), F.col("uses")
     apart = _log_likelihood(hits, uses) + _log_likelihood(toxic - hits, total - uses)
     evidence = 2 * (apart - _log_likelihood(F.lit(toxic), F.lit(total)))
-    telling = tallies.where((hits * total > uses * toxic) & (evidence >= min_evidence))
+    leans_toxic = hits * (total - toxic) > min_lift * (uses - hits) * toxic
+    telling = tallies.where(leans_toxic & (evidence >= min_evidence))
     return telling.select("term").toArrow()["term"].combine_chunks().drop_null().sort()
 
 
