@@ -25,7 +25,7 @@ _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea ti
 _ALWAYS_IMPLIED = frozenset("body head html".split())
 
 # An implied end tag never reaches beyond these.
-_SCOPES = CELLS | {"button", "caption", "object", "table", "template"}
+_SCOPES = CELLS | {"caption", "object", "table", "template"}
 
 # For a start tag: the open elements that it ends, and those that shield them.
 _IMPLIED_ENDS = {

@@ -32,6 +32,7 @@ RENDERINGS = {
     "<script>if (a<b) x = '</p>'</script><style>p{}</style><!-- <p>no -->yes": "yes",
     "<p hidden>no<p style='color:red; DISPLAY: none !important'>no<p>yes": "yes",
     "<div style='visibility:hidden'>no<b style='visibility:visible'>yes</b></div>": "yes",
+    "<div hidden><button>never closed</div>yes": "yes",
     "<details><summary>yes</summary>no</details><details open>too</details>": "yes\ntoo",
     "<template><td>no</template><dialog>no</dialog><noscript>no</noscript>yes": "yes",
     "<svg><title>no</title><path/><text>yes</text></svg>": "yes",
