@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 WHITESPACE = string.whitespace.encode()
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())

@@ -28,7 +28,7 @@ from martflow.llm.texts import chunks, encode_words, map_texts, readable
 from martflow.operators.joins import skew_join_stored
 from martflow.sources.scratch import materialize
 
-TALLY_ENTRIES = 500_000
+TALLY_ENTRIES = 300_000
 LONGEST_FREQUENT = 256
 
 # The pre-tokens of byte-level BPE: contractions, words, numbers, punctuation and white space.
