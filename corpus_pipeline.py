@@ -17,11 +17,11 @@ from martflow.llm.quality import quality_of
 from martflow.sources.scratch import materialize
 from martflow.sources.sizes import spread_over_cores
 
-MAIN_LANGUAGE_SHARE = 0.5
+MAIN_LANGUAGE_SHARE = 0.4
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents in which one language has at least half of the words.
+    """Keep the documents in which one language has 40% of the words, as even bilingual ones do.
 
     Null texts and those without a letter go. Languages are learnt from the documents' own ``lang``;
     if none has one, every text with a letter stays. Repeated rows stay or go together.
