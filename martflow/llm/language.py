@@ -31,7 +31,7 @@ LONGEST_STRETCH = 40
 STRETCHES_PER_CHAIN = 4
 PENALTY = 2.0
 SEGMENT_WORDS = 128
-BYTES_TIMES_LANGUAGES = 6 << 20
+BYTES_TIMES_LANGUAGES = 4 << 20
 
 _RESULT = """
     language string, score double, n_words long,
@@ -92,7 +92,7 @@ def language_of(model: LanguageModel, text: Column | str) -> Column:
     language, by the number of their first word. A text that is null or has no letter has no words,
     is ``und`` and scores 0. The result depends on the text alone.
     """
-    chunk_bytes = BYTES_TIMES_LANGUAGES // max(len(model.languages), 3)
+    chunk_bytes = BYTES_TIMES_LANGUAGES // max(len(model.languages), 4)
     return map_texts(partial(_identify, model), text, _RESULT, chunk_bytes)
 
 
@@ -188,7 +188,7 @@ def _forward(potentials: np.ndarray, first: np.ndarray, transitions: np.ndarray)
     count, labels = potentials.shape
     spare = -count % SEGMENT_WORDS
     padded = np.pad(potentials, ((0, spare), (0, 0)), constant_values=1)
-    steps = padded.reshape(-1, SEGMENT_WORDS, labels).transpose(1, 2, 0)
+    steps = padded.reshape(-1, SEGMENT_WORDS, labels).transpose(1, 2, 0).copy()
     restarts = np.pad(first, (0, spare)).reshape(-1, SEGMENT_WORDS).T
     messages, handed = np.empty(steps.shape), np.ones((labels, steps.shape[2] + 1))
     stale = np.arange(steps.shape[2])
