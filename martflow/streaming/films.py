@@ -15,7 +15,7 @@ from martflow.model.film_state import (
     film_halves,
     merge_halves,
 )
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import skew_join_stored
 from martflow.operators.ranking import RECENCY, latest
 from martflow.sources.bodies import with_document
 from martflow.sources.inputs import fingerprints, read_input
@@ -87,6 +87,8 @@ def stream_film_mart(
 
 
 def _with_wins(states: DataFrame, wins: DataFrame) -> DataFrame:
-    titled = states.select("id", "details", "credits", "details.original_title")
-    counted = skew_join(titled, wins, ["original_title"], "left", spread_by=["id"])
-    return counted.drop("original_title")
+    """Add ``qtd_oscar``. With the states' size known, a small batch doesn't shuffle the wins."""
+    title = ["original_title"]
+    titled = materialize(states.select("id", "details", "credits", "details.original_title"))
+    needed = wins.join(titled.select(title).distinct(), title, "left_semi")
+    return skew_join_stored(titled, needed, title, "left", spread_by=["id"]).drop(*title)
