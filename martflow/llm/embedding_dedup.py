@@ -71,7 +71,7 @@ def near_duplicate_vectors(
         vectors.mapInArrow(place, f"{vectors.schema.toDDL()}, home long, cells array<long>")
     )
     members = placed.withColumn("pivot", F.explode("cells")).selectExpr(
-        "concat(pivot, ':', space) AS cell", "id", "pivot != home AS guest"
+        "concat(pivot, ':', space) AS cell", "id", "int(pivot != home) AS camp"
     )
     linked = materialize(
         with_tiles(members, F.lit(1 / block_rows))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -14,28 +15,28 @@ from martflow.operators.components import connected_components
 from martflow.operators.joins import skew_join_stored
 from martflow.sources.scratch import materialize
 
+CAMPS = 3
 LINKS_PER_TASK = 1_000_000
 
 
 def with_tiles(members: DataFrame, load: Column) -> DataFrame:
     """Spread the comparisons within each cell over tiles that hold two bounded blocks at most.
 
-    ``members`` is stored and has ``cell``, ``id`` and ``guest``; two guests are never compared.
-    ``load`` is the share of a block that a member takes up. Each member gets a ``block``, and a
-    row for every ``tile`` that it is needed in. A pair's blocks are those of exactly one tile,
-    and blocks of guests have the higher numbers.
+    ``members`` is stored and has ``cell``, ``id`` and a ``camp`` below ``CAMPS``. Members of one
+    camp aren't compared with each other, except in camp 0. ``load`` is the share of a block that a
+    member takes up. Each member gets a ``block``, numbered in the order of the camps, and a row for
+    every ``tile`` that it is needed in. A pair's two blocks are those of exactly one tile.
     """
-    guest = F.col("guest")
-    sizes = members.groupBy("cell").agg(
-        F.ceil(F.sum(F.when(~guest, load))).alias("hosts"),
-        F.ceil(F.sum(F.when(guest, load).otherwise(0))).alias("guests"),
-    )
-    hosted = materialize(sizes.where("hosts > 0"))
-    block = F.expr("if(guest, hosts + pmod(xxhash64(id), guests), pmod(xxhash64(id), hosts))")
+    blocks = (F.ceil(F.sum(F.when(F.col("camp") == n, load).otherwise(0))) for n in range(CAMPS))
+    borders = F.array(*accumulate(blocks, initial=F.lit(0))).alias("borders")
+    cells = materialize(members.groupBy("cell").agg(borders))
+    start, end, last = (F.expr(f"borders[{place}]") for place in ("camp", "camp + 1", CAMPS))
+    others_from = F.when(F.col("camp") == 0, start).otherwise(end)
+    partners = F.concat(_span(F.lit(0), start), _span(others_from, last))
     return (
-        skew_join_stored(members, hosted, ["cell"], "inner", spread_by=["id"])
-        .withColumn("block", block)
-        .withColumn("partner", F.expr("explode(sequence(0, hosts + if(guest, 0, guests) - 1))"))
+        skew_join_stored(members, cells, ["cell"], "inner", spread_by=["id"])
+        .withColumn("block", start + F.pmod(F.xxhash64("id"), end - start))
+        .withColumn("partner", F.explode(partners))
         .select(*members.columns, "block", F.sort_array(F.array("block", "partner")).alias("tile"))
     )
 
@@ -77,6 +78,11 @@ def with_groups(rows: DataFrame, originals: DataFrame, components: DataFrame) ->
     )
 
 
+def _span(start: Column, end: Column) -> Column:
+    """The numbers from ``start`` up to but not including ``end``; there may be none."""
+    return F.array_remove(F.sequence(start, end), end)
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting = []
     for batch in batches:

@@ -41,6 +41,7 @@ ENOUGH_OVERLAPS = 3
 MISS_CHANCE = 1e-7
 BLOCK_TEXTS = 1024
 BLOCK_SHINGLES = 500_000
+LOTS_PER_BLOCK = 16
 
 # 2 ** 64 divided by the golden ratio: an odd multiplier that mixes bits well.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -176,8 +177,9 @@ def _link_cells(
 ) -> DataFrame:
     """The components that the verified links within all cells form.
 
-    A large cell is first compared in overlapping blocks, which unites a mass of near copies in
-    linear time. Only the texts outside its largest group then meet all others, in tiles.
+    A cell larger than a block is first compared in small, overlapping lots, which unites a mass of
+    near copies in linear time. Of the rest, only the texts that could still link with another
+    group meet all the others.
     """
     load = 1 / BLOCK_TEXTS + F.least(F.col("size") / BLOCK_SHINGLES, F.lit(1))
     cells = members.groupBy("cell").agg(
@@ -199,24 +201,54 @@ def _link_cells(
             )
         )
 
-    two_blocks = F.array(*(F.pmod(F.xxhash64("id", F.lit(seed)), "blocks") for seed in (1, 2)))
-    in_blocks = members.withColumn("tile", F.explode(F.array_distinct(two_blocks)))
-    components = components_of(links_in(in_blocks.withColumn("component", F.col("id"))))
+    lots = F.when(F.col("blocks") > 1, LOTS_PER_BLOCK * F.col("blocks")).otherwise(1)
+    two_lots = F.array(*(F.pmod(F.xxhash64("id", F.lit(seed)), lots) for seed in (1, 2)))
+    in_lots = members.withColumn("tile", F.explode(F.array_distinct(two_lots)))
+    components = components_of(links_in(in_lots.withColumn("component", F.col("id"))))
     if cells.where("blocks > 1").isEmpty():
         return components
-    large = _around_largest_group(members.where("blocks > 1"), components)
-    rest = links_in(with_tiles(large, load))
+    large = members.where("blocks > 1").join(components, "id", "left")
+    large = materialize(large.withColumn("component", F.coalesce("component", "id")))
+    unsettled = materialize(_able_to_link(large, candidates, shingle_words, threshold))
+    rest = links_in(with_tiles(_around_largest_group(unsettled), load))
     return components if rest.isEmpty() else components_of(components.union(rest))
 
 
-def _around_largest_group(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Add each member's ``component`` so far, and make those of a cell's largest its guests."""
-    known = members.join(components, "id", "left")
-    known = materialize(known.withColumn("component", F.coalesce("component", "id")))
-    sizes = known.groupBy("cell", "component").count()
+def _able_to_link(
+    members: DataFrame, candidates: DataFrame, shingle_words: int, threshold: Fraction
+) -> DataFrame:
+    """Leave out the members with too many *private* shingles to be similar to another group.
+
+    Those are the shingles that all members of a ``component`` have, and no other member. This
+    removes the texts that fill in a template or add words of their own to a common passage.
+    """
+    grouped = key_set(members.select("id", "component"))
+    sets = map_texts(
+        lambda texts: pa.array(_shingle_sets(texts, shingle_words)), "text", "array<long>"
+    )
+    private = (
+        candidates.join(grouped, "id")
+        .select("component", F.explode_outer(sets).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("component"), F.max("component"), F.count("*"))
+        .toDF("shingle", "component", "last", "count")
+        .where("component = last")
+        .groupBy("component", "count")
+        .agg(F.count("*").alias("private"))
+        .join(grouped.groupBy("component").count(), ["component", "count"])
+    )
+    private = materialize(private.drop("count"))
+    counted = skew_join_stored(members, private, ["component"], "left", spread_by=["id"])
+    part, whole = threshold.as_integer_ratio()
+    return counted.where(f"{whole} * (size - coalesce(private, 0)) >= {part} * size")
+
+
+def _around_largest_group(members: DataFrame) -> DataFrame:
+    """Make each cell's largest ``component`` a camp, whose members needn't meet again."""
+    sizes = members.groupBy("cell", "component").count()
     largest = sizes.groupBy("cell").agg(F.max_by("component", "count").alias("largest"))
-    marked = skew_join_stored(known, materialize(largest), ["cell"], "inner", spread_by=["id"])
-    return marked.withColumn("guest", F.col("component") == F.col("largest"))
+    marked = skew_join_stored(members, materialize(largest), ["cell"], "inner", spread_by=["id"])
+    return marked.withColumn("camp", F.expr("int(component = largest)"))
 
 
 def _link_tile(
@@ -229,13 +261,14 @@ def _link_tile(
     """
     sets = _shingle_sets(tile["text"].combine_chunks(), shingle_words)
     sizes = np.array([len(values) for values in sets])
-    sketches, cutoffs = _ranked_sketches(sets)
+    sketches, cutoffs, shareable = _ranked_sketches(sets, sizes)
     before = tile["component"].to_numpy()
     after, retained = before.copy(), np.zeros(sketches.max() + 1, bool)
     part, whole = threshold.as_integer_ratio()
     for text in range(1, len(sets)):
-        sized_alike = whole * sizes.clip(max=sizes[text]) >= part * sizes.clip(min=sizes[text])
-        others = np.flatnonzero((sized_alike & (after != after[text]))[:text])
+        at_most = shareable.clip(max=shareable[text])
+        possible = whole * at_most >= part * (sizes + sizes[text] - at_most)
+        others = np.flatnonzero((possible & (after != after[text]))[:text])
         if not len(others):
             continue
         own, theirs = sketches[text, : sizes[text]], sketches[others]
@@ -255,14 +288,19 @@ def _jaccard(left: np.ndarray, right: np.ndarray) -> Fraction:
     return Fraction(common, len(merged) - common)
 
 
-def _ranked_sketches(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The sketches as padded rows of ranks, and the rank up to which each shows its whole set."""
-    sizes = np.array([len(values) for values in sets])
-    retained = np.concatenate([values[:SKETCH_VALUES] for values in sets])
-    distinct, ranks = np.unique(retained, return_inverse=True)
+def _ranked_sketches(sets: list[np.ndarray], sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Describe a tile's sets by the ranks of their values.
+
+    Gives the sketches as padded rows, the rank up to which each shows its whole set, and how many
+    of each set's values are in any other set.
+    """
+    distinct, ranks, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    starts = np.cumsum(sizes) - sizes
     sketches = np.full((len(sets), SKETCH_VALUES), len(distinct))
-    sketches[np.arange(SKETCH_VALUES) < sizes[:, None]] = ranks
-    return sketches, np.where(sizes > SKETCH_VALUES, sketches[:, -1], len(distinct) - 1)
+    retained = ranges(starts, sizes.clip(max=SKETCH_VALUES))
+    sketches[np.arange(SKETCH_VALUES) < sizes[:, None]] = ranks[retained]
+    cutoffs = np.where(sizes > SKETCH_VALUES, sketches[:, -1], len(distinct) - 1)
+    return sketches, cutoffs, np.add.reduceat(uses[ranks] > 1, starts, dtype=np.int64)
 
 
 def _sketch(texts: pa.Array, shingle_words: int) -> pa.StructArray:

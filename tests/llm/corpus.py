@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from random import Random
+from types import ModuleType
 
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.llm.groups import with_tiles
 from tests.inputs import frame
 
 SYLLABLES = {
@@ -59,6 +62,18 @@ def results(spark: SparkSession, result: Column, texts: Iterable[str | None]) ->
     return rows.toArrow().sort_by("doc_id")["value"].to_pylist()
 
 
+def counted_seats(operator: ModuleType, monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """Gets the number of rows each time that the operator spreads cells over tiles."""
+    seats = []
+
+    def counting(members: DataFrame, load: Column) -> DataFrame:
+        seats.append((tiles := with_tiles(members, load)).count())
+        return tiles
+
+    monkeypatch.setattr(operator, "with_tiles", counting)
+    return seats
+
+
 def smallest_reachable(count: int, links: Iterable[tuple[int, int]]) -> list[int]:
     groups = [{node} for node in range(count)]
     for one, other in links:

@@ -12,7 +12,14 @@ from martflow.llm import groups, minhash
 from martflow.llm.minhash import drop_near_duplicates, near_duplicate_texts
 from tests.comparison import rows_of
 from tests.inputs import frame
-from tests.llm.corpus import documents, edited, prose, smallest_reachable, with_clashing_columns
+from tests.llm.corpus import (
+    counted_seats,
+    documents,
+    edited,
+    prose,
+    smallest_reachable,
+    with_clashing_columns,
+)
 
 
 def all_pairs(texts: list[str | None], width: int, percent: int = 80) -> list[tuple]:
@@ -59,6 +66,15 @@ def test_masses_of_copies_and_a_common_passage_lose_no_link(spark, as_if_large,
     assert rows_of(found) == all_pairs(texts, 2)
 
 
+def test_near_copies_and_filled_in_templates_are_settled_in_linear_time(spark, monkeypatch):
+    seats, random = counted_seats(minhash, monkeypatch), Random(3)
+    popular, template = prose(random, 200), prose(random, 150, "st")
+    texts = [edited(random, popular, 1) for _ in range(4_000)]
+    texts += [f"{template} {prose(random, 50)}" for _ in range(4_000)]
+    kept = near_duplicate_texts(documents(spark, texts)).where("kept")
+    assert rows_of(kept, "doc_id") == [(row,) for row in (0, *range(4_000, 8_000))] and seats == [0]
+
+
 def test_odd_and_very_long_texts(spark):
     random = Random(2)
     opening, book = prose(random, 100_000), prose(random, 100_000, "st")
