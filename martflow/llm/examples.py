@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.llm.texts import readable
+from martflow.sources.schemas import DOUBLE, record
 from martflow.sources.scratch import materialize
 
 MAX_LABELS = 1_000
@@ -42,18 +44,11 @@ def labelled_examples(
     rows_each, bytes_each = (bound // max(len(totals), 1) for bound in (max_rows, max_bytes))
     total = F.coalesce(*(F.when(F.col("label") == label, n) for label, n in totals), F.lit(1))
 
-    # Thinning first leaves about twice the rows needed, so that no label's window is large.
-    thinned = candidates.where(F.pmod("draw", total) < 2 * rows_each)
-    of_label = Window.partitionBy("label")
-    so_far = of_label.orderBy("draw")
-    fits = (F.count("*").over(so_far) <= rows_each) & (F.sum("bytes").over(so_far) <= bytes_each)
-    drawn = (
-        thinned.where(F.col("bytes") <= bytes_each // 4)
-        .withColumn("fits", fits)
-        .where("fits")
-        .select("doc_id", "draw", "label", (total / F.count("*").over(of_label)).alias("weight"))
+    # Thinning by hash leaves about twice the rows wanted, however many there are.
+    thinned = candidates.withColumn("total", total).where(
+        f"pmod(draw, total) < {2 * rows_each} AND bytes <= {bytes_each // 4}"
     )
-    found = texts.join(F.broadcast(drawn), ["doc_id", "draw"])
+    found = texts.join(F.broadcast(_first(thinned, rows_each, bytes_each)), ["doc_id", "draw"])
     return found.select("doc_id", "text", "label", "draw", "weight").distinct()
 
 
@@ -67,3 +62,13 @@ def without_shared_lines(texts: Sequence[str], labels: Sequence[object]) -> list
     seen = {(line, label) for text, label in zip(texts, labels) for line in text.split("\n")}
     spread = Counter(line for line, _ in seen)
     return ["\n".join(line for line in text.split("\n") if spread[line] == 1) for text in texts]
+
+
+def _first(thinned: DataFrame, rows_each: int, bytes_each: int) -> DataFrame:
+    """Each label's first candidates by ``draw`` that fit both bounds, with their ``weight``."""
+    few = thinned.toArrow().to_pandas().sort_values("draw")
+    by_label = few.groupby("label")
+    few = few[(by_label.cumcount() < rows_each) & (by_label["bytes"].cumsum() <= bytes_each)]
+    few = few.assign(weight=few["total"] / few.groupby("label")["draw"].transform("size"))
+    chosen = pa.Table.from_pandas(few, preserve_index=False)
+    return thinned.sparkSession.createDataFrame(chosen, record(thinned.schema, weight=DOUBLE))
