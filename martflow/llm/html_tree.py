@@ -81,7 +81,7 @@ def parse_html(markup: str) -> Element:
 
 
 def _decoded(text: str) -> str:
-    """Resolve character references, first shortening numbers that are too long to convert."""
+    """Resolve entities, first shortening numbers that are too long to convert."""
     return unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 

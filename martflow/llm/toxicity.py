@@ -26,6 +26,8 @@ from martflow.llm.texts import letter_words, map_texts
 from martflow.sources.scratch import materialize
 
 STEM_LENGTHS = (4, 5, 6, 7)
+COUNTED_USES = 3
+PRIOR_WORDS = 100
 BLOCK_EXAMPLES = 64
 CALIBRATION_EXAMPLES = 4_000
 
@@ -87,7 +89,7 @@ def fit_toxicity(
     *,
     neighbours: int = 10,
     min_evidence: float = 10.83,
-    min_lift: float = 16.0,
+    min_lift: float = 8.0,
     max_examples: int = 20_000,
     max_bytes: int = 64 << 20,
 ) -> ToxicityModel:
@@ -95,7 +97,7 @@ def fit_toxicity(
 
     ``documents`` has ``doc_id`` and ``text``. ``labels`` has ``doc_id`` and ``label``, which is 1
     for toxic and 0 for harmless; other labels are ignored. Terms are words and their stems. Every
-    term counts that is over ``min_lift`` times as common in toxic examples as in harmless ones,
+    term counts that is over ``min_lift`` times as dense in toxic examples as in harmless ones,
     with a G statistic of ``min_evidence`` or more (by default, the test's 0.1% level). Its IDF is
     taken over all ``documents``. Without toxic examples, every text scores below 0.5.
     """
@@ -135,8 +137,8 @@ def toxicity_of(model: ToxicityModel, text: Column | str) -> Column:
 def _judge(model: ToxicityModel, texts: pa.Array) -> pa.StructArray:
     bags, _ = _bags(texts, model.terms)
     votes, neighbours = _vote(model, bags)
-    score = model.calibration.probability(votes)
-    return structs(score=score, terms=_spelt(bags, model.terms), neighbours=neighbours)
+    terms = _spelt(bags, model.terms).field("term")
+    return structs(score=model.calibration.probability(votes), terms=terms, neighbours=neighbours)
 
 
 def _vote(
@@ -183,9 +185,17 @@ def _stems(words: pa.Array, length: int) -> pa.Array:
     return pc.if_else(pc.greater(pc.utf8_length(words), length), cut, None)
 
 
-def _spelt(bags: pa.StructArray, terms: pa.Array) -> pa.ListArray:
+def _spelt_bags(texts: pa.Array) -> pa.StructArray:
+    return _spelt(*_bags(texts))
+
+
+def _spelt(bags: pa.StructArray, terms: pa.Array) -> pa.StructArray:
+    """The bags with one list of their terms as text, and one of the counts."""
     lists = bags.field("terms")
-    return pa.ListArray.from_arrays(lists.offsets, terms.take(lists.flatten().field("term")))
+    numbers, counts = lists.flatten().flatten()
+    listed = partial(pa.ListArray.from_arrays, lists.offsets)
+    spelt = listed(terms.take(numbers))
+    return structs(n_words=bags.field("n_words"), term=spelt, count=listed(counts))
 
 
 def _unit_vectors(bags: pa.StructArray, idf: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -198,20 +208,29 @@ def _unit_vectors(bags: pa.StructArray, idf: np.ndarray) -> tuple[np.ndarray, ..
 
 
 def _telling_terms(examples: DataFrame, min_evidence: float, min_lift: float) -> pa.Array:
-    """The terms, in alphabetical order, that toxic examples hold more often than chance allows."""
-    toxic, total = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    spelt = map_texts(lambda texts: _spelt(*_bags(texts)), "text", "array<string>")
-    tallies = (
-        examples.select("label", F.explode_outer(spelt).alias("term"))
+    """The terms, in alphabetical order, that several toxic examples use more than chance allows.
+
+    An example testifies for a term ``COUNTED_USES`` times at most, so repetition proves little.
+    """
+    sizes = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
+    toxic, total = (COUNTED_USES * size for size in sizes)
+    bag = map_texts(_spelt_bags, "text", "n_words long, term array<string>, count array<long>")
+    label, counted = F.col("label"), F.least("count", F.lit(COUNTED_USES))
+    density = F.col("count") / (F.col("n_words") + PRIOR_WORDS)
+    hits, uses = F.sum(label * counted), F.sum(counted)
+    apart = _log_likelihood(hits, uses) + _log_likelihood(toxic - hits, total - uses)
+    significant = 2 * (apart - _log_likelihood(F.lit(toxic), F.lit(total))) >= min_evidence
+    in_toxic, in_harmless = F.sum(label * density), F.sum((1 - label) * density)
+    denser = in_toxic * (total - toxic) > min_lift * in_harmless * toxic
+    telling = (
+        examples.select("label", bag.alias("bag"))
+        .select("label", "bag.*")
+        .select("label", "n_words", F.inline_outer(F.arrays_zip("term", "count")))
         .groupBy("term")
-        .agg(F.sum("label").alias("hits"), F.count("*").alias("uses"))
+        .agg((significant & denser & (F.sum(label) > 1)).alias("telling"))
+        .where("telling")
     )
-    hits, uses = F.col("hits"), F.col("uses")
-    apart = _log_likelihood(hits, uses) + _log_likelihood(toxic - hits, total - uses)
-    evidence = 2 * (apart - _log_likelihood(F.lit(toxic), F.lit(total)))
-    leans_toxic = hits * (total - toxic) > min_lift * (uses - hits) * toxic
-    telling = tallies.where(leans_toxic & (evidence >= min_evidence))
-    return telling.select("term").toArrow()["term"].combine_chunks().drop_null().sort()
+    return telling.select("term").toArrow()["term"].combine_chunks().sort()
 
 
 def _log_likelihood(hits: Column, tries: Column) -> Column:
