@@ -2,9 +2,12 @@
 
 Among unit vectors, a cosine of at least ``t`` is a distance of at most ``r = sqrt(2 - 2t)``. Each
 vector's home is the cell of its nearest pivot. If two vectors within ``r`` have different homes,
-the way from one to the other crosses the border between those cells. Their distances to that
-border thus add up to ``r`` at most, and one of them lies within ``r / 2`` of it. So a vector
-visits, as a guest, every cell whose border is that near, and cells are then joined independently.
+the way from one to the other crosses the border between those cells, so by the triangle inequality
+one of them lies within ``r / 2`` of that border. A vector therefore visits, as a guest, every cell
+whose border is that near, and cells are then joined independently.
+
+By the same inequality, the vectors within ``r / 2`` of a pivot all link with each other. In a
+crowd this *core* is counted instead of compared, so a mass of close copies isn't quadratic.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +25,7 @@ from pyspark.sql import functions as F
 from martflow.llm.arrays import lists_by
 from martflow.llm.groups import components_of, smallest_linked, with_groups, with_tiles
 from martflow.llm.ids import one_row_per_id
+from martflow.operators.joins import skew_join_stored
 from martflow.sources.scratch import materialize
 
 MAX_PIVOTS = 16_384
@@ -28,11 +33,19 @@ MAX_PIVOT_VALUES = 4 << 20
 ROWS_AT_ONCE = 256
 ROUNDING_SLACK = 1e-6
 
+_PLACEMENT = "home long, in_core boolean, cells array<long>"
 _HAS_DIRECTION = """
     forall(vector, x -> coalesce(abs(x) < double('inf'), false)) AND exists(vector, x -> x != 0)
 """
 
 
+class _Pivots(NamedTuple):
+    """A space's unit pivots, and which of them lie in a crowd and so have a core."""
+
+    centres: np.ndarray
+    crowded: np.ndarray
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.98,
@@ -68,12 +81,12 @@ def near_duplicate_vectors(
     vectors = originals.select("id", "space", "copies", "vector")
     place = partial(_place, pivots=_draw_pivots(vectors, cell_rows, radius), radius=radius)
     placed = materialize(
-        vectors.mapInArrow(place, f"{vectors.schema.toDDL()}, home long, cells array<long>")
+        vectors.mapInArrow(place, f"{vectors.schema.toDDL()}, {_PLACEMENT}")
     )
     members = placed.withColumn("pivot", F.explode("cells")).selectExpr(
-        "concat(pivot, ':', space) AS cell", "id", "int(pivot != home) AS camp"
+        "concat(pivot, ':', space) AS cell", "id", "if(pivot = home, int(in_core), 2) AS camp"
     )
-    linked = materialize(
+    compared = materialize(
         with_tiles(members, F.lit(1 / block_rows))
         .join(placed.drop("space"), "id")
         .groupBy("cell", "tile")
@@ -82,6 +95,7 @@ def near_duplicate_vectors(
             "id long, root long, links long",
         )
     )
+    linked = compared.union(materialize(_core_links(placed)))
     counted = originals.join(linked.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
     counted = counted.selectExpr("id", "fingerprint", "copies - 1 + coalesce(links, 0) AS links")
     components = components_of(linked.select("id", "root"))
@@ -105,11 +119,11 @@ def _fingerprinted(embeddings: DataFrame, within: str | None) -> DataFrame:
     )
 
 
-def _draw_pivots(vectors: DataFrame, cell_rows: int, radius: float) -> dict[str, np.ndarray]:
-    """Unit pivots by space, ``MAX_PIVOT_VALUES`` numbers at most. A space with none is one cell.
+def _draw_pivots(vectors: DataFrame, cell_rows: int, radius: float) -> dict[str, _Pivots]:
+    """The pivots by space, ``MAX_PIVOT_VALUES`` numbers at most. A space with none is one cell.
 
-    Of pivots within ``radius`` of each other only the first stays, since everything around them
-    would visit all of their cells.
+    Each drawn vector moves to the middle of those within ``radius`` of it. Of pivots that close
+    only the first stays, since everything around them would visit all of their cells.
     """
     count, length = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     most = max(1, min(MAX_PIVOTS, MAX_PIVOT_VALUES // (length or 1)))
@@ -117,33 +131,49 @@ def _draw_pivots(vectors: DataFrame, cell_rows: int, radius: float) -> dict[str,
     drawn = vectors.where(F.pmod(F.hash("id"), F.lit(one_in)) == 0).limit(most).toArrow()
     pivots = {}
     for space, rows in _by_space(drawn):
-        units, crowded = _units(rows), []
-        for start in range(0, len(units), ROWS_AT_ONCE):
-            near = _distances(units[start : start + ROWS_AT_ONCE], units) <= radius
-            crowded.extend(np.tril(near, start - 1).any(axis=1))
-        pivots[space] = units[~np.array(crowded)]
+        units = _units(_scaled(rows))
+        middles = _units(np.vstack([near @ units for near in _nearness(units, min(radius, 1))]))
+        first = np.concatenate([near.argmax(axis=1) for near in _nearness(middles, radius)])
+        stays = np.flatnonzero(first == np.arange(len(first)))
+        pivots[space] = _Pivots(middles[stays], np.bincount(first)[stays] > 1)
     return pivots
 
 
+def _nearness(units: np.ndarray, radius: float) -> Iterator[np.ndarray]:
+    """Which of the vectors are within ``radius`` of each, a few rows of that matrix at a time."""
+    for start in range(0, len(units), ROWS_AT_ONCE):
+        yield _distances(units[start : start + ROWS_AT_ONCE] @ units.T) <= radius
+
+
 def _place(
-    batches: Iterator[pa.RecordBatch], pivots: dict[str, np.ndarray], radius: float
+    batches: Iterator[pa.RecordBatch], pivots: dict[str, _Pivots], radius: float
 ) -> Iterator[pa.RecordBatch]:
-    """Add each vector's ``home``, and the ``cells`` that it is in, at home or as a guest."""
+    """Add each vector's ``home``, whether it is ``in_core`` there, and all its ``cells``."""
     for batch in batches:
         for space, rows in _by_space(pa.table(batch)):
             for start in range(0, len(rows), ROWS_AT_ONCE):
                 part = rows.slice(start, ROWS_AT_ONCE)
-                units = _units(part)
-                centres = pivots.get(space, units[:1])
+                units = _units(_scaled(part))
+                centres, crowded = pivots.get(space, (units[:1], np.array([False])))
                 cosines = units @ centres.T
-                home = cosines.argmax(axis=1)
+                home, best = cosines.argmax(axis=1), cosines.max(axis=1)
+                in_core = crowded[home] & (_distances(best) <= radius / 2 - ROUNDING_SLACK)
                 # The lead over another pivot, divided by the two pivots' distance, is the
                 # distance to the border between their cells.
-                lead = cosines.max(axis=1, keepdims=True) - cosines
-                owners, cells = np.nonzero(lead <= radius / 2 * _distances(centres[home], centres))
+                apart = _distances(centres[home] @ centres.T)
+                owners, cells = np.nonzero(best[:, None] - cosines <= radius / 2 * apart)
                 visits = lists_by(owners, pa.array(cells), len(part))
-                part = part.append_column("home", [home]).append_column("cells", visits)
-                yield from part.to_batches()
+                part = part.append_column("home", [home]).append_column("in_core", [in_core])
+                yield from part.append_column("cells", visits).to_batches()
+
+
+def _core_links(placed: DataFrame) -> DataFrame:
+    """Link each vector of a core with its smallest id, and count the rest of the core."""
+    core = placed.where("in_core").select("space", "home", "id", "copies")
+    by_cell = core.groupBy("space", "home")
+    totals = by_cell.agg(F.min("id").alias("root"), F.sum("copies").alias("n"))
+    counted = skew_join_stored(core, totals, ["space", "home"], "inner", spread_by=["id"])
+    return counted.selectExpr("id", "root", "n - copies AS links")
 
 
 def _join_tile(tile: pa.Table, first: int, second: int, threshold: float) -> pa.Table:
@@ -156,12 +186,13 @@ def _join_tile(tile: pa.Table, first: int, second: int, threshold: float) -> pa.
     linked = np.maximum(vectors[hosts] @ vectors[others].T / lengths, -1) >= threshold
     linked = np.triu(linked, 1) if first == second else linked & ~_met_before(tile, hosts, others)
 
-    rows, columns = np.nonzero(linked)
-    left, right = hosts[rows], others[columns]
     ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
-    links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
-    roots = ids[smallest_linked(len(ids), left, right)]
-    return pa.table({"id": ids, "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
+    links = np.zeros(len(ids), np.int64)
+    links[hosts] += linked @ copies[others]
+    links[others] += copies[hosts] @ linked
+    rows, columns = np.nonzero(linked)
+    roots = ids[smallest_linked(len(ids), hosts[rows], others[columns])]
+    return pa.table({"id": ids, "root": roots, "links": links}).filter(links > 0)
 
 
 def _met_before(tile: pa.Table, hosts: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -188,10 +219,9 @@ def _scaled(rows: pa.Table) -> np.ndarray:
     return np.ldexp(vectors, -exponents)
 
 
-def _units(rows: pa.Table) -> np.ndarray:
-    vectors = _scaled(rows)
+def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _distances(units: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * units @ others.T, 0))
+def _distances(cosines: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(2 - 2 * cosines, 0))

@@ -5,10 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from martflow.llm import embedding_dedup
 from martflow.llm.embedding_dedup import near_duplicate_vectors
 from tests.comparison import rows_of
 from tests.inputs import frame
-from tests.llm.corpus import smallest_reachable, with_clashing_columns
+from tests.llm.corpus import counted_seats, smallest_reachable, with_clashing_columns
 
 COLUMNS = "vec_id long, embedding array<double>, label int"
 
@@ -24,7 +25,7 @@ def all_pairs(vectors: np.ndarray, labels: np.ndarray, threshold: float) -> list
 def test_each_link_counts_once_across_cells_and_tiles(spark, as_if_large, dimensions, threshold):
     random = np.random.default_rng(dimensions)
     scattered = random.normal(size=(900, dimensions))
-    crowd = scattered[0] + 0.13 * random.normal(size=(500, dimensions))
+    crowd = scattered[0] + random.uniform(0, 0.2, (500, 1)) * random.normal(size=(500, dimensions))
     vectors = random.permutation(np.vstack([scattered, crowd, crowd[:5].repeat(20, axis=0)]))
     labels = random.integers(2, size=len(vectors))
     rows = frame(spark, COLUMNS, zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
@@ -32,6 +33,14 @@ def test_each_link_counts_once_across_cells_and_tiles(spark, as_if_large, dimens
     assert rows_of(found) == all_pairs(vectors, labels, threshold)
 
 
+def test_a_mass_of_close_copies_is_counted_without_a_tile(spark, monkeypatch):
+    seats = counted_seats(embedding_dedup, monkeypatch)
+    vectors = 1 + 0.03 * np.random.default_rng(0).normal(size=(20_000, 16))
+    rows = frame(spark, "vec_id long, embedding array<float>", enumerate(vectors.tolist()))
+    found = near_duplicate_vectors(rows)
+    assert rows_of(found, "n_links", "component_id") == [(19_999, 0)] * 20_000 and seats == [0]
+
+
 def test_odd_vectors_link_with_nothing_and_a_cosine_at_the_threshold_links(spark):
     nan, inf = float("nan"), float("inf")
     lonely = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0]] * 2
