@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.films import lead_names, principal_studio
@@ -12,13 +12,10 @@ from martflow.operators.joins import KeyCensus, skew_join, skew_join_stored
 from martflow.sources.inputs import read_input
 from martflow.sources.lake import Lake, open_lake
 from martflow.sources.scratch import materialize
-from martflow.sources.sizes import shuffle_partitions
 from martflow.sources.tables import Notes
 
 MART_TABLE = "detalhe_filme"
 
-COPIES_PER_BLOCK = 100_000
-
 _CARRIED_FIELDS = (
     "imdb_id",
     "title",
@@ -128,20 +125,19 @@ def film_leads_all(spark: SparkSession, source: str) -> DataFrame:
     """
     details = read_input(spark, source, "film_details")
     credits = read_input(spark, source, "film_credits").where("id IS NOT NULL")
-    block = F.expr(f"landing_id div {COPIES_PER_BLOCK}").alias("block")
-    # Repeats travel as counts. Those of a much-polled film are spelt out again block by block.
-    leads = (
-        credits.select("id", block, F.explode(lead_names()).alias("protagonista"))
-        .groupBy("id", "block", "protagonista")
-        .count()
-        .withColumn("lead_rows", F.sum("count").over(Window.partitionBy("id")))
+    leads = materialize(
+        credits.select("id", "landing_id", F.explode(lead_names()).alias("protagonista"))
     )
-    films = identified(details).select("id", "original_title").distinct()
-    census = KeyCensus(details, "id")
-    rows = (
-        skew_join(films, leads, ["id"], "left", spread_by=["original_title"], census=census)
-        .fillna({"count": 1, "lead_rows": 0})
-        .repartition(shuffle_partitions(films), "id", "original_title", "block")
-        .withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
+    counted = skew_join(
+        identified(details).select("id", "original_title").distinct(),
+        leads.groupBy("id").agg(F.count("*").alias("lead_rows")),
+        ["id"],
+        "left",
+        spread_by=["original_title"],
+        census=KeyCensus(details, "id"),
     )
+    counted = materialize(counted.fillna({"lead_rows": 0}))
+    # The copies of a much-polled film are on the leads' side, so that is the side to spread.
+    led = skew_join_stored(leads, counted, ["id"], "inner", spread_by=["landing_id"])
+    rows = led.unionByName(counted.where("lead_rows = 0"), allowMissingColumns=True)
     return in_model_names(rows.select("id", "original_title", "protagonista", "lead_rows"))

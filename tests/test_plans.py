@@ -54,8 +54,9 @@ def test_the_reconciliation_reuses_its_parsed_pages(spark, tiny_source):
     assert final_plan.count("ReusedExchange") == 1 and final_plan.count("Scan parquet") == 2
 
 
-def test_all_leads_are_listed_from_one_scan_of_each_input(spark, tiny_source):
-    assert physical_plan(warehouse.film_leads_all(spark, tiny_source)).count("ReadSchema") == 2
+def test_all_leads_are_joined_from_stored_rows_without_further_scans(spark, tiny_source):
+    files = warehouse.film_leads_all(spark, tiny_source).inputFiles()
+    assert files and not any(tiny_source in file for file in files)
 
 
 @pytest.mark.parametrize(
