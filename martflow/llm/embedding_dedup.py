@@ -80,21 +80,8 @@ def near_duplicate_vectors(
     radius = math.sqrt(2 - 2 * threshold) + ROUNDING_SLACK
     vectors = originals.select("id", "space", "copies", "vector")
     place = partial(_place, pivots=_draw_pivots(vectors, cell_rows, radius), radius=radius)
-    placed = materialize(
-        vectors.mapInArrow(place, f"{vectors.schema.toDDL()}, {_PLACEMENT}")
-    )
-    members = placed.withColumn("pivot", F.explode("cells")).selectExpr(
-        "concat(pivot, ':', space) AS cell", "id", "if(pivot = home, int(in_core), 2) AS camp"
-    )
-    compared = materialize(
-        with_tiles(members, F.lit(1 / block_rows))
-        .join(placed.drop("space"), "id")
-        .groupBy("cell", "tile")
-        .applyInArrow(
-            lambda key, tile: _join_tile(tile, *key[1].as_py(), threshold),
-            "id long, root long, links long",
-        )
-    )
+    placed = materialize(vectors.mapInArrow(place, f"{vectors.schema.toDDL()}, {_PLACEMENT}"))
+    compared = materialize(_compared_links(placed, threshold, block_rows))
     linked = compared.union(materialize(_core_links(placed)))
     counted = originals.join(linked.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
     counted = counted.selectExpr("id", "fingerprint", "copies - 1 + coalesce(links, 0) AS links")
@@ -167,6 +154,18 @@ def _place(
                 yield from part.append_column("cells", visits).to_batches()
 
 
+def _compared_links(placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """Join every cell. Its core is camp 1 and its guests are camp 2, so neither meets itself."""
+    members = placed.withColumn("pivot", F.explode("cells")).selectExpr(
+        "concat(pivot, ':', space) AS cell", "id", "if(pivot = home, int(in_core), 2) AS camp"
+    )
+    tiles = with_tiles(members, F.lit(1 / block_rows)).join(placed.drop("space"), "id")
+    return tiles.groupBy("cell", "tile").applyInArrow(
+        lambda key, tile: _join_tile(tile, *key[1].as_py(), threshold),
+        "id long, root long, links long",
+    )
+
+
 def _core_links(placed: DataFrame) -> DataFrame:
     """Link each vector of a core with its smallest id, and count the rest of the core."""
     core = placed.where("in_core").select("space", "home", "id", "copies")
