@@ -7,13 +7,14 @@ Lookups into an aggregate, such as awards per title, don't, so they are salted h
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.sources.scratch import materialize
+from martflow.sources.scratch import cached, materialize
 from martflow.sources.sizes import fits_broadcast, reads_little, shuffle_partitions
 
 BUCKETS_PER_PARTITION = 64
@@ -85,20 +86,13 @@ def skew_join(
     left side is stored, so that counting its keys doesn't compute it twice. To avoid that, pass
     the ``census`` of a frame that is cheap to read and has the same hot keys.
     """
-    if how not in _JOIN_TYPES:
-        raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
+    _check_join_type(how)
     if reads_little(left) or fits_broadcast(right):
         return left.join(right, list(keys), how)
     if census is None:
         left = materialize(left)
         census = KeyCensus(left, *keys)
-    if census.is_even():
-        return left.join(right, list(keys), how)
-
-    salts = census.salts(*keys)
-    spread = left.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
-    repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return _join_spread(_spread(left, keys, spread_by, census), right, keys, how, census)
 
 
 def skew_join_stored(
@@ -106,3 +100,47 @@ def skew_join_stored(
 ) -> DataFrame:
     """``skew_join`` for a left side that is already stored or cached, and so cheap to count."""
     return skew_join(left, right, keys, how, spread_by=spread_by, census=KeyCensus(left, *keys))
+
+
+@contextmanager
+def repeated_skew_join(
+    left: DataFrame, keys: Sequence[str], how: str, *, spread_by: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield ``skew_join_stored`` as a function of the right side, for use in a loop.
+
+    The left side is salted, shuffled and sorted once and stays cached like that for the block, so
+    each join moves only its right side. A lost partition is rebuilt from the stored rows.
+    """
+    _check_join_type(how)
+    if reads_little(left):
+        yield lambda right: left.join(right, list(keys), how)
+        return
+    census = KeyCensus(left, *keys)
+    placing = keys if census.is_even() else [*keys, "_salt"]
+    spread = _spread(left, keys, spread_by, census).repartition(shuffle_partitions(left), *placing)
+    with cached(spread.sortWithinPartitions(*placing)) as placed:
+        yield lambda right: _join_spread(placed, right, keys, how, census)
+
+
+def _check_join_type(how: str) -> None:
+    if how not in _JOIN_TYPES:
+        raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
+
+
+def _spread(
+    left: DataFrame, keys: Sequence[str], spread_by: Sequence[str], census: KeyCensus
+) -> DataFrame:
+    """Give each row one of its key's salts, if any key is hot."""
+    if census.is_even():
+        return left
+    return left.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), census.salts(*keys)))
+
+
+def _join_spread(
+    spread: DataFrame, right: DataFrame, keys: Sequence[str], how: str, census: KeyCensus
+) -> DataFrame:
+    """Join to what ``_spread`` gave, repeating each right row for all of its key's salts."""
+    if census.is_even():
+        return spread.join(right, list(keys), how)
+    repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), census.salts(*keys) - 1)))
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")

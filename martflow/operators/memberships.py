@@ -8,13 +8,14 @@ in any share of all groups. Both are read repeatedly, so pass stored rows.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martflow.operators.joins import KeyCensus, skew_join
+from martflow.operators.joins import repeated_skew_join
 from martflow.sources.scratch import materialize
 
 ITERATIONS_PER_CUT = 5
@@ -35,20 +36,19 @@ def steps_from(groups: DataFrame, starts: DataFrame) -> DataFrame:
     is either new or from the level before it, so no record of everything visited is needed.
     """
     memberships = memberships_of(groups)
-    census = KeyCensus(memberships, "member")
     frontier, entered = materialize(starts.select("member")), groups.select("group").limit(0)
     settled, levels = [memberships.selectExpr("member", "int(NULL) AS steps")], []
-    for steps in count():
-        if frontier.isEmpty():
-            break
-        levels.append(frontier.withColumn("steps", F.lit(steps)))
-        if len(levels) == LEVELS_PER_MERGE:
-            settled.append(materialize(reduce(DataFrame.union, levels)))
-            levels = []
-        met = _by_member(memberships, frontier, "left_semi", census)
-        entered = materialize(met.select("group").subtract(entered))
-        inside = memberships_of(groups.join(entered, "group", "left_semi"))
-        frontier = materialize(inside.select("member").distinct().join(frontier, "member", "anti"))
+    with _by_member(memberships, "left_semi") as met_by:
+        for steps in count():
+            if frontier.isEmpty():
+                break
+            levels.append(frontier.withColumn("steps", F.lit(steps)))
+            if len(levels) == LEVELS_PER_MERGE:
+                settled.append(materialize(reduce(DataFrame.union, levels)))
+                levels = []
+            entered = materialize(met_by(frontier).select("group").subtract(entered))
+            inside = memberships_of(groups.join(entered, "group", "left_semi")).select("member")
+            frontier = materialize(inside.distinct().join(frontier, "member", "anti"))
     by_member = reduce(DataFrame.union, settled + levels).groupBy("member")
     return by_member.agg(F.min("steps").alias("steps"))
 
@@ -60,7 +60,6 @@ def page_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFr
     iteration therefore costs one row per membership. Members without links are left out.
     """
     linked = memberships.where("size > 1")
-    census = KeyCensus(linked, "member")
     weights = materialize(linked.groupBy("member").agg(F.sum(F.col("size") - 1).alias("weight")))
     even_share = 1 / max(weights.count(), 1)
     passed_on = F.col("score") / F.col("weight")
@@ -68,17 +67,20 @@ def page_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFr
     new_score = (1 - damping) * even_share + damping * F.sum("received")
 
     scores = weights.withColumn("score", F.lit(even_share))
-    for iteration in range(1, iterations + 1):
-        scores = (
-            _by_member(linked, scores, "inner", census)
-            .withColumn("received", received)
-            .groupBy("member")
-            .agg(F.max("weight").alias("weight"), new_score.alias("score"))
-        )
-        if iteration % ITERATIONS_PER_CUT == 0:
-            scores = materialize(scores)
+    with _by_member(linked, "inner") as memberships_with:
+        for iteration in range(1, iterations + 1):
+            scores = (
+                memberships_with(scores)
+                .withColumn("received", received)
+                .groupBy("member")
+                .agg(F.max("weight").alias("weight"), new_score.alias("score"))
+            )
+            if iteration % ITERATIONS_PER_CUT == 0 or iteration == iterations:
+                scores = materialize(scores)
     return scores.drop("weight")
 
 
-def _by_member(rows: DataFrame, members: DataFrame, how: str, census: KeyCensus) -> DataFrame:
-    return skew_join(rows, members, ["member"], how, spread_by=["group"], census=census)
+def _by_member(memberships: DataFrame, how: str) -> AbstractContextManager:
+    """The join of the memberships to rows of members, which shuffles them only once."""
+    pairs = memberships.select("group", "member")
+    return repeated_skew_join(pairs, ["member"], how, spread_by=["group"])

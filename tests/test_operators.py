@@ -12,14 +12,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from martflow.operators.fuzzy import MAX_EDITS, nearest_texts
-from martflow.operators.joins import KeyCensus, skew_join
+from martflow.operators.joins import KeyCensus, repeated_skew_join, skew_join
 from martflow.operators.median import exact_median
 from martflow.operators.running import with_running_max
 from martflow.operators.runs import value_runs
 from martflow.operators.sessions import merge_sessions
 from tests.comparison import rows_of
 from tests.inputs import at, frame
-from tests.probes import settings
+from tests.probes import physical_plan, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -51,6 +51,17 @@ def test_salted_join_spreads_a_key_that_has_a_third_of_the_rows(spark):
     assert max(sizes) < (60_000 / 6,)
 
 
+@pytest.mark.parametrize("key", ["id", "if(id % 3 = 0, 0, nullif(id, 1))"])
+def test_a_repeated_join_moves_only_its_right_sides(spark, key):
+    left = spark.range(6_000).selectExpr("id AS row", f"{key} AS key")
+    with repeated_skew_join(left, ["key"], "inner", spread_by=["row"]) as join:
+        for step in (2, 5):
+            right = spark.range(0, 100, step).toDF("key")
+            assert rows_of(join(right)) == rows_of(left.join(right, "key"))
+        assert physical_plan(join(right)).count("ENSURE_REQUIREMENTS") == 1
+    assert "InMemoryRelation" not in physical_plan(join(right))
+
+
 def test_median_is_exact_however_coarse_the_sketch(spark):
     random = Random(2)
     values = (random.choice([None, 1.0, random.random(), random.gauss(0, 9)]) for _ in range(3000))
