@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from martflow.llm.arrays import structs
+from martflow.llm.html_style import StyleSheet
 from martflow.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, TABLE_PARTS, Element, parse_html
 from martflow.llm.texts import map_texts
 
@@ -39,8 +40,8 @@ def page_text(html: Column | str) -> Column:
 
     Blocks begin a line, and paragraphs, headings, lists and tables stand between blank lines. List
     items get a bullet or number and are indented by depth, and the cells of a table line up.
-    Scripts, styles, comments and whatever attributes or inline styles hide are left out; style
-    sheets aren't applied.
+    Scripts, styles, comments, soft hyphens and whatever attributes or the page's own ``StyleSheet``
+    hide are left out. Linked style sheets aren't fetched.
 
     Any string is a page, however long, deep or broken. Null and empty pages have an empty text,
     and a page without a title has a null one. The result depends on the page alone.
@@ -56,12 +57,15 @@ def page_text(html: Column | str) -> Column:
 def render_page(markup: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
     root = parse_html(markup.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", ""))
-    return next(_titles(root), None), "\n".join(_lines(root, _Style()))
+    titles = (_SPACES.sub(" ", title).strip() for title in _raw_texts(root, "title"))
+    style = _Style(StyleSheet(_raw_texts(root, "style")))
+    return next(titles, None), "\n".join(_lines(root, style))
 
 
 class _Style(NamedTuple):
     """How an element is shown. ``gap`` is 0 inline, 1 for a new line and 2 for a blank line."""
 
+    sheet: StyleSheet
     gap: int = 0
     visible: bool = True
     verbatim: bool = False
@@ -91,6 +95,7 @@ class _Flow:
         self._space = " " if text.endswith(" ") else self._space
 
     def verbatim(self, text: str) -> None:
+        text = text.replace("\N{SOFT HYPHEN}", "")
         shown = text.rstrip("\n")
         if shown:
             lead = ("\n" * self._breaks or self._space) if self._parts else ""
@@ -108,9 +113,8 @@ class _Flow:
 def _style(element: Element, parent: _Style) -> _Style | None:
     """The element's style, or None if neither it nor anything inside it is shown."""
     tag, attributes = element.tag, element.attributes
-    written = attributes.get("style", "").lower().replace("!important", "").split(";")
-    rules = {name.strip(): value.strip() for name, _, value in (r.partition(":") for r in written)}
-    display = rules.get("display", "none" if "hidden" in attributes else "")
+    rules = parent.sheet.properties(element)
+    display = rules.get("display", "")
     if tag in _HIDDEN or display == "none" or (tag == "dialog" and "open" not in attributes):
         return None
     if display.startswith("inline"):
@@ -121,6 +125,7 @@ def _style(element: Element, parent: _Style) -> _Style | None:
         gap = int(tag in _ON_OWN_LINE or display in ("block", "flex", "grid"))
     shown = {"visible": True, "hidden": False, "collapse": False}
     return _Style(
+        parent.sheet,
         gap,
         shown.get(rules.get("visibility"), parent.visible),
         parent.verbatim or tag in _VERBATIM or rules.get("white-space", "").startswith("pre"),
@@ -233,10 +238,11 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(found[1]) if found else default
 
 
-def _titles(element: Element) -> Iterator[str]:
-    if element.tag == "title":
-        yield _SPACES.sub(" ", "".join(element.children)).strip()
+def _raw_texts(element: Element, tag: str) -> Iterator[str]:
+    """The contents of the page's titles or style sheets, except those for particular media."""
+    if element.tag == tag and element.attributes.get("media", "").lower() in ("", "all", "screen"):
+        yield "".join(element.children)
     elif element.tag not in ("svg", "template"):
         for child in element.children:
             if not isinstance(child, str):
-                yield from _titles(child)
+                yield from _raw_texts(child, tag)

@@ -38,6 +38,28 @@ RENDERINGS = {
     "<svg><title>no</title><path/><text>yes</text></svg>": "yes",
     "<head><meta charset=utf-8>yes<!-- never closed": "yes",
     "<div style='display:inline'>a</div>b<span style='display:block'>c</span>": "ab\nc",
+    "hy&shy;phen": "hyphen",
+    "<style media=print>p{display:none}</style><p>yes": "yes",
+    "<style>p{display:block}</style><p hidden>no<p hidden style='display:block'>yes": "yes",
+}
+
+STYLED = "<p class='x y' id=first>a<p class=x>b<div class=x style='display:block'>c</div><p>d"
+
+SHOWN_UNDER_SHEET = {
+    ".x { display: none }": "cd",
+    ".x { display: none ! important }": "d",
+    ".X, #second { display: none }": "abcd",
+    "P{visibility:hidden} .y{visibility:visible}": "ac",
+    "#first{display:block} p.x{display:none} .x{display:block}": "acd",
+    ".y{display:block} .x{display:none}": "cd",
+    ".x{display:none} .y{display:block}": "acd",
+    "@import 'a{'; /* p{display:none} */ b{content:'}'} .y{display:none": "bcd",
+    "@media print { p{display:none} } .y{display:none}": "bcd",
+    "div p, p:hover, :is(b, .x, i) b, p[lang] { display: none }": "abcd",
+    ".x{display:none} .x.y{display:block}": "acd",
+    ".x{display:none} @media (min-width: 9em) { .y{display:block} }": "acd",
+    ".x{display:none} body > *{display:block}": "abcd",
+    "body{display:none}": "abcd",
 }
 
 TAGS = "p div b a ul ol li table caption tbody tr td th pre h1 dl dd br blockquote form".split()
@@ -48,6 +70,18 @@ def test_rendering(markup):
     assert render_page(markup) == (None, RENDERINGS[markup])
 
 
+@pytest.mark.parametrize("sheet", SHOWN_UNDER_SHEET)
+def test_style_sheets_hide_only_what_is_surely_hidden(sheet):
+    _, text = render_page(f"{STYLED}<style>{sheet}</style>")
+    assert "".join(text.split()) == SHOWN_UNDER_SHEET[sheet]
+
+
+@pytest.mark.parametrize("piece", ["{", "}", "/*", "'", "(", "[", " a", ".x,", ".x{display:none}"])
+def test_hostile_style_sheets_leave_other_text_alone(piece):
+    markup = f"<style>{piece * 50_000}{{display:block}}</style>" + "<b class=x></b>" * 5_000
+    assert render_page(markup + "last")[1] == "last"
+
+
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.tuples(st.sampled_from(["<", "</"]), st.sampled_from(TAGS)), max_size=40))
 def test_any_tag_soup_shows_each_word_exactly_once(tags):
