@@ -6,7 +6,6 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from martflow.functions.text import words
 from martflow.model.films import current_films
 from martflow.operators.ranking import top_per_group
+from martflow.operators.topics import fit_topics, topic_shares
 from martflow.plans.learning.features import SEED
 from martflow.sources.inputs import read_input
 from martflow.sources.scratch import materialize
@@ -78,20 +78,13 @@ def _mixtures(texts: DataFrame, themes: int) -> DataFrame:
         ElementwiseProduct(scalingVec=length, inputCol="shares", outputCol="features"),
     ]
     weighted = PipelineModel(steps).transform(counted)
-    model = LDA(
-        k=themes,
-        seed=SEED,
-        maxIter=PASSES,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    ).fit(weighted)
-    return model.transform(weighted)
+    topics = fit_topics(weighted, LDA(k=themes, seed=SEED, maxIter=PASSES, learningOffset=1.0))
+    return weighted.withColumn("topicDistribution", topic_shares(topics, "features"))
 
 
 def _main_themes(mixtures: DataFrame) -> DataFrame:
     weighted = F.transform(
-        vector_to_array("topicDistribution"),
+        "topicDistribution",
         lambda weight, theme: F.struct(weight.alias("weight"), theme.alias("theme")),
     )
     heaviest = F.slice(F.sort_array(weighted, asc=False), 1, THEMES_PER_FILM)

@@ -11,6 +11,7 @@ import pytest
 from martflow.plans import learning
 from tests.comparison import ask, rows_of
 from tests.inputs import Source, details, named, nomination
+from tests.probes import settings
 
 MODELS = [getattr(learning, name) for name in learning.__all__]
 
@@ -117,6 +118,21 @@ def test_every_sample_film_with_a_synopsis_has_a_theme(spark, medium_source):
     assert rows_of(tagged, "id_filme") == [(film["id"],) for film in expected]
 
 
+def test_themes_do_not_depend_on_how_films_are_dealt_to_tasks(spark, source):
+    random = Random(4)
+
+    def synopsis(subject: int) -> str:
+        return " ".join(f"word{subject * 5 + word}" for word in random.choices(range(9), k=12))
+
+    path = source.add(film_details=[details(n, overview=synopsis(n % 4)) for n in range(200)])
+    usual = rows_of(learning.synopsis_themes(spark, path, themes=4))
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, {**unmerged, "spark.sql.shuffle.partitions": "19"}):
+        other = rows_of(learning.synopsis_themes(spark, path, themes=4))
+    assert [row[:-1] for row in other] == [row[:-1] for row in usual]
+    assert [row[-1] for row in other] == pytest.approx([row[-1] for row in usual], abs=1e-3)
+
+
 def test_genres_are_learnt_from_words_rarer_than_sixty_thousand_others(spark, source, lake):
     def film(number: int) -> dict:
         # Each filler word is in ten films of all genres, and each telling word in five of one.
