@@ -12,9 +12,10 @@ from contextlib import AbstractContextManager
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martflow.operators.blocks import in_blocks
 from martflow.operators.joins import repeated_skew_join
 from martflow.sources.scratch import materialize
 
@@ -57,27 +58,23 @@ def page_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFr
     """``member`` and PageRank ``score``, with links weighted by the number of shared groups.
 
     Through each of its groups a member receives what all members pass on, less its own part. An
-    iteration therefore costs one row per membership. Members without links are left out.
+    iteration therefore shuffles at most two numbers per membership, and no ids. Members without
+    links are left out.
     """
-    linked = memberships.where("size > 1")
-    weights = materialize(linked.groupBy("member").agg(F.sum(F.col("size") - 1).alias("weight")))
-    even_share = 1 / max(weights.count(), 1)
-    passed_on = F.col("score") / F.col("weight")
-    received = F.sum(passed_on).over(Window.partitionBy("group")) - passed_on
-    new_score = (1 - damping) * even_share + damping * F.sum("received")
-
-    scores = weights.withColumn("score", F.lit(even_share))
-    with _by_member(linked, "inner") as memberships_with:
+    with in_blocks(memberships.where("size > 1")) as blocks:
+        even_share = 1 / (blocks.members.agg(F.sum(F.array_size("members"))).first()[0] or 1)
+        passed_on = F.zip_with("scores", "members.weight", lambda score, weight: score / weight)
+        new_scores = F.transform("totals", lambda got: (1 - damping) * even_share + damping * got)
+
+        even_scores = F.array_repeat(F.lit(even_share), F.array_size("members"))
+        scored = blocks.members.withColumn("scores", even_scores)
         for iteration in range(1, iterations + 1):
-            scores = (
-                memberships_with(scores)
-                .withColumn("received", received)
-                .groupBy("member")
-                .agg(F.max("weight").alias("weight"), new_score.alias("score"))
-            )
-            if iteration % ITERATIONS_PER_CUT == 0 or iteration == iterations:
-                scores = materialize(scores)
-    return scores.drop("weight")
+            parcels = blocks.send(scored, passed_on)
+            if iteration % ITERATIONS_PER_CUT == 0 and iteration < iterations:
+                parcels = materialize(parcels)
+            scored = blocks.receive(parcels).withColumn("scores", new_scores)
+        scores = scored.select(F.inline(F.arrays_zip("members.member", "scores")))
+        return materialize(scores.toDF("member", "score"))
 
 
 def _by_member(memberships: DataFrame, how: str) -> AbstractContextManager:

@@ -66,3 +66,17 @@ def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
+
+
+def shuffled_bytes(rows: DataFrame) -> int:
+    """Compute the rows and add up what their shuffles wrote, apart from those that fill caches."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleBytesWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())

@@ -10,7 +10,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from martflow.operators import memberships, partners
+from martflow.operators import blocks, memberships, partners
 from martflow.operators.components import connected_components
 from martflow.operators.partners import MEMBERS_PER_TILE
 from martflow.plans import network
@@ -18,7 +18,7 @@ from martflow.sources.scratch import materialize
 from martflow.statements import equivalent_sql
 from tests.comparison import assert_matches_sql, rows_of, run_sql
 from tests.inputs import cast_of, frame
-from tests.probes import NO_BROADCASTS, settings
+from tests.probes import NO_BROADCASTS, settings, shuffled_bytes
 
 
 def test_costars_are_exact_when_crowd_scenes_are_cut_into_tiles(spark, source, as_if_large):
@@ -65,6 +65,31 @@ def test_influence_matches_a_dense_calculation(spark, source, as_if_large):
     assert found == pytest.approx(scores, rel=1e-12)
 
 
+def test_influence_is_exact_when_a_star_and_a_crowd_span_many_blocks(spark, source, monkeypatch):
+    monkeypatch.setattr(blocks, "MEMBERSHIPS_PER_BLOCK", 8)
+    random = Random(5)
+    casts = [{0, *random.sample(range(-9, 60), random.randint(1, 5))} for _ in range(60)]
+    casts += [range(40, 100), range(40, 100), [200, 1 << 40], [300]]
+    path = source.add(film_credits=[cast_of(*film) for film in enumerate(casts)])
+    assert_matches_sql(network.person_influence(spark, path), network.person_influence, path)
+
+
+def test_a_page_rank_iteration_shuffles_two_numbers_per_membership(spark, as_if_large, monkeypatch):
+    shuffled = []
+
+    def measuring(rows):
+        shuffled.append(shuffled_bytes(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(memberships, "materialize", measuring)
+    monkeypatch.setattr(blocks, "MEMBERSHIPS_PER_BLOCK", 4_000)
+    casts = spark.range(40_000).selectExpr(
+        "id div 8 `group`", "8 size", "pmod(xxhash64(id), 2000) * 8 + id % 8 member"
+    )
+    memberships.page_rank(materialize(casts), iterations=4, damping=0.85)
+    assert 0 < sum(shuffled) / (4 * 40_000) <= 2 * 8
+
+
 def test_two_equal_crowds_are_counted_without_a_pair(spark, monkeypatch):
     pair_up, meetings = partners._meetings, []
 
